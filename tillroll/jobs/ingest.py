@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillroll.feeds import ALL_FEEDS, Feed
 from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import FillPolicy, drop_keyless, fill_missing, fill_values, to_declared_types
-from tillroll.operators.frames import named
+from tillroll.operators.frames import literal_rows, named
 from tillroll.session import in_parallel
 from tillroll.sources.csv_folders import read_csv, write_csv
 from tillroll.sources.deliveries import find_files, read_records
@@ -71,6 +71,11 @@ def read_cleaned(spark: SparkSession, output_root: str, feed: Feed) -> DataFrame
     return read_csv(spark, f"{output_root}/{feed.name}", feed.schema)
 
 
+def receipt_rows(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
+    schema = "feed string, run int, records_read bigint, rows_dropped bigint, cells_filled bigint"
+    return literal_rows(spark, map(asdict, receipts), schema)
+
+
 def _begin_run(output: Folder, input_root: str) -> int:
     runs = (output / "_runs").create()
     run = max(runs.numbered("run"), default=0) + 1

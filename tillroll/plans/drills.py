@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, Feed
 from tillroll.functions.measures import total
 from tillroll.jobs import weekly
-from tillroll.jobs.ingest import clean_deliveries, read_cleaned
+from tillroll.jobs.ingest import clean_deliveries, read_cleaned, receipt_rows
 from tillroll.operators.constraints import key_counts
 from tillroll.operators.frames import summarize, union_all
 from tillroll.operators.lookups import Star
-from tillroll.plans.ingest import receipt_rows, restored_deliveries
-from tillroll.plans.weekly import prior_weekly_table
+from tillroll.plans.inputs import prior_weekly_table, restored_deliveries
 from tillroll.session import work_folder
 
 

@@ -3,35 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.feeds import ALL_FEEDS, COSTS, HIERARCHIES, PRODUCTS, TRANSACTIONS, Feed
 from tillroll.functions.parsing import parse
-from tillroll.jobs.ingest import Receipt, clean_deliveries, read_cleaned
+from tillroll.jobs.ingest import clean_deliveries, read_cleaned, receipt_rows
 from tillroll.operators.cleaning import FillPolicy, clean, drop_keyless, to_declared_types
 from tillroll.operators.constraints import row_key
-from tillroll.operators.frames import literal_rows, summarize, union_all
+from tillroll.operators.frames import summarize, union_all
+from tillroll.plans.inputs import restored_deliveries
 from tillroll.session import work_folder
 from tillroll.sources.csv_folders import read_csv, write_csv
-from tillroll.sources.deliveries import find_files, read_records, restore_files
-from tillroll.sources.landing import lines_of, read_landing
+from tillroll.sources.deliveries import find_files, read_records
 from tillroll.sources.tables import read_table
 
 
-def restored_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = ALL_FEEDS) -> str:
-    """Restore the landed files of ``feeds`` as gzip files and return the folder that holds them."""
-    root = work_folder(spark, "deliveries")
-    restore_files(lines_of(read_landing(spark, data_dir), feeds), root)
-    return root
-
-
-def receipt_rows(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
-    schema = "feed string, run int, records_read bigint, rows_dropped bigint, cells_filled bigint"
-    return literal_rows(spark, map(asdict, receipts), schema)
-
-
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and export all ten feeds, and account for every record: dropped, or found in the written folder."""
     cleaned = work_folder(spark, "cleaned")

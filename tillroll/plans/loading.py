@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.feeds import ALL_FEEDS, COSTS, TRANSACTIONS, Feed
 from tillroll.functions.measures import total, total_or_zero
 from tillroll.functions.periods import delivered_before, time_literal
-from tillroll.jobs.ingest import clean_deliveries
+from tillroll.jobs.ingest import clean_deliveries, receipt_rows
 from tillroll.jobs.new_files import load_new_files, loaded_files
 from tillroll.jobs.nightly import run_nightly
 from tillroll.jobs.staging import Staging
@@ -19,8 +19,7 @@ from tillroll.operators.cleaning import clean
 from tillroll.operators.constraints import key_counts
 from tillroll.operators.frames import summarize, union_all
 from tillroll.operators.joins import join_lookup
-from tillroll.plans.ingest import receipt_rows, restored_deliveries
-from tillroll.plans.weekly import CUT
+from tillroll.plans.inputs import CUT, restored_deliveries
 from tillroll.session import unique_name, work_folder
 from tillroll.sources.deliveries import restore_files
 from tillroll.sources.landing import lines_of, read_landing

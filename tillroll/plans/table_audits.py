@@ -24,9 +24,7 @@ from tillroll.operators.cleaning import drop_keyless
 from tillroll.operators.frames import literal_rows, summarize, union_all
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import LINKS, Star
-from tillroll.sources.tables import read_table, store
-
-STORED_FEEDS = (TRANSACTIONS, COSTS, CALENDAR, PRODUCTS, SITES, STORES, PRICE_STATES)
+from tillroll.sources.tables import STORED_FEEDS, read_table, store
 
 # The columns that feed the weekly table's group, in which it allows no null.
 WEEKLY_TABLE_NEEDS = {TRANSACTIONS: ("pos_site_id", "sku_id", "price_substate_id", "type"), CALENDAR: ("fsclwk_id",)}

@@ -14,27 +14,17 @@ from tillroll.jobs.upsert import KeyedTransactions
 from tillroll.operators import rollup
 from tillroll.operators.frames import distinct_periods, summarize, union_all
 from tillroll.operators.rollup import HAS_GROUP, SUMMED_TOTALS, WEEKLY_GROUP
+from tillroll.plans.inputs import CUT, RUN_TIME, empty_weekly_table, prior_weekly_table
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.tables import read_table, received_schema
-from tillroll.sources.versioned_table import Batch, VersionedTable
-
-# Defaults that make the queries repeatable: the time of the run, and of the last run before it.
-RUN_TIME = datetime(2025, 2, 3, 4)
-CUT = datetime(2025, 1, 15)
-
-
-def prior_weekly_table(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """A weekly table that holds what the previous run left."""
-    table = _empty_weekly_table(spark)
-    table.current().replace_all(read_table(spark, data_dir, "weekly_sales_prior"))
-    return table
+from tillroll.sources.versioned_table import Batch
 
 
 def weekly_sales_initial(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Create the weekly sales table and fill it from all transactions."""
     transactions, calendar = _inputs(spark, data_dir)
-    return weekly.build(_empty_weekly_table(spark), transactions, calendar, run_time).read()
+    return weekly.build(empty_weekly_table(spark), transactions, calendar, run_time).read()
 
 
 def weekly_sales_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -48,7 +38,7 @@ def weekly_sales_delta_refresh(
 ) -> DataFrame:
     """Build the table as of ``cut``, then rebuild only the weeks that later deliveries touch."""
     transactions, calendar = _inputs(spark, data_dir)
-    table = _empty_weekly_table(spark)
+    table = empty_weekly_table(spark)
     weekly.build(table, transactions.where(delivered_before(cut)), calendar, cut)
     later = transactions.where(f"NOT {delivered_before(cut)}")
     return weekly.refresh(table, transactions, calendar, run_time, changed=later).read()
@@ -57,7 +47,7 @@ def weekly_sales_delta_refresh(
 def weekly_sales_merge_delta(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Build the table as of ``cut``, then add later deliveries to its totals without the older rows."""
     transactions, calendar = _inputs(spark, data_dir)
-    table = _empty_weekly_table(spark)
+    table = empty_weekly_table(spark)
     before = weekly.build(table, transactions.where(delivered_before(cut)), calendar, cut)
     later = transactions.where(f"NOT {delivered_before(cut)}")
     after = weekly.add_deliveries(table, later, calendar, Batch(f"from {cut}"), cut + datetime.resolution)
@@ -74,7 +64,7 @@ def weekly_sales_after_corrections(spark: SparkSession, data_dir: str, cut: date
     """Weekly sales with each order line counted once, after the corrections delivered from ``cut`` on."""
     transactions, calendar = _inputs(spark, data_dir)
     lines = KeyedTransactions(spark, work_folder(spark, "keyed_transactions"))
-    table = _empty_weekly_table(spark)
+    table = empty_weekly_table(spark)
     weekly.build(table, lines.merge(transactions.where(delivered_before(cut)), batch=1).read(), calendar)
     later = transactions.where(f"NOT {delivered_before(cut)}")
     return weekly.apply_corrections(lines, table, later, calendar, batch=2).read().drop("last_updated")
@@ -84,7 +74,7 @@ def weekly_sales_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the scheduled load once per year of deliveries, and give each week's totals after each run."""
     transactions, calendar = _inputs(spark, data_dir)
     staged = BatchTable(spark, work_folder(spark, "staged_transactions"), received_schema(TRANSACTIONS))
-    table = _empty_weekly_table(spark)
+    table = empty_weekly_table(spark)
     states = [table.read().selectExpr("int(NULL) AS run_year", "*")]
     for year in sorted(distinct_periods(transactions, "year(delivered_at)")):
         start, end = datetime(year, 1, 1), datetime.max.replace(year=year)
@@ -158,7 +148,3 @@ def weekly_sales_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, TRANSACTIONS), read_table(spark, data_dir, CALENDAR)
-
-
-def _empty_weekly_table(spark: SparkSession) -> VersionedTable:
-    return weekly.open_weekly_table(spark, work_folder(spark, "weekly_sales"))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.feeds import FACTS, HIERARCHIES, Feed
+from tillroll.feeds import CALENDAR, FACTS, PRICE_STATES, PRODUCTS, SITES, STORES, Feed
 from tillroll.session import work_folder
 
+# The other three feeds come only as files.
+STORED_FEEDS = (*FACTS, CALENDAR, PRODUCTS, SITES, STORES, PRICE_STATES)
+
 LANDING_SCHEMA = "file_path string, line_no bigint, line_text string, landed_at timestamp_ntz"
 WEEKLY_SCHEMA = (
     "pos_site_id bigint, sku_id bigint, fsclwk_id bigint, price_substate_id bigint, type string, "
@@ -26,8 +29,7 @@ def received_schema(feed: Feed) -> str:
 
 
 SCHEMAS = {
-    **{feed.name: received_schema(feed) for feed in FACTS},
-    **{feed.name: feed.schema for feed in HIERARCHIES},
+    **{feed.name: received_schema(feed) if feed in FACTS else feed.schema for feed in STORED_FEEDS},
     "weekly_sales_prior": WEEKLY_SCHEMA,
     "landing_lines": LANDING_SCHEMA,
     "landing_lookup_lines": LANDING_SCHEMA,
