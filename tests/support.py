@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from importlib import import_module
@@ -15,8 +16,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.folders import Folder
 from tillroll.sources.tables import SCHEMAS, table_path
 
 SALE = {
@@ -72,6 +75,21 @@ def visible_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in shown}
 
 
+@contextmanager
+def stopped_before(folder_name: str, raised_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Expect the block to publish a folder with ``folder_name`` in its path, and stop it just before."""
+    adopt = Folder.adopt
+
+    def stop_there(folder: Folder, draft: Folder) -> None:
+        if folder_name in folder.path:
+            raise InterruptedError
+        adopt(folder, draft)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(raised_as):
+        patch.setattr(Folder, "adopt", stop_there)
+        yield
+
+
 class DataSet:
     """A folder of Parquet tables, also open in DuckDB."""
 

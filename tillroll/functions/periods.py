@@ -10,6 +10,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def in_utc(instant: str) -> str:
+    """A timestamp with a zone as the zone-free time in UTC."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+
+
 def delivered_before(cut: datetime) -> str:
     return f"(delivered_at < {time_literal(cut)})"
 

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 
 from tillroll.feeds import Feed
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import clean
-from tillroll.operators.frames import literal_rows
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.deliveries import DeliveredFile, find_files, read_records
-
-_LEDGER_SCHEMA = "file_path string, uri string, size bigint"
+from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, file_rows, find_files, read_records
 
 
 def load_new_files(staging: Staging, feed: Feed, input_root: str) -> int:
@@ -25,8 +20,8 @@ def load_new_files(staging: Staging, feed: Feed, input_root: str) -> int:
     spark = staging.spark
     ledger, table = _ledger(staging, feed), staging.table(feed)
     run = max([0, *ledger.batches(), *table.batches()]) + 1
-    delivered = [asdict(file) for file in find_files(spark, input_root) if file.belongs_to(feed)]
-    ledger.append(literal_rows(spark, delivered, _LEDGER_SCHEMA).join(ledger.read(), "file_path", "left_anti"), run)
+    delivered = file_rows(spark, [file for file in find_files(spark, input_root) if file.belongs_to(feed)])
+    ledger.append(delivered.join(ledger.read(), "file_path", "left_anti"), run)
     for batch in sorted(set(ledger.batches()) - set(table.batches())):
         entries = ledger.read_with_batch().where(f"batch = {batch}").drop("batch")
         files = [DeliveredFile(*entry) for entry in entries.collect()]
@@ -40,4 +35,4 @@ def loaded_files(staging: Staging, feed: Feed) -> DataFrame:
 
 
 def _ledger(staging: Staging, feed: Feed) -> BatchTable:
-    return BatchTable(staging.spark, (staging.folder / "loaded_files" / feed.name).path, _LEDGER_SCHEMA)
+    return BatchTable(staging.spark, (staging.folder / "loaded_files" / feed.name).path, FILE_SCHEMA)

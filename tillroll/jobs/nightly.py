@@ -36,8 +36,12 @@ def run_nightly(
     staging = Staging(spark, warehouse_root, schema)
     staging.load_cleaned(cleaned, batch)
     staging.check_counts({receipt.feed: receipt.rows_kept for receipt in receipts}, batch)
+    return refresh_from_staging(staging, run_time)
 
-    table = open_weekly_table(spark, f"{warehouse_root}/weekly_sales")
+
+def refresh_from_staging(staging: Staging, run_time: datetime | None = None) -> Version:
+    """Refresh the weekly table that lies beside the staging tables, and point its view at the result."""
+    table = open_weekly_table(staging.spark, (staging.folder / "weekly_sales").path)
     version = refresh(table, staging.read(TRANSACTIONS), staging.read(CALENDAR), run_time)
     version.publish_view(staging.name_of("weekly_sales"))
     return version

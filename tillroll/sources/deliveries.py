@@ -5,21 +5,27 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
+from tillroll.functions.periods import in_utc
+from tillroll.operators.frames import literal_rows, summarize
+from tillroll.operators.joins import join_lookup
 from tillroll.sources.folders import Folder, literal_path
 from tillroll.sources.landing import IS_HEADER
+from tillroll.sources.tables import store
 
 # One task has to unpack a gzip file. Above this size, the work after unpacking is spread over others.
 LARGE_GZIP_BYTES = 64 * 1024 * 1024
 MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 2_000_000
 
+FILE_SCHEMA = "file_path string, uri string, size bigint"
+
 _RESTORED_PART = re.compile(r"file_path=([^/]+)/part=[^/]+/[^/]+")
 
 
@@ -31,6 +37,10 @@ class DeliveredFile:
     uri: str
     size: int
 
+    @property
+    def read_path(self) -> str:
+        return literal_path(unquote(self.uri))
+
     def belongs_to(self, feed: Feed) -> bool:
         return posixpath.basename(self.file_path) == feed.file_name
 
@@ -58,11 +68,30 @@ def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed
     own = [file for file in files if file.belongs_to(feed)]
     schema = ", ".join(f"{name} string" for name in feed.columns)
     reader = spark.read.schema(schema).options(sep="|", header=True, escape='"', mode="PERMISSIVE")
-    paths = [literal_path(unquote(file.uri)) for file in own]
-    records = reader.csv(paths).selectExpr("*", "_metadata.file_path AS source_uri")
+    records = reader.csv([file.read_path for file in own]).selectExpr("*", "_metadata.file_path AS source_uri")
     return records.hint("rebalance") if any(file.size > LARGE_GZIP_BYTES for file in own) else records
 
 
+def read_lines(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    """Whole gzip ``files`` as landing lines, for the audits. ``landed_at`` is a file's modification time."""
+    text = spark.read.text([file.read_path for file in files if file.uri.endswith(".gz")]).selectExpr(
+        "_metadata.file_path AS uri",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+        f"{in_utc('_metadata.file_modification_time')} AS landed_at",
+    )
+    # A gzip file is read in one go, so its positions are consecutive. They are stored to keep them fixed.
+    numbered = store(text, "numbered_lines")
+    starts = summarize(numbered, ["uri"], start="min(position)").join(file_rows(spark, files), "uri")
+    return join_lookup(numbered, store(starts, "file_starts"), ["uri"]).selectExpr(
+        "file_path", "position - start + 1 AS line_no", "line_text", "landed_at"
+    )
+
+
+def file_rows(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    return literal_rows(spark, map(asdict, files), FILE_SCHEMA)
+
+
 def restore_files(lines: DataFrame, root: str, lines_per_part: int | None = None) -> None:
     """Lay landing lines out under ``root`` as the gzip files they came in, text and order unchanged.
 
