@@ -27,4 +27,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read every file of the folder, skipping each header. Cells may span lines; empty text is null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(literal_path(path))
+    # Unless told otherwise, the parser takes NUL for an escape character and drops it from quoted cells.
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')
+    return reader.csv(literal_path(path))

@@ -23,6 +23,8 @@ from tillroll.sources.tables import store
 LARGE_GZIP_BYTES = 64 * 1024 * 1024
 MIN_LINES_PER_PART = 10_000
 MAX_LINES_PER_PART = 2_000_000
+# The reader stops at a line with more cells than this. Its default is reached by a run of lost line ends.
+MAX_CELLS_PER_LINE = 250_000
 
 FILE_SCHEMA = "file_path string, uri string, size bigint"
 
@@ -67,7 +69,7 @@ def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed
     """
     own = [file for file in files if file.belongs_to(feed)]
     schema = ", ".join(f"{name} string" for name in feed.columns)
-    reader = spark.read.schema(schema).options(sep="|", header=True, escape='"', mode="PERMISSIVE")
+    reader = spark.read.schema(schema).options(sep="|", header=True, escape='"', maxColumns=MAX_CELLS_PER_LINE)
     records = reader.csv([file.read_path for file in own]).selectExpr("*", "_metadata.file_path AS source_uri")
     return records.hint("rebalance") if any(file.size > LARGE_GZIP_BYTES for file in own) else records
 

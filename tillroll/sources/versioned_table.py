@@ -93,9 +93,12 @@ class Version:
         """Point the catalog view ``name`` at this version, for readers who use SQL."""
         table = self.table
         columns = ", ".join(table.typed_columns)
+        shares = {table.version_folder(number) / "rows": share for number, share in self._serving(None).items()}
+        # A version that only emptied partitions has no file from which the view could take a schema.
         selects = [
-            f"SELECT {columns} FROM parquet.`{table.version_folder(number).qualified_path}/rows` WHERE {share}"
-            for number, share in self._serving(None).items()
+            f"SELECT {columns} FROM parquet.`{literal_path(rows.qualified_path)}` WHERE {share}"
+            for rows, share in shares.items()
+            if table.spark.read.schema(table.empty.schema).parquet(literal_path(rows.path)).inputFiles()
         ]
         table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects) or table.empty_query}")
 
