@@ -4,10 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.support import DataSet
+from tillroll.session import session_builder
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +15,9 @@ def spark(tmp_path_factory):
     """A session far from UTC, in a zone with daylight saving, which no result may depend on."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -3,18 +3,21 @@
 import csv
 import gzip
 import os
+import random
 from collections import Counter
 from datetime import datetime
 from urllib.parse import unquote, urlparse
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import bag, deliver, frame, visible_files
 from tillroll.feeds import HOLIDAYS, STOCK_LOCATIONS
 from tillroll.operators.frames import literal_rows
 from tillroll.sources.csv_folders import read_csv, write_csv
 from tillroll.sources.deliveries import find_files, read_lines, read_records, restore_files
+from tillroll.sources.gzip_files import even_scan_tasks
 from tillroll.sources.landing import IS_RECORD, as_declared_columns
 
 
@@ -71,6 +74,17 @@ def test_a_long_file_is_restored_in_ordered_parts_that_each_have_its_header(spar
     assert [line for part in parts for line in part[1:]] == texts[1:]
 
 
+def test_the_large_files_of_an_uneven_delivery_go_to_different_tasks(spark, tmp_path):
+    noise = random.Random(1)
+    for number, records in enumerate([4_000] * 3 + [1] * 27):
+        lines = [f"{number}|{noise.randbytes(100).hex()}" for _ in range(records)]
+        deliver(tmp_path / str(number) / HOLIDAYS.file_name, "header", *lines)
+    with even_scan_tasks(spark):
+        per_task = bag(holiday_records(spark, tmp_path).withColumn("task", F.spark_partition_id()), "task")
+    assert per_task.total() == 12_027
+    assert max(per_task.values()) < 12_000
+
+
 def test_exported_files_suit_a_standard_csv_loader(spark, tmp_path):
     rows = spark.range(2, numPartitions=2).selectExpr(
         "id", """' a "b", c' AS label""", "TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id / 2) AS dt"

@@ -4,6 +4,8 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillroll.functions.cells import header_name, split_cells
 from tillroll.functions.measures import ratio, total, total_or_zero
@@ -39,9 +41,9 @@ READINGS = {
 }
 
 
-def evaluate(spark, expression: str, texts) -> dict:
+def evaluate(spark, expression: Column, texts) -> dict:
     rows = literal_rows(spark, ({"text": text} for text in texts), "text string")
-    return dict(rows.selectExpr("text", expression).collect())
+    return dict(rows.select("text", expression).collect())
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -72,14 +74,15 @@ def test_header_names_fold_ascii_case_only(spark):
 
 
 def test_totals_are_exact_and_null_only_without_values(spark):
-    rows = spark.range(100_001).selectExpr("99999999.99 AS large", "CAST(NULL AS decimal(10,2)) AS absent")
-    measures = [total("large", times="3"), total("absent"), total_or_zero("absent"), ratio("1", "count(absent)")]
-    assert tuple(rows.selectExpr(*measures).first()) == (Decimal("99999999.99") * 300_003, None, 0, None)
+    rows = spark.range(100_001).selectExpr("99999999.99 AS large", "CAST(NULL AS decimal(10,2)) AS absent", "3 AS n")
+    measures = [total("large", times="n"), total("absent"), total_or_zero("absent"), ratio(F.lit(1), F.count("absent"))]
+    assert tuple(rows.agg(*measures).first()) == (Decimal("99999999.99") * 300_003, None, 0, None)
 
 
 def test_times_do_not_pass_through_the_session_zone(spark):
     skipped_hour = datetime(2024, 3, 10, 4, 59, tzinfo=timezone(timedelta(hours=2)))
-    assert spark.sql(f"SELECT {hour_start(time_literal(skipped_hour))}").first()[0] == datetime(2024, 3, 10, 2)
+    rows = spark.range(1).withColumn("moment", time_literal(skipped_hour))
+    assert rows.select(hour_start("moment")).first()[0] == datetime(2024, 3, 10, 2)
 
 
 @pytest.mark.parametrize("wanted", [[], [None], [1], [-(2**63), None]])

@@ -13,7 +13,7 @@ from tillroll.cli import main
 from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, PRICE_STATES, TRANSACTIONS
 from tillroll.jobs.ingest import Receipt, clean_deliveries, read_cleaned
 from tillroll.jobs.new_files import load_new_files, loaded_files
-from tillroll.jobs.nightly import run_nightly
+from tillroll.jobs.nightly import refresh_from_staging, run_nightly
 from tillroll.jobs.staging import RowCountError, Staging
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.session import unique_name
@@ -80,6 +80,34 @@ def test_a_repeated_night_loads_nothing_twice_and_the_next_adds_to_it(spark, inb
     assert staged == Counter((order, datetime(2024, 3, 4, 10)) for order in (5_000_000_001, 2, 5, 6))
 
 
+def test_a_refresh_rebuilds_only_weeks_with_new_sales_or_new_calendar_days(spark, tmp_path):
+    staging = Staging(spark, str(tmp_path / "warehouse"), unique_name("staging"), [TRANSACTIONS, CALENDAR])
+
+    def night(number: int, sales: list[str], days: list[str], full: bool = False) -> dict:
+        deliver(tmp_path / "in" / str(number) / TRANSACTIONS.file_name, HEADER, *sales)
+        deliver(tmp_path / "in" / str(number) / CALENDAR.file_name, "header", *days)
+        for feed in staging.feeds:
+            load_new_files(staging, feed, str(tmp_path / "in"))
+        weeks = refresh_from_staging(staging, datetime(2024, 4, number), full=full).read().collect()
+        return {row.fsclwk_id: (row.total_sales_dollars, row.last_updated.day) for row in weeks}
+
+    first_sales = [line(1), line(2, day=2), line(3, day=3)]
+    assert night(1, first_sales, ["1|Day 1|11", "2|Day 2|12"]) == {11: (10, 1), 12: (10, 1)}
+    assert night(2, [line(4, day=2)], ["3|Day 3|13"]) == {11: (10, 1), 12: (20, 2), 13: (10, 2)}
+    assert night(3, [], []) == {11: (10, 1), 12: (20, 2), 13: (10, 2)}
+    assert night(4, [], [], full=True) == {11: (10, 4), 12: (20, 4), 13: (10, 4)}
+
+
+def test_a_cleaned_folder_is_not_continued_with_other_deliveries_or_another_policy(spark, inbox, tmp_path):
+    output = str(tmp_path / "cleaned")
+    clean_deliveries(spark, str(inbox), output, [COSTS])
+    deliver(tmp_path / "next" / COSTS.file_name, "header", "2|8|1|1")
+    with pytest.raises(ValueError, match="cannot be continued"):
+        clean_deliveries(spark, str(tmp_path / "next"), output, [COSTS])
+    with pytest.raises(ValueError, match="cannot be continued"):
+        clean_deliveries(spark, str(inbox), output, [COSTS], policy=FillPolicy.STRINGS_ONLY)
+
+
 def test_the_steps_of_a_night_also_run_one_by_one(spark, inbox, tmp_path, capsys):
     cleaned, warehouse, report = (str(tmp_path / name) for name in ("cleaned", "warehouse", "report"))
     schema, feeds = ["--schema", unique_name("staging")], ["--feeds", TRANSACTIONS.name, CALENDAR.name]
@@ -87,10 +115,11 @@ def test_the_steps_of_a_night_also_run_one_by_one(spark, inbox, tmp_path, capsys
     main(["load", cleaned, warehouse, "--batch", "1", *schema, *feeds])
     main(["verify", warehouse, *schema])
     main(["refresh", warehouse, *schema])
+    main(["compact", warehouse, *schema])
     main(["query", "price_state_mix", warehouse, "--output", report])
     main(["list"])
     printed = capsys.readouterr().out
-    for expected in ("fact_transactions: 2 rows", "text longer than its column", "version 1", "sales_cube: Give"):
+    for expected in ("fact_transactions: 2 rows", "text longer than its column", "version 2", "sales_cube: Give"):
         assert expected in printed
     assert bag(spark.read.parquet(report), "fsclwk_id", "total_sales_dollars") == Counter([(11, 20)])
 

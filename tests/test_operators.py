@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tillroll.operators.cooccurrence import frequent_pairs
-from tillroll.operators.frames import literal_rows, summarize
+from tillroll.operators.frames import literal_rows
 from tillroll.operators.graph import connected_components, follow_to_roots
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
@@ -34,8 +34,8 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large, set_conf
     set_conf("spark.sql.shuffle.partitions", 32)
     facts = spark.range(30_000, numPartitions=32).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
     joined = join_lookup(facts, spark.range(30_000).selectExpr("id AS key", "id AS value"), ["key"])
-    per_task = summarize(joined.selectExpr("*", "spark_partition_id() AS task"), ["task"], rows="count(*)")
-    assert max(row.rows for row in per_task.collect()) < 3_000
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    assert max(row["count"] for row in per_task.collect()) < 3_000
 
 
 def test_a_lookup_of_an_undeclared_attribute_is_refused(spark, empty):
@@ -57,12 +57,12 @@ def test_running_totals_and_medians_span_slices(spark, as_if_large):
         sums = list(accumulate(row[1] for row in own))
         expected.update((row[2], rank, so_far, sums[-1]) for rank, (row, so_far) in enumerate(zip(own, sums), 1))
         medians[part] = median(row[1] for row in own)
-    running = with_running_totals(sliced, ["part"], order, rank="1", sum="value")
+    running = with_running_totals(sliced, ["part"], order, rank=F.lit(1), sum="value")
     assert bag(running, "id", "running_rank", "running_sum", "group_sum") == expected
 
     ascending = with_slices(sliced.drop("slice"), ["part"], ["value", "id"])
-    weighted = with_running_totals(ascending, ["part"], ["value", "id"], weight="1")
-    assert dict(summarize(weighted, ["part"], median=median_of("value", "weight")).collect()) == medians
+    weighted = with_running_totals(ascending, ["part"], ["value", "id"], weight=F.lit(1))
+    assert dict(weighted.groupBy("part").agg(median_of("value", "weight")).collect()) == medians
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3, 8, 9, 700])
@@ -92,13 +92,14 @@ def test_pairs_are_counted_exactly_whatever_the_basket_sizes(spark, large_basket
     dice = random.Random(large_baskets)
     sizes = [dice.randint(1, 4) for _ in range(150)] + [dice.randint(5, 25) for _ in range(large_baskets)]
     baskets = [sorted(dice.sample(range(25), size)) for size in sizes]
-    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = numbers(spark, [(no, item) for no, basket in enumerate(baskets) for item in basket], "basket", "item")
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    found = frequent_pairs(numbers(spark, contents, "basket", "item"), min_baskets, block_size=4)
+    found = frequent_pairs(contents, contents.groupBy("item").count(), min_baskets, block_size=4)
     assert bag(found) == Counter((*pair, count) for pair, count in counts.items() if count >= min_baskets)
 
 
 def test_a_giant_basket_is_counted_without_being_paired(spark):
     giant = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
     ordinary = numbers(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (3, 6), (3, 7)], "basket", "item")
-    assert bag(frequent_pairs(giant.union(ordinary), 3)) == Counter([(5, 6, 3)])
+    contents = giant.union(ordinary)
+    assert bag(frequent_pairs(contents, contents.groupBy("item").count(), 3)) == Counter([(5, 6, 3)])

@@ -55,4 +55,4 @@ def test_the_four_running_totals_share_one_shuffle(spark, small, plan_of):
 def test_sales_meet_costs_where_their_aggregations_left_them(spark, large, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "200k")
     shuffles = shuffle_keys(plan_of(costs.weekly_gross_margin(spark, large.path)))
-    assert shuffles.count(["fscldt_id", "sku_id"]) == 2
+    assert shuffles.count(["sku_id", "fscldt_id"]) == 2

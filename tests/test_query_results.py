@@ -20,6 +20,11 @@ SIZE_DEPENDENT = [
     "order_line_lineage",
     "sku_abc_classes",
     "basket_metrics",
+    "style_affinity_pairs",
+    "order_families",
+    "ingest_by_header",
+    "weekly_sales_refresh_diff",
+    "stream_over_returned_lines",
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import visible_files
-from tillroll.session import work_folder
+from tillroll.session import broadcast_limit, temporary_settings, work_folder
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.folders import ConcurrentWriteError, Folder
 from tillroll.sources.versioned_table import Batch, VersionedTable
@@ -31,14 +31,14 @@ def table(request, spark, tmp_path) -> VersionedTable:
     if request.param == "partition folders":
         request.getfixturevalue("as_if_large")
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "week", required=["note"])
-    table.current().replace_all(rows(spark, "old", 1, 2, 3))
+    table.current().overwrite(rows(spark, "old", 1, 2, 3))
     return table
 
 
 def test_partitions_are_replaced_or_emptied_without_touching_the_others(spark, table, tmp_path):
     handed_out, files = table.read(), visible_files(tmp_path)
-    table.current().replace_partitions([2, 3, 4], rows(spark, "new", 2, 4))
-    table.current().replace_partitions([4], rows(spark, "none"))
+    table.current().overwrite(rows(spark, "new", 2, 4), [2, 3, 4])
+    table.current().overwrite(rows(spark, "none"), [4])
     assert content(table.read()) == [(1, "old"), (2, "new")]
     assert content(table.current().read([2, 3])) == [(2, "new")]
     assert content(handed_out) == content(table.version(1).read()) == [(1, "old"), (2, "old"), (3, "old")]
@@ -53,26 +53,34 @@ def test_a_change_that_fails_or_breaks_a_rule_leaves_the_table_as_it_was(spark,
     without_note = rows(spark, "x", 1).selectExpr("week", "NULL AS note")
     for bad in (failing(spark), without_note, rows(spark, "outside", 9)):
         with pytest.raises(PySparkException):
-            table.current().replace_partitions([0, 1, 2, 3], bad)
+            table.current().overwrite(bad, [0, 1, 2, 3])
     assert table.current().number == 1
     assert content(table.read()) == [(1, "old"), (2, "old"), (3, "old")]
 
 
 def test_of_two_writers_on_one_version_the_second_fails(spark, table):
     first, second = table.current(), table.current()
-    first.replace_partitions([1], rows(spark, "first", 1))
+    first.overwrite(rows(spark, "first", 1), [1])
     with pytest.raises(ConcurrentWriteError):
-        second.replace_partitions([2], rows(spark, "second", 2))
+        second.overwrite(rows(spark, "second", 2), [2])
     assert content(table.read()) == [(1, "first"), (2, "old"), (3, "old")]
 
 
-def test_applied_batches_outlive_the_table_object(spark, tmp_path):
+def test_exactly_the_applied_batches_are_remembered_in_whatever_order_they_came(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "week")
-    table.current().replace_partitions([1], rows(spark, "x", 1), Batch("feed", 5))
-    table.current().replace_all(rows(spark, "y", 1))
+    for numbers in ([5], [7, 6], [2]):
+        table.current().overwrite(rows(spark, "x", 1), [1], batches=[Batch("feed", number) for number in numbers])
+    table.compact()
     reopened = VersionedTable(spark, str(tmp_path), SCHEMA, "week").current()
-    batches = [Batch("feed", 4), Batch("feed", 5), Batch("feed", 6), Batch("other")]
-    assert [reopened.has_applied(batch) for batch in batches] == [True, True, False, False]
+    assert [batch.number for batch in reopened.pending("feed", range(1, 9))] == [1, 3, 4, 8]
+    assert not reopened.has_applied(Batch("other", 5))
+
+
+def test_a_compacted_table_has_the_same_rows_in_one_version(spark, table):
+    before = table.current().overwrite(rows(spark, "new", 2), [2, 3])
+    after = table.compact()
+    assert content(after.read()) == content(before.read())
+    assert all(table.version_folder(after.number).name in path for path in after.read().inputFiles())
 
 
 def test_a_batch_is_appended_whole_and_only_once(spark, tmp_path):
@@ -84,6 +92,7 @@ def test_a_batch_is_appended_whole_and_only_once(spark, tmp_path):
         table.append(rows(spark, note, 7), 1)
     table.append(rows(spark, "next", 7), 10)
     assert content(table.read_with_batch()) == [(7, "first", 1), (7, "next", 10)]
+    assert content(table.read([10, 11])) == [(7, "next")]
 
 
 def test_a_folder_that_loses_the_race_to_be_published_stays_hidden(spark, tmp_path):
@@ -106,3 +115,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+
+
+def test_temporary_settings_yield_to_the_users_own_and_are_undone_after_an_error(spark):
+    own, other = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    with pytest.raises(InterruptedError), temporary_settings(spark, {own: 3, other: 5}):
+        inside = spark.conf.get(own), spark.conf.get(other)
+        raise InterruptedError
+    assert inside == ("8", "5")
+    assert (spark.conf.get(own), spark.conf.get(other, None)) == ("8", None)
+
+
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("300", 300), ("20k", 20_480), ("64MB", 2**26)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, set_conf, setting, limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", setting)
+    assert broadcast_limit(spark) == limit

@@ -92,6 +92,15 @@ def test_a_rebooked_line_leaves_its_week_even_if_the_run_is_stopped(spark, table
     assert dollars_by_week(table) == [(12, 10)]
 
 
+def test_a_day_that_moves_to_another_week_takes_its_sales_along(spark, table, sales, calendar):
+    staged = sales(sale(), sale(fscldt_id=2), sale(fscldt_id=3))
+    weekly.build(table, staged, calendar, MONDAY)
+    moved = frame(spark, "hier_clnd", [{"fscldt_id": day, "fsclwk_id": max(10 + day, 12)} for day in (1, 2, 3)])
+    weekly.apply_calendar_change(table, staged, calendar, moved, TUESDAY)
+    found = bag(table.read(), "fsclwk_id", "total_sales_dollars", "last_updated")
+    assert found == Counter([(12, 20, TUESDAY), (13, 10, MONDAY)])
+
+
 def test_merges_give_the_same_tables_in_any_order_and_when_repeated(spark, table, awkward, tmp_path):
     lines, costs = KeyedTransactions(spark, str(tmp_path / "lines")), KeyedCosts(spark, str(tmp_path / "costs"))
     transactions, daily_costs, days = (read_table(spark, awkward.path, feed) for feed in (TRANSACTIONS, COSTS, CALENDAR))

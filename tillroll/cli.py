@@ -12,10 +12,11 @@ from tillroll.feeds import ALL_FEEDS, TRANSACTIONS, Feed
 from tillroll.jobs.crawl import crawl
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.new_files import load_new_files
-from tillroll.jobs.nightly import refresh_from_staging, run_nightly
+from tillroll.jobs.nightly import compact_weekly_table, refresh_from_staging, run_nightly
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.queries import all_queries
+from tillroll.session import session_builder
 from tillroll.sources.deliveries import find_files, read_lines
 
 _FEEDS = {feed.name: feed for feed in ALL_FEEDS}
@@ -29,6 +30,7 @@ _ARGUMENTS = {
     "--schema": dict(default="staging", help="catalog schema of the tables (default: staging)"),
     "--feeds": dict(nargs="+", choices=_FEEDS, default=list(_FEEDS), metavar="FEED", help="default: all ten"),
     "--fill": dict(choices=[policy.value for policy in FillPolicy], default="typed", help="which nulls to fill"),
+    "--full": dict(action="store_true", help="rebuild every staged week, not only those with new rows"),
     "--output": dict(help="new folder for the result as Parquet; without it the first rows are printed"),
 }
 
@@ -47,9 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("crawl", _crawl, "deliveries", "warehouse", "--schema")
     add("clean", _clean, "deliveries", "cleaned", "--feeds", "--fill")
     add("load", _load, "cleaned", "warehouse", "--batch", "--schema", "--feeds")
-    add("load-new", _load_new, "deliveries", "warehouse", "--schema", "--feeds")
+    add("load-new", _load_new, "deliveries", "warehouse", "--schema", "--feeds", "--fill")
     add("verify", _verify, "warehouse", "--schema")
-    add("refresh", _refresh, "warehouse", "--schema")
+    add("refresh", _refresh, "warehouse", "--schema", "--full")
+    add("compact", _compact, "warehouse", "--schema")
     add("query", _query, "name", "data_dir", "--output")
     add("list", _list)
     options = parser.parse_args(arguments)
@@ -88,7 +91,7 @@ def _load_new(options: argparse.Namespace) -> None:
     """Clean and stage the delivered files that no earlier run has taken."""
     staging = Staging(_session(), options.warehouse, options.schema, _feeds(options))
     for feed in staging.feeds:
-        print(f"{feed.name}: run {load_new_files(staging, feed, options.deliveries)}")
+        print(f"{feed.name}: run {load_new_files(staging, feed, options.deliveries, FillPolicy(options.fill))}")
 
 
 def _verify(options: argparse.Namespace) -> None:
@@ -102,7 +105,13 @@ def _verify(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Refresh the weekly sales table from the staging tables."""
-    version = refresh_from_staging(Staging(_session(), options.warehouse, options.schema))
+    version = refresh_from_staging(Staging(_session(), options.warehouse, options.schema), full=options.full)
+    print(f"weekly_sales is at version {version.number}")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the weekly sales table as one version, so that readers no longer need the older ones."""
+    version = compact_weekly_table(Staging(_session(), options.warehouse, options.schema))
     print(f"weekly_sales is at version {version.number}")
 
 
@@ -129,5 +138,4 @@ def _feeds(options: argparse.Namespace) -> list[Feed]:
 
 
 def _session() -> SparkSession:
-    """Master, memory and catalog are left to ``spark-submit``."""
-    return SparkSession.builder.appName("tillroll").config("spark.ui.enabled", "false").getOrCreate()
+    return session_builder().getOrCreate()

@@ -1,5 +1,5 @@
-"""Scalar and aggregate expressions, written as Spark SQL fragments.
+"""Column expressions for the feeds' text, amounts and times. Each takes column names and returns a Column.
 
-The fragments nest as text and go to ``selectExpr``, ``where`` or ``expr``. A projection over a
-22-column feed then costs one call into the JVM and not several hundred, and no row reaches Python.
+All are built-in Spark expressions, so no row reaches Python. Those that are applied to every column of
+every feed are parsed from SQL text, which takes one call into the JVM and not one per operator.
 """

@@ -2,22 +2,33 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Possessive repeats keep matching iterative, however long a cell is.
-_WRAPPED = r'"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def split_cells(line: str) -> str:
+def split_cells(line: str) -> Column:
     """The cells of ``line`` as an array of text, empty cells included and nothing trimmed.
 
     A cell wrapped in double quotes may hold pipes and doubled quotes, and loses its wrapping. Any other
     quote is a plain character. Lines without quotes, nearly all of them, take a plain split.
     """
-    raw_cells = rf"regexp_extract_all(concat({line}, '|'), r'({_WRAPPED}|[^|]*)\|', 1)"
-    inner_text = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    unwrapped = rf"transform({raw_cells}, cell -> if(cell RLIKE r'\A{_WRAPPED}\z', {inner_text}, cell))"
-    return rf"""if(contains({line}, '"'), {unwrapped}, split({line}, r'\|', -1))"""
+    raw_cells = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(rf"({_QUOTED_CELL}|[^|]*)\|"))
+    return F.when(F.contains(line, F.lit('"')), F.transform(raw_cells, _unquote)).otherwise(F.split(line, r"\|"))
+
+
+def _unquote(cell: Column) -> Column:
+    inner_text = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.rlike(rf"\A{_QUOTED_CELL}\z"), inner_text).otherwise(cell)
+
+
+def cell_at(cells: str, position: Column | int) -> Column:
+    """The cell at ``position``, counted from 0, or null if it is missing or empty."""
+    return F.nullif(F.get(cells, position), F.lit(""))
 
 
-def header_name(cell: str) -> str:
+def header_name(cell: Column | str) -> Column:
     """A header cell as it is compared with declared names: without ASCII case and outer spaces."""
-    return f"translate(trim({cell}), '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.translate(F.trim(cell), ascii_uppercase, ascii_lowercase)

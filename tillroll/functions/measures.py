@@ -1,32 +1,43 @@
-"""Exact totals and safe ratios of amounts with two decimal places."""
+"""Exact totals and safe ratios of amounts with two decimal places.
+
+Totals are summed as 64-bit hundredths, which cover their type. A decimal sum needs more than 18 digits,
+which Spark keeps as byte arrays in both the hash table and the shuffle, and takes half as long again.
+"""
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
 AMOUNTS = ("sales_units", "sales_dollars", "discount_dollars")
 TOTALS = tuple(f"total_{amount}" for amount in AMOUNTS)
+TOTAL_TYPE = "decimal(18,2)"
 
 
-def hundredths(amount: str) -> str:
-    return f"CAST(({amount}) * 100 AS bigint)"
+def total(amount: str, times: str | None = None) -> Column:
+    """The exact sum of ``amount``, null if all are null. The column ``times`` says how often a row counts."""
+    return F.expr(f"CAST(sum(CAST({amount} * 100 AS bigint) * {times or 1}) * 0.01 AS {TOTAL_TYPE})")
 
 
-def from_hundredths(whole_number: str) -> str:
-    return f"CAST(({whole_number}) * 0.01 AS decimal(18,2))"
+def total_or_zero(amount: str, times: str | None = None) -> Column:
+    """Like :func:`total`, with null amounts counting as 0."""
+    return F.zeroifnull(total(amount, times))
 
 
-def total(amount: str, times: str | None = None) -> str:
-    """The exact sum as ``decimal(18,2)``, each row counted ``times`` times; null if all amounts are null.
+def totals(*amounts: str) -> list[Column]:
+    """The total of each amount under the amount's own name, for adding up totals."""
+    return [total(amount).alias(amount) for amount in amounts]
 
-    The sum runs in 64-bit hundredths, which cover the result type. A decimal sum would need more than
-    18 digits, which Spark keeps as byte arrays in both the hash table and the shuffle.
-    """
-    term = f"{hundredths(amount)} * ({times})" if times else hundredths(amount)
-    return from_hundredths(f"sum({term})")
 
+def sales_totals(times: str | None = None) -> list[Column]:
+    """The totals of the transactions' units, dollars and discounts, named as in :data:`TOTALS`."""
+    return [total(amount, times).alias(name) for amount, name in zip(AMOUNTS, TOTALS)]
 
-def total_or_zero(amount: str, times: str | None = None) -> str:
-    """Like :func:`total`, with null amounts counting as 0."""
-    return f"coalesce({total(amount, times)}, 0)"
+
+def total_over(amount: str, window: WindowSpec) -> Column:
+    """The exact sum of ``amount`` over each row's ``window``."""
+    return F.sum(amount).over(window).cast(TOTAL_TYPE)
 
 
-def ratio(dividend: str, divisor: str) -> str:
+def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient as a double, null where the divisor is 0."""
-    return f"try_divide(double({dividend}), double({divisor}))"
+    dividend = F.col(dividend) if isinstance(dividend, str) else dividend
+    return F.try_divide(dividend.cast("double"), divisor)

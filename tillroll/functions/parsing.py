@@ -5,6 +5,9 @@ text has to have its type's form before it is cast. Results do not depend on the
 or ANSI setting.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = _INTEGER + r"(\.[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -22,6 +25,13 @@ _FORMS = {
     "timestamp_ntz": f"{_DATE}([T ]{_TIME}(Z|[+-]{_HOUR_MINUTE})?)?",
 }
 
+# A cast to a zone-free timestamp ignores an offset, so the offset is subtracted.
+_UTC_TIME = """
+    if(substr({text}, -3, 1) = ':' AND substr({text}, -6, 1) IN ('+', '-'),
+       try_cast(left({text}, length({text}) - 6) AS timestamp_ntz)
+           - try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE),
+       try_cast({text} AS timestamp_ntz))"""
+
 
 def kind_of(data_type: str) -> str:
     """A type's name without its parameters: ``decimal`` for ``decimal(10,2)``."""
@@ -32,22 +42,17 @@ def is_numeric(data_type: str) -> bool:
     return kind_of(data_type) in ("bigint", "int", "decimal", "double")
 
 
-def has_form(text: str, data_type: str) -> str:
-    """Whether ``text`` is written like a value of the type. The value may still be out of range."""
-    return rf"({text} RLIKE r'\A{_FORMS[kind_of(data_type)]}\z')"
+def has_form(text: str, data_type: str) -> Column:
+    """Whether the column ``text`` is written like a value of the type. The value may still be out of range."""
+    return F.expr(rf"{text} RLIKE r'\A{_FORMS[kind_of(data_type)]}\z'")
 
 
-def parse(text: str, data_type: str) -> str:
-    """The value of ``text``, or null if it is malformed or does not fit. Decimals round half away from 0."""
-    if data_type == "string":
-        return text
-    value = _utc_time(text) if data_type == "timestamp_ntz" else f"try_cast({text} AS {data_type})"
-    return f"CASE WHEN {has_form(text, data_type)} THEN {value} END"
+def parse(text: str, data_type: str) -> Column:
+    """The value of the column ``text``, or null if it is malformed or does not fit.
 
-
-def _utc_time(text: str) -> str:
-    """A cast to a zone-free timestamp ignores an offset, so the offset is subtracted here."""
-    has_offset = f"substr({text}, -3, 1) = ':' AND substr({text}, -6, 1) IN ('+', '-')"
-    local_time = f"try_cast(left({text}, length({text}) - 6) AS timestamp_ntz)"
-    offset = f"try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
-    return f"if({has_offset}, {local_time} - {offset}, try_cast({text} AS timestamp_ntz))"
+    Decimals are rounded with halves away from zero. A time with an offset is converted to UTC.
+    """
+    if data_type == "string":
+        return F.col(text)
+    value = _UTC_TIME.format(text=text) if data_type == "timestamp_ntz" else f"try_cast({text} AS {data_type})"
+    return F.when(has_form(text, data_type), F.expr(value))

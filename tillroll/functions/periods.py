@@ -1,29 +1,32 @@
-"""Civil times and periods. Fiscal periods always come from the calendar feed."""
+"""Civil times and periods, free of the session's time zone. Fiscal periods always come from the calendar feed."""
 
 from datetime import datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def time_literal(moment: datetime) -> str:
+
+def time_literal(moment: datetime) -> Column:
     """``moment`` as a zone-free timestamp. One that has a zone is converted to UTC first."""
     if moment.tzinfo:
         moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+    return F.to_timestamp_ntz(F.lit(moment.isoformat()))
 
 
-def in_utc(instant: str) -> str:
+def in_utc(instant: str) -> Column:
     """A timestamp with a zone as the zone-free time in UTC."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
 
 
-def delivered_before(cut: datetime) -> str:
-    return f"(delivered_at < {time_literal(cut)})"
+def delivered_before(cut: datetime) -> Column:
+    return F.col("delivered_at") < time_literal(cut)
 
 
-def month_number(moment: str) -> str:
-    """The civil month of a date or timestamp as ``yyyyMM``."""
-    return f"(year({moment}) * 100 + month({moment}))"
+def month_number(moment: str) -> Column:
+    """The civil month of a date or timestamp as the number ``yyyyMM``."""
+    return F.year(moment) * 100 + F.month(moment)
 
 
-def hour_start(moment: str) -> str:
+def hour_start(moment: str) -> Column:
     """The start of a zone-free timestamp's hour. ``date_trunc`` would pass through the session's zone."""
-    return f"(CAST(date({moment}) AS timestamp_ntz) + make_dt_interval(0, hour({moment})))"
+    return F.to_timestamp_ntz(F.to_date(moment)) + F.make_dt_interval(hours=F.hour(moment))

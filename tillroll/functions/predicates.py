@@ -1,15 +1,38 @@
-"""Conditions over several columns or values."""
+"""Conditions over several columns, values or cases."""
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def all_present(columns: Iterable[str]) -> str:
-    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this is pushed down to a Parquet scan."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
-def among(column: str, numbers: Iterable[int | None]) -> str:
-    """Whether ``column`` is one of the whole ``numbers``, where ``None`` stands for null."""
+
+def null_count(columns: Iterable[str]) -> Column:
+    """How many of ``columns`` are null in a row."""
+    return F.expr(" + ".join(f"int({column} IS NULL)" for column in columns) or "0")
+
+
+def among(column: str, numbers: Iterable[int | None]) -> Column:
+    """Whether ``column`` is one of the whole ``numbers``. Unlike in ``isin``, ``None`` matches null."""
+    return F.expr(among_sql(column, numbers))
+
+
+def among_sql(column: str, numbers: Iterable[int | None]) -> str:
+    """:func:`among` as SQL text, for view definitions."""
     wanted = set(numbers)
     listed = ", ".join(f"{int(number)}L" for number in sorted(wanted - {None}))
     condition = f"{column} IN ({listed})" if listed else "false"
     return f"({condition} OR {column} IS NULL)" if None in wanted else f"({condition})"
+
+
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first of ``cases`` whose condition holds, null if none does."""
+    first, *others = cases
+    result = F.when(*first)
+    for condition, value in others:
+        result = result.when(condition, value)
+    return result

@@ -7,12 +7,13 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tillroll.operators.frames import summarize
-from tillroll.operators.line_checks import inferred_columns
+from tillroll.operators.headers import inferred_columns
 from tillroll.sources import catalog
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.folders import Folder
+from tillroll.sources.landing import file_name
 
 
 def crawl(lines: DataFrame, root: str, database: str) -> DataFrame:
@@ -34,20 +35,19 @@ def crawl(lines: DataFrame, root: str, database: str) -> DataFrame:
     catalog.create_table(name, {**dict(inferred.dtypes), "batch": "bigint"}, findings.folder, ["batch"])
     catalog.add_partitions(spark, name, [f"batch = {number}" for number in findings.batches()])
 
-    columns = findings.read_with_batch().where(f"batch = {batch}").drop("batch")
-    for file_name, layout in _layouts(columns).toLocalIterator():
+    columns = findings.read([batch])
+    for delivered_as, layout in _layouts(columns).toLocalIterator():
         definitions = _definitions(layout)
-        fingerprint = hashlib.sha256(repr((file_name, definitions)).encode()).hexdigest()[:12]
-        table = f"{_plain_name(file_name.removesuffix('.dlm.gz'))}_{fingerprint}"
-        catalog.create_table(catalog.identifier(database, table), definitions, folder / table, comment=file_name)
+        fingerprint = hashlib.sha256(repr((delivered_as, definitions)).encode()).hexdigest()[:12]
+        table = f"{_plain_name(delivered_as.removesuffix('.dlm.gz'))}_{fingerprint}"
+        catalog.create_table(catalog.identifier(database, table), definitions, folder / table, comment=delivered_as)
     return columns
 
 
 def _layouts(columns: DataFrame) -> DataFrame:
     """The different column lists per file name. A list is as long as one header line."""
-    layout = "array_sort(collect_list(struct(ordinal, column_name, inferred_type)))"
-    per_file = summarize(columns, ["file_path"], layout=layout)
-    return per_file.selectExpr("substring_index(file_path, '/', -1)", "layout").distinct()
+    layout = F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "inferred_type")))
+    return columns.groupBy("file_path").agg(layout.alias("layout")).select(file_name(), "layout").distinct()
 
 
 def _definitions(layout: Sequence[Row]) -> dict[str, str]:

@@ -6,15 +6,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, Feed
-from tillroll.functions.predicates import all_present
+from tillroll.functions.predicates import all_present, null_count
 from tillroll.operators.cleaning import FillPolicy, drop_keyless, fill_missing, fill_values, to_declared_types
-from tillroll.operators.frames import literal_rows, named
+from tillroll.operators.frames import literal_rows
 from tillroll.session import in_parallel
 from tillroll.sources.csv_folders import read_csv, write_csv
 from tillroll.sources.deliveries import find_files, read_records
 from tillroll.sources.folders import Folder
+from tillroll.sources.gzip_files import even_scan_tasks
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,14 @@ def clean_deliveries(
     """Clean every file of ``feeds`` under ``input_root`` into ``output_root/<feed>``.
 
     A feed's folder appears only when it is complete, together with its receipt. Calling this again with
-    the same roots skips the finished feeds, so a stopped run resumes; new deliveries need a new
-    ``output_root``. ``workers`` feeds are cleaned at a time. ``before_commit`` is called when a feed is
-    written but not yet visible, and can hold it back by raising.
+    the same roots skips the finished feeds, so a stopped run resumes. Other deliveries or another
+    ``policy`` need a new ``output_root``, and are refused otherwise. ``workers`` feeds are cleaned at a
+    time. ``before_commit`` is called when a feed is written but not yet visible, and can hold it back by
+    raising.
     """
-    output = Folder(spark, output_root)
-    run = _begin_run(output, input_root)
     files = find_files(spark, input_root)
+    output = Folder(spark, output_root)
+    run = _begin_run(output, {"input_root": Folder(spark, input_root).qualified_path, "policy": policy.value})
 
     def finish(feed: Feed) -> Receipt:
         folder = output / feed.name
@@ -63,7 +66,8 @@ def clean_deliveries(
                 draft.write_note("receipt", {"feed": feed.name, "run": run, **counts})
         return Receipt(**folder.read_note("receipt"))
 
-    return in_parallel(spark, finish, feeds, workers)
+    with even_scan_tasks(spark):
+        return in_parallel(spark, finish, feeds, workers)
 
 
 def read_cleaned(spark: SparkSession, output_root: str, feed: Feed) -> DataFrame:
@@ -76,26 +80,26 @@ def receipt_rows(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
     return literal_rows(spark, map(asdict, receipts), schema)
 
 
-def _begin_run(output: Folder, input_root: str) -> int:
+def _begin_run(output: Folder, parameters: dict[str, str]) -> int:
+    """Number this run, making sure that it continues the work of the first one."""
     runs = (output / "_runs").create()
     run = max(runs.numbered("run"), default=0) + 1
+    if run > 1 and (first := (runs / "run1").read_note("run")) != parameters:
+        raise ValueError(f"{output.path} was begun with {first} and cannot be continued with {parameters}.")
     with (runs / f"run{run}").publishing() as draft:
-        draft.write_note("run", {"input_root": str(input_root)})
+        draft.write_note("run", parameters)
     return run
 
 
 def _export(records: DataFrame, feed: Feed, policy: FillPolicy, path: str) -> dict[str, int]:
     """Write the cleaned records, counting in the writing stage, where a retried task counts only once."""
     has_key = all_present(feed.key)
-    gaps = " + ".join(f"int({column} IS NULL)" for column in fill_values(feed, policy)) or "0"
     counts = Observation()
     typed = to_declared_types(records.drop("source_uri"), feed).observe(
         counts,
-        *named(
-            records_read="count(*)",
-            rows_dropped=f"count_if(NOT {has_key})",
-            cells_filled=f"coalesce(sum(if({has_key}, {gaps}, 0)), 0)",
-        ),
+        F.count("*").alias("records_read"),
+        F.count_if(~has_key).alias("rows_dropped"),
+        F.zeroifnull(F.sum(F.when(has_key, null_count(fill_values(feed, policy))))).alias("cells_filled"),
     )
     write_csv(fill_missing(drop_keyless(typed, feed), feed, policy), path)
     return counts.get

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from tillroll.feeds import Feed
 from tillroll.jobs.staging import Staging
-from tillroll.operators.cleaning import clean
+from tillroll.operators.cleaning import FillPolicy, clean
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, file_rows, find_files, read_records
+from tillroll.sources.gzip_files import even_scan_tasks
 
 
-def load_new_files(staging: Staging, feed: Feed, input_root: str) -> int:
+def load_new_files(staging: Staging, feed: Feed, input_root: str, policy: FillPolicy = FillPolicy.TYPED) -> int:
     """Clean and stage the feed's files that no earlier run has taken, and return this run's number.
 
     A run first enters its files in a ledger and then loads them as the batch of the same number. If it
@@ -23,9 +24,9 @@ def load_new_files(staging: Staging, feed: Feed, input_root: str) -> int:
     delivered = file_rows(spark, [file for file in find_files(spark, input_root) if file.belongs_to(feed)])
     ledger.append(delivered.join(ledger.read(), "file_path", "left_anti"), run)
     for batch in sorted(set(ledger.batches()) - set(table.batches())):
-        entries = ledger.read_with_batch().where(f"batch = {batch}").drop("batch")
-        files = [DeliveredFile(*entry) for entry in entries.collect()]
-        staging.load(feed, clean(read_records(spark, files, feed), feed), batch)
+        files = [DeliveredFile(*entry) for entry in ledger.read([batch]).collect()]
+        with even_scan_tasks(spark):
+            staging.load(feed, clean(read_records(spark, files, feed), feed, policy), batch)
     return run
 
 

@@ -7,11 +7,14 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
+from tillroll.jobs import weekly
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.staging import Staging
-from tillroll.jobs.weekly import open_weekly_table, refresh
 from tillroll.operators.cleaning import FillPolicy
-from tillroll.sources.versioned_table import Version
+from tillroll.operators.rollup import on_days_of
+from tillroll.sources.versioned_table import Version, VersionedTable
+
+WEEKLY_SALES = "weekly_sales"
 
 
 def run_nightly(
@@ -39,9 +42,36 @@ def run_nightly(
     return refresh_from_staging(staging, run_time)
 
 
-def refresh_from_staging(staging: Staging, run_time: datetime | None = None) -> Version:
-    """Refresh the weekly table that lies beside the staging tables, and point its view at the result."""
-    table = open_weekly_table(staging.spark, (staging.folder / "weekly_sales").path)
-    version = refresh(table, staging.read(TRANSACTIONS), staging.read(CALENDAR), run_time)
-    version.publish_view(staging.name_of("weekly_sales"))
+def refresh_from_staging(staging: Staging, run_time: datetime | None = None, *, full: bool = False) -> Version:
+    """Bring the weekly table up to date with the staging tables, and point its view at the result.
+
+    Only the weeks touched by transactions or calendar rows staged since the last refresh are rebuilt, so
+    a night costs what its weeks hold and not what the history holds. ``full`` rebuilds every week that has
+    staged transactions. Both give the same totals.
+    """
+    table = weekly_table(staging)
+    current = table.current()
+    new_sales = current.pending(TRANSACTIONS.name, staging.table(TRANSACTIONS).batches())
+    new_days = current.pending(CALENDAR.name, staging.table(CALENDAR).batches())
+    transactions, calendar = staging.table(TRANSACTIONS).read(), staging.read(CALENDAR)
+
+    changed = None
+    if current.number > 0 and not full:
+        added = staging.table(TRANSACTIONS).read(batch.number for batch in new_sales)
+        redated = on_days_of(transactions, staging.table(CALENDAR).read(batch.number for batch in new_days))
+        changed = added.union(redated)
+    version = weekly.refresh(table, transactions, calendar, run_time, changed=changed, batches=new_sales + new_days)
+    version.publish_view(staging.name_of(WEEKLY_SALES))
     return version
+
+
+def compact_weekly_table(staging: Staging) -> Version:
+    """Fold the weeks that many refreshes left in as many folders into one, and point the view at it."""
+    version = weekly_table(staging).compact()
+    version.publish_view(staging.name_of(WEEKLY_SALES))
+    return version
+
+
+def weekly_table(staging: Staging) -> VersionedTable:
+    """The weekly table that lies beside the staging tables."""
+    return weekly.open_weekly_table(staging.spark, (staging.folder / WEEKLY_SALES).path)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, Feed
 from tillroll.jobs.ingest import read_cleaned
-from tillroll.operators.constraints import has_overlong_text, overlong_cells
-from tillroll.operators.frames import summarize, union_all
+from tillroll.operators.constraints import feed_name, has_overlong_text, overlong_cells
+from tillroll.operators.frames import union_all
 from tillroll.session import in_parallel
 from tillroll.sources import catalog
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.folders import Folder
+from tillroll.sources.gzip_files import even_scan_tasks
 from tillroll.sources.tables import table_path
 
 ERROR_COLUMNS = {
@@ -50,14 +51,14 @@ class Staging:
         catalog.create_schema(schema, self.folder)
         columns = {**ERROR_COLUMNS, "feed": "string", "batch": "bigint"}
         catalog.create_table(self.name_of("load_errors"), columns, self.folder / "load_errors", ["feed", "batch"])
-        in_parallel(spark, self._create_table, feeds)
+        self._tables = dict(zip(feeds, in_parallel(spark, self._create_table, feeds)))
 
     def name_of(self, table: str) -> str:
         return catalog.identifier(self.schema, table)
 
     def table(self, feed: Feed) -> BatchTable:
         """The feed's staged rows, each with the ``source_uri`` of the file it came from, if any."""
-        return BatchTable(self.spark, table_path(self.folder.path, feed.name), f"{feed.schema}, source_uri string")
+        return self._tables[feed]
 
     def read(self, feed: Feed) -> DataFrame:
         return self.table(feed).read().drop("source_uri")
@@ -66,13 +67,17 @@ class Staging:
         """One row per overlong cell of a rejected row. A row's first error has ``error_no`` 1."""
         return self.spark.table(self.name_of("load_errors"))
 
+    def rejected_rows(self) -> DataFrame:
+        """The first error of each rejected row."""
+        return self.errors().where("error_no = 1")
+
     def latest_errors(self, count: int = 5) -> DataFrame:
         return self.errors().orderBy(F.desc("logged_at"), "feed", "row_key", "error_no").limit(count)
 
     def load(self, feed: Feed, rows: DataFrame, batch: int) -> None:
         """Append cleaned ``rows``. A row with text beyond its limit goes whole to the error log."""
         if "source_uri" not in rows.columns:
-            rows = rows.selectExpr("*", "string(NULL) AS source_uri")
+            rows = rows.withColumn("source_uri", F.lit(None).cast("string"))
         self.table(feed).append_accepted(
             rows, batch, has_overlong_text(feed), lambda rejected: self._log(feed, rejected, batch)
         )
@@ -83,43 +88,44 @@ class Staging:
 
         def load_folder(feed: Feed) -> None:
             rows = read_cleaned(self.spark, cleaned_root, feed)
-            self.load(feed, rows.selectExpr("*", "_metadata.file_path AS source_uri"), batch)
+            self.load(feed, rows.withColumn("source_uri", F.col("_metadata.file_path")), batch)
 
-        in_parallel(self.spark, load_folder, self.feeds)
+        with even_scan_tasks(self.spark):
+            in_parallel(self.spark, load_folder, self.feeds)
 
     def check_counts(self, rows_offered: Mapping[str, int], batch: int) -> None:
         """Raise unless, for each named feed, every row offered in ``batch`` is staged or logged."""
-        staged = [self.table(feed).read_with_batch().selectExpr(f"'{feed.name}' AS feed", "batch") for feed in self.feeds]
-        rejected = self.errors().where("error_no = 1").select("feed", "batch")
-        counts = summarize(union_all([*staged, rejected]).where(f"batch = {batch}"), ["feed"], found="count(*)")
-        found = dict(counts.collect())
+        staged = [self.table(feed).read([batch]).select(feed_name(feed)) for feed in self.feeds]
+        rejected = self.rejected_rows().where(F.col("batch") == batch).select("feed")
+        found = dict(union_all([*staged, rejected]).groupBy("feed").count().collect())
         wrong = {feed: (rows, found.get(feed, 0)) for feed, rows in rows_offered.items() if rows != found.get(feed, 0)}
         if wrong:
             raise RowCountError(f"Rows offered and rows found in batch {batch} differ: {wrong}")
 
-    def _create_table(self, feed: Feed) -> None:
-        table = self.table(feed)
+    def _create_table(self, feed: Feed) -> BatchTable:
+        table = BatchTable(self.spark, table_path(self.folder.path, feed.name), f"{feed.schema}, source_uri string")
         declared = {field.name: field.storage_type for field in feed.fields}
         columns = {**declared, "source_uri": "string", "batch": "bigint"}
         comment = f"Key, not enforced: {', '.join(feed.key)}"
         catalog.create_table(self.name_of(feed.name), columns, table.folder, ["batch"], comment)
         self._register(feed, table.batches())
+        return table
 
     def _log(self, feed: Feed, rejected: DataFrame, batch: int) -> None:
         errors = overlong_cells(
             rejected,
             feed,
-            "current_timestamp() AS logged_at",
+            F.current_timestamp().alias("logged_at"),
             "source_uri",
-            "'text longer than its column' AS reason",
-            f"to_json(struct({', '.join(feed.columns)})) AS rejected_row",
+            F.lit("text longer than its column").alias("reason"),
+            F.to_json(F.struct(*feed.columns)).alias("rejected_row"),
         )
         schema = ", ".join(f"{name} {data_type}" for name, data_type in ERROR_COLUMNS.items())
         log = BatchTable(self.spark, (self.folder / "load_errors" / f"feed={feed.name}").path, schema)
         log.append(errors.drop("feed"), batch)
 
     def _register(self, feed: Feed, batches: Sequence[int]) -> None:
-        partitions = [f"batch = {batch}" for batch in batches]
+        partitions = [f"batch = {int(batch)}" for batch in batches]
         catalog.add_partitions(self.spark, self.name_of(feed.name), partitions)
-        error_partitions = [f"feed = '{feed.name}', {partition}" for partition in partitions]
+        error_partitions = [f"feed = {catalog.text_literal(feed.name)}, {partition}" for partition in partitions]
         catalog.add_partitions(self.spark, self.name_of("load_errors"), error_partitions)

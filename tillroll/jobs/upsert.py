@@ -1,48 +1,61 @@
 """Fact tables that hold each key once, kept current by merging deliveries into them.
 
 They are partitioned by the month of a key's latest delivery. Resent rows follow their originals within
-weeks, so a merge rewrites a few recent months and reads only the key columns of the others. Merging is
-associative and idempotent: neither the order of deliveries nor their repetition changes the result.
+weeks, so a merge rewrites a few recent months and reads only the key columns of the others. Neither the
+order of deliveries nor their repetition changes the merged values. ``inserted_in`` is the version of the
+table that first held the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillroll.feeds import COSTS, TRANSACTIONS
 from tillroll.functions.periods import month_number
 from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.frames import distinct_periods, summarize
+from tillroll.operators.frames import distinct_periods
 from tillroll.operators.joins import having_keys
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.tables import received_schema
-from tillroll.sources.versioned_table import BeforeCommit, Version, VersionedTable
+from tillroll.sources.versioned_table import Version, VersionedTable
 
-_MONTH = f"{month_number('delivered_at')} AS delivery_month"
-_BOOKKEEPING = "first_delivered_at timestamp_ntz, delivery_month int"
+_BOOKKEEPING = "inserted_in int, delivery_month int"
+# Of two versions of an order line, the one that is greater in these columns wins.
+_LINE_PRECEDENCE = ["delivered_at", *(column for column in TRANSACTIONS.columns if column not in TRANSACTIONS.key)]
 _COST_COLUMNS = [column for column in COSTS.columns if column not in COSTS.key]
 
 
 class KeyedTransactions:
-    """Order lines in their latest delivered version, with the time each was first delivered."""
+    """Order lines in their latest delivered version. Ties go to the greatest row, with nulls lowest."""
 
     def __init__(self, spark: SparkSession, root: str):
         schema = received_schema(TRANSACTIONS)
         self.table = VersionedTable(spark, f"{root}/lines", f"{schema}, {_BOOKKEEPING}", "delivery_month")
         self.keyless = BatchTable(spark, f"{root}/keyless", schema)
 
-    def merge(self, deliveries: DataFrame, batch: int, before_commit: BeforeCommit | None = None) -> Version:
-        """Apply updates and inserts in one commit. Rows without a key are set aside under ``batch``."""
-        self.keyless.append(deliveries.where(f"NOT {all_present(TRANSACTIONS.key)}"), batch)
-        new = drop_keyless(deliveries, TRANSACTIONS).selectExpr("*", "delivered_at AS first_delivered_at")
-        return _merge(self.table, new, TRANSACTIONS.key, _latest_lines, before_commit)
+    def merge(
+        self, deliveries: DataFrame, batch: int, before_commit: Callable[[DataFrame, DataFrame], object] | None = None
+    ) -> Version:
+        """Apply updates and inserts in one commit. Rows without a key are set aside under ``batch``.
 
-    def stored_versions(self, deliveries: DataFrame) -> DataFrame:
-        """The stored rows that ``deliveries`` may replace."""
-        return having_keys(self.table.read(), deliveries, TRANSACTIONS.key)
+        ``before_commit`` is given the table as it is about to be, and the stored rows that were matched.
+        """
+        key = TRANSACTIONS.key
+        self.keyless.append(deliveries.where(~all_present(key)), batch)
+        new = drop_keyless(deliveries, TRANSACTIONS)
+        current = self.table.current()
+        months = _touched_months(current, new, key)
+        stored = current.read(months)
+
+        def report(merged: DataFrame) -> None:
+            before_commit(merged, having_keys(stored, new, key))
+
+        rows = _with_month(_latest_lines(stored, new, current.number + 1))
+        return current.overwrite(rows, months, before_commit=report if before_commit else None)
 
 
 class KeyedCosts:
@@ -55,47 +68,46 @@ class KeyedCosts:
 
     def merge(self, deliveries: DataFrame) -> Version:
         """Apply updates and inserts in one commit. Rows without a key are left out."""
-        stamps = [f"delivered_at AS {prefix}_delivered_at" for prefix in (*_COST_COLUMNS, "first")]
-        return _merge(self.table, drop_keyless(deliveries, COSTS).selectExpr("*", *stamps), COSTS.key, _latest_costs)
-
-
-def _merge(
-    table: VersionedTable,
-    new: DataFrame,
-    key: Sequence[str],
-    settle: Callable[[DataFrame], DataFrame],
-    before_commit: BeforeCommit | None = None,
-) -> Version:
-    """Rewrite the months that keys leave or enter, with ``settle`` reducing their rows to one per key."""
-    current = table.current()
-    new = new.selectExpr("*", _MONTH)
-    months = distinct_periods(having_keys(current.read(), new, key).unionByName(new), "delivery_month")
-    settled = settle(current.read(months).unionByName(new)).selectExpr("*", _MONTH)
-    return current.replace_partitions(months, settled, before_commit=before_commit)
-
-
-def _latest_lines(rows: DataFrame) -> DataFrame:
-    """The latest delivery wins, then the greatest row. Unlike a window, ``max`` combines before the shuffle."""
-    values = [column for column in TRANSACTIONS.columns if column not in TRANSACTIONS.key]
-    winners = summarize(
-        rows,
-        TRANSACTIONS.key,
-        winner=f"max(struct(delivered_at, {', '.join(values)}))",
-        first_delivered_at="min(first_delivered_at)",
+        new = drop_keyless(deliveries, COSTS)
+        current = self.table.current()
+        months = _touched_months(current, new, COSTS.key)
+        return current.overwrite(_with_month(_latest_costs(current.read(months), new, current.number + 1)), months)
+
+
+def _touched_months(current: Version, new: DataFrame, key: Sequence[str]) -> list[int] | None:
+    """The months that the keys of ``new`` may leave or enter, or ``None`` for all if the table is still empty."""
+    if current.number == 0:
+        return None
+    left = having_keys(current.read(), new, key).select("delivery_month")
+    return distinct_periods(left.union(_with_month(new).select("delivery_month")), "delivery_month")
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("delivery_month", month_number("delivered_at"))
+
+
+def _latest_lines(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
+    key, values = list(TRANSACTIONS.key), F.struct(*_LINE_PRECEDENCE)
+    # Spark applies the limit on the rank before the shuffle, so each task sends one row of a much-resent key.
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, _LINE_PRECEDENCE)))
+    winners = new.withColumn("rank", rank).where("rank = 1").select(*key, values.alias("new"))
+    return (
+        winners.join(stored.select(*key, values.alias("old"), "inserted_in"), key, "full")
+        .withColumn("latest", F.greatest("old", "new"))
+        .select(*key, "latest.*", "inserted_in")
+        .fillna({"inserted_in": version})
     )
-    return winners.selectExpr(*TRANSACTIONS.key, "winner.*", "first_delivered_at")
-
-
-def _latest_costs(rows: DataFrame) -> DataFrame:
-    winners = summarize(
-        rows,
-        COSTS.key,
-        delivered_at="max(delivered_at)",
-        first_delivered_at="min(first_delivered_at)",
-        **{
-            f"latest_{cost}": f"max(struct({cost}_delivered_at, {cost})) FILTER (WHERE {cost} IS NOT NULL)"
-            for cost in _COST_COLUMNS
-        },
+
+
+def _latest_costs(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
+    stamps = {f"{cost}_delivered_at": F.col("delivered_at") for cost in _COST_COLUMNS}
+    rows = stored.drop("delivery_month").unionByName(new.withColumns({**stamps, "inserted_in": F.lit(version)}))
+    latest_known = [
+        F.max(F.when(F.isnotnull(cost), F.struct(f"{cost}_delivered_at", cost))).alias(f"latest_{cost}")
+        for cost in _COST_COLUMNS
+    ]
+    return (
+        rows.groupBy(*COSTS.key)
+        .agg(*latest_known, F.max("delivered_at").alias("delivered_at"), F.min("inserted_in").alias("inserted_in"))
+        .select(*COSTS.key, *(f"latest_{cost}.*" for cost in _COST_COLUMNS), "delivered_at", "inserted_in")
     )
-    costs = [f"latest_{cost}.*" for cost in _COST_COLUMNS]
-    return winners.selectExpr(*COSTS.key, *costs, "delivered_at", "first_delivered_at")

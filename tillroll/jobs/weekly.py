@@ -6,15 +6,17 @@ untouched weeks are not rewritten. ``run_time`` becomes ``last_updated`` and def
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.measures import TOTALS, totals
 from tillroll.functions.periods import time_literal
 from tillroll.functions.predicates import among
 from tillroll.jobs.upsert import KeyedTransactions
-from tillroll.operators.frames import distinct_periods, summarize
-from tillroll.operators.rollup import SUMMED_TOTALS, WEEKLY_GROUP, weekly_totals, weeks_of
+from tillroll.operators.rollup import WEEKLY_GROUP, calendar_changes, on_days_of, week_ids, weekly_totals
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.tables import WEEKLY_SCHEMA
 from tillroll.sources.versioned_table import Batch, BeforeCommit, Version, VersionedTable
@@ -29,7 +31,7 @@ def build(
     table: VersionedTable, transactions: DataFrame, calendar: DataFrame, run_time: datetime | None = None
 ) -> Version:
     """Make the table the rollup of ``transactions`` and nothing else."""
-    return table.current().replace_all(_stamped(weekly_totals(transactions, calendar), run_time))
+    return table.current().overwrite(_stamped_totals(transactions, calendar, run_time))
 
 
 def refresh(
@@ -39,7 +41,7 @@ def refresh(
     run_time: datetime | None = None,
     *,
     changed: DataFrame | None = None,
-    batch: Batch | None = None,
+    batches: Sequence[Batch] = (),
     before_commit: BeforeCommit | None = None,
 ) -> Version:
     """Rebuild weeks from all their ``transactions`` and keep the other weeks as stored.
@@ -48,13 +50,11 @@ def refresh(
     transactions were purged therefore survive, while a week whose rows all lack a group column empties.
     """
     current = table.current()
-    weeks = _weeks(transactions if changed is None else changed, calendar)
-    rebuilt_days = calendar.where(among("fsclwk_id", weeks))
+    weeks = week_ids(transactions if changed is None else changed, calendar)
     if changed is not None:
-        # As a list of values the days reach the scan, which skips row groups of other days.
-        transactions = transactions.where(among("fscldt_id", distinct_periods(rebuilt_days, "fscldt_id")))
-    rows = _stamped(weekly_totals(transactions, rebuilt_days), run_time)
-    return current.replace_partitions(weeks, rows, batch, before_commit)
+        transactions, calendar = _narrowed_to(weeks, transactions, calendar)
+    rows = _stamped_totals(transactions, calendar, run_time)
+    return current.overwrite(rows, weeks, batches=batches, before_commit=before_commit)
 
 
 def add_deliveries(
@@ -67,10 +67,10 @@ def add_deliveries(
     current = table.current()
     if current.has_applied(batch):
         return current
-    weeks = _weeks(deliveries, calendar)
-    both = current.read(weeks).unionByName(_stamped(weekly_totals(deliveries, calendar), run_time))
-    rows = summarize(both, WEEKLY_GROUP, **SUMMED_TOTALS, last_updated="max(last_updated)")
-    return current.replace_partitions(weeks, rows, batch)
+    weeks = week_ids(deliveries, calendar)
+    both = current.read(weeks).unionByName(_stamped_totals(deliveries, calendar, run_time))
+    rows = both.groupBy(*WEEKLY_GROUP).agg(*totals(*TOTALS), F.max("last_updated").alias("last_updated"))
+    return current.overwrite(rows, weeks, batches=[batch])
 
 
 def stage_and_refresh(
@@ -83,14 +83,12 @@ def stage_and_refresh(
 ) -> Version:
     """One scheduled run: stage ``deliveries`` as batch ``run`` and rebuild the weeks that they touch.
 
-    Repeating a run changes no total. Batches that an earlier run staged before it stopped are caught up.
+    Repeating a run changes nothing. Batches that an earlier run staged before it stopped are caught up.
     """
     staged.append(deliveries, run)
-    rows = staged.read_with_batch()
-    current = table.current()
-    pending = [number for number in staged.batches() if not current.has_applied(Batch("staging", number))]
-    changed = rows.where(among("batch", [run, *pending]))
-    return refresh(table, rows, calendar, run_time, changed=changed, batch=Batch("staging", max([run, *pending])))
+    pending = table.current().pending("staging", staged.batches())
+    changed = staged.read(batch.number for batch in pending)
+    return refresh(table, staged.read(), calendar, run_time, changed=changed, batches=pending)
 
 
 def apply_corrections(
@@ -106,14 +104,34 @@ def apply_corrections(
     The weekly table commits first. Until the merge commits too, the replaced versions are still stored,
     so a run that stopped in between finds the same weeks when it is repeated.
     """
-    moved = lines.stored_versions(deliveries).select("fscldt_id").union(deliveries.select("fscldt_id"))
-    lines.merge(deliveries, batch, lambda merged: refresh(table, merged, calendar, run_time, changed=moved))
+
+    def refresh_weeks(merged: DataFrame, replaced: DataFrame) -> None:
+        changed = replaced.select("fscldt_id").union(deliveries.select("fscldt_id"))
+        refresh(table, merged, calendar, run_time, changed=changed)
+
+    lines.merge(deliveries, batch, before_commit=refresh_weeks)
     return table.current()
 
 
-def _weeks(transactions: DataFrame, calendar: DataFrame) -> list[int]:
-    return distinct_periods(weeks_of(transactions, calendar), "fsclwk_id")
+def apply_calendar_change(
+    table: VersionedTable,
+    transactions: DataFrame,
+    old_calendar: DataFrame,
+    new_calendar: DataFrame,
+    run_time: datetime | None = None,
+) -> Version:
+    """Move a table built with ``old_calendar`` to ``new_calendar``, rebuilding only weeks that gain or lose sales."""
+    current = table.current()
+    changes = calendar_changes(old_calendar, new_calendar)
+    weeks = week_ids(on_days_of(transactions, changes), changes)
+    return current.overwrite(_stamped_totals(*_narrowed_to(weeks, transactions, new_calendar), run_time), weeks)
+
+
+def _narrowed_to(weeks: Sequence[int], transactions: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    days = calendar.where(among("fsclwk_id", weeks))
+    return on_days_of(transactions, days), days
 
 
-def _stamped(totals: DataFrame, run_time: datetime | None) -> DataFrame:
-    return totals.selectExpr("*", f"{time_literal(run_time or datetime.now(timezone.utc))} AS last_updated")
+def _stamped_totals(transactions: DataFrame, calendar: DataFrame, run_time: datetime | None) -> DataFrame:
+    stamp = time_literal(run_time or datetime.now(timezone.utc))
+    return weekly_totals(transactions, calendar).withColumn("last_updated", stamp)

@@ -1,12 +1,11 @@
 """Cleaning a feed: read its text as values, drop rows without a key, and fill what is missing.
 
 Every step is a projection or a filter, so cleaning needs no shuffle and also works on streams. Columns
-that the feed does not declare pass through.
+that the feed does not declare pass through, and declared columns that are absent are skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from tillroll.functions.parsing import kind_of, parse
 from tillroll.functions.predicates import all_present
 
 # What stands in for a missing value of each kind. Dates and times have no stand-in.
-DEFAULTS = {"bigint": "0", "int": "0", "decimal": "0", "string": "'UNKNOWN'", "boolean": "false"}
+DEFAULTS = {"bigint": 0, "int": 0, "decimal": 0, "string": "UNKNOWN", "boolean": False}
 
 
 class FillPolicy(Enum):
@@ -31,14 +30,15 @@ class FillPolicy(Enum):
 
 
 def clean(rows: DataFrame, feed: Feed, policy: FillPolicy = FillPolicy.TYPED) -> DataFrame:
+    """All three steps. Keys are checked before filling, so that a missing key never becomes 0."""
     return fill_missing(drop_keyless(to_declared_types(rows, feed), feed), feed, policy)
 
 
 def to_declared_types(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Parse those declared columns that are present and still text. Invalid text becomes null."""
+    """Parse those declared columns that are still text. Invalid text becomes null."""
     text_columns = {name for name, data_type in rows.dtypes if data_type == "string"}
-    parsed = {field.name: parse(field.name, field.type) for field in feed.fields if field.name in text_columns}
-    return _replace_columns(rows, parsed)
+    unparsed = [field for field in feed.fields if field.name in text_columns and field.type != "string"]
+    return rows.withColumns({field.name: parse(field.name, field.type) for field in unparsed})
 
 
 def drop_keyless(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -46,19 +46,14 @@ def drop_keyless(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def fill_missing(rows: DataFrame, feed: Feed, policy: FillPolicy = FillPolicy.TYPED) -> DataFrame:
-    filled = {name: f"coalesce({name}, {default})" for name, default in fill_values(feed, policy).items()}
-    return _replace_columns(rows, filled)
+    return rows.fillna({name: value for name, value in fill_values(feed, policy).items() if name in rows.columns})
 
 
-def fill_values(feed: Feed, policy: FillPolicy) -> dict[str, str]:
-    """The columns that ``policy`` fills, each with its default as a typed SQL literal."""
+def fill_values(feed: Feed, policy: FillPolicy) -> dict[str, int | str | bool]:
+    """The columns that ``policy`` fills, each with its default. Required columns are never filled."""
     kinds = DEFAULTS if policy is FillPolicy.TYPED else ("string",)
     return {
-        field.name: f"CAST({DEFAULTS[kind_of(field.type)]} AS {field.type})"
+        field.name: DEFAULTS[kind_of(field.type)]
         for field in feed.fields
         if kind_of(field.type) in kinds and field.name not in feed.required_columns
     }
-
-
-def _replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*(f"{expressions.get(name, f'`{name}`')} AS `{name}`" for name in rows.columns))

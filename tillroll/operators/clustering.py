@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.operators.frames import summarize
+from tillroll.functions.constants import constant
 from tillroll.session import in_parallel
 from tillroll.sources.tables import store
 
-Centers = Sequence[Sequence[float]]
+Centers = list[list[float]]
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int, tolerance: float, starts: int, seed: int) -> DataFrame:
@@ -22,35 +23,39 @@ def cluster_profiles(profiles: DataFrame, clusters: int, tolerance: float, start
     more than ``tolerance``, which a stop on the movement of centers alone does not promise.
     """
     profiles = store(profiles, "profiles")
-    kept = [column for column in profiles.columns if column != "profile"]
     if profiles.isEmpty():
-        return profiles.selectExpr(*kept, "0 AS cluster_no", "0D AS squared_distance")
+        return profiles.drop("profile").withColumns({"cluster_no": F.lit(0), "squared_distance": F.lit(0.0)})
     centers = _best_centers(profiles, clusters, tolerance, range(seed, seed + starts))
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     while True:
-        assigned = _with_distances(profiles, centers).selectExpr(
-            *profiles.columns, "int(array_position(distances, array_min(distances)) - 1) AS cluster_no"
-        )
+        assigned = profiles.withColumn("distances", _distances_to(centers)).withColumn("cluster_no", nearest)
         centers = _means(assigned, centers)
-        measured = _with_distances(assigned, centers).selectExpr("*", "distances[cluster_no] AS squared_distance")
-        if measured.where(f"squared_distance - array_min(distances) > {tolerance}").isEmpty():
-            return measured.select(*kept, "cluster_no", "squared_distance")
+        measured = assigned.withColumn("distances", _distances_to(centers))
+        measured = measured.withColumn("squared_distance", F.get("distances", "cluster_no"))
+        if measured.where(F.col("squared_distance") - F.array_min("distances") > tolerance).isEmpty():
+            return measured.drop("profile", "distances")
 
 
 def _best_centers(profiles: DataFrame, clusters: int, tolerance: float, seeds: Sequence[int]) -> Centers:
     points = profiles.select(array_to_vector("profile").alias("features"))
     trainers = [KMeans(k=clusters, seed=seed, tol=tolerance, maxIter=50) for seed in seeds]
     models = in_parallel(profiles.sparkSession, lambda trainer: trainer.fit(points), trainers)
-    return [center.tolist() for center in min(models, key=lambda model: model.summary.trainingCost).clusterCenters()]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [center.tolist() for center in best.clusterCenters()]
 
 
-def _with_distances(rows: DataFrame, centers: Centers) -> DataFrame:
-    arrays = ", ".join("array(" + ", ".join(f"{value!r}D" for value in center) + ")" for center in centers)
-    squared = "aggregate(zip_with(profile, center, (p, c) -> (p - c) * (p - c)), 0D, (sum, term) -> sum + term)"
-    return rows.selectExpr("*", f"transform(array({arrays}), center -> {squared}) AS distances")
+def _distances_to(centers: Centers) -> Column:
+    """The squared distance from a row's profile to each of ``centers``."""
+
+    def squared_distance(center: Column) -> Column:
+        gaps = F.zip_with("profile", center, lambda own, other: own - other)
+        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+
+    return F.transform(constant(centers, "array<array<double>>"), squared_distance)
 
 
 def _means(assigned: DataFrame, centers: Centers) -> Centers:
     """Each cluster's mean profile. A cluster without rows keeps its center."""
-    mean = "array(" + ", ".join(f"avg(profile[{place}])" for place in range(len(centers[0]))) + ")"
-    means = dict(summarize(assigned, ["cluster_no"], mean=mean).collect())
+    mean = F.array(*(F.avg(F.get("profile", axis)) for axis in range(len(centers[0]))))
+    means = dict(assigned.groupBy("cluster_no").agg(mean).collect())
     return [means.get(number, center) for number, center in enumerate(centers)]

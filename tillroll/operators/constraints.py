@@ -3,61 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.feeds import Feed
+from tillroll.feeds import Feed, Field
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.frames import summarize, union_all
+from tillroll.operators.frames import union_all
 
-_CELL_TYPE = "struct<column_name string, max_length int, value_length int, cell_value string>"
 
+def feed_name(feed: Feed) -> Column:
+    """The column ``feed``, which tells the feeds apart in a report on several."""
+    return F.lit(feed.name).alias("feed")
 
-def row_key(feed: Feed) -> str:
-    """A row's key as text: its values in declared order, joined by a pipe."""
-    return "concat_ws('|', " + ", ".join(f"string({column})" for column in feed.key) + ")"
 
+def row_key(feed: Feed) -> Column:
+    """The column ``row_key``: the values of a row's key in declared order, joined by a pipe."""
+    return F.concat_ws("|", *feed.key).alias("row_key")
 
-def has_overlong_text(feed: Feed) -> str:
+
+def has_overlong_text(feed: Feed) -> Column:
     """Whether a row has text beyond its declared limit, measured in code points with spaces counted."""
-    conditions = [f"length({field.name}) > {field.max_length}" for field in feed.limited_fields]
-    return "(" + (" OR ".join(conditions) or "false") + ")"
+    return reduce(or_, (F.length(field.name) > field.max_length for field in feed.limited_fields), F.lit(False))
 
 
-def overlong_cells(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+def overlong_cells(rows: DataFrame, feed: Feed, *keep: Column | str) -> DataFrame:
     """One row per cell that is too long for its column. ``error_no`` counts them from 1 within a row."""
-    cells = ", ".join(
-        f"CAST(('{field.name}', {field.max_length}, length({field.name}), {field.name}) AS {_CELL_TYPE})"
-        for field in feed.limited_fields
-    )
-    overlong = f"filter(CAST(array({cells}) AS array<{_CELL_TYPE}>), c -> c.value_length > c.max_length)"
-    found = rows.where(has_overlong_text(feed)).selectExpr("*", f"posexplode({overlong}) AS (place, cell)")
-    return found.selectExpr(
-        f"'{feed.name}' AS feed", f"{row_key(feed)} AS row_key", "cell.*", "place + 1 AS error_no", *keep
+
+    def measured(field: Field) -> Column:
+        return F.struct(F.lit(field.name), F.lit(field.max_length), F.length(field.name), field.name).cast(
+            "struct<column_name string, max_length int, value_length int, cell_value string>"
+        )
+
+    cells = F.array(*map(measured, feed.limited_fields))
+    overlong = F.filter(cells, lambda cell: cell.value_length > cell.max_length)
+    return (
+        rows.where(has_overlong_text(feed))
+        .select("*", F.posexplode(overlong).alias("position", "cell"))
+        .select(feed_name(feed), row_key(feed), "cell.*", (F.col("position") + 1).alias("error_no"), *keep)
     )
 
 
-def null_counts(rows: DataFrame, required_by: Mapping[str, str]) -> DataFrame:
-    """For each column of ``required_by``: who requires it, the table's rows and its nulls, in one scan."""
-    nulls = {f"null_{column}": f"count(*) - count({column})" for column in required_by}
-    lines = ", ".join(f"'{column}', '{user}', row_count, null_{column}" for column, user in required_by.items())
-    return summarize(rows, [], row_count="count(*)", **nulls).selectExpr(
-        f"stack({len(required_by)}, {lines}) AS (column_name, required_by, row_count, null_rows)"
-    )
+def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """For each ``column_name`` of ``columns``: the table's ``row_count`` and its ``null_rows``, in one scan."""
+    nulls = [F.count_if(F.isnull(column)).alias(column) for column in columns]
+    return rows.agg(F.count("*").alias("row_count"), *nulls).unpivot("row_count", columns, "column_name", "null_rows")
 
 
 def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """The keys that several rows have, with the number of rows and of different versions among them."""
-    versions = summarize(drop_keyless(rows, feed), feed.columns, copies="count(*)")
-    keys = summarize(versions, feed.key, row_count="sum(copies)", version_count="count(*)")
-    return keys.where("row_count > 1").selectExpr(
-        f"'{feed.name}' AS feed", f"{row_key(feed)} AS row_key", "row_count", "version_count"
+    versions = drop_keyless(rows, feed).groupBy(feed.columns).count()
+    return (
+        versions.groupBy(*feed.key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .where("row_count > 1")
+        .select(feed_name(feed), row_key(feed), "row_count", "version_count")
     )
 
 
 def key_counts(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """The ``row_count`` and number of ``distinct_keys`` of each cleaned table that has rows."""
-    keys = union_all(
-        rows.selectExpr(f"'{feed.name}' AS feed", f"{row_key(feed)} AS row_key") for feed, rows in tables.items()
-    )
-    return summarize(keys, ["feed"], row_count="count(*)", distinct_keys="count(DISTINCT row_key)")
+    keys = union_all(rows.select(feed_name(feed), row_key(feed)) for feed, rows in tables.items())
+    return keys.groupBy("feed").agg(F.count("*").alias("row_count"), F.count_distinct("row_key").alias("distinct_keys"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import among
-from tillroll.operators.frames import summarize
 from tillroll.operators.joins import join_lookup
 from tillroll.session import shuffle_partitions
 from tillroll.sources.tables import store
@@ -14,50 +13,63 @@ from tillroll.sources.tables import store
 BLOCK_SIZE = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, popularity: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The pairs ``item_a < item_b`` in at least ``min_baskets`` baskets, with their ``shared_baskets``.
 
-    ``contents`` holds each ``basket`` and ``item`` once and is scanned several times. An ordinary basket
-    fits one block and is paired in place. Of the larger ones, the ``min_baskets - 1`` largest are never
-    paired: a frequent pair must also be in some other basket, so they are only probed for the pairs found
-    elsewhere. The remaining large baskets are cut into blocks that are paired by many tasks.
+    ``contents`` holds each ``basket`` and ``item`` once and is scanned several times. ``popularity`` has
+    each item's ``count`` of baskets. Three exact steps keep large baskets from flooding a task with pairs:
+
+    * Items in fewer than ``min_baskets`` baskets cannot be in a frequent pair, and are dropped first.
+    * The ``min_baskets - 1`` largest baskets are never paired. A frequent pair must also be in some other
+      basket, so they are only probed for the pairs found elsewhere.
+    * Any other basket beyond ``block_size`` items is cut into blocks, which many tasks pair.
     """
-    sizes = summarize(contents, ["basket"], items="count(*)").where(f"items > {block_size}")
-    large = store(sizes.selectExpr("basket", "items", f"(items - 1) DIV {block_size} + 1 AS blocks"), "large_baskets")
-    largest = [row.basket for row in large.orderBy(F.desc("items"), "basket").take(min_baskets)]
+    sizes = contents.groupBy("basket").count().where(F.col("count") > block_size)
+    large = store(sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)), "large_baskets")
+    largest = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(min_baskets)]
     is_probed = among("basket", largest[: min_baskets - 1])
 
-    paired = join_lookup(contents.where(f"NOT {is_probed}"), large, ["basket"]).selectExpr(
-        "basket", "blocks", "coalesce(pmod(xxhash64(item), blocks), 0) AS block", "item"
+    rare_items = popularity.where(F.col("count") < min_baskets)
+    candidates = join_lookup(contents.where(~is_probed), rare_items, ["item"], "left_anti")
+    blocks = (
+        join_lookup(candidates, large, ["basket"])
+        .withColumn("block", F.zeroifnull(F.pmod(F.xxhash64("item"), "blocks")))
+        .groupBy("basket", "blocks", "block")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    blocks = summarize(paired, ["basket", "blocks", "block"], items="sort_array(collect_list(item))")
     pairs = _within_blocks(blocks)
     if len(largest) == min_baskets:
         pairs = pairs.union(_between_blocks(blocks.where("blocks IS NOT NULL")))
-    counts = summarize(pairs, ["item_a", "item_b"], shared_baskets="count(*)")
+    counts = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared_baskets"))
     if largest:
         counts = _add_probed(counts, contents.where(is_probed))
-    return counts.where(f"shared_baskets >= {min_baskets}")
+    return counts.where(F.col("shared_baskets") >= min_baskets)
 
 
 def _within_blocks(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.where("size(items) > 1").selectExpr("items", "posexplode(items) AS (place, item_a)")
-    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+    firsts = blocks.where("size(items) > 1").select("items", F.posexplode("items").alias("position", "item_a"))
+    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
 
 
 def _between_blocks(blocks: DataFrame) -> DataFrame:
-    later = blocks.where("block > 0").selectExpr("basket", "items AS others", "explode(sequence(0, block - 1)) AS block")
-    tiles = later.join(blocks, ["basket", "block"]).repartition(shuffle_partitions(blocks.sparkSession), "others", "block")
+    earlier_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+    later = blocks.where("block > 0").select("basket", "items", earlier_block).toDF("basket", "others", "block")
     return (
-        tiles.selectExpr("others", "explode(items) AS one")
-        .selectExpr("one", "explode(others) AS other")
-        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
+        later.join(blocks, ["basket", "block"])
+        .repartition(shuffle_partitions(blocks.sparkSession), "others", "block")
+        .select("others", F.explode("items").alias("one"))
+        .select("one", F.explode("others").alias("other"))
+        .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
     )
 
 
 def _add_probed(counts: DataFrame, probed: DataFrame) -> DataFrame:
-    holders = store(summarize(probed, ["item"], baskets="collect_list(basket)"), "probed_items")
+    """Add the probed baskets, fewer than ``min_baskets`` in all, that hold both items of a pair."""
+    holders = store(probed.groupBy("item").agg(F.collect_list("basket").alias("baskets")), "probed_items")
     for side in "ab":
-        counts = join_lookup(counts, holders.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"], skewed=False)
-    in_both = "coalesce(array_size(array_intersect(baskets_a, baskets_b)), 0)"
-    return counts.selectExpr("item_a", "item_b", f"shared_baskets + {in_both} AS shared_baskets")
+        counts = join_lookup(counts, holders.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
+    in_both = F.zeroifnull(F.array_size(F.array_intersect("baskets_a", "baskets_b")))
+    return counts.select("item_a", "item_b", (F.col("shared_baskets") + in_both).alias("shared_baskets"))

@@ -1,23 +1,14 @@
-"""Small conveniences for building plans."""
+"""Small conveniences for building plans, and the sizes that plans are chosen by."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL expressions, each named by its keyword."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
-
-
-def summarize(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per group of ``by``, with a column for each named SQL aggregate."""
-    return rows.groupBy(*by).agg(*named(**measures))
+from tillroll.functions.constants import constant
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,10 +18,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few constant rows, built inside the JVM so that no Python worker has to start."""
-    constants = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(constants))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
 
 
-def distinct_periods(rows: DataFrame, period: str) -> list[int | None]:
+def distinct_periods(rows: DataFrame, period: Column | str) -> list[int | None]:
     """The days, weeks, months or years that occur in ``rows``. Their number grows with time, not rows."""
-    return [value for (value,) in rows.selectExpr(period).distinct().collect()]
+    return [value for (value,) in rows.select(period).distinct().collect()]
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows``, which must not outgrow the files they come from. Runs no job.
+
+    This is the figure that ``explain("cost")`` prints and that Spark chooses broadcasts by. For a join
+    that figure multiplies the sizes of both sides, so it is capped at the sum of the inputs.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    return min(_size(plan), sum(_size(inputs.apply(index)) for index in range(inputs.size())))
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

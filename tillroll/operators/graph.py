@@ -6,9 +6,10 @@ Each pass is written to the shared work folder, so plans stay short and a lost e
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.operators.frames import summarize, union_all
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.frames import union_all
+from tillroll.operators.joins import having_keys, join_lookup
 from tillroll.sources.tables import store
 
 _JUMPS_PER_PASS = 2
@@ -17,59 +18,70 @@ _JUMPS_PER_PASS = 2
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` and its one ``parent``, find the ``root`` where parents end and its ``depth``.
 
-    Both are null for a node that is on a cycle or leads into one. Each node keeps a pointer to its
-    furthest known ancestor and jumps on to that ancestor's pointer, which multiplies its reach per pass.
+    Both are null for a node that is on a cycle or leads into one. Most nodes are nobody's parent. They sit
+    out the passes, and take their result from their parent in one join at the end.
     """
-    walking = store(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived"), "links")
+    links = store(links, "links")
+    inner_nodes = having_keys(links, links.select("parent").toDF("node"), ["node"])
+    pointers = _jump(_first_pointers(links), _final_pointers(inner_nodes))
+    return pointers.selectExpr("node", "if(arrived, ancestor, NULL) AS root", "if(arrived, depth, NULL) AS depth")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges from ``node`` to ``neighbour``, give each node the least id it is connected to.
+
+    Nodes that are the least of their ``component`` themselves get no row. Every node attaches to its
+    least smaller neighbour, the resulting trees shrink to their roots, and this repeats on the edges left
+    between trees. Their number at least halves every two passes.
+    """
+    components = edges.select("node", "neighbour").toDF("node", "component").limit(0)
+    while True:
+        downward = edges.where("node <> neighbour").select(
+            F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
+        )
+        edges = store(downward.distinct(), "edges")
+        if edges.isEmpty():
+            return components
+        trees = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
+        roots = _final_pointers(trees).select("node", "ancestor")
+        edges = _replace_by_root(_replace_by_root(edges, "node", roots), "neighbour", roots)
+        components = store(_replace_by_root(components, "component", roots).union(roots), "components")
+
+
+def _first_pointers(links: DataFrame) -> DataFrame:
+    """A pointer is a node's furthest known ``ancestor``, the ``depth`` to it, and whether it ``arrived`` at a root."""
+    return links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
+
+
+def _final_pointers(links: DataFrame) -> DataFrame:
+    """Pointer jumping: each node moves on to its ancestor's pointer, which multiplies its reach per pass."""
+    walking = store(_first_pointers(links), "pointers")
     finished: list[DataFrame] = []
-    stride = 1
+    reach = 1
     while True:
         pointers = union_all([walking, *finished])
         for _ in range(_JUMPS_PER_PASS):
             walking = _jump(walking, pointers)
-        moved = store(walking, "links")
-        stride *= _JUMPS_PER_PASS + 1
+        moved = store(walking, "pointers")
+        reach *= _JUMPS_PER_PASS + 1
         finished.append(moved.where("arrived"))
         walking = moved.where("NOT arrived")
-        # Every node nearer to its root than the stride has arrived. Depths have no gaps, so unless some
+        # Every node nearer to its root than the reach has arrived. Depths have no gaps, so unless some
         # node sits at the very edge of that reach, those still walking will never arrive.
-        if moved.where(f"arrived AND depth = {stride - 1}").isEmpty():
-            break
-    return union_all([walking, *finished]).selectExpr(
-        "node", "if(arrived, ancestor, NULL) AS root", "if(arrived, depth, NULL) AS depth"
-    )
+        if finished[-1].where(F.col("depth") == reach - 1).isEmpty():
+            return union_all([walking, *finished])
 
 
 def _jump(walking: DataFrame, pointers: DataFrame) -> DataFrame:
-    onward = pointers.selectExpr("node AS ancestor", "struct(ancestor, depth, arrived) AS onward")
+    onward = pointers.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived")
     return join_lookup(walking, onward, ["ancestor"]).selectExpr(
         "node",
-        "coalesce(onward.ancestor, ancestor) AS ancestor",
-        "depth + coalesce(onward.depth, 0) AS depth",
-        "coalesce(onward.arrived, true) AS arrived",
+        "coalesce(next_ancestor, ancestor) AS ancestor",
+        "depth + coalesce(next_depth, 0) AS depth",
+        "coalesce(next_arrived, true) AS arrived",
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges from ``node`` to ``neighbour``, give each node the least id it is connected to.
-
-    Nodes that are the least of their ``component`` themselves get no row. Every node attaches to its
-    least smaller neighbour, the resulting trees shrink to their roots, and this repeats on the edges left
-    between trees. Their number at least halves every two passes.
-    """
-    components = edges.selectExpr("node", "neighbour AS component").limit(0)
-    while True:
-        downhill = edges.where("node <> neighbour").selectExpr(
-            "greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour"
-        )
-        edges = store(downhill.distinct(), "edges")
-        if edges.isEmpty():
-            return components
-        roots = follow_to_roots(summarize(edges, ["node"], parent="min(neighbour)")).select("node", "root")
-        edges = _to_roots(_to_roots(edges, "node", roots), "neighbour", roots)
-        components = store(_to_roots(components, "component", roots).union(roots), "components")
-
-
-def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, roots.withColumnRenamed("node", column), [column])
-    return joined.selectExpr(*(f"coalesce(root, {name}) AS {name}" if name == column else name for name in rows.columns))
+def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, roots.toDF(column, "root"), [column])
+    return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)

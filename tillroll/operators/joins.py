@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import among
-from tillroll.session import fits_broadcast, shuffle_partitions
+from tillroll.operators.frames import estimated_bytes
+from tillroll.session import broadcast_limit, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
@@ -24,7 +25,7 @@ def join_lookup(
     aggregated to a bounded number of rows per key; that saves the pass that looks for frequent keys.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
     return _salted_join(facts, lookup, keys, how) if skewed else facts.join(lookup, keys, how)
 
@@ -32,7 +33,7 @@ def join_lookup(
 def join_large_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """:func:`join_lookup` for a lookup, aggregated by ``keys``, of which the facts name only a small part.
 
-    The unnamed rows are shed where the aggregation left them, so they are not shuffled a second time.
+    The unnamed rows are dropped where the aggregation left them, so they are not shuffled a second time.
     """
     return join_lookup(facts, having_keys(lookup, facts, keys), keys, how)
 
@@ -44,17 +45,19 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     tasks = shuffle_partitions(facts.sparkSession)
-    types = dict(facts.dtypes)
-    key_hash = "xxhash64(" + ", ".join(f"try_cast({key} AS {types[key]})" for key in keys) + ")"
+    key_types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
+    facts, lookup = facts.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
     # Only a key with more than one task's share of the rows can hold a task up, so at most `tasks` can.
-    is_hot = among(key_hash, _most_frequent(facts, key_hash, min(tasks, MAX_HOT_KEYS)))
+    is_hot = among("key_hash", _most_frequent_hashes(facts, min(tasks, MAX_HOT_KEYS)))
+    salts = F.when(is_hot, tasks).otherwise(1)
     # The partition id is the same when a lost task is run again, and unlike a hash it parts equal rows.
-    spread = facts.selectExpr("*", f"if({is_hot}, spark_partition_id() % {tasks}, 0) AS salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {tasks - 1}, 0))) AS salt")
+    spread = facts.withColumn("salt", F.spark_partition_id() % salts).drop("key_hash")
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("key_hash")
     return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
 
-def _most_frequent(facts: DataFrame, value: str, count: int) -> list[int]:
+def _most_frequent_hashes(facts: DataFrame, count: int) -> list[int]:
     """Judged from a sample, which decides only where rows are joined and never whether they are."""
-    counts = facts.selectExpr(f"{value} AS value").sample(HOT_KEY_SAMPLE, seed=0).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count")).take(count)]
+    counts = facts.select("key_hash").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
+    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(count)]

@@ -1,127 +1,113 @@
-"""Checks on delivered lines, for the flaws that reading by position with a declared schema hides.
+"""Checks on delivered records, for the flaws that reading by position with a declared schema hides.
 
-Each takes landing lines of any mix of feeds and scans their text once.
+Each takes landing lines of any mix of feeds, scans their text once and needs no shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.feeds import ALL_FEEDS, Feed
-from tillroll.functions.cells import header_name
-from tillroll.functions.parsing import has_form, is_numeric, parse
-from tillroll.operators.frames import literal_rows, summarize
-from tillroll.sources.landing import IS_HEADER, IS_RECORD, lines_of, with_cells
-
-# The types that a column can be inferred as, narrowest first, and the Spark type whose text each takes.
-INFERABLE_TYPES = {
-    "bigint": "bigint",
-    "double": "double",
-    "boolean": "boolean",
-    "date": "date",
-    "timestamp": "timestamp_ntz",
+from tillroll.feeds import ALL_FEEDS, Feed, Field
+from tillroll.functions.cells import cell_at
+from tillroll.functions.parsing import has_form, is_numeric, kind_of, parse
+from tillroll.functions.predicates import first_match
+from tillroll.operators.frames import literal_rows
+from tillroll.sources.landing import IS_RECORD, declared_names, lines_of, with_cells
+
+# Text that is valid for its kind without a look at ranges or the lengths of months.
+_SAFE_DATE = r"[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+_SAFE_TEXT = {
+    "bigint": r"\d{1,18}",
+    "int": r"\d{1,9}",
+    "boolean": "true|false",
+    "date": _SAFE_DATE,
+    "timestamp_ntz": _SAFE_DATE + r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
 
 
 def ragged_records(lines: DataFrame) -> DataFrame:
     """The records that have more or fewer cells than their feed declares."""
-    counted = with_cells(lines_of(lines).where(IS_RECORD)).selectExpr(
-        "*", "size(cells) AS cells_found", f"{_by_feed(lambda feed: len(feed.fields))} AS cells_declared"
-    )
-    return counted.where("cells_found <> cells_declared").selectExpr(
-        "file_path",
-        "line_no",
-        "feed",
-        "if(cells_found > cells_declared, 'long', 'short') AS problem",
-        "cells_found",
-        "cells_declared",
-        "line_text",
-    )
-
-
-def invalid_cells(lines: DataFrame) -> DataFrame:
-    """The filled cells that are not valid for their column, each with the text of its whole line."""
-    types = sorted({field.type for feed in ALL_FEEDS for field in feed.fields} - {"string"})
-    invalid = " ".join(f"WHEN '{name}' THEN {parse('cell_value', name)} IS NULL" for name in types)
-    well_formed = " ".join(f"WHEN '{name}' THEN {has_form('cell_value', name)}" for name in types if is_numeric(name))
+    found, declared = F.size("cells"), F.size(declared_names())
     return (
-        _declared_cells(lines)
-        .where(f"cell_value <> '' AND CASE data_type {invalid} ELSE false END")
-        .selectExpr(
+        _suspect_records(lines)
+        .where(found != declared)
+        .select(
             "file_path",
             "line_no",
-            "column_name",
             "feed",
-            "cell_value",
-            f"if(CASE data_type {well_formed} ELSE false END, 'range', 'format') AS problem",
+            F.when(found > declared, "long").otherwise("short").alias("problem"),
+            found.alias("cells_found"),
+            declared.alias("cells_declared"),
             "line_text",
         )
     )
 
 
+def invalid_cells(lines: DataFrame) -> DataFrame:
+    """The filled cells that are not valid for their column, each with the text of its whole line.
+
+    The ``problem`` is ``range`` for a well-formed number that does not fit, and otherwise ``format``.
+    """
+    types = sorted({field.type for feed in ALL_FEEDS for field in feed.fields} - {"string"})
+    has_type = {name: F.col("data_type") == name for name in types}
+    is_invalid = first_match((has_type[name], F.isnull(parse("cell_value", name))) for name in types)
+    is_number = first_match((has_type[name], has_form("cell_value", name)) for name in types if is_numeric(name))
+    problem = F.when(is_number, "range").otherwise("format").alias("problem")
+    return (
+        _declared_cells(_suspect_records(lines))
+        .where((F.col("cell_value") != "") & is_invalid)
+        .select("file_path", "line_no", "column_name", "feed", "cell_value", problem, "line_text")
+    )
+
+
 def overlong_delivered_cells(lines: DataFrame) -> DataFrame:
     """The cells that staging would refuse as too long, in records that cleaning would keep."""
+    key_positions = {feed.columns.index(name) for feed in ALL_FEEDS for name in feed.key}
+    records = _suspect_records(lines).withColumns({f"cell_{place}": cell_at("cells", place) for place in key_positions})
+
+    def has_valid_key(feed: Feed) -> Column:
+        values = [parse(f"cell_{place}", field.type) for place, field in enumerate(feed.fields) if field.name in feed.key]
+        return reduce(and_, map(F.isnotnull, values))
+
     return (
-        _declared_cells(lines)
-        .where(f"if(length(cell_value) > max_length, {_by_feed(_has_valid_key)}, false)")
+        _declared_cells(records.where(_by_feed(has_valid_key)))
+        .where("length(cell_value) > max_length")
         .select("landed_at", "file_path", "line_no", "feed", "column_name", "max_length", "cell_value")
     )
 
 
-def drifted_headers(lines: DataFrame) -> DataFrame:
-    """The positions at which a file's header departs from its feed's columns, with the file's size."""
-    known = lines_of(lines)
-    declared = _by_feed(lambda feed: "array(" + ", ".join(f"'{name}'" for name in feed.columns) + ")")
-    positions = (
-        with_cells(known.where(IS_HEADER))
-        .selectExpr("file_path", "cells", f"{declared} AS declared")
-        .selectExpr("file_path", "declared", "posexplode(arrays_zip(declared, cells)) AS (place, pair)")
-        .where(f"NOT {header_name('pair.cells')} <=> pair.declared")
-    )
-    sizes = summarize(known, ["file_path"], record_count=f"count_if({IS_RECORD})")
-    return positions.join(sizes, "file_path").selectExpr(
-        "file_path",
-        "place + 1 AS ordinal",
-        "pair.declared AS declared_name",
-        "pair.cells AS found_name",
-        f"""CASE WHEN pair.cells IS NULL THEN 'missing'
-                 WHEN array_contains(declared, {header_name("pair.cells")}) THEN 'moved'
-                 WHEN pair.declared IS NULL THEN 'extra'
-                 ELSE 'renamed' END AS problem""",
-        "record_count",
-    )
+def _suspect_records(lines: DataFrame) -> DataFrame:
+    """The records, with their ``cells``, that are not evidently sound.
 
+    One pattern match clears most records, at a fraction of the cost of splitting them and parsing each cell.
+    """
 
-def inferred_columns(lines: DataFrame) -> DataFrame:
-    """For each header cell of each file, the narrowest type that every filled cell below it fits."""
-    cells = _numbered_cells(lines.where(IS_RECORD)).where("cell_value <> ''")
-    fits = {
-        f"fits_{name}": f"bool_and({parse('cell_value', data_type)} IS NOT NULL)"
-        for name, data_type in INFERABLE_TYPES.items()
-    }
-    evidence = summarize(cells, ["file_path", "place"], filled_cells="count(*)", **fits)
-    headers = _numbered_cells(lines.where(IS_HEADER)).select("file_path", "place", "cell_value")
-    narrowest = " ".join(f"WHEN fits_{name} THEN '{name}'" for name in INFERABLE_TYPES)
-    return headers.join(evidence, ["file_path", "place"], "left").selectExpr(
-        "file_path",
-        "place + 1 AS ordinal",
-        "cell_value AS column_name",
-        f"CASE {narrowest} ELSE 'string' END AS inferred_type",
-        "coalesce(filled_cells, 0) AS filled_cells",
-    )
+    def is_sound(feed: Feed) -> Column:
+        return F.regexp_like("line_text", F.lit(r"\A" + r"\|".join(map(_sound_cell, feed.fields)) + r"\z"))
+
+    return with_cells(lines_of(lines).where(IS_RECORD).where(~_by_feed(is_sound)))
 
 
-def _numbered_cells(lines: DataFrame) -> DataFrame:
-    return with_cells(lines).selectExpr("*", "posexplode(cells) AS (place, cell_value)")
+def _sound_cell(field: Field) -> str:
+    """A pattern for unquoted cells that are empty or sure to fit the column."""
+    if field.type == "string":
+        return rf'[^|"]{{0,{field.max_length}}}+'
+    if kind_of(field.type) == "decimal":
+        precision, scale = map(int, re.findall(r"\d+", field.type))
+        return rf"(?:-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?)?"
+    return f"(?:{_SAFE_TEXT[field.type]})?"
 
 
-def _declared_cells(lines: DataFrame) -> DataFrame:
-    """The cells of all records, each with the declaration of the column at its position."""
+def _declared_cells(records: DataFrame) -> DataFrame:
+    """One row per cell of ``records``, with the declaration of the column at its position."""
     declarations = literal_rows(
-        lines.sparkSession,
+        records.sparkSession,
         (
             dict(feed=feed.name, place=place, column_name=field.name, data_type=field.type, max_length=field.max_length)
             for feed in ALL_FEEDS
@@ -129,17 +115,11 @@ def _declared_cells(lines: DataFrame) -> DataFrame:
         ),
         "feed string, place int, column_name string, data_type string, max_length int",
     )
-    # The registry has under a hundred columns, whatever the size of the data.
-    return _numbered_cells(lines_of(lines).where(IS_RECORD)).join(F.broadcast(declarations), ["feed", "place"])
-
+    cells = records.select("*", F.posexplode("cells").alias("place", "cell_value"))
+    # The feeds declare under a hundred columns, whatever the size of the data.
+    return cells.join(F.broadcast(declarations), ["feed", "place"])
 
-def _by_feed(value_for: Callable[[Feed], object]) -> str:
-    return "CASE feed " + " ".join(f"WHEN '{feed.name}' THEN {value_for(feed)}" for feed in ALL_FEEDS) + " END"
 
-
-def _has_valid_key(feed: Feed) -> str:
-    return " AND ".join(
-        parse(f"nullif(get(cells, {place}), '')", field.type) + " IS NOT NULL"
-        for place, field in enumerate(feed.fields)
-        if field.name in feed.key
-    )
+def _by_feed(value_for: Callable[[Feed], Column]) -> Column:
+    feed_of_line = F.col("feed")
+    return first_match((feed_of_line == feed.name, value_for(feed)) for feed in ALL_FEEDS)

@@ -1,39 +1,40 @@
 """Hierarchy attributes for fact rows.
 
 The hierarchies repeat keys, sometimes with different values, so a plain join would multiply sales. A
-lookup settles each attribute on its own as the least non-null value stated for the id.
+lookup resolves each attribute on its own as the least non-null value stated for the id, and gives null
+for an id that is null or unknown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import CALENDAR, COSTS, PRICE_STATES, PRODUCTS, SITES, STORES, TRANSACTIONS, Feed
 from tillroll.functions.parsing import parse
-from tillroll.operators.frames import summarize
+from tillroll.functions.predicates import all_present
 from tillroll.operators.joins import join_lookup
 from tillroll.sources.tables import read_table
 
-# For each hierarchy: the fact column that points to it, and the id that this column is compared with.
-# Price states have text keys such as "04" and "P", while transactions hold a number.
-# Products come first: they alone can outgrow a broadcast, and are then joined before rows get wider.
-LINKS = {
-    PRODUCTS: ("sku_id", "sku_id"),
-    CALENDAR: ("fscldt_id", "fscldt_id"),
-    SITES: ("pos_site_id", "site_id"),
-    STORES: ("pos_site_id", "str"),
-    PRICE_STATES: ("price_substate_id", parse("substate_id", "bigint")),
+# The fact column that points to each hierarchy. Products come first: they alone can outgrow a
+# broadcast, and are then joined before the rows get wider.
+FOREIGN_KEYS = {
+    PRODUCTS: "sku_id",
+    CALENDAR: "fscldt_id",
+    SITES: "pos_site_id",
+    STORES: "pos_site_id",
+    PRICE_STATES: "price_substate_id",
 }
 
 
 class Star:
-    """The fact tables and their hierarchies. ``read`` supplies the rows of a feed."""
+    """The star schema: the fact tables and their hierarchies. ``read`` supplies the rows of a feed."""
 
     def __init__(self, read: Callable[[Feed], DataFrame]):
-        self.read = read
+        self.read = cache(read)
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Star:
@@ -48,24 +49,26 @@ class Star:
     def costs(self) -> DataFrame:
         return self.read(COSTS)
 
-    def linked_rows(self, hierarchy: Feed, *attributes: str) -> DataFrame:
-        """The hierarchy's rows that facts can point to, with the id under the facts' name for it."""
-        fact_column, own_id = LINKS[hierarchy]
-        rows = self.read(hierarchy).selectExpr(f"{own_id} AS {fact_column}", *attributes)
-        return rows.where(f"{fact_column} IS NOT NULL")
+    def keyed_rows(self, hierarchy: Feed, *attributes: str) -> DataFrame:
+        """The hierarchy's rows that facts can point to, with the key under the facts' name for it."""
+        (key,), foreign_key = hierarchy.key, FOREIGN_KEYS[hierarchy]
+        # Price states have text keys such as "04" and "P", while transactions hold a number.
+        number = parse(key, "bigint") if hierarchy == PRICE_STATES else key
+        rows = self.read(hierarchy).select(number, *attributes).toDF(foreign_key, *attributes)
+        return rows.where(all_present([foreign_key]))
 
     def members(self, hierarchy: Feed, *attributes: str) -> DataFrame:
-        """One row per id of the hierarchy, with its settled ``attributes``."""
-        least = {attribute: f"min({attribute})" for attribute in attributes}
-        return summarize(self.linked_rows(hierarchy, *attributes), [LINKS[hierarchy][0]], **least)
+        """One row per id of the hierarchy, with its resolved ``attributes``."""
+        least = [F.min(attribute).alias(attribute) for attribute in attributes]
+        return self.keyed_rows(hierarchy, *attributes).groupBy(FOREIGN_KEYS[hierarchy]).agg(*least)
 
     def look_up(self, facts: DataFrame, *attributes: str, skewed: bool = True) -> DataFrame:
         """Add ``attributes`` from whichever hierarchies declare them. No row is lost or multiplied."""
-        unknown = set(attributes).difference(*(hierarchy.columns for hierarchy in LINKS))
+        unknown = set(attributes).difference(*(hierarchy.columns for hierarchy in FOREIGN_KEYS))
         if unknown:
             raise ValueError(f"No hierarchy declares {sorted(unknown)}.")
-        for hierarchy, (fact_column, _) in LINKS.items():
+        for hierarchy, foreign_key in FOREIGN_KEYS.items():
             wanted = [attribute for attribute in attributes if attribute in hierarchy.columns]
             if wanted:
-                facts = join_lookup(facts, self.members(hierarchy, *wanted), [fact_column], skewed=skewed)
+                facts = join_lookup(facts, self.members(hierarchy, *wanted), [foreign_key], skewed=skewed)
         return facts

@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.feeds import TRANSACTIONS
 from tillroll.functions.predicates import all_present
-from tillroll.operators.frames import summarize, union_all
 
 LINE = TRANSACTIONS.key
 ORIGINAL_LINE = ("original_order_id", "original_line_id")
+RETURN_LINE = ("return_order_id", "return_line_id")
 
 
-def sold_lines(transactions: DataFrame, /, **measures: str) -> DataFrame:
-    """One row per line that has rows with positive units, with ``measures`` over its sales and returns.
+def by_sold_line(transactions: DataFrame) -> DataFrame:
+    """Sales and returns, with ``order_id`` and ``line_id`` naming the line that was sold.
 
-    A return is filed under the line that it names, so one aggregation replaces a join. It contributes
-    only ``returned_units`` and ``returned_at``; every other column is that of the line's own sale rows.
+    A sale has positive units and ``sold_units``. A return has negative units, ``returned_units``, and its
+    own ids as ``return_order_id`` and ``return_line_id``. Rows that name no whole line are left out.
     """
-    sales = transactions.where(f"sales_units > 0 AND {all_present(LINE)}")
-    returns = transactions.where(f"sales_units < 0 AND {all_present(ORIGINAL_LINE)}").selectExpr(
-        "original_order_id AS order_id",
-        "original_line_id AS line_id",
-        "-sales_units AS returned_units",
-        "delivered_at AS returned_at",
+    is_sale, is_return = F.col("sales_units") > 0, F.col("sales_units") < 0
+    sold_ids = {own: F.when(is_sale, F.col(own)).otherwise(F.col(named)) for own, named in zip(LINE, ORIGINAL_LINE)}
+    return_ids = {name: F.when(is_return, F.col(own)) for own, name in zip(LINE, RETURN_LINE)}
+    units = F.abs("sales_units")
+    return transactions.where((is_sale & all_present(LINE)) | (is_return & all_present(ORIGINAL_LINE))).withColumns(
+        {**sold_ids, **return_ids, "sold_units": F.when(is_sale, units), "returned_units": F.when(is_return, units)}
     )
-    lines = summarize(union_all([sales, returns]), LINE, sale_rows="count(sales_units)", **measures)
+
+
+def of_sales(value: Column) -> Column:
+    """``value`` on the sale rows of :func:`by_sold_line`, and null on the returns."""
+    return F.when(F.isnotnull("sold_units"), value)
+
+
+def sold_lines(transactions: DataFrame, *measures: Column) -> DataFrame:
+    """One row per line that has a sale, with ``measures`` over its rows in :func:`by_sold_line`.
+
+    One scan and one aggregation replace a join of sales to returns, and a line with very many of
+    either is combined before the shuffle.
+    """
+    lines = by_sold_line(transactions).groupBy(*LINE).agg(F.count("sold_units").alias("sale_rows"), *measures)
     return lines.where("sale_rows > 0").drop("sale_rows")

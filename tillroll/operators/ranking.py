@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import summarize
 from tillroll.operators.joins import join_lookup
 from tillroll.sources.tables import store
 
@@ -21,36 +20,37 @@ Order = Sequence[Column | str]
 def with_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add ``slice``, which ascends with ``order`` within each group and holds about a task's worth of rows."""
     # Range boundaries are sampled anew by each execution, so the numbering is written down once.
-    return store(rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS slice"), "slices")
+    return store(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()), "slices")
 
 
-def with_running_totals(sliced: DataFrame, group: Sequence[str], order: Order, **amounts: str) -> DataFrame:
+def with_running_totals(sliced: DataFrame, group: Sequence[str], order: Order, **amounts: Column | str) -> DataFrame:
     """For each named amount add ``running_<name>``, up to and including the row, and ``group_<name>``.
 
-    ``sliced`` has a ``slice`` column that ascends with ``order``. The running total of ``1`` is the rank.
+    ``sliced`` has a ``slice`` column that ascends with ``order``. The running total of 1 is the rank.
     """
     # Structs that hold nulls are equal in a join, so a null group is a group like any other.
-    rows = sliced.selectExpr("*", f"struct({', '.join(group)}, slice) AS piece")
-    sums = summarize(rows, ["piece"], **{name: f"sum({amount})" for name, amount in amounts.items()})
-    whole_group = "PARTITION BY " + ", ".join(f"piece.{column}" for column in group)
-    offsets = sums.selectExpr(
-        "piece",
-        *(f"sum({name}) OVER ({whole_group} ORDER BY piece.slice) - {name} AS before_{name}" for name in amounts),
-        *(f"sum({name}) OVER ({whole_group}) AS group_{name}" for name in amounts),
+    rows = sliced.withColumn("slice_key", F.struct(*group, "slice"))
+    offsets = rows.groupBy("slice_key").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    whole_group = Window.partitionBy(*(f"slice_key.{column}" for column in group))
+    slices_so_far = whole_group.orderBy("slice_key.slice")
+    offsets = offsets.select(
+        "slice_key",
+        *((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"before_{name}") for name in amounts),
+        *(F.sum(name).over(whole_group).alias(f"group_{name}") for name in amounts),
     )
-    so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    within_slice = Window.partitionBy("slice_key").orderBy(*order)
+    rows_so_far = within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
-        f"running_{name}": F.col(f"before_{name}") + F.expr(f"sum({amount})").over(so_far)
-        for name, amount in amounts.items()
+        f"running_{name}": F.col(f"before_{name}") + F.sum(amount).over(rows_so_far) for name, amount in amounts.items()
     }
-    placed = join_lookup(rows, offsets, ["piece"], "inner", skewed=False)
-    return placed.withColumns(running).drop("piece", "slice", *(f"before_{name}" for name in amounts))
+    placed = join_lookup(rows, offsets, ["slice_key"], "inner", skewed=False)
+    return placed.withColumns(running).drop("slice_key", "slice", *(f"before_{name}" for name in amounts))
 
 
-def median_of(value: str, weight: str) -> str:
+def median_of(value: str, weight: str) -> Column:
     """The aggregate that picks the exact median from rows that carry the running total of ``weight``."""
-
-    def at(position: str) -> str:
-        return f"min({value}) FILTER (WHERE running_{weight} >= {position})"
-
-    return f"double({at(f'(group_{weight} + 1) DIV 2')} + {at(f'group_{weight} DIV 2 + 1')}) / 2"
+    twice_so_far, whole = 2 * F.col(f"running_{weight}"), F.col(f"group_{weight}")
+    lower_middle = F.min(F.when(twice_so_far >= whole, F.col(value)))
+    upper_middle = F.min(F.when(twice_so_far > whole, F.col(value)))
+    return (lower_middle + upper_middle).cast("double") / 2

@@ -1,4 +1,4 @@
-"""The weekly sales rollup, and the sets of weeks and rows that a refresh works with.
+"""The weekly sales rollup, and the weeks that a refresh has to rebuild.
 
 The rollup has the meaning of an inner join with the calendar as it stands: a day that the calendar
 lists twice counts its sales twice, and a day that it lacks drops them.
@@ -6,22 +6,27 @@ lists twice counts its sales twice, and a day that it lacks drops them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.functions.measures import AMOUNTS, TOTALS, total
-from tillroll.functions.predicates import all_present
-from tillroll.operators.frames import summarize
-from tillroll.operators.joins import join_lookup
+from tillroll.functions.measures import sales_totals
+from tillroll.functions.predicates import all_present, among
+from tillroll.operators.frames import distinct_periods
+from tillroll.operators.joins import having_keys, join_lookup
 
 WEEKLY_GROUP = ("pos_site_id", "sku_id", "fsclwk_id", "price_substate_id", "type")
-HAS_GROUP = all_present(column for column in WEEKLY_GROUP if column != "fsclwk_id")
-SUMMED_TOTALS = {name: total(name) for name in TOTALS}
+
+_DAY_AND_WEEK = ["fscldt_id", "fsclwk_id"]
+
+
+def has_group() -> Column:
+    """Whether a transaction has all those columns of the weekly group that it supplies itself."""
+    return all_present(column for column in WEEKLY_GROUP if column != "fsclwk_id")
 
 
 def day_weeks(calendar: DataFrame) -> DataFrame:
     """Each stated pair of day and week, with the number of calendar rows that state it as ``listings``."""
-    pair = ["fscldt_id", "fsclwk_id"]
-    return summarize(calendar.where(all_present(pair)), pair, listings="count(*)")
+    return calendar.where(all_present(_DAY_AND_WEEK)).groupBy(_DAY_AND_WEEK).agg(F.count("*").alias("listings"))
 
 
 def with_weeks(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -30,23 +35,41 @@ def with_weeks(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def weekly_totals(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Units, dollars and discounts per site, SKU, week, price substate and type, none of them null."""
-    totals = {name: total(amount, times="listings") for name, amount in zip(TOTALS, AMOUNTS)}
-    return summarize(with_weeks(transactions.where(HAS_GROUP), calendar), WEEKLY_GROUP, **totals)
+    """Units, dollars and discounts per site, SKU, week, price substate and type, none of the five null."""
+    sales = with_weeks(transactions.where(has_group()), calendar)
+    return sales.groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"))
 
 
 def weeks_of(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The weeks in which any transaction falls, even one that the rollup drops for a null group column."""
-    days = transactions.select("fscldt_id").distinct()
-    weeks = join_lookup(days, day_weeks(calendar), ["fscldt_id"], "inner", skewed=False)
-    return weeks.select("fsclwk_id").distinct()
+    days = having_keys(calendar.where(all_present(_DAY_AND_WEEK)), transactions, ["fscldt_id"])
+    return days.select("fsclwk_id").distinct()
+
+
+def week_ids(transactions: DataFrame, calendar: DataFrame) -> list[int]:
+    """:func:`weeks_of` as a list, which the calendar bounds. As a filter it prunes where a join would shuffle."""
+    return distinct_periods(weeks_of(transactions, calendar), "fsclwk_id")
+
+
+def on_days_of(transactions: DataFrame, days: DataFrame) -> DataFrame:
+    """The transactions whose fiscal day occurs in ``days``.
+
+    As a list of values the days reach the scan, which then skips the row groups of all other days.
+    """
+    return transactions.where(among("fscldt_id", distinct_periods(days, "fscldt_id")))
+
+
+def calendar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs of day and week that the two calendars do not state equally often."""
+    before = day_weeks(old).withColumnRenamed("listings", "old_listings")
+    return before.join(day_weeks(new), _DAY_AND_WEEK, "full").where("listings IS DISTINCT FROM old_listings")
 
 
 def within_weeks(weekly: DataFrame, weeks: DataFrame) -> DataFrame:
     """The stored rows that a refresh of ``weeks`` deletes."""
-    return weekly.join(weeks, "fsclwk_id", "left_semi").select(weekly.columns)
+    return join_lookup(weekly, weeks, ["fsclwk_id"], "left_semi").select(weekly.columns)
 
 
 def outside_weeks(weekly: DataFrame, weeks: DataFrame) -> DataFrame:
     """The stored rows that a refresh of ``weeks`` leaves alone."""
-    return weekly.join(weeks, "fsclwk_id", "left_anti").select(weekly.columns)
+    return join_lookup(weekly, weeks, ["fsclwk_id"], "left_anti").select(weekly.columns)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.operators.frames import summarize
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import with_running_totals
 from tillroll.session import shuffle_partitions
@@ -22,35 +22,39 @@ def stratified_sample(
     and a stratum's lowest lots win. Only lots within ``margin`` standard deviations of the expected last
     winner are ranked. Should that leave a stratum short, the margin is doubled: it never affects the result.
     """
-    key = f"struct({stratum}) AS stratum_key"
-    counts = summarize(rows, [stratum], stratum_rows="count(*)", wanted=f"(count(*) + {one_in - 1}) DIV {one_in}")
-    sizes = store(counts.selectExpr(key, "stratum_rows", "wanted"), "strata")
-
-    content = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
-    lot = f"xxhash64({seed}L, {content}, copy_no) / pow(2, 64) + 0.5 AS lot"
-    lots = _numbered_copies(rows, rows_per_piece).selectExpr("*", key, lot)
+    sizes = rows.groupBy(stratum).count()
+    sizes = sizes.select(F.struct(stratum), "count", F.ceil(F.col("count") / one_in))
+    sizes = store(sizes.toDF("stratum_key", "stratum_rows", "wanted"), "strata")
+
+    # The hash skips nulls, so they are flagged to keep (1, null) and (null, 1) apart.
+    content_hash = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), "copy_no")
+    lots = _numbered_copies(rows, rows_per_piece).withColumns(
+        {"stratum_key": F.struct(stratum), "lot": content_hash / 2.0**64 + 0.5}
+    )
     lots = join_lookup(lots, sizes, ["stratum_key"], "inner")
+    expected_rank = F.col("lot") * F.col("stratum_rows")
     while True:
-        contenders = store(lots.where(f"lot * stratum_rows <= wanted + {margin} * (sqrt(wanted) + 3)"), "contenders")
-        found = summarize(contenders, ["stratum_key"], found="count(*)")
-        if sizes.join(found, "stratum_key", "left").where("coalesce(found, 0) < wanted").isEmpty():
+        candidates = store(lots.where(expected_rank <= F.col("wanted") + margin * (F.sqrt("wanted") + 3)), "candidates")
+        found = candidates.groupBy("stratum_key").count()
+        if sizes.join(found, "stratum_key", "left").where("coalesce(count, 0) < wanted").isEmpty():
             break
         margin *= 2
 
-    sliced = contenders.selectExpr("*", f"floor(lot * stratum_rows / {rows_per_piece}) AS slice")
-    ranked = with_running_totals(sliced, [stratum], ["lot", *rows.columns, "copy_no"], draws="1")
-    return ranked.where("running_draws <= wanted").selectExpr(*rows.columns, "running_draws AS draw_no", "stratum_rows")
+    sliced = candidates.withColumn("slice", F.floor(expected_rank / rows_per_piece))
+    ranked = with_running_totals(sliced, [stratum], ["lot", *rows.columns, "copy_no"], draws=F.lit(1))
+    drawn = ranked.withColumnRenamed("running_draws", "draw_no").where("draw_no <= wanted")
+    return drawn.select(*rows.columns, "draw_no", "stratum_rows")
 
 
 def _numbered_copies(rows: DataFrame, rows_per_piece: int) -> DataFrame:
     """``rows`` with equal ones told apart by ``copy_no``. A row with very many copies is numbered in pieces."""
-    counted = summarize(rows, rows.columns, copies="count(*)")
-    first_pieces = counted.selectExpr("*", "1L AS first_no")
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    first_pieces = counted.withColumn("first_no", F.lit(1))
     further_pieces = (
-        counted.where(f"copies > {rows_per_piece}")
-        .selectExpr("*", f"explode(sequence({rows_per_piece + 1}L, copies, {rows_per_piece}L)) AS first_no")
+        counted.where(F.col("copies") > rows_per_piece)
+        .withColumn("first_no", F.explode(F.sequence(F.lit(rows_per_piece + 1), "copies", F.lit(rows_per_piece))))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "first_no")
     )
-    return first_pieces.union(further_pieces).selectExpr(
-        *rows.columns, f"explode(sequence(first_no, least(first_no + {rows_per_piece - 1}, copies))) AS copy_no"
-    )
+    last_no = F.least(F.col("first_no") + (rows_per_piece - 1), "copies")
+    copy_no = F.explode(F.sequence("first_no", last_no)).alias("copy_no")
+    return first_pieces.union(further_pieces).select(*rows.columns, copy_no)

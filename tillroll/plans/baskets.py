@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio, total, total_or_zero
 from tillroll.operators.cooccurrence import frequent_pairs
-from tillroll.operators.frames import summarize
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.operators.ranking import median_of, with_running_totals, with_slices
@@ -17,58 +19,71 @@ _IN_BASKET = "sales_units > 0 AND order_id IS NOT NULL"
 
 
 def basket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number, mean size, mean value and exact median value of baskets by fiscal week and channel."""
+    """Give the number, mean size, mean value and exact median value of baskets by fiscal week and channel.
+
+    A basket counts once, under its least day and site id. The median comes from a distributed running
+    count, because Spark's exact percentile holds all of a group's values in one task.
+    """
     star = Star.at(spark, data_dir)
     group = ["fsclwk_id", "chnl_id"]
-    baskets = summarize(
-        star.transactions.where(_IN_BASKET),
-        ["order_id"],
-        dollars=total_or_zero("sales_dollars"),
-        skus="count(DISTINCT sku_id)",
-        fscldt_id="min(fscldt_id)",
-        pos_site_id="min(pos_site_id)",
+    baskets = (
+        star.transactions.where(_IN_BASKET)
+        .groupBy("order_id")
+        .agg(
+            total_or_zero("sales_dollars").alias("dollars"),
+            F.count_distinct("sku_id").alias("skus"),
+            F.min("fscldt_id").alias("fscldt_id"),
+            F.min("pos_site_id").alias("pos_site_id"),
+        )
+    )
+    by_value = (
+        star.look_up(baskets, *group)
+        .groupBy(*group, "dollars")
+        .agg(F.count("*").alias("baskets"), F.sum("skus").alias("skus"))
     )
-    by_value = summarize(star.look_up(baskets, *group), [*group, "dollars"], baskets="count(*)", skus="sum(skus)")
-    return summarize(
-        with_running_totals(with_slices(by_value, group, ["dollars"]), group, ["dollars"], weight="baskets"),
-        group,
-        basket_count="sum(baskets)",
-        mean_skus=ratio("sum(skus)", "sum(baskets)"),
-        mean_dollars=ratio(total("dollars", times="baskets"), "sum(baskets)"),
-        median_dollars=median_of("dollars", "weight"),
+    basket_count = F.sum("baskets")
+    return (
+        with_running_totals(with_slices(by_value, group, ["dollars"]), group, ["dollars"], weight="baskets")
+        .groupBy(group)
+        .agg(
+            basket_count.alias("basket_count"),
+            ratio(F.sum("skus"), basket_count).alias("mean_skus"),
+            ratio(total("dollars", times="baskets"), basket_count).alias("mean_dollars"),
+            median_of("dollars", "weight").alias("median_dollars"),
+        )
     )
 
 
 def style_affinity_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Find the pairs of styles in at least ``min_orders`` baskets, with their lift over chance."""
-    styles = _basket_rows(spark, data_dir, "styl_id").selectExpr("order_id AS basket", "styl_id AS item")
-    contents = store(styles.distinct(), "basket_styles")
+    contents = store(_basket_items(spark, data_dir, "styl_id").distinct(), "basket_styles")
     basket_count = contents.select("basket").distinct().count()
-    popularity = summarize(contents, ["item"], orders="count(*)")
-    pairs = frequent_pairs(contents, min_orders).toDF("styl_a", "styl_b", "pair_orders")
+    popularity = store(contents.groupBy("item").count(), "style_orders")
+    pairs = frequent_pairs(contents, popularity, min_orders).toDF("styl_a", "styl_b", "pair_orders")
     for side in "ab":
         pairs = join_lookup(pairs, popularity.toDF(f"styl_{side}", f"orders_{side}"), [f"styl_{side}"], skewed=False)
-    lift = f"double(pair_orders) * {basket_count} / (double(orders_a) * orders_b)"
-    return pairs.selectExpr("styl_a", "styl_b", "pair_orders", "orders_a", "orders_b", f"{lift} AS lift")
+    lift = ratio("pair_orders", "orders_a") * basket_count / F.col("orders_b")
+    return pairs.select("styl_a", "styl_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Find all sets of categories, of any size, that at least one in ``one_in`` baskets contains."""
     # A basket lists each category once, so the top of the product hierarchy bounds its length.
-    contents = summarize(_basket_rows(spark, data_dir, "cat_id"), ["order_id"], items="collect_set(cat_id)")
+    contents = _basket_items(spark, data_dir, "cat_id").groupBy("basket").agg(F.collect_set("item").alias("items"))
     baskets = store(contents.select("items"), "basket_categories")
     basket_count = max(baskets.count(), 1)
     # Half a basket below the least frequent count keeps floating point away from the threshold.
-    least_count = -(-basket_count // one_in)
-    model = FPGrowth(itemsCol="items", minSupport=(least_count - 0.5) / basket_count).fit(baskets)
-    return model.freqItemsets.selectExpr(
-        "array_join(CAST(sort_array(items) AS array<string>), ',') AS cat_ids",
-        "size(items) AS set_size",
-        "freq AS order_count",
-        f"freq / {basket_count}D AS support",
+    model = FPGrowth(itemsCol="items", minSupport=(ceil(basket_count / one_in) - 0.5) / basket_count).fit(baskets)
+    return model.freqItemsets.select(
+        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("cat_ids"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("order_count"),
+        (F.col("freq") / basket_count).alias("support"),
     )
 
 
-def _basket_rows(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
+def _basket_items(spark: SparkSession, data_dir: str, attribute: str) -> DataFrame:
+    """The ``basket`` and, as ``item``, the known product ``attribute`` of every sold row."""
     star = Star.at(spark, data_dir)
-    return star.look_up(star.transactions.where(_IN_BASKET), attribute).where(f"{attribute} IS NOT NULL")
+    sold = star.look_up(star.transactions.where(_IN_BASKET), attribute)
+    return sold.select("order_id", attribute).toDF("basket", "item").where("item IS NOT NULL")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.functions.measures import hundredths, total
+from tillroll.functions.measures import total
+from tillroll.functions.predicates import all_present
 from tillroll.operators.clustering import cluster_profiles
-from tillroll.operators.frames import summarize
 from tillroll.operators.lookups import Star
 from tillroll.sources.tables import store
 
@@ -16,28 +17,29 @@ from tillroll.sources.tables import store
 def site_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Group the sites by the share of their sold lines in each department."""
     star = Star.at(spark, data_dir)
-    sales = star.look_up(star.transactions.where("sales_units > 0 AND pos_site_id IS NOT NULL"), "dept_id")
-    counts = summarize(sales.where("dept_id IS NOT NULL"), ["pos_site_id", "dept_id"], lines="count(*)")
-    counts = store(counts, "site_departments")
+    site_department = ["pos_site_id", "dept_id"]
+    sales = star.look_up(star.transactions.where("sales_units > 0"), "dept_id").where(all_present(site_department))
+    counts = store(sales.groupBy(site_department).count(), "site_departments")
     departments = sorted(row.dept_id for row in counts.select("dept_id").distinct().collect())
-    profiles = summarize(counts, ["pos_site_id"], row_count="sum(lines)", profile=_shares("lines", "dept_id", departments))
+    profile = _shares(F.col("count"), F.col("dept_id"), departments)
+    profiles = counts.groupBy("pos_site_id").agg(F.sum("count").alias("row_count"), profile.alias("profile"))
     return cluster_profiles(profiles, clusters, tolerance=0.0005, starts=4, seed=seed)
 
 
 def sku_season_clusters(spark: SparkSession, data_dir: str, clusters: int = 8, seed: int = 42) -> DataFrame:
     """Group all SKUs by the share of their units sold in each month of the fiscal year."""
     star = Star.at(spark, data_dir)
-    sales = star.look_up(star.transactions.where("sales_units > 0 AND sku_id IS NOT NULL"), "fsclmoy")
-    profiles = summarize(
-        sales.where("fsclmoy BETWEEN 1 AND 12").selectExpr("*", f"{hundredths('sales_units')} AS weight"),
-        ["sku_id"],
-        sold_units=total("sales_units"),
-        profile=_shares("weight", "fsclmoy", range(1, 13)),
+    profile = _shares((F.col("sales_units") * 100).cast("bigint"), F.col("fsclmoy"), range(1, 13))
+    profiles = (
+        star.look_up(star.transactions.where("sales_units > 0 AND sku_id IS NOT NULL"), "fsclmoy")
+        .where("fsclmoy BETWEEN 1 AND 12")
+        .groupBy("sku_id")
+        .agg(total("sales_units").alias("sold_units"), profile.alias("profile"))
     )
     return cluster_profiles(profiles, clusters, tolerance=0.005, starts=3, seed=seed)
 
 
-def _shares(weight: str, column: str, values: Iterable[int]) -> str:
-    """The aggregate that gives a group's share of ``weight`` under each of ``values``."""
-    shares = ", ".join(f"sum(if({column} = {value}L, {weight}, 0)) / sum({weight})" for value in values)
-    return f"CAST(array({shares}) AS array<double>)"
+def _shares(weight: Column, axis: Column, values: Iterable[int]) -> Column:
+    """The aggregate that gives a group's share of ``weight`` under each of the ``values`` of ``axis``."""
+    shares = [F.sum(F.when(axis == value, weight).otherwise(0)) / F.sum(weight) for value in values]
+    return F.array(*shares).cast("array<double>")

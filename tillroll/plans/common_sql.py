@@ -4,6 +4,7 @@ Those statements take the direct route, with no thought for scale, and the tests
 """
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from tillroll.feeds import CALENDAR, PRODUCTS, SITES, STORES, TRANSACTIONS, Feed
 
@@ -88,14 +89,18 @@ LINES = r"""(
     FROM (FROM landing_lines UNION ALL FROM landing_lookup_lines))"""
 
 
-def records(feed: Feed) -> str:
+def header_name(cell: str) -> str:
+    return f"translate(trim({cell}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def records(feed: Feed, lines: str = LINES) -> str:
     """The feed's delivered records with their declared types, ``file_path``, ``line_no`` and ``landed_at``."""
     values = ", ".join(
         valid_value(f"nullif(cells[{place}], '')", field.type) + f" AS {field.name}"
         for place, field in enumerate(feed.fields, 1)
     )
     own = f"is_record AND file_name = '{feed.file_name}'"
-    return f"(SELECT file_path, line_no, landed_at, {values} FROM {LINES} WHERE {own})"
+    return f"(SELECT file_path, line_no, landed_at, {values} FROM {lines} WHERE {own})"
 
 
 def has_key(feed: Feed) -> str:
@@ -124,8 +129,8 @@ def filled_columns(feed: Feed) -> str:
     )
 
 
-def cleaned(feed: Feed) -> str:
-    return f"(SELECT file_path, line_no, {filled_columns(feed)} FROM {records(feed)} WHERE {has_key(feed)})"
+def cleaned(feed: Feed, lines: str = LINES) -> str:
+    return f"(SELECT file_path, line_no, {filled_columns(feed)} FROM {records(feed, lines)} WHERE {has_key(feed)})"
 
 
 def staged(feed: Feed) -> str:

@@ -2,54 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillroll.functions.measures import total, total_or_zero
-from tillroll.operators.frames import summarize, union_all
+from tillroll.feeds import COSTS
+from tillroll.functions.measures import TOTAL_TYPE, total, total_or_zero
+from tillroll.functions.predicates import all_present
+from tillroll.operators.frames import union_all
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.sources.tables import store
 
-_WINNING_COST = "max(struct(delivered_at, average_unit_landedcost)).average_unit_landedcost"
-_BY_DATE = "OVER (PARTITION BY sku_id ORDER BY date)"
+_MARGIN_TYPE = "decimal(30,6)"
 
 
 def weekly_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin by week and category from same-day landed costs, beside the sales that have no cost.
 
-    Both sides are reduced to one row per day and SKU, so they meet without skew or a further shuffle.
+    A transaction is costed if it has a cost, units and dollars. Both sides are reduced to one row per SKU
+    and day, so they meet without skew or a further shuffle.
     """
     star = Star.at(spark, data_dir)
-    sku_day = ["fscldt_id", "sku_id"]
-    is_complete = "sales_units IS NOT NULL AND sales_dollars IS NOT NULL"
-    sales = summarize(
-        star.transactions,
-        sku_day,
-        all_rows="count(*)",
-        all_dollars=total_or_zero("sales_dollars"),
-        complete_rows=f"count_if({is_complete})",
-        complete_dollars=total_or_zero(f"if({is_complete}, sales_dollars, NULL)"),
-        complete_units=total(f"if({is_complete}, sales_units, NULL)"),
+    sku_day = ["sku_id", "fscldt_id"]
+    sales = (
+        star.transactions.withColumn("complete", all_present(["sales_units", "sales_dollars"]).cast("int"))
+        .groupBy(sku_day)
+        .agg(
+            F.count("*").alias("all_rows"),
+            total("sales_dollars").alias("all_dollars"),
+            F.sum("complete").alias("complete_rows"),
+            total("sales_dollars", times="complete").alias("complete_dollars"),
+            total("sales_units", times="complete").alias("complete_units"),
+        )
     )
-    costed = sales.join(summarize(_stated_costs(star), sku_day, unit_cost=_WINNING_COST), sku_day, "left")
-    weeks = summarize(
-        star.look_up(costed, "fsclwk_id", "cat_id", skewed=False),
-        ["fsclwk_id", "cat_id"],
-        all_rows="sum(all_rows)",
-        all_dollars=total("all_dollars"),
-        costed_rows="sum(if(unit_cost IS NULL, 0, complete_rows))",
-        costed_dollars=total("if(unit_cost IS NULL, 0, complete_dollars)"),
-        landed_cost="CAST(coalesce(sum(complete_units * unit_cost), 0) AS decimal(30,6))",
-    )
-    return weeks.selectExpr(
-        "fsclwk_id",
-        "cat_id",
-        "costed_rows",
-        "all_rows - costed_rows AS uncosted_rows",
-        "costed_dollars",
-        "CAST(all_dollars - costed_dollars AS decimal(18,2)) AS uncosted_dollars",
-        "landed_cost",
-        "CAST(costed_dollars - landed_cost AS decimal(30,6)) AS gross_margin",
+    costed = sales.join(_winning_costs(_stated_costs(star), sku_day), sku_day, "left")
+
+    costed_rows = F.sum(F.col("complete_rows") * F.col("has_cost"))
+    costed_dollars = total_or_zero("complete_dollars", times="has_cost")
+    landed_cost = F.zeroifnull(F.sum(F.col("complete_units") * F.col("unit_cost"))).cast(_MARGIN_TYPE)
+    return (
+        star.look_up(costed, "fsclwk_id", "cat_id", skewed=False)
+        .withColumn("has_cost", F.isnotnull("unit_cost").cast("int"))
+        .groupBy("fsclwk_id", "cat_id")
+        .agg(
+            costed_rows.alias("costed_rows"),
+            (F.sum("all_rows") - costed_rows).alias("uncosted_rows"),
+            costed_dollars.alias("costed_dollars"),
+            (total_or_zero("all_dollars") - costed_dollars).cast(TOTAL_TYPE).alias("uncosted_dollars"),
+            landed_cost.alias("landed_cost"),
+            (costed_dollars - landed_cost).cast(_MARGIN_TYPE).alias("gross_margin"),
+        )
     )
 
 
@@ -57,21 +59,22 @@ def line_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost every transaction with its SKU's latest landed cost on or before the day of sale.
 
     The cost is carried forward over one row per SKU and date, so the calendar bounds each window, and
-    the transactions then fetch it with a plain join.
+    the transactions then fetch it with an equi-join.
     """
     star = Star.at(spark, data_dir)
     sku_date = ["sku_id", "date"]
     sales = star.look_up(star.transactions, "date")
-    sale_dates = sales.where("sku_id IS NOT NULL AND date IS NOT NULL").select(*sku_date).distinct()
-    timeline = union_all([_daily_costs(star), sale_dates.selectExpr("*", "true AS is_sale")])
-    so_far = "OVER (PARTITION BY sku_id ORDER BY date, is_sale NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    in_force = timeline.selectExpr(
-        *sku_date,
-        "is_sale",
-        f"max(if(is_sale, NULL, date)) {so_far} AS cost_date",
-        f"last(unit_cost) IGNORE NULLS {so_far} AS unit_cost",
-    ).where("is_sale AND unit_cost IS NOT NULL")
-    return join_lookup(sales, in_force.drop("is_sale"), sku_date).selectExpr(
+    sale_dates = sales.where(all_present(sku_date)).select(sku_date).distinct().withColumn("is_sale", F.lit(True))
+    costs = _daily_costs(star).withColumns({"is_sale": F.lit(False), "cost_date": F.col("date")})
+
+    so_far = Window.partitionBy("sku_id").orderBy("date", "is_sale").rowsBetween(Window.unboundedPreceding, 0)
+    in_force = (
+        union_all([costs, sale_dates])
+        .withColumns({column: F.last(column, ignorenulls=True).over(so_far) for column in ("cost_date", "unit_cost")})
+        .where("is_sale AND unit_cost IS NOT NULL")
+    )
+    margin = F.col("sales_dollars") - F.col("sales_units") * F.col("unit_cost")
+    return join_lookup(sales, in_force, sku_date).select(
         "order_id",
         "line_id",
         "sku_id",
@@ -80,33 +83,44 @@ def line_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "sales_dollars",
         "cost_date",
         "unit_cost",
-        "CAST(sales_dollars - sales_units * unit_cost AS decimal(22,6)) AS line_margin",
+        margin.cast("decimal(22,6)").alias("line_margin"),
     )
 
 
 def cost_change_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each SKU's cost history as one period per change of landed cost. ``valid_to`` is exclusive."""
-    days = _daily_costs(Star.at(spark, data_dir)).selectExpr(
-        "*",
-        f"lag(unit_cost) {_BY_DATE} AS previous_cost",
-        f"row_number() {_BY_DATE} AS day_no",
-        "count(*) OVER (PARTITION BY sku_id) AS days",
+    """Write each SKU's cost history as one period per change of landed cost.
+
+    ``valid_to`` is exclusive, and null for the current period. Days without a cost do not end a period.
+    """
+    sku = Window.partitionBy("sku_id")
+    by_date = sku.orderBy("date")
+    days = _daily_costs(Star.at(spark, data_dir)).withColumns(
+        {
+            "previous_cost": F.lag("unit_cost").over(by_date),
+            "day_no": F.row_number().over(by_date),
+            "days": F.count("*").over(sku),
+        }
     )
-    history = days.where("unit_cost IS DISTINCT FROM previous_cost").selectExpr(
+    next_day_no = F.coalesce(F.lead("day_no").over(by_date), F.col("days") + 1)
+    history = days.where("unit_cost IS DISTINCT FROM previous_cost").select(
         "sku_id",
-        "date AS valid_from",
-        f"lead(date) {_BY_DATE} AS valid_to",
+        F.col("date").alias("valid_from"),
+        F.lead("date").over(by_date).alias("valid_to"),
         "unit_cost",
         "previous_cost",
-        f"coalesce(lead(day_no) {_BY_DATE}, days + 1) - day_no AS observed_days",
+        (next_day_no - F.col("day_no")).alias("observed_days"),
     )
     return store(history, "cost_history", output_dir)
 
 
 def _stated_costs(star: Star) -> DataFrame:
-    return star.costs.where("fscldt_id IS NOT NULL AND sku_id IS NOT NULL AND average_unit_landedcost IS NOT NULL")
+    costs = star.costs.withColumnRenamed("average_unit_landedcost", "unit_cost")
+    return costs.where(all_present([*COSTS.key, "unit_cost"]))
 
 
 def _daily_costs(star: Star) -> DataFrame:
-    dated = star.look_up(_stated_costs(star), "date").where("date IS NOT NULL")
-    return summarize(dated, ["sku_id", "date"], unit_cost=_WINNING_COST)
+    return _winning_costs(star.look_up(_stated_costs(star), "date").where("date IS NOT NULL"), ["sku_id", "date"])
+
+
+def _winning_costs(costs: DataFrame, key: list[str]) -> DataFrame:
+    return costs.groupBy(key).agg(F.max(F.struct("delivered_at", "unit_cost"))["unit_cost"].alias("unit_cost"))

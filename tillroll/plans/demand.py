@@ -7,11 +7,12 @@ from datetime import date
 from math import fsum
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillroll.functions.measures import ratio, total, total_or_zero
+from tillroll.functions.constants import constant
+from tillroll.functions.measures import ratio, sales_totals, total, total_or_zero
 from tillroll.functions.predicates import all_present
-from tillroll.operators.frames import literal_rows, summarize
 from tillroll.operators.lookups import Star
 from tillroll.sources.tables import store
 
@@ -28,25 +29,27 @@ CLOSED_AFTER_UNITS = 50
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn per category how a style's weekly log units respond to the log of the price share that is paid.
 
-    Each style has its own intercept. The slope is then the quotient of two sums of within-style moments,
-    so two aggregations fit all categories at once.
+    Each style has its own intercept. The least-squares slope is then the quotient of two sums of
+    within-style moments, so two aggregations fit all categories at once.
     """
     star = Star.at(spark, data_dir)
-    cell = ["cat_id", "styl_id", "fsclwk_id"]
+    style_week = ["cat_id", "styl_id", "fsclwk_id"]
     sales = star.transactions.where("sales_units > 0 AND sales_dollars > 0 AND discount_dollars >= 0")
-    observations = summarize(
-        star.look_up(sales, *cell).where(all_present(cell)),
-        cell,
-        y=f"ln({total('sales_units')})",
-        x=f"ln({ratio(total('sales_dollars'), total('sales_dollars + discount_dollars'))})",
-    )
-    styles = summarize(observations, ["cat_id", "styl_id"], weeks="count(*)", xx="regr_sxx(y, x)", xy="regr_sxy(y, x)")
-    return summarize(
-        styles,
-        ["cat_id"],
-        observation_count="sum(weeks)",
-        style_count="count(*)",
-        elasticity=f"if(sum(xx) >= {MIN_PRICE_VARIATION}, try_divide(sum(xy), sum(xx)), NULL)",
+    observations = star.look_up(sales, *style_week).where(all_present(style_week)).groupBy(style_week)
+
+    paid = F.col("total_sales_dollars")
+    log_units, log_price = F.ln("total_sales_units"), F.ln(ratio(paid, paid + F.col("total_discount_dollars")))
+    slope = F.when(F.sum("xx") >= MIN_PRICE_VARIATION, F.try_divide(F.sum("xy"), F.sum("xx")))
+    return (
+        observations.agg(*sales_totals())
+        .groupBy("cat_id", "styl_id")
+        .agg(
+            F.count("*").alias("weeks"),
+            F.regr_sxx(log_units, log_price).alias("xx"),
+            F.regr_sxy(log_units, log_price).alias("xy"),
+        )
+        .groupBy("cat_id")
+        .agg(F.sum("weeks").alias("observation_count"), F.count("*").alias("style_count"), slope.alias("elasticity"))
     )
 
 
@@ -57,28 +60,32 @@ def weekly_demand_forecast(
 
     A single site and department is too noisy to show a season, so the forecast is made top-down from
     sales before ``origin``: the chain's seasonal total, times the site's share of the chain while it has
-    been open, times the site's mix of departments.
+    been open, times the site's mix of departments. The baseline is the mean week of the last year.
     """
     star = Star.at(spark, data_dir)
-    series = ["pos_site_id", "dept_id"]
-    sales = star.look_up(star.transactions.where("sales_units > 0 AND pos_site_id IS NOT NULL"), "date", "dept_id")
-    weeks = sales.where(all_present(["date", "dept_id"])).selectExpr("*", f"floor(datediff(date, DATE '{origin}') / 7) AS week")
-    weekly = store(summarize(weeks, [*series, "week"], units=total("sales_units")), "weekly_units")
-    history = weekly.where("week < 0")
-
-    chain = dict(summarize(history, ["week"], units="double(sum(units))").collect())
-    outlook = ", ".join(f"{units!r}D" for units in _chain_outlook(chain, horizon))
+    series, first_day = ["pos_site_id", "dept_id"], F.to_date(F.lit(origin.isoformat()))
+    weekly = (
+        star.look_up(star.transactions.where("sales_units > 0"), "date", "dept_id")
+        .where(all_present([*series, "date"]))
+        .groupBy(*series, F.floor(F.datediff("date", first_day) / 7).cast("int").alias("week"))
+        .agg(total("sales_units").alias("units"))
+    )
+    weekly = store(weekly, "weekly_units")
+    history = weekly.where("week < 0").withColumn("recent_units", F.when(F.col("week") >= -YEAR_WEEKS, F.col("units")))
+
+    chain = {week: float(units) for week, units in history.groupBy("week").sum("units").collect()}
+    outlook = constant(_chain_outlook(chain, horizon), "array<double>")
     forecasts = (
         _department_mix(history, fsum(chain.values()))
         .join(_site_shares(history, chain), "pos_site_id")
-        .selectExpr("*", f"posexplode(array({outlook})) AS (week, chain_units)")
+        .select("*", F.posexplode(outlook).alias("week", "chain_units"))
     )
-    return forecasts.join(weekly, [*series, "week"], "left").selectExpr(
+    return forecasts.join(weekly, [*series, "week"], "left").select(
         *series,
-        f"date_add(DATE '{origin}', 7 * week) AS week_start",
-        "coalesce(units, 0) AS actual_units",
-        f"double(year_units) / {YEAR_WEEKS} AS baseline_units",
-        "chain_units * site_share * mix AS forecast_units",
+        F.date_add(first_day, 7 * F.col("week")).alias("week_start"),
+        F.zeroifnull("units").alias("actual_units"),
+        ratio("year_units", F.lit(YEAR_WEEKS)).alias("baseline_units"),
+        (F.col("chain_units") * F.col("site_share") * F.col("mix")).alias("forecast_units"),
     )
 
 
@@ -105,38 +112,21 @@ def _chain_outlook(chain: Mapping[int, float], horizon: int) -> list[float]:
 
 def _site_shares(history: DataFrame, chain: Mapping[int, float]) -> DataFrame:
     """Each site's share of the chain's units in the weeks of the last year since it opened; 0 if it closed."""
-    since = literal_rows(
-        history.sparkSession,
-        (
-            dict(week=week, units=sum(chain.get(later, 0.0) for later in range(week, 0)))
-            for week in range(-YEAR_WEEKS, 1)
-        ),
-        "week bigint, units double",
-    )
-    sites = summarize(
-        history,
-        ["pos_site_id"],
-        open_from=f"greatest(min(week), {-YEAR_WEEKS})",
-        silent_from=f"greatest(max(week) + 1, {-YEAR_WEEKS})",
-        site_units=total_or_zero(f"if(week >= {-YEAR_WEEKS}, units, NULL)"),
-    )
-    return (
-        sites.join(since.toDF("open_from", "chain_while_open"), "open_from")
-        .join(since.toDF("silent_from", "chain_while_silent"), "silent_from")
-        .selectExpr("*", f"coalesce({ratio('site_units', 'chain_while_open')}, 0) AS share")
-        .selectExpr("pos_site_id", f"if(share * chain_while_silent > {CLOSED_AFTER_UNITS}, 0, share) AS site_share")
-    )
+    in_last_weeks = [sum(chain.get(week, 0.0) for week in range(-weeks, 0)) for weeks in range(YEAR_WEEKS + 1)]
+    chain_units, a_year = constant(in_last_weeks, "array<double>"), F.lit(YEAR_WEEKS)
+    while_open = F.get(chain_units, F.least(-F.min("week"), a_year))
+    while_silent = F.get(chain_units, F.least(-F.max("week") - 1, a_year))
+    share = F.zeroifnull(ratio(total("recent_units"), while_open))
+    site_share = F.when(share * while_silent > CLOSED_AFTER_UNITS, 0.0).otherwise(share)
+    return history.groupBy("pos_site_id").agg(site_share.alias("site_share"))
 
 
 def _department_mix(history: DataFrame, chain_units: float) -> DataFrame:
     """Each department's share of its site's units, drawn toward the chain's share where a site has few."""
-    totals = summarize(
-        history,
-        ["pos_site_id", "dept_id"],
-        sold="sum(units)",
-        year_units=total_or_zero(f"if(week >= {-YEAR_WEEKS}, units, NULL)"),
+    chain_mix = ratio(F.sum("sold").over(Window.partitionBy("dept_id")), F.lit(chain_units))
+    site_sold = F.sum("sold").over(Window.partitionBy("pos_site_id"))
+    return (
+        history.groupBy("pos_site_id", "dept_id")
+        .agg(total("units").alias("sold"), total_or_zero("recent_units").alias("year_units"))
+        .withColumn("mix", (F.col("sold") + MIX_PRIOR_UNITS * chain_mix) / (site_sold + MIX_PRIOR_UNITS))
     )
-    chain_mix = ratio("sum(sold) OVER (PARTITION BY dept_id)", f"{chain_units!r}D")
-    site_sold = "sum(sold) OVER (PARTITION BY pos_site_id)"
-    mix = f"(sold + {MIX_PRIOR_UNITS} * {chain_mix}) / ({site_sold} + {MIX_PRIOR_UNITS})"
-    return totals.selectExpr("pos_site_id", "dept_id", "year_units", f"{mix} AS mix")

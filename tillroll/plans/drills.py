@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, Feed
-from tillroll.functions.measures import total
+from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, TRANSACTIONS, Feed
+from tillroll.functions.measures import totals
 from tillroll.jobs import weekly
 from tillroll.jobs.ingest import clean_deliveries, read_cleaned, receipt_rows
 from tillroll.operators.constraints import key_counts
-from tillroll.operators.frames import summarize, union_all
-from tillroll.operators.lookups import Star
 from tillroll.plans.inputs import prior_weekly_table, restored_deliveries
 from tillroll.session import work_folder
+from tillroll.sources.tables import read_table
 
 
 class DrillStop(Exception):
@@ -23,43 +22,43 @@ class DrillStop(Exception):
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: Feed = COSTS) -> DataFrame:
-    """Stop the cleaning job while it writes ``stop_at``, run it again, and show which run finished each feed."""
-    cleaned = work_folder(spark, "cleaned")
-    run = partial(clean_deliveries, spark, restored_deliveries(spark, data_dir), cleaned, workers=1)
+    """Stop the cleaning job while it writes ``stop_at``, run it again, and show which run finished each feed.
+
+    The first run takes one feed at a time, so that exactly the feeds before ``stop_at`` are finished. The
+    counts come from the folders, and must equal those of a run that was never stopped.
+    """
+    deliveries, cleaned = restored_deliveries(spark, data_dir), work_folder(spark, "cleaned")
 
     def stop(feed: Feed) -> None:
         if feed == stop_at:
             raise DrillStop
 
     with suppress(DrillStop):
-        run(before_commit=stop)
-    receipts = receipt_rows(spark, run())
+        clean_deliveries(spark, deliveries, cleaned, workers=1, before_commit=stop)
+    receipts = receipt_rows(spark, clean_deliveries(spark, deliveries, cleaned))
     found = key_counts({feed: read_cleaned(spark, cleaned, feed) for feed in ALL_FEEDS})
-    return receipts.join(found, "feed", "left").selectExpr(
-        "feed",
-        "run AS finished_in_run",
-        "coalesce(row_count, 0) AS rows_written",
-        "coalesce(distinct_keys, 0) AS distinct_keys",
-    )
+    report = receipts.select("feed", "run").join(found, "feed", "left").fillna(0)
+    return report.withColumnsRenamed({"run": "finished_in_run", "row_count": "rows_written"})
 
 
 def weekly_sales_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a refresh before its commit, run it again, and give the weeks that a reader finds after each."""
-    star = Star.at(spark, data_dir)
+    """Stop a refresh before its commit, run it again, and give the weeks that a reader finds after each.
+
+    After the stop the table must be exactly as it was, and the restart must need no repair by hand.
+    """
+    transactions, calendar = read_table(spark, data_dir, TRANSACTIONS), read_table(spark, data_dir, CALENDAR)
     table = prior_weekly_table(spark, data_dir)
-    run = partial(weekly.refresh, table, star.transactions, star.read(CALENDAR))
 
     def stop(_written: DataFrame) -> None:
         raise DrillStop
 
     with suppress(DrillStop):
-        run(before_commit=stop)
-    after_stop = table.read().selectExpr("'after_stop' AS moment", "*")
-    run()
-    after_restart = table.read().selectExpr("'after_restart' AS moment", "*")
-    return summarize(
-        union_all([after_stop, after_restart]),
-        ["moment", "fsclwk_id"],
-        row_count="count(*)",
-        total_sales_dollars=total("total_sales_dollars"),
+        weekly.refresh(table, transactions, calendar, before_commit=stop)
+    after_stop = table.read().withColumn("moment", F.lit("after_stop"))
+    weekly.refresh(table, transactions, calendar)
+    after_restart = table.read().withColumn("moment", F.lit("after_restart"))
+    return (
+        after_stop.union(after_restart)
+        .groupBy("moment", "fsclwk_id")
+        .agg(F.count("*").alias("row_count"), *totals("total_sales_dollars"))
     )

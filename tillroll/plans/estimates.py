@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import among
-from tillroll.operators.frames import summarize
 from tillroll.operators.lookups import Star
 from tillroll.sources.tables import store
 
@@ -19,32 +19,36 @@ KEY_COLUMNS = ("order_id", "sku_id", "pos_site_id", "fscldt_id")
 def approx_distinct_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each category's distinct orders by week, year and all time, from stored weekly sketches."""
     star = Star.at(spark, data_dir)
-    cell = ["cat_id", "fsclwk_id", "fsclyr_id"]
-    rows = star.look_up(star.transactions.where("order_id IS NOT NULL"), *cell)
-    sketches = summarize(rows, cell, row_count="count(*)", orders=f"hll_sketch_agg(order_id, {SKETCH_BITS})")
+    group = ["cat_id", "fsclwk_id", "fsclyr_id"]
+    sketches = (
+        star.look_up(star.transactions.where("order_id IS NOT NULL"), *group)
+        .groupBy(group)
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"))
+    )
     return distinct_orders_from_sketches(store(sketches, "weekly_order_sketches", output_dir))
 
 
 def distinct_orders_from_sketches(sketches: DataFrame) -> DataFrame:
     """Combine weekly sketches into longer periods. An order seen in several weeks counts once."""
-    periods = sketches.selectExpr("*", "stack(3, 'week', fsclwk_id, 'year', fsclyr_id, 'all', NULL) AS (grain, period_id)")
-    return summarize(
-        periods,
-        ["cat_id", "grain", "period_id"],
-        row_count="sum(row_count)",
-        approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
+    periods = {"week": F.col("fsclwk_id"), "year": F.col("fsclyr_id"), "all": F.lit(None).cast("bigint")}
+    approx_orders = F.hll_sketch_estimate(F.hll_union_agg("orders"))
+    return (
+        sketches.withColumns(periods)
+        .unpivot(["cat_id", "row_count", "orders"], list(periods), "grain", "period_id")
+        .groupBy("cat_id", "grain", "period_id")
+        .agg(F.sum("row_count").alias("row_count"), approx_orders.alias("approx_orders"))
     )
 
 
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of a sold line's value per category and fiscal year."""
     star = Star.at(spark, data_dir)
-    group, percents = ["cat_id", "fsclyr_id"], (50, 90, 99)
-    sold = star.look_up(star.transactions.where("sales_units > 0 AND sales_dollars IS NOT NULL"), *group)
-    fractions = ", ".join(str(percent / 100) for percent in percents)
-    quantiles = f"percentile_approx(sales_dollars, array({fractions}), {QUANTILE_ACCURACY})"
-    return summarize(sold, group, row_count="count(*)", quantiles=quantiles).selectExpr(
-        *group, "row_count", *(f"quantiles[{place}] AS p{percent}_dollars" for place, percent in enumerate(percents))
+    group, fractions = ["cat_id", "fsclyr_id"], {"p50_dollars": 0.5, "p90_dollars": 0.9, "p99_dollars": 0.99}
+    quantiles = F.percentile_approx("sales_dollars", list(fractions.values()), QUANTILE_ACCURACY)
+    return (
+        star.look_up(star.transactions.where("sales_units > 0 AND sales_dollars IS NOT NULL"), *group)
+        .groupBy(group)
+        .agg(F.count("*").alias("row_count"), *(quantiles[place].alias(name) for place, name in enumerate(fractions)))
     )
 
 
@@ -54,12 +58,15 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, one_in: int = 100) -> Da
     A frequent-items sketch names at most ``one_in`` suspects per column and cannot miss a hot value. A
     second scan counts just those, so the many cold values are never shuffled.
     """
-    transactions = Star.at(spark, data_dir).transactions
-    table_rows = transactions.count()
-    suspects = transactions.freqItems(list(KEY_COLUMNS), 1 / (one_in + 0.5)).first()
-    watched = transactions.selectExpr(
-        *(f"if({among(column, suspects[f'{column}_freqItems'])}, {column}, NULL) AS {column}" for column in KEY_COLUMNS)
+    keys = Star.at(spark, data_dir).transactions.select(*KEY_COLUMNS)
+    table_rows = keys.count()
+    suspects = dict(zip(KEY_COLUMNS, keys.freqItems(KEY_COLUMNS, 1 / (one_in + 0.5)).first()))
+    return (
+        keys.withColumns({column: F.when(among(column, values), F.col(column)) for column, values in suspects.items()})
+        .unpivot([], None, "column_name", "id_value")
+        .where("id_value IS NOT NULL")
+        .groupBy("column_name", "id_value")
+        .agg(F.count("*").alias("approx_rows"))
+        .where(F.col("approx_rows") * one_in >= table_rows)
+        .withColumn("table_rows", F.lit(table_rows).cast("bigint"))
     )
-    values = watched.unpivot([], list(KEY_COLUMNS), "column_name", "id_value").where("id_value IS NOT NULL")
-    counts = summarize(values, ["column_name", "id_value"], approx_rows="count(*)")
-    return counts.where(f"approx_rows * {one_in} >= {table_rows}").selectExpr("*", f"{table_rows}L AS table_rows")

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.jobs.crawl import crawl
-from tillroll.operators import line_checks
+from tillroll.operators import headers, line_checks
 from tillroll.session import unique_name, work_folder
-from tillroll.sources.landing import read_landing
+from tillroll.sources.landing import IS_RECORD, lines_of, read_landing
 from tillroll.sources.tables import store
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered file's column names and types from its content, and record them in the catalog."""
+    """Infer each delivered file's column names and types from its content, and record them in the catalog.
+
+    One row per file and header cell. Every record counts, so one stray word makes a number column text.
+    """
     return crawl(read_landing(spark, data_dir), work_folder(spark, "catalog"), unique_name("crawled"))
 
 
@@ -29,8 +32,11 @@ def uncastable_cells(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find headers that depart from the declared columns, since reading by position misreads such files."""
-    return line_checks.drifted_headers(read_landing(spark, data_dir))
+    """Find headers that depart from the declared columns, since reading by position misreads such files.
+
+    One row per file and position at which a column is missing, moved, extra or renamed.
+    """
+    return headers.drifted_headers(read_landing(spark, data_dir))
 
 
 def load_errors_top5(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,3 +45,21 @@ def load_errors_top5(spark: SparkSession, data_dir: str, output_dir: str | None
     newest_first = [F.desc("landed_at"), "file_path", F.desc("line_no"), "column_name"]
     rank = F.row_number().over(Window.orderBy(*newest_first))
     return errors.orderBy(*newest_first).limit(5).select(rank.alias("error_rank"), "*")
+
+
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count in each delivered file the records that the source had already sent, letter for letter.
+
+    Loads append and keys are not enforced, so a file that is sent again under a new path doubles its sales.
+    A record is new where it first landed, by time and then by path; every other copy is resent.
+    """
+    lines = lines_of(read_landing(spark, data_dir))
+    files = lines.groupBy("file_path", "feed").agg(F.count_if(F.expr(IS_RECORD)).alias("record_count"))
+    # The limit on the rank applies before the shuffle, and the leading hash keeps the sort from comparing texts.
+    copies = Window.partitionBy(F.xxhash64("line_text"), "feed", "line_text").orderBy("landed_at", "file_path")
+    originals = lines.where(IS_RECORD).withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1")
+    return (
+        files.join(originals.groupBy("file_path").agg(F.count("*").alias("new_records")), "file_path", "left")
+        .fillna({"new_records": 0})
+        .withColumn("resent_records", F.col("record_count") - F.col("new_records"))
+    )

@@ -1,9 +1,7 @@
 """What the queries of ``file_audits`` return, in DuckDB SQL."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from tillroll.feeds import ALL_FEEDS
-from tillroll.plans.common_sql import LINES, has_key, records, union_all, valid_value
+from tillroll.plans.common_sql import LINES, has_key, header_name, records, union_all, valid_value
 
 _FEEDS = union_all(
     f"""SELECT '{feed.file_name}' AS file_name, '{feed.name}' AS feed, {feed.columns} AS declared,
@@ -52,8 +50,7 @@ HEADER_DRIFT = f"""
         SELECT file_path, declared, unnest(range(greatest(len(declared), len(cells)))) + 1 AS place,
             unnest(declared) AS declared_name, unnest(cells) AS found_name
         FROM {_FEED_LINES} WHERE line_no = 1),
-    compared AS (
-        SELECT *, translate(trim(found_name, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS plain FROM positions)
+    compared AS (SELECT *, {header_name("found_name")} AS plain FROM positions)
     SELECT file_path, place::INT AS ordinal, declared_name, found_name,
         CASE WHEN found_name IS NULL THEN 'missing' WHEN list_contains(declared, plain) THEN 'moved'
              WHEN declared_name IS NULL THEN 'extra' ELSE 'renamed' END AS problem,
@@ -75,3 +72,12 @@ _TEXT_CELLS = union_all(
 LOAD_ERRORS_TOP5 = f"""
     SELECT row_number() OVER (ORDER BY landed_at DESC, file_path, line_no DESC, column_name)::INT AS error_rank, *
     FROM ({_TEXT_CELLS}) WHERE length(cell_value) > max_length QUALIFY error_rank <= 5"""
+
+DELIVERY_OVERLAP = f"""
+    SELECT file_path, feed, count(*) FILTER (is_record) AS record_count,
+        count(*) FILTER (is_record AND copy_no = 1) AS new_records,
+        count(*) FILTER (is_record AND copy_no > 1) AS resent_records
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY is_record, feed, line_text ORDER BY landed_at, file_path) AS copy_no
+        FROM {_FEED_LINES})
+    GROUP BY file_path, feed"""

@@ -1,31 +1,44 @@
-"""Reading, cleaning and exporting the feeds."""
+"""Reading, cleaning and exporting the feeds.
+
+Cleaning reads each cell as its declared type, drops the records without a whole key, and fills what is
+missing: numbers with 0, text with UNKNOWN and flags with false. Repeated rows stay, and text is neither
+trimmed nor cut.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, COSTS, HIERARCHIES, PRODUCTS, TRANSACTIONS, Feed
 from tillroll.functions.parsing import parse
 from tillroll.jobs.ingest import clean_deliveries, read_cleaned, receipt_rows
 from tillroll.operators.cleaning import FillPolicy, clean, drop_keyless, to_declared_types
-from tillroll.operators.constraints import row_key
-from tillroll.operators.frames import summarize, union_all
+from tillroll.operators.constraints import feed_name, row_key
+from tillroll.operators.frames import union_all
+from tillroll.operators.headers import bound_by_header
 from tillroll.plans.inputs import restored_deliveries
 from tillroll.session import work_folder
 from tillroll.sources.csv_folders import read_csv, write_csv
 from tillroll.sources.deliveries import find_files, read_records
+from tillroll.sources.landing import read_landing
 from tillroll.sources.tables import read_table
 
 
 def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and export all ten feeds, and account for every record: dropped, or found in the written folder."""
+    """Clean and export all ten feeds, and account for every record: dropped, or found in the written folder.
+
+    One row per feed, also for an empty one. ``cells_filled`` counts the nulls that got a default.
+    """
     cleaned = work_folder(spark, "cleaned")
-    receipts = receipt_rows(spark, clean_deliveries(spark, restored_deliveries(spark, data_dir), cleaned))
-    written = union_all(read_cleaned(spark, cleaned, feed).selectExpr(f"'{feed.name}' AS feed") for feed in ALL_FEEDS)
-    return receipts.join(summarize(written, ["feed"], found="count(*)"), "feed", "left").selectExpr(
-        "feed", "records_read", "rows_dropped", "coalesce(found, 0) AS rows_written", "cells_filled"
+    receipts = clean_deliveries(spark, restored_deliveries(spark, data_dir), cleaned)
+    written = union_all(read_cleaned(spark, cleaned, feed).select(feed_name(feed)) for feed in ALL_FEEDS)
+    return (
+        receipt_rows(spark, receipts)
+        .join(written.groupBy("feed").count(), "feed", "left")
+        .select("feed", "records_read", "rows_dropped", F.zeroifnull("count").alias("rows_written"), "cells_filled")
     )
 
 
@@ -40,20 +53,25 @@ def ingest_average_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_hierarchies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and export the eight hierarchies, and return every written cell as text."""
+    """Clean and export the eight hierarchies, and return every written cell as text, beside its row's key."""
     cleaned = _cleaned_folders(spark, data_dir, HIERARCHIES)
 
     def cells(feed: Feed) -> DataFrame:
-        pairs = ", ".join(f"'{column}', string({column})" for column in feed.columns)
-        return read_cleaned(spark, cleaned, feed).selectExpr(
-            f"'{feed.name}' AS feed",
-            f"{row_key(feed)} AS row_key",
-            f"stack({len(feed.columns)}, {pairs}) AS (column_name, cell_value)",
-        )
+        texts = [F.col(column).cast("string") for column in feed.columns]
+        rows = read_cleaned(spark, cleaned, feed).select(feed_name(feed), row_key(feed), *texts)
+        return rows.unpivot(["feed", "row_key"], None, "column_name", "cell_value")
 
     return union_all(map(cells, HIERARCHIES))
 
 
+def ingest_by_header(spark: SparkSession, data_dir: str, feed: Feed = TRANSACTIONS) -> DataFrame:
+    """Clean a feed's records with each column found by its header name, which repairs files with moved columns.
+
+    Reading by position books the discounts of such a file as sales. Rows keep their ``file_path`` and ``line_no``.
+    """
+    return clean(bound_by_header(read_landing(spark, data_dir), feed), feed)
+
+
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the delivered transaction files with the declared types, nothing dropped or filled."""
     files = find_files(spark, restored_deliveries(spark, data_dir, [TRANSACTIONS]))
@@ -69,8 +87,8 @@ def export_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's till time as delivered and as read: in UTC, or null where the text is invalid."""
-    return read_table(spark, data_dir, TRANSACTIONS).selectExpr(
-        "order_id", "line_id", "dt AS dt_text", f"{parse('dt', 'timestamp_ntz')} AS dt"
+    return read_table(spark, data_dir, TRANSACTIONS).select(
+        "order_id", "line_id", F.col("dt").alias("dt_text"), parse("dt", "timestamp_ntz").alias("dt")
     )
 
 

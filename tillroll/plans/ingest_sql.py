@@ -3,10 +3,12 @@
 from tillroll.feeds import ALL_FEEDS, COSTS, HIERARCHIES, PRODUCTS, TRANSACTIONS, Feed
 from tillroll.plans.common_sql import (
     HAS_LINE_KEY,
+    LINES,
     NEVER_FILLED,
     cleaned,
     filled_columns,
     has_key,
+    header_name,
     key_text,
     records,
     union_all,
@@ -34,6 +36,14 @@ def _cells(feed: Feed) -> str:
 
 _TILL_TIME = valid_value("dt", "timestamp_ntz")
 _TIMED = f"(SELECT * EXCLUDE (delivered_at) REPLACE ({_TILL_TIME} AS dt) FROM fact_transactions WHERE {HAS_LINE_KEY})"
+_REORDERED_LINES = f"""(
+    SELECT * REPLACE ([
+        CASE WHEN list_contains(header, declared[place]) THEN cells[list_position(header, declared[place])]
+             WHEN list_contains(declared, header[place]) THEN NULL ELSE cells[place] END
+        FOR place IN generate_series(1, len(declared))] AS cells)
+    FROM (SELECT *, {TRANSACTIONS.columns} AS declared FROM {LINES})
+    LEFT JOIN (SELECT file_path, [{header_name("cell")} FOR cell IN cells] AS header FROM {LINES} WHERE line_no = 1)
+    USING (file_path))"""
 
 INGEST_ALL = union_all(map(_account, ALL_FEEDS))
 
@@ -43,6 +53,8 @@ INGEST_AVERAGE_COSTS = f"SELECT * EXCLUDE (file_path, line_no) FROM {cleaned(COS
 
 INGEST_HIERARCHIES = union_all(map(_cells, HIERARCHIES))
 
+INGEST_BY_HEADER = f"SELECT * FROM {cleaned(TRANSACTIONS, _REORDERED_LINES)}"
+
 SCAN_DELIMITED = f"SELECT * EXCLUDE (file_path, line_no, landed_at) FROM {records(TRANSACTIONS)}"
 
 EXPORT_CSV_ROUNDTRIP = f"""

@@ -34,5 +34,5 @@ def empty_weekly_table(spark: SparkSession) -> VersionedTable:
 def prior_weekly_table(spark: SparkSession, data_dir: str) -> VersionedTable:
     """A weekly table that holds what the previous run left."""
     table = empty_weekly_table(spark)
-    table.current().replace_all(read_table(spark, data_dir, "weekly_sales_prior"))
+    table.current().overwrite(read_table(spark, data_dir, "weekly_sales_prior"))
     return table

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, COSTS, TRANSACTIONS, Feed
 from tillroll.functions.measures import total, total_or_zero
@@ -17,34 +18,30 @@ from tillroll.jobs.staging import Staging
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
 from tillroll.operators.cleaning import clean
 from tillroll.operators.constraints import key_counts
-from tillroll.operators.frames import summarize, union_all
 from tillroll.operators.joins import join_lookup
 from tillroll.plans.inputs import CUT, restored_deliveries
 from tillroll.session import unique_name, work_folder
 from tillroll.sources.deliveries import restore_files
-from tillroll.sources.landing import lines_of, read_landing
-from tillroll.sources.tables import read_table
+from tillroll.sources.landing import lines_of
+from tillroll.sources.tables import read_table, store
+from tillroll.sources.versioned_table import Version
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ten staging tables from cleaned CSV folders, and count the rows offered, rejected and loaded."""
+    """Load the ten staging tables from cleaned CSV folders, and count the rows offered, rejected and loaded.
+
+    A row with text beyond its declared limit is rejected whole and logged. Keys are not enforced, so
+    ``distinct_keys`` can be less than ``rows_loaded``.
+    """
     cleaned = work_folder(spark, "cleaned")
     receipts = clean_deliveries(spark, restored_deliveries(spark, data_dir), cleaned)
     staging = _empty_staging(spark, ALL_FEEDS)
     staging.load_cleaned(cleaned, batch=1)
-    counts = [
-        receipt_rows(spark, receipts),
-        summarize(staging.errors(), ["feed"], rejected="count_if(error_no = 1)"),
-        key_counts({feed: staging.read(feed) for feed in ALL_FEEDS}),
-    ]
-    return summarize(
-        union_all(counts),
-        ["feed"],
-        rows_offered="sum(records_read - rows_dropped)",
-        rows_rejected="coalesce(sum(rejected), 0)",
-        rows_loaded="coalesce(sum(row_count), 0)",
-        distinct_keys="coalesce(sum(distinct_keys), 0)",
-    )
+
+    offered = receipt_rows(spark, receipts).selectExpr("feed", "records_read - rows_dropped AS rows_offered")
+    rejected = staging.rejected_rows().groupBy("feed").agg(F.count("*").alias("rows_rejected"))
+    loaded = key_counts({feed: staging.read(feed) for feed in ALL_FEEDS}).withColumnRenamed("row_count", "rows_loaded")
+    return offered.join(rejected, "feed", "left").join(loaded, "feed", "left").fillna(0)
 
 
 def verify_staged_transactions(spark: SparkSession, data_dir: str, preview_rows: int = 10) -> DataFrame:
@@ -53,13 +50,15 @@ def verify_staged_transactions(spark: SparkSession, data_dir: str, preview_rows:
     received = read_table(spark, data_dir, TRANSACTIONS).drop("delivered_at")
     staging.load(TRANSACTIONS, clean(received, TRANSACTIONS), batch=1)
     staged = staging.read(TRANSACTIONS)
-    return staged.limit(preview_rows).selectExpr(
-        "row_number() OVER (ORDER BY order_id, line_id) AS preview_no", f"{staged.count()}L AS staged_rows", "*"
-    )
+    preview_no = F.row_number().over(Window.orderBy(*TRANSACTIONS.key)).alias("preview_no")
+    return staged.limit(preview_rows).select(preview_no, F.lit(staged.count()).cast("bigint").alias("staged_rows"), "*")
 
 
 def raw_files_to_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole nightly job on the landed files and return the weekly table that it wrote."""
+    """Run the whole nightly job on the landed files and return the weekly table that it wrote.
+
+    Filled values are real values there: site, SKU, substate or week 0 and type UNKNOWN form groups.
+    """
     version = run_nightly(
         spark,
         restored_deliveries(spark, data_dir),
@@ -73,52 +72,64 @@ def raw_files_to_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_files_once(spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 7, 1)) -> DataFrame:
     """Load the transaction files in three runs, and show for each file which run took it and what it added.
 
-    The first run sees the files that had landed by ``first_run_at``. The other two see all of them.
+    The first run sees the files that had landed before ``first_run_at``. The other two see all of them,
+    so the third must add nothing.
     """
     lines = lines_of(read_table(spark, data_dir, "landing_lines"), [TRANSACTIONS])
-    arrivals = summarize(lines, ["file_path"], early=f"min(landed_at) < {time_literal(first_run_at)}")
+    is_early = (F.min("landed_at") < time_literal(first_run_at)).alias("is_early")
+    arrivals = store(lines.groupBy("file_path").agg(is_early), "arrivals")
     inbox, staging = work_folder(spark, "deliveries"), _empty_staging(spark, [TRANSACTIONS])
-    for arrived in ("early", "NOT early"):
-        restore_files(join_lookup(lines, arrivals.where(arrived), ["file_path"], "inner"), inbox)
+    for arrived in (arrivals.where("is_early"), arrivals.where("NOT is_early")):
+        restore_files(join_lookup(lines, arrived, ["file_path"], "left_semi"), inbox)
         load_new_files(staging, TRANSACTIONS, inbox)
     load_new_files(staging, TRANSACTIONS, inbox)
 
     staged = staging.table(TRANSACTIONS).read()
-    loaded = summarize(staged, ["source_uri"], loaded="count(*)", dollars=total("sales_dollars"))
-    rejected = summarize(staging.errors(), ["source_uri"], rejected="count_if(error_no = 1)")
-    files = loaded_files(staging, TRANSACTIONS).withColumnRenamed("uri", "source_uri")
-    return summarize(
-        files.join(union_all([loaded, rejected]), "source_uri", "left"),
-        ["file_path"],
-        loaded_in_run="int(min(run))",
-        rows_loaded="coalesce(sum(loaded), 0)",
-        rows_rejected="coalesce(sum(rejected), 0)",
-        total_sales_dollars=total_or_zero("dollars"),
+    loaded = staged.groupBy("source_uri").agg(F.count("*").alias("loaded"), total("sales_dollars").alias("dollars"))
+    rejected = staging.rejected_rows().groupBy("source_uri").agg(F.count("*").alias("rejected"))
+    return (
+        loaded_files(staging, TRANSACTIONS)
+        .withColumnRenamed("uri", "source_uri")
+        .join(loaded, "source_uri", "left")
+        .join(rejected, "source_uri", "left")
+        .groupBy("file_path")
+        .agg(
+            F.min("run").cast("int").alias("loaded_in_run"),
+            F.zeroifnull(F.sum("loaded")).alias("rows_loaded"),
+            F.zeroifnull(F.sum("rejected")).alias("rows_rejected"),
+            total_or_zero("dollars").alias("total_sales_dollars"),
+        )
     )
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
-    """Merge the order lines delivered from ``cut`` on into a table of the earlier ones, one row per key."""
+    """Merge the order lines delivered from ``cut`` on into a table of the earlier ones, one row per key.
+
+    The latest delivery of a line wins whole. ``action`` tells whether the merge kept, updated or inserted it.
+    """
     received = read_table(spark, data_dir, TRANSACTIONS)
     lines = KeyedTransactions(spark, work_folder(spark, "keyed_transactions"))
-    lines.merge(received.where(delivered_before(cut)), batch=1)
-    merged = lines.merge(received.where(f"NOT {delivered_before(cut)}"), batch=2)
-    return merged.read().selectExpr(*received.columns, _merge_action(cut))
+    start = lines.merge(received.where(delivered_before(cut)), batch=1)
+    merged = lines.merge(received.where(~delivered_before(cut)), batch=2)
+    return merged.read().select(*received.columns, _merge_action(start, cut))
 
 
 def upsert_average_costs(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
-    """Merge the costs delivered from ``cut`` on into a table of the earlier ones, keeping known values."""
+    """Merge the costs delivered from ``cut`` on into a table of the earlier ones, one row per day and SKU.
+
+    Each of the two costs takes its latest non-null value, so a restatement never erases a known cost.
+    """
     received = read_table(spark, data_dir, COSTS)
     costs = KeyedCosts(spark, work_folder(spark, "keyed_costs"))
-    costs.merge(received.where(delivered_before(cut)))
-    merged = costs.merge(received.where(f"NOT {delivered_before(cut)}"))
-    return merged.read().selectExpr(*COSTS.columns, "delivered_at AS last_delivered_at", _merge_action(cut))
+    start = costs.merge(received.where(delivered_before(cut)))
+    merged = costs.merge(received.where(~delivered_before(cut)))
+    last_delivered_at = F.col("delivered_at").alias("last_delivered_at")
+    return merged.read().select(*COSTS.columns, last_delivered_at, _merge_action(start, cut))
 
 
-def _merge_action(cut: datetime) -> str:
-    return f"""CASE WHEN {delivered_before(cut)} THEN 'kept'
-                    WHEN first_delivered_at < {time_literal(cut)} THEN 'updated'
-                    ELSE 'inserted' END AS action"""
+def _merge_action(start: Version, cut: datetime) -> Column:
+    was_stored = F.col("inserted_in") <= start.number
+    return F.when(delivered_before(cut), "kept").when(was_stored, "updated").otherwise("inserted").alias("action")
 
 
 def _empty_staging(spark: SparkSession, feeds: Sequence[Feed]) -> Staging:

@@ -7,24 +7,20 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio
-from tillroll.functions.periods import delivered_before, time_literal
-from tillroll.operators.frames import summarize
+from tillroll.functions.periods import delivered_before
 from tillroll.operators.lookups import Star
-from tillroll.operators.order_lines import LINE, sold_lines
+from tillroll.operators.order_lines import of_sales, sold_lines
 from tillroll.sources.tables import store
 
-# What is known of a line from its own rows, and from its product and site.
-_DISCOUNT_SHARE = ratio("discount_dollars", "sales_dollars + discount_dollars")
-OWN_TRAITS = {
-    "is_replacement": "original_order_id IS NOT NULL",
-    "discount_fifth": f"int(greatest(least(coalesce({_DISCOUNT_SHARE}, 0), 1), 0) * 5)",
-}
-LOOKED_UP_TRAITS = ("dept_id", "cat_id", "issvc", "chnl_id")
-TRAITS = [*OWN_TRAITS, *LOOKED_UP_TRAITS]
+# What is known of a line from its product and site, and from its own rows.
+LOOKED_UP_FEATURES = ["dept_id", "cat_id", "issvc", "chnl_id"]
+FEATURES = [*LOOKED_UP_FEATURES, "is_replacement", "discount_band"]
 
+DISCOUNT_BANDS = 5
 HASHED_FEATURES = 512
 # The ridge penalty, as the precision of a normal prior on each coefficient.
 PRIOR_PRECISION = 2.0
@@ -33,35 +29,53 @@ PRIOR_PRECISION = 2.0
 def return_propensity(spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 2, 4)) -> DataFrame:
     """Give every line first sold from ``cut`` on its probability of coming back, beside whether it did.
 
-    A logistic regression learns from the sales and returns delivered before ``cut``. All traits are
+    A logistic regression learns from the sales and returns delivered before ``cut``. All features are
     categories, so the training lines collapse to one weighted row per combination before fitting.
     """
     star = Star.at(spark, data_dir)
-    early = delivered_before(cut)
-    known = {"sku_id": "sku_id", "pos_site_id": "pos_site_id", **OWN_TRAITS}
-    lines = sold_lines(
-        star.transactions,
-        is_new=f"NOT bool_or({early})",
-        was_returned="count(returned_at) > 0",
-        returned_early=f"count_if(returned_at < {time_literal(cut)}) > 0",
-        **{
-            name: f"if(bool_or({early}), min({value}) FILTER (WHERE {early}), min({value}) FILTER (WHERE NOT {early}))"
-            for name, value in known.items()
-        },
+    lines = star.look_up(store(_described_lines(star.transactions, cut), "sold_lines"), *LOOKED_UP_FEATURES)
+    training = (
+        lines.where("sold_early")
+        .groupBy(FEATURES)
+        .agg(F.count("*").alias("lines"), F.count_if("returned_early").alias("returns"))
+    )
+    scored = _fit_and_score(store(training, "return_rates"), lines.where("NOT sold_early"))
+    return scored.select("order_id", "line_id", "was_returned", "return_probability")
+
+
+def _described_lines(transactions: DataFrame, cut: datetime) -> DataFrame:
+    """The sold lines with their outcomes. A line sold before ``cut`` is described only by its rows of that time."""
+    is_early, is_return = delivered_before(cut), F.isnotnull("returned_units")
+    sold_early = F.bool_or(of_sales(is_early))
+
+    def as_known_at_sale(value: Column) -> Column:
+        return F.when(sold_early, F.min(F.when(is_early, of_sales(value)))).otherwise(F.min(of_sales(value)))
+
+    discount_share = ratio("discount_dollars", F.col("sales_dollars") + F.col("discount_dollars"))
+    own = {
+        "sku_id": F.col("sku_id"),
+        "pos_site_id": F.col("pos_site_id"),
+        "is_replacement": F.isnotnull("original_order_id"),
+        "discount_band": F.width_bucket(F.zeroifnull(discount_share), F.lit(0), F.lit(1), DISCOUNT_BANDS),
+    }
+    return sold_lines(
+        transactions,
+        sold_early.alias("sold_early"),
+        F.bool_or(is_return).alias("was_returned"),
+        F.bool_or(is_return & is_early).alias("returned_early"),
+        *(as_known_at_sale(value).alias(name) for name, value in own.items()),
     )
-    described = star.look_up(store(lines, "sold_lines"), *LOOKED_UP_TRAITS)
-    training = summarize(described.where("NOT is_new"), TRAITS, lines="count(*)", returns="count_if(returned_early)")
-    scored = _fit_and_score(store(training, "return_rates"), described.where("is_new"))
-    return scored.select(*LINE, "was_returned", "return_probability")
 
 
 def _fit_and_score(training: DataFrame, new_lines: DataFrame) -> DataFrame:
-    lines, returns = training.selectExpr("sum(lines)", "sum(returns)").first()
+    lines, returns = training.agg(F.sum("lines"), F.sum("returns")).first()
     if not returns or returns == lines:
-        return new_lines.selectExpr("*", f"{int(bool(returns))}D AS return_probability")
-    hasher = FeatureHasher(inputCols=TRAITS, categoricalCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
+        return new_lines.withColumn("return_probability", F.lit(1.0 if returns else 0.0))
+    hasher = FeatureHasher(
+        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="lines", regParam=PRIOR_PRECISION / returns, predictionCol="return_probability"
     )
-    model = Pipeline(stages=[hasher, regression]).fit(training.selectExpr("*", "returns / lines AS label"))
+    model = Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", ratio("returns", "lines")))
     return model.transform(new_lines)

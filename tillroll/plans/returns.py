@@ -6,56 +6,61 @@ The sign of the units tells a sale from a return, because the ``type`` text is n
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.functions.measures import ratio, total, total_or_zero
+from tillroll.functions.measures import ratio, total, total_or_zero, totals
 from tillroll.functions.predicates import all_present
-from tillroll.operators.frames import summarize
 from tillroll.operators.graph import connected_components, follow_to_roots
 from tillroll.operators.joins import join_large_lookup, join_lookup
 from tillroll.operators.lookups import Star
-from tillroll.operators.order_lines import LINE, ORIGINAL_LINE, sold_lines
+from tillroll.operators.order_lines import LINE, ORIGINAL_LINE, of_sales, sold_lines
 from tillroll.sources.tables import store
 
 
 def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each return to the sale that it names, with the days between them, and flag those without one."""
+    """Link each return to the sale that it names, with the days between them, and flag those without one.
+
+    A sale that was delivered several times counts with its earliest date and its least site.
+    """
     star = Star.at(spark, data_dir)
-    returns = star.look_up(star.transactions.where("sales_units < 0"), "date")
-    sales = summarize(
-        star.look_up(star.transactions.where(f"sales_units > 0 AND {all_present(LINE)}"), "date"),
-        LINE,
-        sale_rows="count(*)",
-        sale_date="min(date)",
-        sale_site_id="min(pos_site_id)",
-    ).withColumnsRenamed(dict(zip(LINE, ORIGINAL_LINE)))
-    return join_large_lookup(returns, sales, ORIGINAL_LINE).selectExpr(
+    dated = star.look_up(star.transactions, "date")
+    returns = dated.where("sales_units < 0").withColumnRenamed("date", "return_date")
+    sales = (
+        dated.where("sales_units > 0")
+        .groupBy(*(F.col(own).alias(named) for own, named in zip(LINE, ORIGINAL_LINE)))
+        .agg(F.min("date").alias("sale_date"), F.min("pos_site_id").alias("sale_site_id"))
+        .withColumn("is_found", F.lit(True))
+    )
+    status = F.when(F.col("is_found"), "matched").when(all_present(ORIGINAL_LINE), "not_found").otherwise("no_reference")
+    return join_large_lookup(returns, sales, ORIGINAL_LINE).select(
         *LINE,
         *ORIGINAL_LINE,
         "sales_dollars",
-        "date AS return_date",
-        f"""CASE WHEN NOT {all_present(ORIGINAL_LINE)} THEN 'no_reference'
-                 WHEN sale_rows IS NULL THEN 'not_found'
-                 ELSE 'matched' END AS status""",
+        "return_date",
+        status.alias("status"),
         "sale_date",
         "sale_site_id",
-        "datediff(date, sale_date) AS days_to_return",
+        F.datediff("return_date", "sale_date").alias("days_to_return"),
     )
 
 
 def return_rate_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each style's share of units that came back, charging returns to the season of the original sale."""
+    """Give each style's share of units that came back, charging returns to the season of the original sale.
+
+    Returns that name no sold line are ignored. Repeated rows all count, so a rate can exceed 1.
+    """
     star = Star.at(spark, data_dir)
-    lines = sold_lines(
-        star.transactions,
-        sku_id="min(sku_id)",
-        fscldt_id="min(fscldt_id)",
-        sold_units=total("sales_units"),
-        returned_units=total_or_zero("returned_units"),
+    units = totals("sold_units", "returned_units")
+    sku_and_day = [F.min(of_sales(F.col(column))).alias(column) for column in ("sku_id", "fscldt_id")]
+    lines = sold_lines(star.transactions, *sku_and_day, *units)
+    skus = star.look_up(lines, "ssn_id").groupBy("sku_id", "ssn_id").agg(F.count("*").alias("sold_lines"), *units)
+    return (
+        star.look_up(skus, "styl_id", skewed=False)
+        .groupBy("styl_id", "ssn_id")
+        .agg(F.sum("sold_lines").alias("sold_lines"), *units)
+        .fillna({"returned_units": 0})
+        .withColumn("return_rate", ratio("returned_units", "sold_units"))
     )
-    units = {name: total(name) for name in ("sold_units", "returned_units")}
-    skus = summarize(star.look_up(lines, "ssn_id"), ["sku_id", "ssn_id"], sold_lines="count(*)", **units)
-    styles = summarize(star.look_up(skus, "styl_id", skewed=False), ["styl_id", "ssn_id"], sold_lines="sum(sold_lines)", **units)
-    return styles.selectExpr("*", f"{ratio('returned_units', 'sold_units')} AS return_rate")
 
 
 def order_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +70,15 @@ def order_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = Star.at(spark, data_dir).transactions.where(all_present(LINE))
     lines = rows.select(*LINE).distinct().toDF(*ORIGINAL_LINE)
-    claims = rows.where(all_present(ORIGINAL_LINE)).select(*LINE, *ORIGINAL_LINE)
-    parents = summarize(
-        join_large_lookup(claims, lines, ORIGINAL_LINE, "left_semi"),
-        LINE,
-        parent="min(struct(original_order_id AS order_id, original_line_id AS line_id))",
+    references = rows.where(all_present(ORIGINAL_LINE)).select(*LINE, *ORIGINAL_LINE)
+    named_line = F.struct(*(F.col(named).alias(own) for own, named in zip(LINE, ORIGINAL_LINE)))
+    links = (
+        join_large_lookup(references, lines, ORIGINAL_LINE, "left_semi")
+        .groupBy(*LINE)
+        .agg(F.min(named_line).alias("parent"))
+        .select(F.struct(*LINE).alias("node"), "parent")
     )
-    return follow_to_roots(parents.selectExpr("struct(order_id, line_id) AS node", "parent")).selectExpr(
+    return follow_to_roots(links).selectExpr(
         "node.*",
         "root.order_id AS root_order_id",
         "root.line_id AS root_line_id",
@@ -81,21 +88,26 @@ def order_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the orders that returns and exchanges tie together, and give what each family brought in."""
+    """Group the orders that returns and exchanges tie together, and give what each family brought in.
+
+    One row per order. A family is known by its least order id, and an order without links is its own family.
+    """
     rows = Star.at(spark, data_dir).transactions.where("order_id IS NOT NULL")
-    orders = store(summarize(rows, ["order_id"], dollars=total_or_zero("sales_dollars")), "orders")
-    claims = rows.where("original_order_id <> order_id").selectExpr("order_id AS node", "original_order_id AS neighbour")
-    edges = join_lookup(claims, orders.selectExpr("order_id AS neighbour"), ["neighbour"], "left_semi")
+    orders = store(rows.groupBy("order_id").agg(total_or_zero("sales_dollars").alias("dollars")), "orders")
+    references = rows.where("original_order_id <> order_id").select("order_id", "original_order_id")
+    known = orders.select(F.col("order_id").alias("neighbour"))
+    edges = join_lookup(references.toDF("node", "neighbour"), known, ["neighbour"], "left_semi")
 
     # Most orders stand alone. Only the others are summed by family, and the totals are handed back to all.
-    joiners = connected_components(edges).toDF("order_id", "family_id")
-    founders = joiners.selectExpr("family_id AS order_id", "family_id").distinct()
-    members = store(join_lookup(orders, joiners.union(founders), ["order_id"], "inner", skewed=False), "members")
-    families = summarize(members, ["family_id"], family_orders="count(*)", family_dollars=total("dollars"))
+    later_orders = connected_components(edges).toDF("order_id", "family_id")
+    first_orders = later_orders.withColumn("order_id", F.col("family_id")).distinct()
+    linked = join_lookup(orders, later_orders.union(first_orders), ["order_id"], "inner", skewed=False)
+    members = store(linked, "members")
+    families = members.groupBy("family_id").agg(F.count("*").alias("orders"), total("dollars").alias("all_dollars"))
     related = join_lookup(members.drop("dollars"), families, ["family_id"])
-    return join_lookup(orders, related, ["order_id"], skewed=False).selectExpr(
+    return join_lookup(orders, related, ["order_id"], skewed=False).select(
         "order_id",
-        "coalesce(family_id, order_id) AS family_id",
-        "coalesce(family_orders, 1) AS family_orders",
-        "coalesce(family_dollars, dollars) AS family_dollars",
+        F.coalesce("family_id", "order_id").alias("family_id"),
+        F.coalesce("orders", F.lit(1)).alias("family_orders"),
+        F.coalesce("all_dollars", "dollars").alias("family_dollars"),
     )

@@ -1,23 +1,25 @@
-"""Sales along the product, site, price and calendar hierarchies. Returns and repeated rows all count."""
+"""Sales along the product, site, price and calendar hierarchies.
+
+Returns and repeated rows all count. Unless a query says otherwise, an unknown or null id forms a group
+like any other, so that no transaction is lost.
+"""
 
 from __future__ import annotations
 
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillroll.feeds import PRODUCT_LEVELS, PRODUCTS, STORES
-from tillroll.functions.measures import AMOUNTS, TOTALS, ratio, total, total_or_zero
-from tillroll.operators.frames import named, summarize, union_all
+from tillroll.functions.measures import AMOUNTS, TOTALS, ratio, sales_totals, total_or_zero, totals
+from tillroll.functions.predicates import all_present, first_match
+from tillroll.operators.frames import union_all
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.session import in_parallel, work_folder
 from tillroll.sources.tables import read_table, store
 
-# The figures of a group of transactions, and the same figures of a group of such groups.
-_FIGURES = {"row_count": "count(*)", **{name: total(amount) for name, amount in zip(TOTALS, AMOUNTS)}}
-_COMBINED_FIGURES = {"row_count": "sum(row_count)", **{name: total(name) for name in TOTALS}}
-
 # The fiscal grains and the column that identifies a period of each.
 GRAINS = {
     "day": "fscldt_id",
@@ -37,24 +39,29 @@ def normalize_product_levels(spark: SparkSession, data_dir: str, output_dir: str
 
     def write_level(level: str) -> DataFrame:
         members = store(_members(products, level, parents[level]), f"product_{level}", output_dir)
-        return members.selectExpr(f"'{level}' AS level_name", "*")
+        return members.select(F.lit(level).alias("level_name"), "*")
 
     return union_all(in_parallel(spark, write_level, PRODUCT_LEVELS))
 
 
 def _members(products: DataFrame, level: str, parent_level: str | None) -> DataFrame:
-    """Votes are counted by a first aggregation, since ``mode`` would hold all of a member's values in memory."""
-    parent = f"{parent_level}_id" if parent_level else "bigint(NULL)"
-    stated = products.where(f"{level}_id IS NOT NULL").selectExpr(
-        f"{level}_id AS member_id", f"{level}_label AS label", f"{parent} AS parent", "sku_id AS sku"
-    )
-    ballots = [("member_id", column) for column in ("label", "parent", "sku")]
-    return summarize(
-        stated.groupingSets(ballots, *stated.columns).agg(*named(votes="count(*)")),
-        ["member_id"],
-        member_label="(min(struct(-votes, label)) FILTER (WHERE label IS NOT NULL)).label",
-        parent_id="(min(struct(-votes, parent)) FILTER (WHERE parent IS NOT NULL)).parent",
-        sku_count="count(sku)",
+    """Values are counted by a first aggregation, since ``mode`` would hold all of a member's in memory."""
+
+    def most_stated(column: str) -> Column:
+        return F.min(F.when(F.isnotnull(column), F.struct(F.negative("count"), column)))[column]
+
+    parent = f"{parent_level}_id" if parent_level else F.lit(None).cast("bigint")
+    stated = products.select(f"{level}_id", f"{level}_label", parent, "sku_id")
+    stated = stated.toDF("member_id", "label", "parent", "sku").where("member_id IS NOT NULL")
+    counts = stated.groupingSets([("member_id", column) for column in ("label", "parent", "sku")], *stated.columns)
+    return (
+        counts.count()
+        .groupBy("member_id")
+        .agg(
+            most_stated("label").alias("member_label"),
+            most_stated("parent").alias("parent_id"),
+            F.count("sku").alias("sku_count"),
+        )
     )
 
 
@@ -62,8 +69,8 @@ def sales_star_table(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish one wide table of all transactions with their calendar, product and channel attributes."""
     star = Star.at(spark, data_dir)
     own = ["order_id", "line_id", "type", "pos_site_id", "sku_id", "fscldt_id", *AMOUNTS]
-    when = ["date", "fsclwk_id", "fsclmth_id", "fsclyr_id"]
-    attributes = [*when, "styl_id", "cat_id", "dept_id", "dept_label", "chnl_id", "chnl_label"]
+    periods = ["date", "fsclwk_id", "fsclmth_id", "fsclyr_id"]
+    attributes = [*periods, "styl_id", "cat_id", "dept_id", "dept_label", "chnl_id", "chnl_label"]
     return store(star.look_up(star.transactions, *attributes).select(*own, *attributes), "sales_star", output_dir)
 
 
@@ -71,14 +78,14 @@ def sales_by_product_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each fiscal year's sales at every node of the product hierarchy, from SKU to the whole range."""
     star = Star.at(spark, data_dir)
     path = [f"{level}_id" for level in reversed(PRODUCT_LEVELS)]
-    skus = summarize(star.look_up(star.transactions, "fsclyr_id"), ["fsclyr_id", "sku_id"], **_FIGURES)
+    skus = star.look_up(star.transactions, "fsclyr_id").groupBy("fsclyr_id", "sku_id").agg(*_figures())
     nodes = [["fsclyr_id", *path[:depth]] for depth in range(len(path) + 1)]
-    lowest_level = " ".join(f"WHEN grouping({level}_id) = 0 THEN '{level}'" for level in PRODUCT_LEVELS)
+    lowest_level = first_match((F.grouping(f"{level}_id") == 0, level) for level in PRODUCT_LEVELS).otherwise("total")
     return (
         star.look_up(skus, *path[:-1], skewed=False)
         .groupingSets(nodes, "fsclyr_id", *path)
-        .agg(*named(level_name=f"CASE {lowest_level} ELSE 'total' END", **_COMBINED_FIGURES))
-        .select("fsclyr_id", "level_name", *path, *_FIGURES)
+        .agg(lowest_level.alias("level_name"), *_combined_figures())
+        .select("fsclyr_id", "level_name", *path, "row_count", *TOTALS)
     )
 
 
@@ -89,94 +96,107 @@ def sales_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
     several days keep their id, so only they are counted distinctly once per grain.
     """
     star = Star.at(spark, data_dir)
-    order_days = summarize(star.transactions, ["pos_site_id", "order_id", "fscldt_id"], **_FIGURES).selectExpr(
-        "*", "if(count(*) OVER (PARTITION BY pos_site_id, order_id) > 1, order_id, NULL) AS spanning_order"
-    )
-    days = summarize(
-        order_days,
-        ["pos_site_id", "fscldt_id", "spanning_order"],
-        one_day_orders="count_if(order_id IS NOT NULL AND spanning_order IS NULL)",
-        **_COMBINED_FIGURES,
+    spans_days = F.count("*").over(Window.partitionBy("order_id", "pos_site_id")) > 1
+    is_one_day_order = F.isnotnull("order_id") & F.isnull("spanning_order")
+    days = (
+        star.transactions.groupBy("pos_site_id", "order_id", "fscldt_id")
+        .agg(*_figures())
+        .withColumn("spanning_order", F.when(spans_days, F.col("order_id")))
+        .groupBy("pos_site_id", "fscldt_id", "spanning_order")
+        .agg(F.count_if(is_one_day_order).alias("one_day_orders"), *_combined_figures())
     )
     longer_periods = [column for column in GRAINS.values() if column != "fscldt_id"]
-    grains = ", ".join(f"'{grain}', {column}" for grain, column in GRAINS.items())
-    periods = star.look_up(days, *longer_periods).selectExpr("*", f"stack({len(GRAINS)}, {grains}) AS (grain, period_id)")
-    return summarize(
-        periods,
-        ["pos_site_id", "grain", "period_id"],
-        order_count="sum(one_day_orders) + count(DISTINCT spanning_order)",
-        **_COMBINED_FIGURES,
+    order_count = F.sum("one_day_orders") + F.count_distinct("spanning_order")
+    return (
+        star.look_up(days, *longer_periods)
+        .withColumnsRenamed({column: grain for grain, column in GRAINS.items()})
+        .unpivot(days.drop("fscldt_id").columns, list(GRAINS), "grain", "period_id")
+        .groupBy("pos_site_id", "grain", "period_id")
+        .agg(order_count.alias("order_count"), *_combined_figures())
     )
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give sales for every combination of fiscal quarter, channel and department, with all subtotals."""
+    """Give sales for every combination of fiscal quarter, channel and department, with all subtotals.
+
+    An ``all_`` flag is true where its id is summed over, which tells a subtotal from the group of unknown ids.
+    """
     star = Star.at(spark, data_dir)
     axes = {"all_quarters": "fsclqrtr_id", "all_channels": "chnl_id", "all_departments": "dept_id"}
     # The cube copies each of its input rows eight times, so it is fed SKU totals and not transactions.
-    placed = star.look_up(star.transactions, "fsclqrtr_id", "chnl_id")
-    skus = summarize(placed, ["fsclqrtr_id", "chnl_id", "sku_id"], **_FIGURES)
-    flags = {flag: f"grouping({column}) = 1" for flag, column in axes.items()}
+    sales = star.look_up(star.transactions, "fsclqrtr_id", "chnl_id")
+    skus = sales.groupBy("fsclqrtr_id", "chnl_id", "sku_id").agg(*_figures())
+    flags = [(F.grouping(column) == 1).alias(flag) for flag, column in axes.items()]
     return (
         star.look_up(skus, "dept_id", skewed=False)
         .cube(*axes.values())
-        .agg(*named(**flags, sku_count="count(DISTINCT sku_id)", **_COMBINED_FIGURES))
-        .select(*axes, *axes.values(), "sku_count", *_FIGURES)
+        .agg(*flags, F.count_distinct("sku_id").alias("sku_count"), *_combined_figures())
+        .select(*axes, *axes.values(), "sku_count", "row_count", *TOTALS)
     )
 
 
 def sales_by_store_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stores within their district in each fiscal quarter, and give their share of the region."""
+    """Rank the stores within their district in each fiscal quarter, and give their share of the region.
+
+    Sites that are not stores and days without a quarter are left out.
+    """
     star = Star.at(spark, data_dir)
-    dated = star.look_up(star.transactions, "fsclqrtr_id").where("fsclqrtr_id IS NOT NULL")
-    sites = summarize(dated, ["fsclqrtr_id", "pos_site_id"], total_sales_dollars=total_or_zero("sales_dollars"))
+    sales = star.look_up(star.transactions, "fsclqrtr_id").where("fsclqrtr_id IS NOT NULL")
+    sites = sales.groupBy("fsclqrtr_id", "pos_site_id").agg(total_or_zero("sales_dollars").alias("total_sales_dollars"))
     stores = join_lookup(sites, star.members(STORES, "dstr", "rgn"), ["pos_site_id"], "inner", skewed=False)
-    region_dollars = "sum(total_sales_dollars) OVER (PARTITION BY fsclqrtr_id, rgn)"
-    return stores.selectExpr(
+    district = Window.partitionBy("fsclqrtr_id", "dstr").orderBy(F.desc("total_sales_dollars"))
+    region = Window.partitionBy("fsclqrtr_id", "rgn")
+    return stores.select(
         "fsclqrtr_id",
         "pos_site_id",
         "dstr",
         "rgn",
         "total_sales_dollars",
-        "rank() OVER (PARTITION BY fsclqrtr_id, dstr ORDER BY total_sales_dollars DESC) AS district_rank",
-        f"{ratio('total_sales_dollars', region_dollars)} AS region_share",
+        F.rank().over(district).alias("district_rank"),
+        ratio("total_sales_dollars", F.sum("total_sales_dollars").over(region)).alias("region_share"),
     )
 
 
 def price_state_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each week's sales by price state, such as full price or markdown, with the depth of discount."""
     star = Star.at(spark, data_dir)
-    totals = {name: total_or_zero(amount) for name, amount in zip(TOTALS, AMOUNTS)}
-    states = summarize(star.look_up(star.transactions, "fsclwk_id", "state_id"), ["fsclwk_id", "state_id"], **totals)
-    return states.selectExpr(
-        "*",
-        f"{ratio('total_discount_dollars', 'total_sales_dollars + total_discount_dollars')} AS discount_rate",
-        f"{ratio('total_sales_dollars', 'sum(total_sales_dollars) OVER (PARTITION BY fsclwk_id)')} AS week_share",
+    paid, discount = F.col("total_sales_dollars"), F.col("total_discount_dollars")
+    return (
+        star.look_up(star.transactions, "fsclwk_id", "state_id")
+        .groupBy("fsclwk_id", "state_id")
+        .agg(*sales_totals())
+        .fillna(0, TOTALS)
+        .withColumn("discount_rate", ratio(discount, paid + discount))
+        .withColumn("week_share", ratio(paid, F.sum(paid).over(Window.partitionBy("fsclwk_id"))))
     )
 
 
 def top_skus_per_department_week(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List the ``top`` best-selling SKUs of each department in each fiscal week.
+    """List the ``top`` best-selling SKUs of each known department in each fiscal week.
 
     Spark applies a limit on the rank before the shuffle, so a department's window gets only each task's best.
     """
     star = Star.at(spark, data_dir)
-    skus = summarize(
-        star.look_up(star.transactions, "fsclwk_id").where("fsclwk_id IS NOT NULL"),
-        ["fsclwk_id", "sku_id"],
-        total_sales_dollars=total_or_zero("sales_dollars"),
-        total_sales_units=total_or_zero("sales_units"),
+    group = ["fsclwk_id", "dept_id"]
+    skus = (
+        star.look_up(star.transactions, "fsclwk_id")
+        .groupBy("fsclwk_id", "sku_id")
+        .agg(*(total_or_zero(amount).alias(f"total_{amount}") for amount in ("sales_dollars", "sales_units")))
     )
-    ranked = (
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("total_sales_dollars"), "sku_id"))
+    return (
         star.look_up(skus, "dept_id", skewed=False)
-        .where("dept_id IS NOT NULL")
-        .selectExpr(
-            "fsclwk_id",
-            "dept_id",
-            "row_number() OVER (PARTITION BY fsclwk_id, dept_id ORDER BY total_sales_dollars DESC, sku_id) AS sales_rank",
-            "sku_id",
-            "total_sales_dollars",
-            "total_sales_units",
-        )
+        .where(all_present(group))
+        .select(*group, rank.alias("sales_rank"), "sku_id", "total_sales_dollars", "total_sales_units")
+        .where(F.col("sales_rank") <= top)
     )
-    return ranked.where(f"sales_rank <= {top}")
+
+
+def _figures() -> list[Column]:
+    """The count and totals of a group of transactions."""
+    return [F.count("*").alias("row_count"), *sales_totals()]
+
+
+def _combined_figures() -> list[Column]:
+    """The same figures for a group of such groups."""
+    return [F.sum("row_count").alias("row_count"), *totals(*TOTALS)]

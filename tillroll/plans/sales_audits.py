@@ -2,53 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
-from tillroll.functions.measures import hundredths, total, total_or_zero
+from tillroll.functions.measures import total, total_or_zero
 from tillroll.functions.parsing import parse
 from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless, fill_missing
-from tillroll.operators.frames import summarize
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
-from tillroll.operators.rollup import HAS_GROUP, WEEKLY_GROUP
+from tillroll.operators.rollup import WEEKLY_GROUP, has_group
 from tillroll.operators.sampling import stratified_sample
 
 
 def calendar_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transactions that the weekly table loses because the calendar gives them no week, and why."""
-    orphans = _with_week_matches(Star.at(spark, data_dir)).where("matches IS NULL OR matches = 0")
-    return orphans.selectExpr(
-        "order_id",
-        "line_id",
-        "fscldt_id",
-        "dt",
-        "sales_dollars",
-        "delivered_at",
-        """CASE WHEN fscldt_id IS NULL THEN 'null_day'
-                WHEN matches IS NULL THEN 'unknown_day'
-                ELSE 'no_week' END AS problem""",
+    problem = F.when(F.isnull("fscldt_id"), "null_day").when(F.isnull("matches"), "unknown_day").otherwise("no_week")
+    return (
+        _with_week_matches(Star.at(spark, data_dir))
+        .where("matches IS NULL OR matches = 0")
+        .select("order_id", "line_id", "fscldt_id", "dt", "sales_dollars", "delivered_at", problem.alias("problem"))
     )
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain by delivery month the gap between staged and weekly dollars: what is dropped or counts twice."""
-    judged = _with_week_matches(Star.at(spark, data_dir)).selectExpr(
-        "trunc(date(delivered_at), 'month') AS delivery_month",
-        f"""CASE WHEN coalesce(matches, 0) = 0 THEN 'no_week'
-                 WHEN NOT {HAS_GROUP} THEN 'null_group'
-                 WHEN matches = 1 THEN 'counted_once'
-                 ELSE 'counted_repeatedly' END AS outcome""",
-        f"if({HAS_GROUP}, matches, 0) AS times_counted",
-        "sales_dollars",
+    """Explain by delivery month the gap between staged and weekly dollars: what is dropped or counts twice.
+
+    Over all rows, ``row_count`` adds up to the transactions and ``weekly_dollars`` to a fresh weekly table.
+    """
+    matches = F.zeroifnull("matches")
+    outcome = (
+        F.when(matches == 0, "no_week")
+        .when(~has_group(), "null_group")
+        .when(matches == 1, "counted_once")
+        .otherwise("counted_repeatedly")
     )
-    return summarize(
-        judged,
-        ["delivery_month", "outcome"],
-        row_count="count(*)",
-        staged_dollars=total_or_zero("sales_dollars"),
-        weekly_dollars=total_or_zero("sales_dollars", times="times_counted"),
+    return (
+        _with_week_matches(Star.at(spark, data_dir))
+        .withColumn("times_counted", F.when(has_group(), matches))
+        .groupBy(F.trunc(F.to_date("delivered_at"), "month").alias("delivery_month"), outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("row_count"),
+            total_or_zero("sales_dollars").alias("staged_dollars"),
+            total_or_zero("sales_dollars", times="times_counted").alias("weekly_dollars"),
+        )
     )
 
 
@@ -59,105 +57,129 @@ def fill_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     by the filled keys serves all three, with each policy counting only the rows that it would keep.
     """
     star = Star.at(spark, data_dir)
-    facts = star.transactions.selectExpr(
-        "*",
-        f"{all_present(TRANSACTIONS.key)} AS has_key",
-        f"{all_present(['pos_site_id', 'sku_id', 'fscldt_id', 'price_substate_id'])} AS has_ids",
-        "type IS NOT NULL AS has_type",
-        "sales_dollars AS stated_dollars",
+    group_ids = ["pos_site_id", "sku_id", "price_substate_id"]
+    facts = star.transactions.withColumns(
+        {
+            "has_key": all_present(TRANSACTIONS.key),
+            "has_ids": all_present([*group_ids, "fscldt_id"]),
+            "has_type": F.isnotnull("type"),
+            "stated_dollars": F.col("sales_dollars"),
+        }
     )
-    calendar = drop_keyless(star.read(CALENDAR), CALENDAR).selectExpr("*", "fsclwk_id IS NOT NULL AS has_week")
-    days = summarize(fill_missing(calendar, CALENDAR), ["fscldt_id", "fsclwk_id", "has_week"], listings="count(*)")
+    calendar = drop_keyless(star.read(CALENDAR), CALENDAR).withColumn("has_week", F.isnotnull("fsclwk_id"))
+    days = fill_missing(calendar, CALENDAR).groupBy("fscldt_id", "fsclwk_id", "has_week").count()
     pairs = join_lookup(fill_missing(facts, TRANSACTIONS), days, ["fscldt_id"], "inner")
 
+    # The rows that each policy keeps, and the column that holds their dollars under it.
     policies = {
-        "none": ("has_ids AND has_week AND has_type", "stated_dollars"),
-        "strings_only": ("has_ids AND has_week AND has_key", "stated_dollars"),
-        "typed": ("has_key", "sales_dollars"),
+        "none": (F.expr("has_ids AND has_week AND has_type"), "stated_dollars"),
+        "strings_only": (F.expr("has_ids AND has_week AND has_key"), "stated_dollars"),
+        "typed": (F.col("has_key"), "sales_dollars"),
     }
-    measures = {}
-    for policy, (is_kept, dollars) in policies.items():
-        measures[f"in_{policy}"] = f"bool_or({is_kept})"
-        measures[f"{policy}_dollars"] = total(f"if({is_kept}, {dollars}, NULL)", times="listings")
-    per_policy = ", ".join(f"'{policy}', in_{policy}, {policy}_dollars" for policy in policies)
-    groups = summarize(pairs, WEEKLY_GROUP, **measures).selectExpr(
-        *WEEKLY_GROUP, f"stack({len(policies)}, {per_policy}) AS (policy, occurs, dollars)"
-    )
-    return summarize(
-        groups.where("occurs"),
-        ["policy", "fsclwk_id"],
-        group_count="count(*)",
-        zero_id_groups="count_if(0 IN (pos_site_id, sku_id, price_substate_id))",
-        total_sales_dollars=total("dollars"),
+    weights = {f"times_{policy}": F.when(is_kept, F.col("count")) for policy, (is_kept, _) in policies.items()}
+    per_policy = [
+        F.struct(
+            F.lit(policy).alias("policy"),
+            F.bool_or(is_kept).alias("occurs"),
+            total(dollars, times=f"times_{policy}").alias("dollars"),
+        )
+        for policy, (is_kept, dollars) in policies.items()
+    ]
+    groups = pairs.withColumns(weights).groupBy(*WEEKLY_GROUP).agg(F.array(*per_policy).alias("policies"))
+    return (
+        groups.select(*WEEKLY_GROUP, F.inline("policies"))
+        .where("occurs")
+        .groupBy("policy", "fsclwk_id")
+        .agg(
+            F.count("*").alias("group_count"),
+            F.count_if(F.array_contains(F.array(*group_ids), 0)).alias("zero_id_groups"),
+            total("dollars").alias("total_sales_dollars"),
+        )
     )
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each week arrives after the night that follows it, to see how far refreshes must reach."""
+    """Measure how much of each fiscal week arrives late, to choose how far back refreshes must reach.
+
+    The delivery on the day after a week's last day is on time. Delays count days from there.
+    """
     star = Star.at(spark, data_dir)
-    days = star.members(CALENDAR, "fsclwk_id", "date").where("fsclwk_id IS NOT NULL")
-    weeks = days.selectExpr("fscldt_id", "fsclwk_id", "max(date) OVER (PARTITION BY fsclwk_id) AS week_end")
-    dated = join_lookup(star.transactions, weeks.where("week_end IS NOT NULL"), ["fscldt_id"], "inner")
-    return summarize(
-        dated.selectExpr("*", "datediff(date(delivered_at), week_end) - 1 AS delay"),
-        ["fsclwk_id", "week_end"],
-        row_count="count(*)",
-        total_sales_dollars=total_or_zero("sales_dollars"),
-        late_rows="count_if(delay > 0)",
-        late_dollars=total_or_zero("if(delay > 0, sales_dollars, NULL)"),
-        max_delay_days="greatest(max(delay), 0)",
+    days = star.members(CALENDAR, "fsclwk_id", "date")
+    weeks = days.withColumn("week_end", F.max("date").over(Window.partitionBy("fsclwk_id"))).drop("date").dropna()
+    delay = F.datediff(F.to_date("delivered_at"), "week_end") - 1
+    return (
+        join_lookup(star.transactions, weeks, ["fscldt_id"], "inner")
+        .withColumn("dollars_if_late", F.when(delay > 0, F.col("sales_dollars")))
+        .groupBy("fsclwk_id", "week_end")
+        .agg(
+            F.count("*").alias("row_count"),
+            total_or_zero("sales_dollars").alias("total_sales_dollars"),
+            F.count_if(delay > 0).alias("late_rows"),
+            total_or_zero("dollars_if_late").alias("late_dollars"),
+            F.greatest(F.max(delay), F.lit(0)).alias("max_delay_days"),
+        )
     )
 
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per site the till times that are missing, unreadable, or on another day than the sale was booked to."""
     star = Star.at(spark, data_dir)
-    dated = star.look_up(star.transactions, "date").selectExpr("*", f"date({parse('dt', 'timestamp_ntz')}) AS till_date")
-    judged = dated.selectExpr(
-        "pos_site_id",
-        """CASE WHEN dt IS NULL THEN 'missing'
-                WHEN till_date IS NULL THEN 'invalid'
-                WHEN date IS NULL THEN 'no_booked_date'
-                WHEN till_date = date THEN 'same_day'
-                WHEN till_date < date THEN 'earlier'
-                ELSE 'later' END AS status""",
-        "abs(datediff(till_date, date)) AS gap_days",
+    gap = F.datediff("till_date", "date")
+    status = (
+        F.when(F.isnull("dt"), "missing")
+        .when(F.isnull("till_date"), "invalid")
+        .when(F.isnull("date"), "no_booked_date")
+        .when(gap == 0, "same_day")
+        .when(gap < 0, "earlier")
+        .otherwise("later")
+    )
+    return (
+        star.look_up(star.transactions, "date")
+        .withColumn("till_date", F.to_date(parse("dt", "timestamp_ntz")))
+        .groupBy("pos_site_id", status.alias("status"))
+        .agg(F.count("*").alias("row_count"), F.max(F.abs(gap)).alias("max_gap_days"))
     )
-    return summarize(judged, ["pos_site_id", "status"], row_count="count(*)", max_gap_days="max(gap_days)")
 
 
 def site_feed_gaps(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
-    """Find runs of at least ``min_days`` silent days between a site's active days, a sign of lost deliveries."""
+    """Find runs of at least ``min_days`` silent days between a site's active days, a sign of lost deliveries.
+
+    A site is first reduced to one row per day, so the calendar bounds its window.
+    """
     star = Star.at(spark, data_dir)
-    site_days = star.transactions.where("pos_site_id IS NOT NULL").select("pos_site_id", "fscldt_id").distinct()
-    active = star.look_up(site_days, "date", skewed=False).where("date IS NOT NULL")
-    gaps = active.selectExpr(
-        "pos_site_id",
-        "date_add(lag(date) OVER (PARTITION BY pos_site_id ORDER BY date), 1) AS gap_start",
-        "date_sub(date, 1) AS gap_end",
+    site_days = star.transactions.select("pos_site_id", "fscldt_id").distinct()
+    active = star.look_up(site_days, "date", skewed=False).where(all_present(["pos_site_id", "date"]))
+    previous_day = F.lag("date").over(Window.partitionBy("pos_site_id").orderBy("date"))
+    return (
+        active.select("pos_site_id", F.date_add(previous_day, 1).alias("gap_start"), F.date_sub("date", 1).alias("gap_end"))
+        .withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1)
+        .where(F.col("gap_days") >= max(min_days, 1))
     )
-    return gaps.selectExpr("*", "datediff(gap_end, gap_start) + 1 AS gap_days").where(f"gap_days >= {max(min_days, 1)}")
 
 
 def weekly_sales_outliers(spark: SparkSession, data_dir: str, threshold: float = 5) -> DataFrame:
     """Flag site-weeks more than ``threshold`` median absolute deviations from the site's median week.
 
-    A site has one row per calendar week, so its window is small. The medians are taken of whole cents,
-    whose halves and quarters a double holds exactly.
+    Doubled loads and mistyped amounts show up here. A site has one row per calendar week, so its window is
+    small. The medians are taken of whole cents, whose halves and quarters a double holds exactly.
     """
     star = Star.at(spark, data_dir)
-    sales = star.look_up(star.transactions.where("pos_site_id IS NOT NULL"), "fsclwk_id").where("fsclwk_id IS NOT NULL")
-    weeks = summarize(sales, ["pos_site_id", "fsclwk_id"], total_sales_dollars=total_or_zero("sales_dollars"))
-    spread = (
-        weeks.selectExpr("*", f"{hundredths('total_sales_dollars')} AS cents")
-        .selectExpr("*", "median(cents) OVER (PARTITION BY pos_site_id) AS usual")
-        .selectExpr("*", "median(abs(cents - usual)) OVER (PARTITION BY pos_site_id) AS deviation")
-    )
-    return spread.where(f"deviation > 0 AND abs(cents - usual) > {threshold} * deviation").selectExpr(
-        *weeks.columns,
-        "usual / 100 AS median_dollars",
-        "deviation / 100 AS mad_dollars",
-        "(cents - usual) / deviation AS score",
+    site_week = ["pos_site_id", "fsclwk_id"]
+    sales = star.look_up(star.transactions, "fsclwk_id").where(all_present(site_week))
+    weeks = sales.groupBy(site_week).agg(total_or_zero("sales_dollars").alias("total_sales_dollars"))
+
+    site = Window.partitionBy("pos_site_id")
+    cents, median, deviation = (F.col("total_sales_dollars") * 100).cast("bigint"), F.col("median"), F.col("deviation")
+    return (
+        weeks.withColumn("median", F.median(cents).over(site))
+        .withColumn("deviation", F.median(F.abs(cents - median)).over(site))
+        .where((deviation > 0) & (F.abs(cents - median) > threshold * deviation))
+        .select(
+            *weeks.columns,
+            (median / 100).alias("median_dollars"),
+            (deviation / 100).alias("mad_dollars"),
+            ((cents - median) / deviation).alias("score"),
+        )
     )
 
 
@@ -166,10 +188,10 @@ def audit_sample(spark: SparkSession, data_dir: str, seed: int = 42, one_in: int
     shown = ["order_id", "line_id", "sku_id", "sales_dollars", "delivered_at"]
     rows = Star.at(spark, data_dir).transactions.select("pos_site_id", *shown)
     drawn = stratified_sample(rows, "pos_site_id", one_in, seed)
-    return drawn.selectExpr("pos_site_id", "draw_no", "stratum_rows AS site_rows", *shown)
+    return drawn.select("pos_site_id", "draw_no", F.col("stratum_rows").alias("site_rows"), *shown)
 
 
 def _with_week_matches(star: Star) -> DataFrame:
     """Transactions with ``matches``: the calendar rows that give their day a week, null for an unlisted day."""
-    days = summarize(star.linked_rows(CALENDAR, "fsclwk_id"), ["fscldt_id"], matches="count(fsclwk_id)")
+    days = star.keyed_rows(CALENDAR, "fsclwk_id").groupBy("fscldt_id").agg(F.count("fsclwk_id").alias("matches"))
     return join_lookup(star.transactions, days, ["fscldt_id"])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import (
     CALENDAR,
@@ -18,16 +19,17 @@ from tillroll.feeds import (
     TRANSACTIONS,
     Feed,
 )
-from tillroll.functions.parsing import kind_of
 from tillroll.operators import constraints
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.frames import literal_rows, summarize, union_all
+from tillroll.operators.constraints import feed_name
+from tillroll.operators.frames import union_all
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.lookups import LINKS, Star
+from tillroll.operators.lookups import FOREIGN_KEYS, Star
+from tillroll.operators.profiling import profile_columns
 from tillroll.sources.tables import STORED_FEEDS, read_table, store
 
 # The columns that feed the weekly table's group, in which it allows no null.
-WEEKLY_TABLE_NEEDS = {TRANSACTIONS: ("pos_site_id", "sku_id", "price_substate_id", "type"), CALENDAR: ("fsclwk_id",)}
+WEEKLY_TABLE_NEEDS = {TRANSACTIONS: ["pos_site_id", "sku_id", "price_substate_id", "type"], CALENDAR: ["fsclwk_id"]}
 
 # The hierarchies that each fact table points to.
 POINTS_TO = {TRANSACTIONS: (CALENDAR, PRODUCTS, SITES, PRICE_STATES), COSTS: (CALENDAR, PRODUCTS)}
@@ -40,20 +42,19 @@ CHAINS = {
     STORES: ("str", "dstr", "rgn"),
 }
 
-# A profile keeps each kind of value in a slot of its own type, so that nothing is converted to text.
-_PROFILE_SLOTS = {"bigint": "bigint", "decimal": "decimal(18,4)", "string": "string"}
-
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each stored feed, the first thing to look at after a load."""
     return union_all(
-        read_table(spark, data_dir, feed).selectExpr(f"'{feed.name}' AS feed", "count(*) AS row_count")
-        for feed in STORED_FEEDS
+        read_table(spark, data_dir, feed).agg(feed_name(feed), F.count("*").alias("row_count")) for feed in STORED_FEEDS
     )
 
 
 def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every value that is too long for its staging column to a load-error table."""
+    """Write every value that is too long for its staging column to a load-error table, to be fixed before the load.
+
+    Rows without a whole key are left out, since cleaning drops them first.
+    """
     cells = union_all(
         constraints.overlong_cells(drop_keyless(read_table(spark, data_dir, feed), feed), feed)
         for feed in STORED_FEEDS
@@ -63,94 +64,71 @@ def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def required_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column that a feed or the weekly table requires."""
+    """Count the nulls in every column that a feed or the weekly table requires, also where there are none."""
 
     def violations(feed: Feed) -> DataFrame:
-        required_by = dict.fromkeys(feed.required_columns, "feed")
-        required_by |= dict.fromkeys(WEEKLY_TABLE_NEEDS.get(feed, ()), "weekly_table")
-        counts = constraints.null_counts(read_table(spark, data_dir, feed), required_by)
-        return counts.selectExpr(f"'{feed.name}' AS feed", "*")
+        columns = feed.required_columns + WEEKLY_TABLE_NEEDS.get(feed, [])
+        required_by = F.when(F.col("column_name").isin(feed.required_columns), "feed").otherwise("weekly_table")
+        return constraints.null_counts(read_table(spark, data_dir, feed), columns).select(
+            feed_name(feed), "column_name", required_by.alias("required_by"), "row_count", "null_rows"
+        )
 
     return union_all(map(violations, STORED_FEEDS))
 
 
 def pk_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that occur more than once. A ``version_count`` of 1 means plain repeats."""
+    """Find keys that occur more than once. A ``version_count`` of 1 means plain repeats, more means conflicts."""
     return union_all(constraints.repeated_keys(read_table(spark, data_dir, feed), feed) for feed in STORED_FEEDS)
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids in the facts that match no hierarchy row or several, so that a join would lose or copy rows."""
     star = Star.at(spark, data_dir)
+    reference = ["column_name", "id_value"]
 
     def used_ids(feed: Feed) -> DataFrame:
-        columns = [LINKS[hierarchy][0] for hierarchy in POINTS_TO[feed]]
-        return star.read(feed).unpivot([], columns, "column_name", "id_value").selectExpr(f"'{feed.name}' AS feed", "*")
+        foreign_keys = [FOREIGN_KEYS[hierarchy] for hierarchy in POINTS_TO[feed]]
+        ids = star.read(feed).select(F.posexplode(F.array(*foreign_keys)).alias("place", "id_value"))
+        counts = ids.groupBy("place", "id_value").agg(F.count("*").alias("fact_rows"))
+        column_name = F.get(F.lit(foreign_keys), "place").alias("column_name")
+        return counts.select(feed_name(feed), column_name, "id_value", "fact_rows")
 
     def listed_ids(hierarchy: Feed) -> DataFrame:
-        return star.linked_rows(hierarchy).unpivot([], [LINKS[hierarchy][0]], "column_name", "id_value")
+        return star.keyed_rows(hierarchy).unpivot([], None, *reference)
 
-    link = ["column_name", "id_value"]
-    used = summarize(union_all(map(used_ids, FACTS)), ["feed", *link], fact_rows="count(*)")
-    listed = summarize(union_all(map(listed_ids, POINTS_TO[TRANSACTIONS])), link, listings="count(*)")
+    listed = union_all(map(listed_ids, POINTS_TO[TRANSACTIONS])).groupBy(reference).count()
     return (
-        used.join(listed, link, "left")
-        .selectExpr("feed", *link, "coalesce(listings, 0) AS hierarchy_rows", "fact_rows")
+        union_all(map(used_ids, FACTS))
+        .join(listed, reference, "left")
+        .select("feed", *reference, F.zeroifnull("count").alias("hierarchy_rows"), "fact_rows")
         .where("hierarchy_rows <> 1")
     )
 
 
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find members that sit under more than one parent, with the number of rows that state each link."""
+    """Find members that sit under more than one parent, which makes roll-ups ambiguous.
+
+    One row per such member and parent, with the number of rows that state the link.
+    """
+
+    def link(child: str, parent: str) -> Column:
+        ids = F.col(child).alias("child_id"), F.col(parent).alias("parent_id")
+        return F.struct(F.lit(child).alias("child_column"), *ids)
 
     def stated_links(feed: Feed) -> DataFrame:
-        steps = [f"'{child}', {child}, {parent}" for child, parent in pairwise(CHAINS[feed])]
-        return read_table(spark, data_dir, feed).selectExpr(
-            f"'{feed.name}' AS feed", f"stack({len(steps)}, {', '.join(steps)}) AS (child_column, child_id, parent_id)"
-        )
+        links = F.array(*(link(child, parent) for child, parent in pairwise(CHAINS[feed])))
+        return read_table(spark, data_dir, feed).select(feed_name(feed), F.inline(links))
 
     child = ["feed", "child_column", "child_id"]
-    stated = union_all(map(stated_links, CHAINS)).where("child_id IS NOT NULL AND parent_id IS NOT NULL")
-    torn = summarize(stated, child, is_torn="min(parent_id) < max(parent_id)").where("is_torn").select(*child)
-    return summarize(join_lookup(stated, torn, child, "inner"), [*child, "parent_id"], row_count="count(*)")
+    stated = union_all(map(stated_links, CHAINS)).dropna()
+    parents = stated.groupBy(child).agg((F.min("parent_id") < F.max("parent_id")).alias("has_several"))
+    conflicts = join_lookup(stated, parents.where("has_several"), child, "left_semi")
+    return conflicts.groupBy(*child, "parent_id").agg(F.count("*").alias("row_count"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the declared columns of both fact tables: nulls, exact distinct values, ranges and wide ids."""
-    return union_all(_profile(read_table(spark, data_dir, feed).drop("delivered_at"), feed) for feed in FACTS)
-
-
-def _profile(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One scan counts each column's different values; all figures then follow from those counts."""
-    cells = []
-    for place, (name, data_type) in enumerate(rows.dtypes):
-        slots = [f"CAST({name if kind_of(data_type) == kind else 'NULL'} AS {slot})" for kind, slot in _PROFILE_SLOTS.items()]
-        cells.append(f"{place}, {', '.join(slots)}")
-    value = ["place", "whole", "amount", "text"]
-    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(value)})")
-    is_null = "whole IS NULL AND amount IS NULL AND text IS NULL"
-    figures = summarize(
-        summarize(stacked, value, copies="count(*)"),
-        ["place"],
-        row_count="sum(copies)",
-        null_rows=f"sum(if({is_null}, copies, 0))",
-        distinct_values=f"count_if(NOT ({is_null}))",
-        min_value="CAST(coalesce(min(whole), min(amount)) AS decimal(23,4))",
-        max_value="CAST(coalesce(max(whole), max(amount)) AS decimal(23,4))",
-        max_length="max(length(text))",
-        wide_rows=f"sum(if(whole NOT BETWEEN {-(2**31)} AND {2**31 - 1}, copies, 0))",
-    )
-    columns = literal_rows(
-        rows.sparkSession,
-        (dict(place=place, column_name=name, data_type=data_type) for place, (name, data_type) in enumerate(rows.dtypes)),
-        "place int, column_name string, data_type string",
-    )
-    return columns.join(figures, "place", "left").selectExpr(
-        f"'{feed.name}' AS feed",
-        "column_name",
-        *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "null_rows", "distinct_values")),
-        "min_value",
-        "max_value",
-        "max_length",
-        "if(data_type = 'bigint', coalesce(wide_rows, 0), NULL) AS wide_rows",
+    return union_all(
+        profile_columns(read_table(spark, data_dir, feed).drop("delivered_at")).select(feed_name(feed), "*")
+        for feed in FACTS
     )

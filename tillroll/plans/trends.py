@@ -5,12 +5,12 @@ Windows here run over totals per day or week, so the calendar bounds their size
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.feeds import CALENDAR
-from tillroll.functions.measures import from_hundredths, hundredths, ratio, total, total_or_zero
-from tillroll.operators.frames import summarize
+from tillroll.functions.measures import TOTAL_TYPE, ratio, total, total_or_zero, total_over
+from tillroll.functions.predicates import all_present, first_match
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.operators.ranking import with_running_totals, with_slices
@@ -20,104 +20,114 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def sales_vs_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each category's daily sales beside those of the calendar's comparable days one and two years before."""
+    """Set each category's daily sales beside those of the calendar's comparable days one and two years before.
+
+    A day has a row for every category that sold on it or on either comparable day.
+    """
     star = Star.at(spark, data_dir)
-    sales = star.look_up(star.transactions.where("fscldt_id IS NOT NULL"), "cat_id")
-    daily = summarize(sales, ["fscldt_id", "cat_id"], dollars=total("sales_dollars"))
+    sales = star.look_up(star.transactions, "cat_id").withColumnRenamed("fscldt_id", "sales_day")
+    daily = sales.groupBy("sales_day", "cat_id").agg(total("sales_dollars").alias("dollars"))
+
     # One join hands a day's sales to itself and to every day that looks back on it.
-    readers = star.members(CALENDAR, "ly_fscldt_id", "lly_fscldt_id").selectExpr(
-        "fscldt_id", "stack(3, 'ty', fscldt_id, 'ly', ly_fscldt_id, 'lly', lly_fscldt_id) AS (year, sales_day)"
+    sources = {"ty_dollars": "fscldt_id", "ly_dollars": "ly_fscldt_id", "lly_dollars": "lly_fscldt_id"}
+    links = (
+        star.members(CALENDAR, "ly_fscldt_id", "lly_fscldt_id")
+        .withColumns({measure: F.col(day) for measure, day in sources.items()})
+        .unpivot("fscldt_id", list(sources), "measure", "sales_day")
+    )
+    return (
+        join_lookup(daily, links, ["sales_day"], "inner", skewed=False)
+        .withColumns({measure: F.when(F.col("measure") == measure, F.col("dollars")) for measure in sources})
+        .groupBy("fscldt_id", "cat_id")
+        .agg(*(total_or_zero(measure).alias(measure) for measure in sources))
+        .withColumn("ly_ratio", ratio("ty_dollars", "ly_dollars"))
     )
-    handed = join_lookup(daily.withColumnRenamed("fscldt_id", "sales_day"), readers, ["sales_day"], "inner", skewed=False)
-    years = {f"{year}_dollars": total_or_zero(f"if(year = '{year}', dollars, NULL)") for year in ("ty", "ly", "lly")}
-    return _with_ly_ratio(summarize(handed, ["fscldt_id", "cat_id"], **years))
 
 
 def comparable_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like-for-like growth by channel and fiscal month, from the days on which a site traded in both years."""
     star = Star.at(spark, data_dir)
-    traded = star.transactions.where("pos_site_id IS NOT NULL AND fscldt_id IS NOT NULL")
-    site_days = summarize(traded, ["pos_site_id", "fscldt_id"], dollars=total_or_zero("sales_dollars"))
+    site_day = ["pos_site_id", "fscldt_id"]
+    traded = star.transactions.where(all_present(site_day))
+    site_days = traded.groupBy(site_day).agg(total_or_zero("sales_dollars").alias("dollars"))
     this_year = star.look_up(site_days, "ly_fscldt_id", "fsclmth_id", "chnl_id", skewed=False)
     last_year = site_days.toDF("pos_site_id", "ly_fscldt_id", "earlier_dollars")
-    months = summarize(
-        this_year.join(last_year, ["pos_site_id", "ly_fscldt_id"]),
-        ["fsclmth_id", "chnl_id"],
-        site_days="count(*)",
-        site_count="count(DISTINCT pos_site_id)",
-        ty_dollars=total("dollars"),
-        ly_dollars=total("earlier_dollars"),
+    return (
+        this_year.join(last_year, ["pos_site_id", "ly_fscldt_id"])
+        .groupBy("fsclmth_id", "chnl_id")
+        .agg(
+            F.count("*").alias("site_days"),
+            F.count_distinct("pos_site_id").alias("site_count"),
+            total("dollars").alias("ty_dollars"),
+            total("earlier_dollars").alias("ly_dollars"),
+        )
+        .withColumn("ly_ratio", ratio("ty_dollars", "ly_dollars"))
     )
-    return _with_ly_ratio(months)
 
 
 def period_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each SKU's sales on each of its days, and for the fiscal week, month, quarter and year up to it."""
     star = Star.at(spark, data_dir)
     periods = {"wtd": "fsclwk_id", "mtd": "fsclmth_id", "qtd": "fsclqrtr_id", "ytd": "fsclyr_id"}
-    cents = f"coalesce(sum({hundredths('sales_dollars')}), 0)"
-    days = summarize(star.transactions.where("sku_id IS NOT NULL"), ["sku_id", "fscldt_id"], cents=cents)
+    sales = star.transactions.where("sku_id IS NOT NULL")
+    days = sales.groupBy("sku_id", "fscldt_id").agg(total_or_zero("sales_dollars").alias("day_dollars"))
+    to_date = []
+    for name, period in periods.items():
+        so_far = total_over("day_dollars", Window.partitionBy("sku_id", period).orderBy("date"))
+        to_date.append(F.when(F.isnotnull(period), so_far).alias(f"{name}_dollars"))
     dated = star.look_up(days, "date", *periods.values()).where("date IS NOT NULL")
-
-    def to_date(period: str) -> str:
-        running = from_hundredths(f"sum(cents) OVER (PARTITION BY sku_id, {period} ORDER BY date)")
-        return f"if({period} IS NULL, NULL, {running})"
-
     # One shuffle by SKU serves all four windows.
-    return dated.repartition("sku_id").selectExpr(
-        "sku_id",
-        "fscldt_id",
-        "date",
-        f"{from_hundredths('cents')} AS day_dollars",
-        *(f"{to_date(period)} AS {name}_dollars" for name, period in periods.items()),
-    )
+    return dated.repartition("sku_id").select("sku_id", "fscldt_id", "date", "day_dollars", *to_date)
 
 
 def trailing_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each SKU's units for every week from its first sale to its last, with 4-week and 13-week totals."""
     star = Star.at(spark, data_dir)
-    days = star.members(CALENDAR, "fsclwk_id", "date").where("fsclwk_id IS NOT NULL")
-    numbered_days = (
-        days.selectExpr("*", "min(date) OVER (PARTITION BY fsclwk_id) AS week_start")
-        .where("week_start IS NOT NULL")
-        .selectExpr("fscldt_id", "fsclwk_id", "dense_rank() OVER (ORDER BY week_start, fsclwk_id) AS week_no")
-    )
-    sales = join_lookup(star.transactions.where("sku_id IS NOT NULL"), numbered_days, ["fscldt_id"], "inner")
-    in_order = "OVER (PARTITION BY sku_id ORDER BY week_no)"
+    days = _days_with_week_numbers(star)
+    by_week = Window.partitionBy("sku_id").orderBy("week_no")
     series = (
-        summarize(sales, ["sku_id", "week_no"], units=f"coalesce(sum({hundredths('sales_units')}), 0)")
-        .selectExpr("sku_id", "week_no", f"sum(units) {in_order} AS so_far", f"lead(week_no) {in_order} AS next_no")
-        .selectExpr("sku_id", "so_far", "explode(sequence(week_no, coalesce(next_no - 1, week_no))) AS week_no")
+        join_lookup(star.transactions.where("sku_id IS NOT NULL"), days, ["fscldt_id"], "inner")
+        .groupBy("sku_id", "week_no")
+        .agg(total_or_zero("sales_units").alias("units"))
+        .withColumns({"so_far": total_over("units", by_week), "next_no": F.lead("week_no").over(by_week)})
+        .withColumn("week_no", F.explode(F.sequence("week_no", F.coalesce(F.col("next_no") - 1, "week_no"))))
     )
     # The running total stands still in empty weeks, and any trailing total is a difference of two of them.
     spans = {"week_units": 1, "units_4_weeks": 4, "units_13_weeks": 13}
-    trailing = series.selectExpr(
-        "sku_id",
-        "week_no",
-        *(f"{from_hundredths(f'so_far - lag(so_far, {weeks}, 0) {in_order}')} AS {name}" for name, weeks in spans.items()),
+    trailing = {
+        name: (F.col("so_far") - F.lag("so_far", weeks, 0).over(by_week)).cast(TOTAL_TYPE)
+        for name, weeks in spans.items()
+    }
+    week_ids = days.select("week_no", "fsclwk_id").distinct()
+    named = join_lookup(series.withColumns(trailing), week_ids, ["week_no"], "inner", skewed=False)
+    return named.select("sku_id", "fsclwk_id", *spans)
+
+
+def _days_with_week_numbers(star: Star) -> DataFrame:
+    """Number the calendar's weeks by their first date, since ids are only labels. Weeks without a date drop out."""
+    return (
+        star.members(CALENDAR, "fsclwk_id", "date")
+        .withColumn("week_start", F.min("date").over(Window.partitionBy("fsclwk_id")))
+        .where(all_present(["fsclwk_id", "week_start"]))
+        .withColumn("week_no", F.dense_rank().over(Window.orderBy("week_start", "fsclwk_id")))
     )
-    weeks = numbered_days.select("week_no", "fsclwk_id").distinct()
-    return join_lookup(trailing, weeks, ["week_no"], "inner", skewed=False).select("sku_id", "fsclwk_id", *spans)
 
 
 def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each fiscal year's SKUs as A, B or C by their cumulative share of its positive SKU totals."""
     star = Star.at(spark, data_dir)
-    sales = star.look_up(star.transactions.where("sku_id IS NOT NULL"), "fsclyr_id").where("fsclyr_id IS NOT NULL")
-    skus = summarize(sales, ["fsclyr_id", "sku_id"], total_sales_dollars=total("sales_dollars"))
     year, best_first = ["fsclyr_id"], [F.desc("total_sales_dollars"), "sku_id"]
+    sales = star.look_up(star.transactions, "fsclyr_id").where(all_present(["fsclyr_id", "sku_id"]))
+    skus = sales.groupBy("fsclyr_id", "sku_id").agg(total("sales_dollars").alias("total_sales_dollars"))
     sliced = with_slices(skus.where("total_sales_dollars > 0"), year, best_first)
-    classes = " ".join(
-        f"WHEN (running_dollars - total_sales_dollars) * 100 < group_dollars * {percent} THEN '{name}'"
-        for name, percent in ABC_LIMITS.items()
+
+    better_dollars = F.col("running_dollars") - F.col("total_sales_dollars")
+    abc_class = first_match(
+        (better_dollars * 100 < F.col("group_dollars") * percent, name) for name, percent in ABC_LIMITS.items()
     )
-    return with_running_totals(sliced, year, best_first, skus="1", dollars="total_sales_dollars").selectExpr(
+    return with_running_totals(sliced, year, best_first, skus=F.lit(1), dollars="total_sales_dollars").select(
         *skus.columns,
-        "running_skus AS sales_rank",
-        f"{ratio('running_dollars', 'group_dollars')} AS cumulative_share",
-        f"CASE {classes} ELSE 'C' END AS abc_class",
+        F.col("running_skus").alias("sales_rank"),
+        ratio("running_dollars", "group_dollars").alias("cumulative_share"),
+        abc_class.otherwise("C").alias("abc_class"),
     )
-
-
-def _with_ly_ratio(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{ratio('ty_dollars', 'ly_dollars')} AS ly_ratio")

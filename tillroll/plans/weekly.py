@@ -1,19 +1,25 @@
-"""The weekly sales table: building it, the ways of refreshing it, and what a refresh would do."""
+"""The weekly sales table: building it, the ways of refreshing it, and what a refresh would do.
+
+The table holds units, dollars and discounts per site, SKU, fiscal week, price substate and type. These
+queries treat the stored transactions and calendar as staged, without cleaning them.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
-from tillroll.functions.measures import AMOUNTS
+from tillroll.functions.measures import AMOUNTS, TOTALS, total, totals
 from tillroll.functions.periods import delivered_before, time_literal
 from tillroll.jobs import weekly
 from tillroll.jobs.upsert import KeyedTransactions
 from tillroll.operators import rollup
-from tillroll.operators.frames import distinct_periods, summarize, union_all
-from tillroll.operators.rollup import HAS_GROUP, SUMMED_TOTALS, WEEKLY_GROUP
+from tillroll.operators.frames import distinct_periods, union_all
+from tillroll.operators.lookups import Star
+from tillroll.operators.rollup import WEEKLY_GROUP, has_group
 from tillroll.plans.inputs import CUT, RUN_TIME, empty_weekly_table, prior_weekly_table
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
@@ -22,7 +28,7 @@ from tillroll.sources.versioned_table import Batch
 
 
 def weekly_sales_initial(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Create the weekly sales table and fill it from all transactions."""
+    """Create the weekly sales table, fill it from all transactions, and return it as written."""
     transactions, calendar = _inputs(spark, data_dir)
     return weekly.build(empty_weekly_table(spark), transactions, calendar, run_time).read()
 
@@ -36,58 +42,84 @@ def weekly_sales_refresh(spark: SparkSession, data_dir: str, run_time: datetime
 def weekly_sales_delta_refresh(
     spark: SparkSession, data_dir: str, cut: datetime = CUT, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Build the table as of ``cut``, then rebuild only the weeks that later deliveries touch."""
+    """Build the table as of ``cut``, then rebuild only the weeks that later deliveries touch.
+
+    The totals equal those of a full build. ``last_updated`` shows which weeks were rewritten.
+    """
     transactions, calendar = _inputs(spark, data_dir)
     table = empty_weekly_table(spark)
     weekly.build(table, transactions.where(delivered_before(cut)), calendar, cut)
-    later = transactions.where(f"NOT {delivered_before(cut)}")
+    later = transactions.where(~delivered_before(cut))
     return weekly.refresh(table, transactions, calendar, run_time, changed=later).read()
 
 
 def weekly_sales_merge_delta(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
-    """Build the table as of ``cut``, then add later deliveries to its totals without the older rows."""
+    """Build the table as of ``cut``, then add later deliveries to its totals without the older rows.
+
+    ``action`` tells whether the merge kept, updated or inserted a group.
+    """
     transactions, calendar = _inputs(spark, data_dir)
     table = empty_weekly_table(spark)
     before = weekly.build(table, transactions.where(delivered_before(cut)), calendar, cut)
-    later = transactions.where(f"NOT {delivered_before(cut)}")
-    after = weekly.add_deliveries(table, later, calendar, Batch(f"from {cut}"), cut + datetime.resolution)
+    after = weekly.add_deliveries(table, transactions.where(~delivered_before(cut)), calendar, Batch(f"from {cut}"))
 
     # Only the groups that the merge stamped anew have to be looked for in the earlier version.
-    is_kept = f"last_updated = {time_literal(cut)}"
-    stored = before.read(after.replaced).selectExpr(*WEEKLY_GROUP, "'updated' AS action")
-    merged = after.read(after.replaced).where(f"NOT {is_kept}").join(stored, list(WEEKLY_GROUP), "left")
-    kept = after.read().where(is_kept).selectExpr("*", "'kept' AS action")
-    return kept.unionByName(merged.fillna("inserted", "action")).drop("last_updated")
+    is_kept = F.col("last_updated") == time_literal(cut)
+    kept = after.read().where(is_kept).withColumn("action", F.lit("kept"))
+    stored = before.read(after.replaced).select(*WEEKLY_GROUP, F.lit("updated").alias("action"))
+    merged = after.read(after.replaced).where(~is_kept).join(stored, list(WEEKLY_GROUP), "left")
+    return kept.unionByName(merged.fillna({"action": "inserted"})).drop("last_updated")
 
 
 def weekly_sales_after_corrections(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
-    """Weekly sales with each order line counted once, after the corrections delivered from ``cut`` on."""
+    """Weekly sales with each order line counted once, after the corrections delivered from ``cut`` on.
+
+    A line that is repriced or rebooked to another week leaves nothing behind in its old group.
+    """
     transactions, calendar = _inputs(spark, data_dir)
     lines = KeyedTransactions(spark, work_folder(spark, "keyed_transactions"))
     table = empty_weekly_table(spark)
     weekly.build(table, lines.merge(transactions.where(delivered_before(cut)), batch=1).read(), calendar)
-    later = transactions.where(f"NOT {delivered_before(cut)}")
+    later = transactions.where(~delivered_before(cut))
     return weekly.apply_corrections(lines, table, later, calendar, batch=2).read().drop("last_updated")
 
 
+def weekly_sales_calendar_repair(
+    spark: SparkSession, data_dir: str, built_at: datetime = CUT, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Repair the weekly table of sales that count twice because the calendar lists their day more than once.
+
+    The table is built from the calendar as delivered, and then moved to a calendar that gives each day only
+    its least week. ``last_updated`` shows the few weeks that had to be rebuilt.
+    """
+    star = Star.at(spark, data_dir)
+    delivered, repaired = star.read(CALENDAR), star.members(CALENDAR, "fsclwk_id")
+    table = empty_weekly_table(spark)
+    weekly.build(table, star.transactions, delivered, built_at)
+    return weekly.apply_calendar_change(table, star.transactions, delivered, repaired, run_time).read()
+
+
 def weekly_sales_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled load once per year of deliveries, and give each week's totals after each run."""
+    """Run the scheduled load once per year of deliveries, and give each week's totals after each run.
+
+    A week whose totals differ between two runs was restated by late rows.
+    """
     transactions, calendar = _inputs(spark, data_dir)
     staged = BatchTable(spark, work_folder(spark, "staged_transactions"), received_schema(TRANSACTIONS))
     table = empty_weekly_table(spark)
-    states = [table.read().selectExpr("int(NULL) AS run_year", "*")]
-    for year in sorted(distinct_periods(transactions, "year(delivered_at)")):
-        start, end = datetime(year, 1, 1), datetime.max.replace(year=year)
-        deliveries = transactions.where(f"delivered_at BETWEEN {time_literal(start)} AND {time_literal(end)}")
+    states = [table.empty.withColumn("run_year", F.lit(0))]
+    for year in sorted(distinct_periods(transactions, F.year("delivered_at"))):
+        first, last = time_literal(datetime.min.replace(year=year)), time_literal(datetime.max.replace(year=year))
+        deliveries = transactions.where(F.col("delivered_at").between(first, last))
         version = weekly.stage_and_refresh(staged, table, deliveries, calendar, run=year)
-        states.append(version.read().selectExpr(f"{year} AS run_year", "*"))
-    return summarize(union_all(states), ["run_year", "fsclwk_id"], row_count="count(*)", **SUMMED_TOTALS)
+        states.append(version.read().withColumn("run_year", F.lit(year)))
+    return union_all(states).groupBy("run_year", "fsclwk_id").agg(F.count("*").alias("row_count"), *totals(*TOTALS))
 
 
 def sales_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs behind the weekly table: each transaction once per calendar row that gives its day a week."""
-    transactions, calendar = _inputs(spark, data_dir)
-    pairs = rollup.with_weeks(transactions, calendar).selectExpr("*", "explode(sequence(1, listings))")
+    sales = rollup.with_weeks(*_inputs(spark, data_dir))
+    pairs = sales.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
     return pairs.select("order_id", "line_id", "fscldt_id", *WEEKLY_GROUP, *AMOUNTS)
 
 
@@ -107,43 +139,58 @@ def retained_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_week_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a refresh: for each week, its stored, incoming and resulting rows and what would happen to it."""
-    groups = summarize(rollup.with_weeks(*_inputs(spark, data_dir)), WEEKLY_GROUP, pairs="sum(listings)")
-    incoming = groups.selectExpr("fsclwk_id", "pairs", f"{HAS_GROUP} AS is_new")
-    stored = read_table(spark, data_dir, "weekly_sales_prior").selectExpr("fsclwk_id", "true AS is_stored")
-    weeks = summarize(
-        union_all([incoming, stored]),
-        ["fsclwk_id"],
-        stored_rows="count_if(is_stored)",
-        fact_rows="coalesce(sum(pairs), 0)",
-        new_rows="count_if(is_new)",
+    """Preview a refresh: for each week, its stored, incoming and resulting rows and what would happen to it.
+
+    The ``action`` to look out for is ``emptied``: the week's stored rows would go and none would replace them.
+    """
+    groups = rollup.with_weeks(*_inputs(spark, data_dir)).groupBy(*WEEKLY_GROUP).agg(F.sum("listings").alias("pairs"))
+    incoming = groups.select("fsclwk_id", "pairs", has_group().alias("is_new"))
+    stored = read_table(spark, data_dir, "weekly_sales_prior").select("fsclwk_id", F.lit(True).alias("is_stored"))
+    weeks = (
+        union_all([incoming, stored])
+        .groupBy("fsclwk_id")
+        .agg(
+            F.count_if("is_stored").alias("stored_rows"),
+            F.zeroifnull(F.sum("pairs")).alias("fact_rows"),
+            F.count_if("is_new").alias("new_rows"),
+        )
     )
-    return weeks.selectExpr(
-        "*",
-        """CASE WHEN fact_rows = 0 THEN 'retained'
-                WHEN new_rows = 0 THEN if(stored_rows = 0, 'skipped', 'emptied')
-                ELSE if(stored_rows = 0, 'added', 'replaced') END AS action""",
+    none_stored, none_new = F.col("stored_rows") == 0, F.col("new_rows") == 0
+    action = (
+        F.when(F.col("fact_rows") == 0, "retained")
+        .when(none_stored & none_new, "skipped")
+        .when(none_new, "emptied")
+        .when(none_stored, "added")
+        .otherwise("replaced")
     )
+    return weeks.withColumn("action", action)
 
 
 def weekly_sales_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that a refresh would add, remove or change, with their totals before and after."""
-
-    def side(totals: DataFrame, age: str) -> DataFrame:
-        amounts = [f"total_{amount} AS {age}_{amount}" for amount in AMOUNTS]
-        return totals.selectExpr(*WEEKLY_GROUP, *amounts, f"true AS is_{age}")
-
-    old = side(summarize(expired_weeks(spark, data_dir), WEEKLY_GROUP, **SUMMED_TOTALS), "old")
-    new = side(rollup.weekly_totals(*_inputs(spark, data_dir)), "new")
-    same = " AND ".join(f"old_{amount} <=> new_{amount}" for amount in AMOUNTS)
-    changes = old.join(new, list(WEEKLY_GROUP), "full").selectExpr(
-        *WEEKLY_GROUP,
-        f"""CASE WHEN is_old IS NULL THEN 'added'
-                 WHEN is_new IS NULL THEN 'removed'
-                 WHEN NOT ({same}) THEN 'changed' END AS change_kind""",
-        *(f"{age}_{amount}" for age in ("old", "new") for amount in AMOUNTS),
+    """The groups that a refresh would add, remove or change, with their totals before and after.
+
+    Stored rows and transactions are summed side by side in one aggregation, which spares an outer join.
+    """
+    transactions, calendar = _inputs(spark, data_dir)
+    stored = expired_weeks(spark, data_dir).withColumn("is_stored", F.lit(True))
+    sales = rollup.with_weeks(transactions.where(has_group()), calendar).withColumn("is_stored", F.lit(False))
+    old, new = [f"old_{amount}" for amount in AMOUNTS], [f"new_{amount}" for amount in AMOUNTS]
+    groups = (
+        union_all([stored, sales])
+        .groupBy(*WEEKLY_GROUP)
+        .agg(
+            F.bool_or("is_stored").alias("was_stored"),
+            F.bool_and("is_stored").alias("only_stored"),
+            *(total(stored_total).alias(name) for stored_total, name in zip(TOTALS, old)),
+            *(total(amount, times="listings").alias(name) for amount, name in zip(AMOUNTS, new)),
+        )
+    )
+    change_kind = (
+        F.when(~F.col("was_stored"), "added")
+        .when(F.col("only_stored"), "removed")
+        .when(F.array(*old) != F.array(*new), "changed")
     )
-    return changes.where("change_kind IS NOT NULL")
+    return groups.select(*WEEKLY_GROUP, change_kind.alias("change_kind"), *old, *new).where("change_kind IS NOT NULL")
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

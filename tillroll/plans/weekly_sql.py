@@ -1,6 +1,6 @@
 """What the queries of ``weekly`` return, in DuckDB SQL."""
 
-from tillroll.plans.common_sql import CUT, LATEST_LINES, RUN_TIME, TOTALS, WEEKLY_GROUP, money, rollup
+from tillroll.plans.common_sql import CUT, DAYS, LATEST_LINES, RUN_TIME, TOTALS, WEEKLY_GROUP, money, rollup
 
 _PAIRS = "(FROM fact_transactions JOIN hier_clnd USING (fscldt_id) WHERE fsclwk_id IS NOT NULL)"
 _IS_GROUPED = "pos_site_id IS NOT NULL AND sku_id IS NOT NULL AND price_substate_id IS NOT NULL AND type IS NOT NULL"
@@ -31,6 +31,13 @@ WEEKLY_SALES_MERGE_DELTA = f"""
 
 WEEKLY_SALES_AFTER_CORRECTIONS = rollup(LATEST_LINES)
 
+WEEKLY_SALES_CALENDAR_REPAIR = f"""
+    WITH dropped_listings AS (
+        SELECT fscldt_id, fsclwk_id FROM hier_clnd EXCEPT ALL SELECT fscldt_id, fsclwk_id FROM {DAYS}),
+    rebuilt AS (SELECT fsclwk_id FROM dropped_listings SEMI JOIN fact_transactions USING (fscldt_id))
+    SELECT *, CASE WHEN fsclwk_id IN (FROM rebuilt) THEN {RUN_TIME} ELSE {CUT} END AS last_updated
+    FROM ({rollup(calendar=DAYS)})"""
+
 WEEKLY_SALES_SCHEDULED_RUNS = f"""
     SELECT run_year, fsclwk_id, count(DISTINCT ({WEEKLY_GROUP})) AS row_count, {TOTALS}
     FROM (SELECT DISTINCT year(delivered_at)::INT AS run_year FROM fact_transactions)

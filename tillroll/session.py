@@ -1,20 +1,58 @@
-"""What jobs need from their Spark session: shared working space, size estimates and threads."""
+"""What jobs need from their Spark session: settings, shared working space and concurrent submission."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder for scheduled jobs. Master, memory and catalog are left to ``spark-submit``."""
+    return (
+        SparkSession.builder.appName("tillroll")
+        .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column expression triples the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast, negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * _BYTE_UNITS[unit]
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for the length of the block, those ``settings`` that the session has not set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
@@ -41,26 +79,6 @@ def _single_machine_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` is computed from. Runs no job."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, which must not outgrow its sources, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return _plan_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit or source_bytes(rows) <= limit
-
-
-def _plan_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jconf.numShufflePartitions()
-
-
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 10
 ) -> list[Result]:

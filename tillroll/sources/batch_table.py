@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.folders import Folder, literal_path
 
@@ -28,11 +28,15 @@ class BatchTable:
         return self._partition(batch).exists()
 
     def read_with_batch(self) -> DataFrame:
-        """The rows with their ``batch`` number. A filter on it prunes whole folders."""
+        """All rows, each with its ``batch`` number."""
         return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(literal_path(self.folder.path))
 
-    def read(self) -> DataFrame:
-        return self.read_with_batch().drop("batch")
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or only those of ``batches``, whose folders are then the only ones listed."""
+        if batches is None:
+            return self.read_with_batch().drop("batch")
+        paths = [literal_path(self._partition(batch).path) for batch in batches if self.has(batch)]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has(batch):
@@ -40,22 +44,22 @@ class BatchTable:
                 rows.write.mode("append").parquet(draft.path)
 
     def append_accepted(
-        self, rows: DataFrame, batch: int, is_rejected: str, keep_rejected: Callable[[DataFrame], None]
+        self, rows: DataFrame, batch: int, is_rejected: Column, keep_rejected: Callable[[DataFrame], None]
     ) -> None:
-        """Append the rows that are not rejected and hand the others to ``keep_rejected``, in one scan.
+        """Append the rows that are not rejected and hand any others to ``keep_rejected``, in one scan.
 
         ``keep_rejected`` runs before the batch appears, and again if the job is stopped in between.
         """
         if self.has(batch):
             return
         partition = self._partition(batch)
-        sorted_out = partition.draft() / "rows"
-        flagged = rows.selectExpr("*", f"({is_rejected}) IS TRUE AS rejected")
-        flagged.write.partitionBy("rejected").parquet(sorted_out.path)
-        rejected = (sorted_out / "rejected=true").create()
-        keep_rejected(self.spark.read.schema(rows.schema).parquet(literal_path(rejected.path)))
+        written = partition.draft() / "rows"
+        rows.withColumn("rejected", is_rejected.eqNullSafe(True)).write.partitionBy("rejected").parquet(written.path)
+        rejected = written / "rejected=true"
+        if rejected.exists():
+            keep_rejected(self.spark.read.schema(rows.schema).parquet(literal_path(rejected.path)))
         accepted = partition.draft()
-        accepted.adopt((sorted_out / "rejected=false").create())
+        accepted.adopt((written / "rejected=false").create())
         partition.adopt(accepted)
 
     def _partition(self, batch: int) -> Folder:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.sources import gzip_files
 from tillroll.sources.folders import literal_path
 
 # Every file has a header, quotes inside quoted cells are doubled, and outer spaces are data.
@@ -18,11 +20,13 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to the folder. Timestamps have a space before the time, and a fraction only if needed."""
-    columns = [
-        f"string(`{name}`) AS `{name}`" if data_type.startswith("timestamp") else f"`{name}`"
-        for name, data_type in rows.dtypes
-    ]
-    rows.selectExpr(*columns).write.mode("append").options(**_DIALECT, compression="gzip").csv(path)
+    times = [name for name, data_type in rows.dtypes if data_type.startswith("timestamp")]
+    (
+        rows.withColumns({name: F.col(name).cast("string") for name in times})
+        .write.mode("append")
+        .options(**_DIALECT, **gzip_files.WRITE_OPTIONS, maxRecordsPerFile=gzip_files.MAX_LINES_PER_FILE)
+        .csv(path)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

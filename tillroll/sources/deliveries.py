@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
 from tillroll.functions.periods import in_utc
-from tillroll.operators.frames import literal_rows, summarize
+from tillroll.operators.frames import literal_rows
 from tillroll.operators.joins import join_lookup
+from tillroll.sources import gzip_files
 from tillroll.sources.folders import Folder, literal_path
 from tillroll.sources.landing import IS_HEADER
 from tillroll.sources.tables import store
 
-# One task has to unpack a gzip file. Above this size, the work after unpacking is spread over others.
-LARGE_GZIP_BYTES = 64 * 1024 * 1024
+# A gzip file beyond this size, and beyond a core's share of the delivery, is only unpacked by its task.
+LARGE_GZIP_BYTES = 16 * 1024 * 1024
 MIN_LINES_PER_PART = 10_000
-MAX_LINES_PER_PART = 2_000_000
 # The reader stops at a line with more cells than this. Its default is reached by a run of lost line ends.
 MAX_CELLS_PER_LINE = 250_000
 
@@ -62,68 +62,71 @@ def _delivery_name(relative_path: str) -> str:
     return unquote_plus(unquote(part[1])) if part else relative_path
 
 
+def file_rows(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    return literal_rows(spark, map(asdict, files), FILE_SCHEMA)
+
+
 def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed) -> DataFrame:
     """The records of the feed's files among ``files``: the declared columns as text, and ``source_uri``.
 
-    Cells are bound by position. Extra cells are ignored, and missing or empty ones are null.
+    Cells are bound by position. Extra cells are ignored, and missing or empty ones are null. The records
+    of an outsized file are spread over the cluster after unpacking; all others are not shuffled.
     """
-    own = [file for file in files if file.belongs_to(feed)]
     schema = ", ".join(f"{name} string" for name in feed.columns)
     reader = spark.read.schema(schema).options(sep="|", header=True, escape='"', maxColumns=MAX_CELLS_PER_LINE)
-    records = reader.csv([file.read_path for file in own]).selectExpr("*", "_metadata.file_path AS source_uri")
-    return records.hint("rebalance") if any(file.size > LARGE_GZIP_BYTES for file in own) else records
+
+    def scan(paths: list[str]) -> DataFrame:
+        return reader.csv(paths).selectExpr("*", "_metadata.file_path AS source_uri")
+
+    own = [file for file in files if file.belongs_to(feed)]
+    limit = max(LARGE_GZIP_BYTES, sum(file.size for file in own) // spark.sparkContext.defaultParallelism)
+    records = scan([file.read_path for file in own if file.size <= limit])
+    outsized = [file.read_path for file in own if file.size > limit]
+    return records.union(scan(outsized).hint("rebalance")) if outsized else records
 
 
 def read_lines(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
     """Whole gzip ``files`` as landing lines, for the audits. ``landed_at`` is a file's modification time."""
-    text = spark.read.text([file.read_path for file in files if file.uri.endswith(".gz")]).selectExpr(
-        "_metadata.file_path AS uri",
-        "monotonically_increasing_id() AS position",
-        "value AS line_text",
-        f"{in_utc('_metadata.file_modification_time')} AS landed_at",
+    text = spark.read.text([file.read_path for file in files if file.uri.endswith(".gz")]).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+        in_utc("_metadata.file_modification_time").alias("landed_at"),
     )
     # A gzip file is read in one go, so its positions are consecutive. They are stored to keep them fixed.
     numbered = store(text, "numbered_lines")
-    starts = summarize(numbered, ["uri"], start="min(position)").join(file_rows(spark, files), "uri")
+    starts = numbered.groupBy("uri").agg(F.min("position").alias("start")).join(file_rows(spark, files), "uri")
     return join_lookup(numbered, store(starts, "file_starts"), ["uri"]).selectExpr(
         "file_path", "position - start + 1 AS line_no", "line_text", "landed_at"
     )
 
 
-def file_rows(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
-    return literal_rows(spark, map(asdict, files), FILE_SCHEMA)
-
-
 def restore_files(lines: DataFrame, root: str, lines_per_part: int | None = None) -> None:
     """Lay landing lines out under ``root`` as the gzip files they came in, text and order unchanged.
 
     Gzip cannot be split, so a long file is stored as several parts that each start with its header. No
     single task then writes or reads a whole delivery, however large its share of the lines is.
     """
-    spark = lines.sparkSession
     if lines_per_part is None:
-        even_share = lines.count() // (2 * spark.sparkContext.defaultParallelism)
-        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
-    parted = lines.selectExpr("file_path", f"line_no DIV {lines_per_part} AS part", "line_no", "line_text")
+        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, MIN_LINES_PER_PART), gzip_files.MAX_LINES_PER_FILE)
+    parted = lines.select("file_path", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
     (
-        parted.where(f"NOT {IS_HEADER}")
+        parted.where(~F.expr(IS_HEADER))
         .unionByName(_part_headers(parted))
         .repartition("file_path", "part")
         .withColumn("file_path", F.url_encode("file_path"))
         .sortWithinPartitions("file_path", "part", "line_no")
         .drop("line_no")
         .write.mode("append")
+        .options(**gzip_files.WRITE_OPTIONS, maxRecordsPerFile=0)
         .partitionBy("file_path", "part")
-        .text(root, compression="gzip")
+        .text(root)
     )
 
 
 def _part_headers(parted: DataFrame) -> DataFrame:
     """Line 1 for every part. A blank or absent one becomes an empty quoted cell, which readers can skip."""
-    headers = parted.where(rf"{IS_HEADER} AND line_text RLIKE r'[^\x00-\x20]'").select("file_path", "line_text")
-    return (
-        parted.select("file_path", "part")
-        .distinct()
-        .join(headers, "file_path", "left")
-        .selectExpr("file_path", "part", "1L AS line_no", """coalesce(line_text, '""') AS line_text""")
-    )
+    headers = parted.where(IS_HEADER).where(F.col("line_text").rlike(r"[^\x00-\x20]")).drop("part")
+    parts = parted.select("file_path", "part").distinct()
+    return parts.join(headers, "file_path", "left").fillna({"line_no": 1, "line_text": '""'})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, Feed
-from tillroll.functions.cells import split_cells
+from tillroll.functions.cells import cell_at, split_cells
+from tillroll.functions.constants import constant
 from tillroll.sources.tables import read_table
 
 IS_HEADER = "line_no = 1"
@@ -20,21 +22,30 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines").unionByName(lookups)
 
 
+def file_name() -> Column:
+    """The last part of a line's ``file_path``."""
+    return F.substring_index("file_path", "/", -1)
+
+
 def lines_of(lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """The lines of files named after one of ``feeds``, with that feed's name in ``feed``."""
-    names = ", ".join(f"'{feed.file_name}'" for feed in feeds)
-    choices = " ".join(f"WHEN '{feed.file_name}' THEN '{feed.name}'" for feed in feeds)
-    file_name = "substring_index(file_path, '/', -1)"
-    return lines.where(f"{file_name} IN ({names})").selectExpr("*", f"CASE {file_name} {choices} END AS feed")
+    feed_names = constant({feed.file_name: feed.name for feed in feeds}, "map<string, string>")
+    return lines.withColumn("feed", F.try_element_at(feed_names, file_name())).where("feed IS NOT NULL")
+
+
+def declared_names() -> Column:
+    """The array of column names that a line's ``feed`` declares."""
+    names = constant({feed.name: feed.columns for feed in ALL_FEEDS}, "map<string, array<string>>")
+    return F.try_element_at(names, "feed")
 
 
 def with_cells(lines: DataFrame) -> DataFrame:
     """Add each line's ``cells``."""
     # As the output of a generator the split runs once; as a projection it is repeated in every filter.
-    return lines.selectExpr("*", f"explode(array({split_cells('line_text')})) AS cells")
+    return lines.withColumn("cells", F.explode(F.array(split_cells("line_text"))))
 
 
 def as_declared_columns(records: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """Bind the cells of ``records`` to the feed's columns by position, as text; empty cells become null."""
-    cells = [f"nullif(get(cells, {index}), '') AS {name}" for index, name in enumerate(feed.columns)]
-    return with_cells(records).selectExpr(*keep, *cells)
+    cells = [cell_at("cells", place) for place in range(len(feed.fields))]
+    return with_cells(records).select(*keep, *cells).toDF(*keep, *feed.columns)

@@ -14,19 +14,21 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.functions.predicates import all_present, among
-from tillroll.session import source_bytes
+from tillroll.functions.predicates import all_present, among_sql
+from tillroll.operators.frames import estimated_bytes
+from tillroll.sources.catalog import identifier
 from tillroll.sources.folders import Folder, literal_path
 
-# Below this input size, a folder per partition would hold files that cost more to list than to read.
+# Below this size, a folder per partition would hold files that cost more to list than to read.
 PARTITION_FOLDERS_FROM_BYTES = 1024**3
 
 BeforeCommit = Callable[[DataFrame], object]
 
 
 class Batch(NamedTuple):
-    """Names an input that must count only once. The numbers of one source have to ascend."""
+    """Names an input that must count only once."""
 
     source: str
     number: int = 0
@@ -44,6 +46,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.folder = Folder(spark, path).create()
+        self.schema = schema
         self.partition = partition
         self.required = [*required, partition] if partition and partition not in required else list(required)
         self.empty_query = f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0"
@@ -64,6 +67,11 @@ class VersionedTable:
         """The current rows. Later commits do not change a DataFrame that was handed out."""
         return self.current().read()
 
+    def compact(self) -> Version:
+        """Rewrite the current rows as one version, after which new readers need none of the older folders."""
+        current = self.current()
+        return current.overwrite(current.read())
+
     def version_folder(self, number: int) -> Folder:
         return self.folder / f"v{number:06d}"
 
@@ -72,106 +80,113 @@ class VersionedTable:
 class Version:
     """One state of a table. A change builds on it and fails if another writer has moved on from it.
 
-    ``base`` is the version that last wrote the whole table, ``replaced`` maps each partition changed since
-    to the version that holds it, and ``applied`` has the last batch number of each source.
+    ``base`` is the version that last wrote the whole table, and ``replaced`` maps each partition changed
+    since to the version that holds it. ``applied`` has each source's batch numbers as inclusive ranges.
     """
 
     table: VersionedTable
     number: int = 0
     base: int = 0
     replaced: dict[int, int] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
+    applied: dict[str, list[list[int]]] = field(default_factory=dict)
 
     def has_applied(self, batch: Batch) -> bool:
-        return batch.source in self.applied and batch.number <= self.applied[batch.source]
+        return any(first <= batch.number <= last for first, last in self.applied.get(batch.source, ()))
+
+    def pending(self, source: str, numbers: Iterable[int]) -> list[Batch]:
+        """Those of the source's batches ``numbers`` that no commit has recorded yet."""
+        return [Batch(source, number) for number in numbers if not self.has_applied(Batch(source, number))]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or only those of ``partitions``."""
         return self._read(partitions, self.table.version_folder(self.number))
 
-    def publish_view(self, name: str) -> None:
-        """Point the catalog view ``name`` at this version, for readers who use SQL."""
-        table = self.table
-        columns = ", ".join(table.typed_columns)
-        shares = {table.version_folder(number) / "rows": share for number, share in self._serving(None).items()}
-        # A version that only emptied partitions has no file from which the view could take a schema.
-        selects = [
-            f"SELECT {columns} FROM parquet.`{literal_path(rows.qualified_path)}` WHERE {share}"
-            for rows, share in shares.items()
-            if table.spark.read.schema(table.empty.schema).parquet(literal_path(rows.path)).inputFiles()
-        ]
-        table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects) or table.empty_query}")
-
-    def replace_all(self, rows: DataFrame, batch: Batch | None = None) -> Version:
-        """Commit ``rows`` as the whole table, recording ``batch`` as applied."""
-        following = self.number + 1
-        return Version(self.table, following, following, {}, self._applied_with(batch))._publish(rows, None)
-
-    def replace_partitions(
+    def overwrite(
         self,
-        partitions: Iterable[int],
         rows: DataFrame,
-        batch: Batch | None = None,
+        partitions: Sequence[int] | None = None,
+        *,
+        batches: Sequence[Batch] = (),
         before_commit: BeforeCommit | None = None,
     ) -> Version:
-        """Delete ``partitions`` and insert ``rows``, which must lie within them, in one commit.
+        """Replace the whole table, or only ``partitions``, by ``rows`` in one commit.
 
-        The same commit records ``batch`` as applied. ``before_commit`` is given the table as it is about
-        to be, and can call the commit off by raising. With no partitions there is no commit.
+        ``rows`` must lie within ``partitions``, and with an empty list of them there is no commit. The
+        same commit records ``batches`` as applied. ``before_commit`` is given the table as it is about to
+        be, and can call the commit off by raising.
         """
-        following = self.number + 1
-        taken_over = dict.fromkeys(partitions, following)
-        if not taken_over:
+        number, applied = self.number + 1, self._applied_with(batches)
+        if partitions is None:
+            version = Version(self.table, number, number, {}, applied)
+        elif partitions:
+            version = Version(self.table, number, self.base, self.replaced | dict.fromkeys(partitions, number), applied)
+        else:
             return self
-        version = Version(self.table, following, self.base, self.replaced | taken_over, self._applied_with(batch))
-        return version._publish(rows, before_commit)
+        version._publish(rows, before_commit)
+        return version
+
+    def publish_view(self, name: str) -> None:
+        """Point the catalog view ``name`` at this version, for readers who use SQL."""
+        table = self.table
+        selects = []
+        for number, condition in self._serving(None).items():
+            folder = table.version_folder(number)
+            # A version that only emptied partitions has no file from which the view could take a schema.
+            if self._scan(folder).inputFiles():
+                files = identifier("parquet", literal_path((folder / "rows").qualified_path))
+                selects.append(f"SELECT {', '.join(table.typed_columns)} FROM {files} WHERE {condition}")
+        table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects) or table.empty_query}")
 
-    def _applied_with(self, batch: Batch | None) -> dict[str, int]:
-        return self.applied if batch is None or self.has_applied(batch) else self.applied | dict([batch])
+    def _applied_with(self, batches: Sequence[Batch]) -> dict[str, list[list[int]]]:
+        applied = {source: list(ranges) for source, ranges in self.applied.items()}
+        for source, number in sorted(batches):
+            ranges = applied.setdefault(source, [])
+            first = ranges.pop()[0] if ranges and ranges[-1][1] == number - 1 else number
+            ranges.append([first, number])
+        return applied
 
-    def _publish(self, rows: DataFrame, before_commit: BeforeCommit | None) -> Version:
+    def _publish(self, rows: DataFrame, before_commit: BeforeCommit | None) -> None:
         with self.table.version_folder(self.number).publishing() as draft:
             self._write(self._checked(rows.selectExpr(*self.table.typed_columns)), (draft / "rows").path)
             note = {"base": self.base, "replaced": sorted(self.replaced.items()), "applied": self.applied}
             draft.write_note("version", note)
             if before_commit:
                 before_commit(self._read(None, draft))
-        return self
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows``, failing on one that this version must not hold."""
         required = self.table.required
         if not required:
             return rows
-        allowed = f"{all_present(required)} AND {self._serving(None)[self.number]}"
-        complaint = f"A row lacks one of {', '.join(required)} or is outside the replaced partitions."
-        guarded = f"if({allowed}, {required[0]}, raise_error('{complaint}')) AS {required[0]}"
-        return rows.selectExpr(*(guarded if name == required[0] else name for name in rows.columns))
+        is_allowed = all_present(required) & F.expr(self._serving(None)[self.number])
+        refusal = F.raise_error(f"A row lacks one of {', '.join(required)} or is outside the replaced partitions.")
+        return rows.withColumn(required[0], F.when(is_allowed, F.col(required[0])).otherwise(refusal))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         partition = self.table.partition
-        if partition and source_bytes(rows) >= PARTITION_FOLDERS_FROM_BYTES:
+        if partition and estimated_bytes(rows) >= PARTITION_FOLDERS_FROM_BYTES:
             # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
             rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
         else:
             rows.write.parquet(path)
 
     def _read(self, partitions: Iterable[int] | None, own_folder: Folder) -> DataFrame:
-        table = self.table
         pieces = []
-        for number, share in self._serving(partitions).items():
-            folder = own_folder if number == self.number else table.version_folder(number)
-            rows = table.spark.read.schema(table.empty.schema).parquet(literal_path((folder / "rows").path))
-            pieces.append(rows.where(share).selectExpr(*table.empty.columns))
-        return reduce(DataFrame.union, pieces) if pieces else table.empty
+        for number, condition in self._serving(partitions).items():
+            folder = own_folder if number == self.number else self.table.version_folder(number)
+            pieces.append(self._scan(folder).where(condition).selectExpr(*self.table.typed_columns))
+        return reduce(DataFrame.union, pieces) if pieces else self.table.empty
+
+    def _scan(self, version_folder: Folder) -> DataFrame:
+        return self.table.spark.read.schema(self.table.schema).parquet(literal_path((version_folder / "rows").path))
 
     def _serving(self, partitions: Iterable[int] | None) -> dict[int, str]:
-        """The versions that hold the wanted rows, each with the condition that selects its share."""
+        """The versions that hold the wanted rows, each with the SQL condition that selects its share."""
         column = self.table.partition
         shares = defaultdict(list)
         for value in self.replaced if partitions is None else partitions:
             shares[self.replaced.get(value, self.base)].append(value)
-        conditions = {number: among(column, values) for number, values in shares.items()}
+        conditions = {number: among_sql(column, values) for number, values in shares.items()}
         if partitions is None:
-            conditions[self.base] = f"NOT {among(column, self.replaced)}"
+            conditions[self.base] = f"NOT {among_sql(column, self.replaced)}"
         return {number: condition for number, condition in conditions.items() if number != 0}

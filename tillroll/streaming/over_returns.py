@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.feeds import TRANSACTIONS
-from tillroll.functions.measures import total
-from tillroll.functions.predicates import all_present
+from tillroll.functions.measures import totals
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.frames import summarize
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.order_lines import LINE, ORIGINAL_LINE
+from tillroll.operators.order_lines import LINE, ORIGINAL_LINE, RETURN_LINE, by_sold_line
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.versioned_table import Batch, VersionedTable
 from tillroll.streaming.runner import start, stream_table
 
-_RETURN_LINE = ("return_order_id", "return_line_id")
-_MOVEMENT_SCHEMA = "order_id bigint, line_id bigint, return_order_id bigint, return_line_id bigint, units decimal(10,2)"
-_LIST_SCHEMA = "order_id bigint, line_id bigint, sold_units decimal(10,2), returned_units decimal(18,2), return_lines bigint"
+_LINE_SCHEMA = "order_id bigint, line_id bigint"
+_MOVEMENT_SCHEMA = (
+    f"{_LINE_SCHEMA}, return_order_id bigint, return_line_id bigint, "
+    "sold_units decimal(10,2), returned_units decimal(10,2)"
+)
+_LIST_SCHEMA = f"{_LINE_SCHEMA}, sold_units decimal(10,2), returned_units decimal(18,2), return_lines bigint"
 
 
 class OverReturnedLines:
@@ -29,46 +31,45 @@ class OverReturnedLines:
     a batch settles just those lines. Resent rows count once, with their greatest units.
     """
 
+    COLUMNS = (*LINE, *ORIGINAL_LINE, "sales_units")
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.movements = BatchTable(spark, f"{root}/movements", _MOVEMENT_SCHEMA)
         self.listed = VersionedTable(spark, f"{root}/listed", _LIST_SCHEMA)
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
-        moving = f"sales_units > 0 OR (sales_units < 0 AND {all_present(ORIGINAL_LINE)})"
-        needed = drop_keyless(transactions, TRANSACTIONS).where(moving).select(*LINE, *ORIGINAL_LINE, "sales_units")
-        return start(needed, self.root, self.apply_batch, every)
+        return start(transactions.select(*self.COLUMNS), self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         current = self.listed.current()
         if current.has_applied(Batch("stream", batch)):
             return
-        moved = rows.selectExpr(
-            *(f"if(sales_units > 0, {own}, {named}) AS {own}" for own, named in zip(LINE, ORIGINAL_LINE)),
-            *(f"if(sales_units > 0, NULL, {own}) AS {name}" for own, name in zip(LINE, _RETURN_LINE)),
-            "abs(sales_units) AS units",
-        )
-        self.movements.append(_greatest_units(moved), batch)
-
-        history = self.movements.read_with_batch()
-        newly_returned = history.where(f"batch = {batch} AND return_order_id IS NOT NULL").select(*LINE)
-        in_question = newly_returned.union(current.read().select(*LINE)).distinct()
-        settled = summarize(
-            _greatest_units(join_lookup(history, in_question, LINE, "left_semi")),
-            LINE,
-            sold_units="CAST(coalesce(max(if(return_order_id IS NULL, units, NULL)), 0) AS decimal(10,2))",
-            returned_units=total("if(return_order_id IS NULL, NULL, units)"),
-            return_lines="count(return_order_id)",
-        )
-        current.replace_all(settled.where("returned_units > sold_units"), Batch("stream", batch))
-
-
-def _greatest_units(movements: DataFrame) -> DataFrame:
-    return summarize(movements, [*LINE, *_RETURN_LINE], units="max(units)")
+        moved = by_sold_line(drop_keyless(rows, TRANSACTIONS))
+        self.movements.append(moved.select(*LINE, *RETURN_LINE, "sold_units", "returned_units"), batch)
+
+        newly_returned = self.movements.read([batch]).where("returned_units IS NOT NULL")
+        in_question = newly_returned.select(*LINE).union(current.read().select(*LINE)).distinct()
+        settled = _balances(join_lookup(self.movements.read(), in_question, LINE, "left_semi"))
+        current.overwrite(settled.where("returned_units > sold_units"), batches=[Batch("stream", batch)])
+
+
+def _balances(movements: DataFrame) -> DataFrame:
+    greatest_sale = F.max("sold_units").alias("sold_units")
+    return (
+        movements.groupBy(*LINE, *RETURN_LINE)
+        .agg(greatest_sale, F.max("returned_units").alias("returned_units"))
+        .groupBy(*LINE)
+        .agg(greatest_sale, *totals("returned_units"), F.count("returned_units").alias("return_lines"))
+        .fillna({"sold_units": 0})
+    )
 
 
 def stream_over_returned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transactions, and return the lines that are over-returned when they are through."""
+    """Stream the transactions, and return the lines that are over-returned when they are through.
+
+    A return that comes before its sale lists the line until the sale arrives.
+    """
     job = OverReturnedLines(spark, work_folder(spark, "over_returned_lines"))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, job.COLUMNS)).awaitTermination()
     return job.listed.read()

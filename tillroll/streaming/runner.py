@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.session import work_folder
 from tillroll.sources.tables import read_table, table_path
 
+MIN_ROWS_PER_FILE = 30_000
+
 
 def start(
     stream: DataFrame, root: str, apply_batch: Callable[[DataFrame, int], object], every: str | None
@@ -22,18 +25,20 @@ def start(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Read a stored table as a stream of about ``batches`` micro-batches.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """Read ``columns`` of a stored table as a stream of about ``batches`` micro-batches.
 
-    A file source never splits a file between batches, so a table of too few files is first cut into more.
+    A file source never splits a file between batches, so a table of too few files is first cut into
+    enough of them to give every core a file of each batch.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if len(table.inputFiles()) < batches:
+        batch_rows = max(ceil(table.count() / batches), 1)
+        file_rows = max(ceil(batch_rows / spark.sparkContext.defaultParallelism), min(batch_rows, MIN_ROWS_PER_FILE))
         path = work_folder(spark, f"{name}_inbox")
-        table.write.option("maxRecordsPerFile", _share(table.count(), batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", file_rows).parquet(path)
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", _share(files, batches)).parquet(path)
-
-
-def _share(amount: int, parts: int) -> int:
-    return max(-(-amount // parts), 1)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(ceil(files / batches), 1))
+    return reader.parquet(path)

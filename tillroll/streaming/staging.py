@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.feeds import TRANSACTIONS
-from tillroll.functions.predicates import all_present, among
+from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless, fill_missing, to_declared_types
 from tillroll.operators.constraints import has_overlong_text
-from tillroll.operators.frames import distinct_periods, summarize, union_all
+from tillroll.operators.frames import union_all
+from tillroll.operators.rollup import on_days_of
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.landing import IS_RECORD, as_declared_columns, lines_of
@@ -27,21 +29,21 @@ class TransactionIngest:
         self.quarantine = BatchTable(spark, f"{root}/quarantine", f"{origin}, reason string, line_text string")
 
     def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(lines_of(lines, [TRANSACTIONS]).where(IS_RECORD), self.root, self.apply_batch, every)
-
-    def apply_batch(self, records: DataFrame, batch: int) -> None:
+        records = lines_of(lines, [TRANSACTIONS]).where(IS_RECORD)
         cells = as_declared_columns(records, TRANSACTIONS, "file_path", "line_no", "line_text")
-        judged = fill_missing(to_declared_types(cells, TRANSACTIONS), TRANSACTIONS).selectExpr(
-            "*",
-            f"""CASE WHEN NOT {all_present(TRANSACTIONS.key)} THEN 'missing_key'
-                     WHEN {has_overlong_text(TRANSACTIONS)} THEN 'text_too_long' END AS reason""",
+        lacks_key, is_too_long = ~all_present(TRANSACTIONS.key), has_overlong_text(TRANSACTIONS)
+        judged = (
+            fill_missing(to_declared_types(cells, TRANSACTIONS), TRANSACTIONS)
+            .withColumn("reason", F.when(lacks_key, "missing_key").when(is_too_long, "text_too_long"))
+            .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
         )
+        return start(judged, self.root, self.apply_batch, every)
 
+    def apply_batch(self, judged: DataFrame, batch: int) -> None:
         def quarantine(rejected: DataFrame) -> None:
             self.quarantine.append(rejected.select("file_path", "line_no", "reason", "line_text"), batch)
 
-        rows = judged.selectExpr("* EXCEPT (line_text)", "if(reason IS NULL, NULL, line_text) AS line_text")
-        self.staged.append_accepted(rows, batch, "reason IS NOT NULL", quarantine)
+        self.staged.append_accepted(judged, batch, F.isnotnull("reason"), quarantine)
 
 
 class FirstOccurrences:
@@ -60,14 +62,16 @@ class FirstOccurrences:
         return start(keyed, self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        same_days = self.passed.read().where(among("fscldt_id", distinct_periods(rows, "fscldt_id")))
-        both = union_all([rows, same_days.selectExpr("*", "true AS was_passed")])
-        new = summarize(both, TRANSACTIONS.columns, passes="count(was_passed)").where("passes = 0").drop("passes")
-        self.passed.append(new.sortWithinPartitions("fscldt_id"), batch)
+        earlier = on_days_of(self.passed.read(), rows).withColumn("was_passed", F.lit(True))
+        passes = union_all([rows, earlier]).groupBy(TRANSACTIONS.columns).agg(F.count("was_passed").alias("passes"))
+        self.passed.append(passes.where("passes = 0").drop("passes").sortWithinPartitions("fscldt_id"), batch)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed transaction lines into staging, and return the staging table when they are through."""
+    """Stream the landed transaction lines into staging, and return the staging table when they are through.
+
+    Records without a key or with overlong text go to a quarantine table, with the reason and their raw text.
+    """
     job = TransactionIngest(spark, work_folder(spark, "transaction_ingest"))
     job.follow(stream_table(spark, data_dir, "landing_lines")).awaitTermination()
     return job.staged.read()
@@ -76,5 +80,5 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and return each different one once: resent copies go, corrections stay."""
     job = FirstOccurrences(spark, work_folder(spark, "first_occurrences"))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.columns)).awaitTermination()
     return job.passed.read()

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
-from tillroll.functions.measures import AMOUNTS, total
+from tillroll.functions.measures import AMOUNTS, totals
 from tillroll.functions.parsing import parse
 from tillroll.functions.periods import hour_start, month_number
+from tillroll.functions.predicates import all_present
 from tillroll.jobs import weekly
-from tillroll.operators.frames import distinct_periods, summarize
+from tillroll.operators.frames import distinct_periods
 from tillroll.session import work_folder
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned_table import Batch, VersionedTable
 from tillroll.streaming.runner import start, stream_table
 
+_SITE_HOUR = ["pos_site_id", "hour_start"]
 _HOURLY_SCHEMA = (
     "pos_site_id bigint, hour_start timestamp_ntz, row_count bigint, "
     "total_sales_units decimal(18,2), total_sales_dollars decimal(18,2), month int"
@@ -25,14 +28,15 @@ _HOURLY_SCHEMA = (
 class WeeklySales:
     """Adds each micro-batch to the weeks of the weekly sales ``table`` that it touches."""
 
+    COLUMNS = ("fscldt_id", "pos_site_id", "sku_id", "price_substate_id", "type", *AMOUNTS)
+
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame):
         self.root = root
         self.calendar = calendar
         self.table = weekly.open_weekly_table(spark, f"{root}/weekly_sales")
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = transactions.select("fscldt_id", "pos_site_id", "sku_id", "price_substate_id", "type", *AMOUNTS)
-        return start(needed, self.root, self.apply_batch, every)
+        return start(transactions.select(*self.COLUMNS), self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         weekly.add_deliveries(self.table, rows, self.calendar, Batch("stream", batch))
@@ -41,50 +45,52 @@ class WeeklySales:
 class HourlySiteSales:
     """Keeps ``table`` at each site's sales per hour of till time, rewriting only the months a batch touches."""
 
+    COLUMNS = ("pos_site_id", "dt", "sales_units", "sales_dollars")
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.table = VersionedTable(spark, f"{root}/hourly_sales", _HOURLY_SCHEMA, partition="month")
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
-        needed = transactions.where("pos_site_id IS NOT NULL").select("pos_site_id", "dt", "sales_units", "sales_dollars")
-        return start(needed, self.root, self.apply_batch, every)
+        timed = transactions.withColumn("till_time", parse("dt", "timestamp_ntz")).select(
+            "pos_site_id",
+            hour_start("till_time").alias("hour_start"),
+            F.lit(1).alias("row_count"),
+            F.col("sales_units").alias("total_sales_units"),
+            F.col("sales_dollars").alias("total_sales_dollars"),
+        )
+        return start(timed, self.root, self.apply_batch, every)
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+    def apply_batch(self, timed: DataFrame, batch: int) -> None:
         current = self.table.current()
         if current.has_applied(Batch("stream", batch)):
             return
-        timed = rows.selectExpr("*", f"{parse('dt', 'timestamp_ntz')} AS till_time").selectExpr(
-            "pos_site_id",
-            f"{hour_start('till_time')} AS hour_start",
-            "1L AS row_count",
-            "sales_units AS total_sales_units",
-            "sales_dollars AS total_sales_dollars",
-        )
-        hours = _hourly_totals(timed).persist()
+        hours = _hourly_totals(timed.where(all_present(_SITE_HOUR))).persist()
         try:
-            new = hours.where("hour_start IS NOT NULL")
-            months = distinct_periods(new, "month")
-            merged = _hourly_totals(current.read(months).unionByName(new))
-            current.replace_partitions(months, merged, Batch("stream", batch))
+            months = distinct_periods(hours, "month")
+            merged = _hourly_totals(current.read(months).unionByName(hours))
+            current.overwrite(merged, months, batches=[Batch("stream", batch)])
         finally:
             hours.unpersist()
 
 
 def _hourly_totals(rows: DataFrame) -> DataFrame:
-    totals = {name: total(name) for name in ("total_sales_units", "total_sales_dollars")}
-    hours = summarize(rows, ["pos_site_id", "hour_start"], row_count="sum(row_count)", **totals)
-    return hours.selectExpr("*", f"{month_number('hour_start')} AS month")
+    figures = [F.sum("row_count").alias("row_count"), *totals("total_sales_units", "total_sales_dollars")]
+    return rows.groupBy(_SITE_HOUR).agg(*figures).withColumn("month", month_number("hour_start"))
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into an empty weekly sales table, and return it when they are through."""
     job = WeeklySales(spark, work_folder(spark, "streamed_weeks"), read_table(spark, data_dir, CALENDAR))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, job.COLUMNS)).awaitTermination()
     return job.table.read().drop("last_updated")
 
 
 def stream_hourly_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transactions into a table of sales by site and hour, and return it when they are through."""
+    """Stream the transactions into a table of sales by site and hour, and return it when they are through.
+
+    Hours are those of the till time in UTC. Rows without a site or a valid till time are left out.
+    """
     job = HourlySiteSales(spark, work_folder(spark, "streamed_hours"))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, job.COLUMNS)).awaitTermination()
     return job.table.read().drop("month")
