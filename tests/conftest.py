@@ -12,11 +12,11 @@ from tillroll.session import session_builder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, in a zone with daylight saving, which no result may depend on."""
+    """A session that retries a failed task, in a zone with daylight saving on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -130,7 +130,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + doubles]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     if not all(actual[name].equals(expected[name]) for name in exact):
         found, wanted = (Counter(zip(*(table[name].to_pylist() for name in exact))) for table in (actual, expected))
         raise AssertionError(f"{exact}\nunexpected: {list(found - wanted)[:5]}\nmissing: {list(wanted - found)[:5]}")

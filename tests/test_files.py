@@ -26,11 +26,12 @@ def holiday_records(spark, root):
 
 
 def test_files_are_found_by_name_at_any_depth(spark, tmp_path):
-    for folder in (".", "night 1", "a/b=c/[1] {x}*%41+"):
+    folders = [".", "night 1", "a/b=c/[1] {x}*%41+"]
+    for folder in folders:
         deliver(tmp_path / folder / "hier.hldy.dlm.gz", "hldy_id|hldy_label", f"H|{folder}")
     deliver(tmp_path / "old.hier.hldy.dlm.gz", "hldy_id|hldy_label", "H|stray")
     deliver(tmp_path / STOCK_LOCATIONS.file_name, "loc", "1")
-    assert bag(holiday_records(spark, tmp_path), "hldy_label") == Counter([(".",), ("night 1",), ("a/b=c/[1] {x}*%41+",)])
+    assert bag(holiday_records(spark, tmp_path), "hldy_label") == Counter((folder,) for folder in folders)
 
 
 def test_cells_are_bound_by_position_whatever_the_header_says(spark, tmp_path):
@@ -87,7 +88,9 @@ def test_the_large_files_of_an_uneven_delivery_go_to_different_tasks(spark, tmp_
 
 def test_exported_files_suit_a_standard_csv_loader(spark, tmp_path):
     rows = spark.range(2, numPartitions=2).selectExpr(
-        "id", """' a "b", c' AS label""", "TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id / 2) AS dt"
+        "id",
+        """' a "b", c' AS label""",
+        "TIMESTAMP_NTZ '2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id / 2) AS dt",
     )
     write_csv(rows, str(tmp_path))
     files = [list(csv.reader(gzip.open(path, "rt"))) for path in sorted(visible_files(tmp_path))]

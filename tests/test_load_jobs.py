@@ -98,14 +98,14 @@ def test_a_refresh_rebuilds_only_weeks_with_new_sales_or_new_calendar_days(spark
     assert night(4, [], [], full=True) == {11: (10, 4), 12: (20, 4), 13: (10, 4)}
 
 
-def test_a_cleaned_folder_is_not_continued_with_other_deliveries_or_another_policy(spark, inbox, tmp_path):
+def test_a_finished_feed_is_not_passed_off_as_that_of_other_files_or_another_policy(spark, inbox, tmp_path):
     output = str(tmp_path / "cleaned")
     clean_deliveries(spark, str(inbox), output, [COSTS])
-    deliver(tmp_path / "next" / COSTS.file_name, "header", "2|8|1|1")
-    with pytest.raises(ValueError, match="cannot be continued"):
-        clean_deliveries(spark, str(tmp_path / "next"), output, [COSTS])
-    with pytest.raises(ValueError, match="cannot be continued"):
+    with pytest.raises(ValueError, match="another policy"):
         clean_deliveries(spark, str(inbox), output, [COSTS], policy=FillPolicy.STRINGS_ONLY)
+    deliver(inbox / "late" / COSTS.file_name, "header", "2|8|1|1")
+    with pytest.raises(ValueError, match="other files"):
+        clean_deliveries(spark, str(inbox), output, [COSTS])
 
 
 def test_the_steps_of_a_night_also_run_one_by_one(spark, inbox, tmp_path, capsys):
@@ -156,7 +156,7 @@ def test_a_new_catalog_finds_what_was_staged_before(spark, inbox, staging):
     load_new_files(staging, TRANSACTIONS, str(inbox))
     reopened = Staging(spark, staging.folder.path, unique_name("staging"), [TRANSACTIONS])
     assert spark.table(reopened.name_of(TRANSACTIONS.name)).count() == 2
-    assert reopened.errors().count() == 1
+    assert spark.table(reopened.name_of("load_errors")).count() == reopened.errors().count() == 1
 
 
 @pytest.mark.parametrize("unreached", ["loaded_files", "load_errors", "fact_transactions.parquet/batch"])

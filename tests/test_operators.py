@@ -15,6 +15,7 @@ from tillroll.operators.graph import connected_components, follow_to_roots
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.operators.ranking import median_of, with_running_totals, with_slices
+from tillroll.operators.rollup import MAX_LISTED_DAYS, pruned_to_days
 
 
 def numbers(spark, rows, *names: str):
@@ -103,3 +104,10 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     ordinary = numbers(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (3, 6), (3, 7)], "basket", "item")
     contents = giant.union(ordinary)
     assert bag(frequent_pairs(contents, contents.groupBy("item").count(), 3)) == Counter([(5, 6, 3)])
+
+
+def test_days_prune_transactions_only_while_they_are_few(spark):
+    transactions = spark.range(2 * MAX_LISTED_DAYS).selectExpr("nullif(id, 0) AS fscldt_id")
+    few = numbers(spark, [(None,), (3,), (3,)], "fscldt_id")
+    assert bag(pruned_to_days(transactions, few)) == Counter([(None,), (3,)])
+    assert pruned_to_days(transactions, transactions.where("fscldt_id > 5")).count() == 2 * MAX_LISTED_DAYS

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.support import assert_same_rows, bag, frame, sale, stopped_before
-from tillroll.feeds import CALENDAR, COSTS, TRANSACTIONS
+from tillroll.feeds import CALENDAR, COSTS, FACTS, TRANSACTIONS
 from tillroll.jobs import weekly
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
 from tillroll.plans import loading_sql, weekly_sql
@@ -38,7 +38,8 @@ def dollars_by_week(table) -> list[tuple]:
 
 
 def test_a_day_listed_twice_counts_twice_and_an_unlisted_day_not_at_all(table, sales, calendar):
-    weekly.build(table, sales(sale(), sale(fscldt_id=9), sale(fscldt_id=2, sales_dollars=None)), calendar.union(calendar))
+    staged = sales(sale(), sale(fscldt_id=9), sale(fscldt_id=2, sales_dollars=None))
+    weekly.build(table, staged, calendar.union(calendar))
     assert bag(table.read(), "fsclwk_id", "total_sales_dollars") == Counter([(11, 20), (12, None)])
 
 
@@ -103,7 +104,7 @@ def test_a_day_that_moves_to_another_week_takes_its_sales_along(spark, table, sa
 
 def test_merges_give_the_same_tables_in_any_order_and_when_repeated(spark, table, awkward, tmp_path):
     lines, costs = KeyedTransactions(spark, str(tmp_path / "lines")), KeyedCosts(spark, str(tmp_path / "costs"))
-    transactions, daily_costs, days = (read_table(spark, awkward.path, feed) for feed in (TRANSACTIONS, COSTS, CALENDAR))
+    transactions, daily_costs, days = (read_table(spark, awkward.path, feed) for feed in (*FACTS, CALENDAR))
     for share in (1, 0, 1):
         is_in_share = f"pmod(hash(delivered_at, sku_id), 2) = {share}"
         weekly.apply_corrections(lines, table, transactions.where(is_in_share), days, batch=share)

@@ -5,32 +5,66 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from tillroll.feeds import ALL_FEEDS, TRANSACTIONS, Feed
+from tillroll.feeds import ALL_FEEDS, CALENDAR, TRANSACTIONS
 from tillroll.jobs.crawl import crawl
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.new_files import load_new_files
 from tillroll.jobs.nightly import compact_weekly_table, refresh_from_staging, run_nightly
 from tillroll.jobs.staging import Staging
+from tillroll.operators import headers, line_checks
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.queries import all_queries
 from tillroll.session import session_builder
 from tillroll.sources.deliveries import find_files, read_lines
+from tillroll.sources.tables import read_table, store
+from tillroll.sources.versioned_table import Version
+from tillroll.streaming.over_returns import OverReturnedLines
+from tillroll.streaming.runner import follow_table
+from tillroll.streaming.staging import FirstOccurrences, TransactionIngest
+from tillroll.streaming.totals import HourlySiteSales, WeeklySales
 
 _FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+_FILE_CHECKS = {
+    "header_drift": headers.drifted_headers,
+    "ragged_records": line_checks.ragged_records,
+    "invalid_cells": line_checks.invalid_cells,
+    "overlong_cells": line_checks.overlong_delivered_cells,
+}
+_STREAMS = {
+    "ingest": TransactionIngest,
+    "drop-resent": FirstOccurrences,
+    "weekly-sales": WeeklySales,
+    "hourly-sales": HourlySiteSales,
+    "over-returns": OverReturnedLines,
+}
+# How the text of a query's parameter is read, by the parameter's annotation. Any other stays text.
+_PARAMETER_TYPES = {
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "Feed": _FEEDS.__getitem__,
+}
 _ARGUMENTS = {
     "deliveries": dict(help="folder of delivered .dlm.gz files, at any depth"),
     "cleaned": dict(help="folder of the cleaned CSV files"),
     "warehouse": dict(help="folder of the stored tables"),
+    "findings": dict(help="new folder for one Parquet table per check"),
     "name": dict(help="a name that the list command shows"),
+    "stream": dict(choices=_STREAMS, help="the streaming job"),
+    "state": dict(help="the job's own folder, for its tables and its progress"),
     "data_dir": dict(help="folder of <table>.parquet tables"),
     "--batch": dict(type=int, required=True, help="number of this load; repeating a number loads nothing twice"),
     "--schema": dict(default="staging", help="catalog schema of the tables (default: staging)"),
-    "--feeds": dict(nargs="+", choices=_FEEDS, default=list(_FEEDS), metavar="FEED", help="default: all ten"),
+    "--feeds": dict(nargs="+", choices=_FEEDS, metavar="FEED", help="default: all ten"),
     "--fill": dict(choices=[policy.value for policy in FillPolicy], default="typed", help="which nulls to fill"),
     "--full": dict(action="store_true", help="rebuild every staged week, not only those with new rows"),
+    "--every": dict(help='keep running, with a batch at an interval such as "5 minutes"'),
+    "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"),
     "--output": dict(help="new folder for the result as Parquet; without it the first rows are printed"),
 }
 
@@ -41,31 +75,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     def add(name: str, run: Callable[[argparse.Namespace], None], *accepted: str) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
         for argument in accepted:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        command.set_defaults(run=run, feeds=list(_FEEDS))
 
     add("nightly", _nightly, "deliveries", "cleaned", "warehouse", "--batch", "--schema", "--fill")
     add("crawl", _crawl, "deliveries", "warehouse", "--schema")
+    add("audit", _audit, "deliveries", "findings")
     add("clean", _clean, "deliveries", "cleaned", "--feeds", "--fill")
     add("load", _load, "cleaned", "warehouse", "--batch", "--schema", "--feeds")
     add("load-new", _load_new, "deliveries", "warehouse", "--schema", "--feeds", "--fill")
     add("verify", _verify, "warehouse", "--schema")
     add("refresh", _refresh, "warehouse", "--schema", "--full")
     add("compact", _compact, "warehouse", "--schema")
-    add("query", _query, "name", "data_dir", "--output")
+    add("follow", _follow, "stream", "data_dir", "state", "--every")
+    add("query", _query, "name", "data_dir", "--set", "--output")
     add("list", _list)
     options = parser.parse_args(arguments)
+    options.feeds = [_FEEDS[name] for name in options.feeds]
     options.run(options)
 
 
 def _nightly(options: argparse.Namespace) -> None:
     """Clean, load, check and refresh in one go."""
     locations = options.deliveries, options.cleaned, options.warehouse
-    version = run_nightly(
-        _session(), *locations, batch=options.batch, schema=options.schema, policy=FillPolicy(options.fill)
-    )
-    print(f"weekly_sales is at version {version.number}")
+    policy = FillPolicy(options.fill)
+    _report(run_nightly(_session(), *locations, batch=options.batch, schema=options.schema, policy=policy))
 
 
 def _crawl(options: argparse.Namespace) -> None:
@@ -75,28 +110,36 @@ def _crawl(options: argparse.Namespace) -> None:
     crawl(lines, options.warehouse, options.schema).orderBy("file_path", "ordinal").show(200, truncate=False)
 
 
+def _audit(options: argparse.Namespace) -> None:
+    """Check delivered files for drifted headers, ragged records, and invalid or overlong cells."""
+    spark = _session()
+    lines = read_lines(spark, find_files(spark, options.deliveries))
+    for name, check in _FILE_CHECKS.items():
+        print(f"{name}: {store(check(lines), name, options.findings).count()}")
+
+
 def _clean(options: argparse.Namespace) -> None:
     """Clean delivered files into one CSV folder per feed, resuming a stopped run."""
     policy = FillPolicy(options.fill)
-    for receipt in clean_deliveries(_session(), options.deliveries, options.cleaned, _feeds(options), policy=policy):
+    for receipt in clean_deliveries(_session(), options.deliveries, options.cleaned, options.feeds, policy=policy):
         print(receipt)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load cleaned CSV folders into the staging tables."""
-    Staging(_session(), options.warehouse, options.schema, _feeds(options)).load_cleaned(options.cleaned, options.batch)
+    _staging(options).load_cleaned(options.cleaned, options.batch)
 
 
 def _load_new(options: argparse.Namespace) -> None:
     """Clean and stage the delivered files that no earlier run has taken."""
-    staging = Staging(_session(), options.warehouse, options.schema, _feeds(options))
+    staging = _staging(options)
     for feed in staging.feeds:
         print(f"{feed.name}: run {load_new_files(staging, feed, options.deliveries, FillPolicy(options.fill))}")
 
 
 def _verify(options: argparse.Namespace) -> None:
     """Show the staged row counts, ten transactions and the five newest load errors."""
-    staging = Staging(_session(), options.warehouse, options.schema)
+    staging = _staging(options)
     for feed in staging.feeds:
         print(f"{feed.name}: {staging.read(feed).count()} rows")
     staging.read(TRANSACTIONS).show(10)
@@ -105,14 +148,20 @@ def _verify(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Refresh the weekly sales table from the staging tables."""
-    version = refresh_from_staging(Staging(_session(), options.warehouse, options.schema), full=options.full)
-    print(f"weekly_sales is at version {version.number}")
+    _report(refresh_from_staging(_staging(options), full=options.full))
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the weekly sales table as one version, so that readers no longer need the older ones."""
-    version = compact_weekly_table(Staging(_session(), options.warehouse, options.schema))
-    print(f"weekly_sales is at version {version.number}")
+    _report(compact_weekly_table(_staging(options)))
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Run a streaming job on the files that its input table has gained since the last run."""
+    spark, job_type = _session(), _STREAMS[options.stream]
+    lookups = [read_table(spark, options.data_dir, CALENDAR)] if job_type is WeeklySales else []
+    job = job_type(spark, options.state, *lookups)
+    job.follow(follow_table(spark, options.data_dir, job.SOURCE), options.every).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -120,21 +169,35 @@ def _query(options: argparse.Namespace) -> None:
     query = all_queries().get(options.name)
     if query is None:
         raise SystemExit(f"There is no query {options.name}. The list command shows all names.")
-    result = query(_session(), options.data_dir)
+    parameters = dict(_parameter(query, assignment) for assignment in options.set)
+    result = query(_session(), options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _parameter(query: Callable, assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    optional = dict(list(inspect.signature(query).parameters.items())[2:])
+    try:
+        return name, _PARAMETER_TYPES.get(optional[name].annotation, str)(text)
+    except (KeyError, ValueError):
+        raise SystemExit(f"Cannot set {assignment}. The parameters are: {', '.join(optional) or 'none'}.") from None
+
+
 def _list(_options: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(all_queries().items()):
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _feeds(options: argparse.Namespace) -> list[Feed]:
-    return [_FEEDS[name] for name in options.feeds]
+def _report(version: Version) -> None:
+    print(f"weekly_sales is at version {version.number}")
+
+
+def _staging(options: argparse.Namespace) -> Staging:
+    return Staging(_session(), options.warehouse, options.schema, options.feeds)
 
 
 def _session() -> SparkSession:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -14,7 +15,7 @@ from tillroll.operators.cleaning import FillPolicy, drop_keyless, fill_missing,
 from tillroll.operators.frames import literal_rows
 from tillroll.session import in_parallel
 from tillroll.sources.csv_folders import read_csv, write_csv
-from tillroll.sources.deliveries import find_files, read_records
+from tillroll.sources.deliveries import DeliveredFile, find_files, read_records
 from tillroll.sources.folders import Folder
 from tillroll.sources.gzip_files import even_scan_tasks
 
@@ -47,24 +48,28 @@ def clean_deliveries(
     """Clean every file of ``feeds`` under ``input_root`` into ``output_root/<feed>``.
 
     A feed's folder appears only when it is complete, together with its receipt. Calling this again with
-    the same roots skips the finished feeds, so a stopped run resumes. Other deliveries or another
-    ``policy`` need a new ``output_root``, and are refused otherwise. ``workers`` feeds are cleaned at a
-    time. ``before_commit`` is called when a feed is written but not yet visible, and can hold it back by
-    raising.
+    the same roots skips the finished feeds, so a stopped run resumes. If a finished feed's files or the
+    ``policy`` have changed since, the call fails: they need a new ``output_root``. ``workers`` feeds are
+    cleaned at a time. ``before_commit`` is called when a feed is written but not yet visible, and can hold
+    it back by raising.
     """
-    files = find_files(spark, input_root)
+    delivered = find_files(spark, input_root)
     output = Folder(spark, output_root)
-    run = _begin_run(output, {"input_root": Folder(spark, input_root).qualified_path, "policy": policy.value})
+    run = _begin_run(output, input_root)
 
     def finish(feed: Feed) -> Receipt:
-        folder = output / feed.name
+        folder, files = output / feed.name, [file for file in delivered if file.belongs_to(feed)]
+        origin = {"policy": policy.value, "files": _fingerprint(files)}
         if not folder.exists():
             with folder.publishing() as draft:
                 counts = _export(read_records(spark, files, feed), feed, policy, draft.path)
                 if before_commit:
                     before_commit(feed)
-                draft.write_note("receipt", {"feed": feed.name, "run": run, **counts})
-        return Receipt(**folder.read_note("receipt"))
+                draft.write_note("receipt", {"feed": feed.name, "run": run, "origin": origin, **counts})
+        receipt = folder.read_note("receipt")
+        if receipt.pop("origin") != origin:
+            raise ValueError(f"{folder.path} was cleaned from other files or under another policy.")
+        return Receipt(**receipt)
 
     with even_scan_tasks(spark):
         return in_parallel(spark, finish, feeds, workers)
@@ -80,17 +85,18 @@ def receipt_rows(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
     return literal_rows(spark, map(asdict, receipts), schema)
 
 
-def _begin_run(output: Folder, parameters: dict[str, str]) -> int:
-    """Number this run, making sure that it continues the work of the first one."""
+def _begin_run(output: Folder, input_root: str) -> int:
     runs = (output / "_runs").create()
     run = max(runs.numbered("run"), default=0) + 1
-    if run > 1 and (first := (runs / "run1").read_note("run")) != parameters:
-        raise ValueError(f"{output.path} was begun with {first} and cannot be continued with {parameters}.")
     with (runs / f"run{run}").publishing() as draft:
-        draft.write_note("run", parameters)
+        draft.write_note("run", {"input_root": str(input_root)})
     return run
 
 
+def _fingerprint(files: Sequence[DeliveredFile]) -> str:
+    return hashlib.sha256(repr([(file.uri, file.size) for file in files]).encode()).hexdigest()
+
+
 def _export(records: DataFrame, feed: Feed, policy: FillPolicy, path: str) -> dict[str, int]:
     """Write the cleaned records, counting in the writing stage, where a retried task counts only once."""
     has_key = all_present(feed.key)

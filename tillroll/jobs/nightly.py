@@ -11,7 +11,7 @@ from tillroll.jobs import weekly
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import FillPolicy
-from tillroll.operators.rollup import on_days_of
+from tillroll.operators.rollup import pruned_to_days
 from tillroll.sources.versioned_table import Version, VersionedTable
 
 WEEKLY_SALES = "weekly_sales"
@@ -58,7 +58,7 @@ def refresh_from_staging(staging: Staging, run_time: datetime | None = None, *,
     changed = None
     if current.number > 0 and not full:
         added = staging.table(TRANSACTIONS).read(batch.number for batch in new_sales)
-        redated = on_days_of(transactions, staging.table(CALENDAR).read(batch.number for batch in new_days))
+        redated = pruned_to_days(transactions, staging.table(CALENDAR).read(batch.number for batch in new_days))
         changed = added.union(redated)
     version = weekly.refresh(table, transactions, calendar, run_time, changed=changed, batches=new_sales + new_days)
     version.publish_view(staging.name_of(WEEKLY_SALES))

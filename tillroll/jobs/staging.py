@@ -14,7 +14,7 @@ from tillroll.operators.frames import union_all
 from tillroll.session import in_parallel
 from tillroll.sources import catalog
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.folders import Folder
+from tillroll.sources.folders import Folder, literal_path
 from tillroll.sources.gzip_files import even_scan_tasks
 from tillroll.sources.tables import table_path
 
@@ -30,6 +30,7 @@ ERROR_COLUMNS = {
     "cell_value": "string",
     "rejected_row": "string",
 }
+_ERROR_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ERROR_COLUMNS.items())
 
 
 class RowCountError(RuntimeError):
@@ -48,9 +49,10 @@ class Staging:
         self.folder = Folder(spark, root)
         self.schema = schema
         self.feeds = feeds
+        self._error_folder = self.folder / "load_errors"
         catalog.create_schema(schema, self.folder)
         columns = {**ERROR_COLUMNS, "feed": "string", "batch": "bigint"}
-        catalog.create_table(self.name_of("load_errors"), columns, self.folder / "load_errors", ["feed", "batch"])
+        catalog.create_table(self.name_of("load_errors"), columns, self._error_folder, ["feed", "batch"])
         self._tables = dict(zip(feeds, in_parallel(spark, self._create_table, feeds)))
 
     def name_of(self, table: str) -> str:
@@ -65,7 +67,8 @@ class Staging:
 
     def errors(self) -> DataFrame:
         """One row per overlong cell of a rejected row. A row's first error has ``error_no`` 1."""
-        return self.spark.table(self.name_of("load_errors"))
+        reader = self.spark.read.schema(f"{_ERROR_SCHEMA}, feed string, batch bigint")
+        return reader.parquet(literal_path(self._error_folder.path))
 
     def rejected_rows(self) -> DataFrame:
         """The first error of each rejected row."""
@@ -120,8 +123,7 @@ class Staging:
             F.lit("text longer than its column").alias("reason"),
             F.to_json(F.struct(*feed.columns)).alias("rejected_row"),
         )
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in ERROR_COLUMNS.items())
-        log = BatchTable(self.spark, (self.folder / "load_errors" / f"feed={feed.name}").path, schema)
+        log = BatchTable(self.spark, (self._error_folder / f"feed={feed.name}").path, _ERROR_SCHEMA)
         log.append(errors.drop("feed"), batch)
 
     def _register(self, feed: Feed, batches: Sequence[int]) -> None:

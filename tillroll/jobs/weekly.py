@@ -16,7 +16,7 @@ from tillroll.functions.measures import TOTALS, totals
 from tillroll.functions.periods import time_literal
 from tillroll.functions.predicates import among
 from tillroll.jobs.upsert import KeyedTransactions
-from tillroll.operators.rollup import WEEKLY_GROUP, calendar_changes, on_days_of, week_ids, weekly_totals
+from tillroll.operators.rollup import WEEKLY_GROUP, calendar_changes, pruned_to_days, week_ids, weekly_totals
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.tables import WEEKLY_SCHEMA
 from tillroll.sources.versioned_table import Batch, BeforeCommit, Version, VersionedTable
@@ -123,13 +123,13 @@ def apply_calendar_change(
     """Move a table built with ``old_calendar`` to ``new_calendar``, rebuilding only weeks that gain or lose sales."""
     current = table.current()
     changes = calendar_changes(old_calendar, new_calendar)
-    weeks = week_ids(on_days_of(transactions, changes), changes)
+    weeks = week_ids(pruned_to_days(transactions, changes), changes)
     return current.overwrite(_stamped_totals(*_narrowed_to(weeks, transactions, new_calendar), run_time), weeks)
 
 
 def _narrowed_to(weeks: Sequence[int], transactions: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
     days = calendar.where(among("fsclwk_id", weeks))
-    return on_days_of(transactions, days), days
+    return pruned_to_days(transactions, days), days
 
 
 def _stamped_totals(transactions: DataFrame, calendar: DataFrame, run_time: datetime | None) -> DataFrame:

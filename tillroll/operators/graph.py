@@ -32,20 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are the least of their ``component`` themselves get no row. Every node attaches to its
     least smaller neighbour, the resulting trees shrink to their roots, and this repeats on the edges left
-    between trees. Their number at least halves every two passes.
+    between trees. Their number at least halves every two repeats.
     """
-    components = edges.select("node", "neighbour").toDF("node", "component").limit(0)
-    while True:
-        downward = edges.where("node <> neighbour").select(
-            F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
-        )
-        edges = store(downward.distinct(), "edges")
-        if edges.isEmpty():
-            return components
-        trees = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
-        roots = _final_pointers(trees).select("node", "ancestor")
-        edges = _replace_by_root(_replace_by_root(edges, "node", roots), "neighbour", roots)
-        components = store(_replace_by_root(components, "component", roots).union(roots), "components")
+    downward = edges.where("node <> neighbour").select(
+        F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
+    )
+    edges = store(downward.distinct(), "edges")
+    if edges.isEmpty():
+        return edges.toDF("node", "component")
+    trees = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
+    roots = _final_pointers(trees).select("node", F.col("ancestor").alias("component"))
+    joined_trees = connected_components(_relabel(_relabel(edges, "node", roots), "neighbour", roots))
+    return store(_relabel(roots, "component", joined_trees).union(joined_trees), "components")
 
 
 def _first_pointers(links: DataFrame) -> DataFrame:
@@ -82,6 +80,7 @@ def _jump(walking: DataFrame, pointers: DataFrame) -> DataFrame:
     )
 
 
-def _replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = join_lookup(rows, roots.toDF(column, "root"), [column])
-    return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)
+def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their component, where they have one."""
+    joined = join_lookup(rows, components.toDF(column, "label"), [column])
+    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)

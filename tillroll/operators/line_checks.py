@@ -35,7 +35,7 @@ def ragged_records(lines: DataFrame) -> DataFrame:
     """The records that have more or fewer cells than their feed declares."""
     found, declared = F.size("cells"), F.size(declared_names())
     return (
-        _suspect_records(lines)
+        with_cells(lines_of(lines).where(IS_RECORD))
         .where(found != declared)
         .select(
             "file_path",
@@ -72,8 +72,8 @@ def overlong_delivered_cells(lines: DataFrame) -> DataFrame:
     records = _suspect_records(lines).withColumns({f"cell_{place}": cell_at("cells", place) for place in key_positions})
 
     def has_valid_key(feed: Feed) -> Column:
-        values = [parse(f"cell_{place}", field.type) for place, field in enumerate(feed.fields) if field.name in feed.key]
-        return reduce(and_, map(F.isnotnull, values))
+        key_types = {place: field.type for place, field in enumerate(feed.fields) if field.name in feed.key}
+        return reduce(and_, (F.isnotnull(parse(f"cell_{place}", data_type)) for place, data_type in key_types.items()))
 
     return (
         _declared_cells(records.where(_by_feed(has_valid_key)))
@@ -100,8 +100,8 @@ def _sound_cell(field: Field) -> str:
         return rf'[^|"]{{0,{field.max_length}}}+'
     if kind_of(field.type) == "decimal":
         precision, scale = map(int, re.findall(r"\d+", field.type))
-        return rf"(?:-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?)?"
-    return f"(?:{_SAFE_TEXT[field.type]})?"
+        return rf"(?:-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?+)?+"
+    return f"(?:{_SAFE_TEXT[field.type]})?+"
 
 
 def _declared_cells(records: DataFrame) -> DataFrame:

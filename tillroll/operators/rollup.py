@@ -15,6 +15,7 @@ from tillroll.operators.frames import distinct_periods
 from tillroll.operators.joins import having_keys, join_lookup
 
 WEEKLY_GROUP = ("pos_site_id", "sku_id", "fsclwk_id", "price_substate_id", "type")
+MAX_LISTED_DAYS = 4_000
 
 _DAY_AND_WEEK = ["fscldt_id", "fsclwk_id"]
 
@@ -51,12 +52,16 @@ def week_ids(transactions: DataFrame, calendar: DataFrame) -> list[int]:
     return distinct_periods(weeks_of(transactions, calendar), "fsclwk_id")
 
 
-def on_days_of(transactions: DataFrame, days: DataFrame) -> DataFrame:
-    """The transactions whose fiscal day occurs in ``days``.
+def pruned_to_days(transactions: DataFrame, days: DataFrame) -> DataFrame:
+    """At least those transactions whose fiscal day occurs in ``days``.
 
-    As a list of values the days reach the scan, which then skips the row groups of all other days.
+    As a list of values the days reach the scan, which then skips the row groups of all other days. With
+    too many days to list there is nothing to gain, and all transactions are returned.
     """
-    return transactions.where(among("fscldt_id", distinct_periods(days, "fscldt_id")))
+    listed = days.select("fscldt_id").distinct().take(MAX_LISTED_DAYS + 1)
+    if len(listed) > MAX_LISTED_DAYS:
+        return transactions
+    return transactions.where(among("fscldt_id", (row.fscldt_id for row in listed)))
 
 
 def calendar_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.constants import constant
 from tillroll.functions.measures import total
 from tillroll.functions.predicates import all_present
 from tillroll.operators.clustering import cluster_profiles
@@ -21,25 +20,27 @@ def site_clusters(spark: SparkSession, data_dir: str, clusters: int = 5, seed: i
     sales = star.look_up(star.transactions.where("sales_units > 0"), "dept_id").where(all_present(site_department))
     counts = store(sales.groupBy(site_department).count(), "site_departments")
     departments = sorted(row.dept_id for row in counts.select("dept_id").distinct().collect())
-    profile = _shares(F.col("count"), F.col("dept_id"), departments)
-    profiles = counts.groupBy("pos_site_id").agg(F.sum("count").alias("row_count"), profile.alias("profile"))
+
+    # A site has one entry per department, the top level of the product hierarchy.
+    lines_by_department = F.map_from_entries(F.collect_list(F.struct("dept_id", "count")))
+    sites = counts.groupBy("pos_site_id").agg(F.sum("count").alias("row_count"), lines_by_department.alias("lines"))
+    shares = F.transform(
+        constant(departments, "array<bigint>"),
+        lambda department: F.zeroifnull(F.try_element_at("lines", department)) / F.col("row_count"),
+    )
+    profiles = sites.withColumn("profile", shares).drop("lines")
     return cluster_profiles(profiles, clusters, tolerance=0.0005, starts=4, seed=seed)
 
 
 def sku_season_clusters(spark: SparkSession, data_dir: str, clusters: int = 8, seed: int = 42) -> DataFrame:
     """Group all SKUs by the share of their units sold in each month of the fiscal year."""
     star = Star.at(spark, data_dir)
-    profile = _shares((F.col("sales_units") * 100).cast("bigint"), F.col("fsclmoy"), range(1, 13))
+    month, weight = F.col("fsclmoy"), (F.col("sales_units") * 100).cast("bigint")
+    shares = [F.sum(F.when(month == number, weight).otherwise(0)) / F.sum(weight) for number in range(1, 13)]
     profiles = (
         star.look_up(star.transactions.where("sales_units > 0 AND sku_id IS NOT NULL"), "fsclmoy")
-        .where("fsclmoy BETWEEN 1 AND 12")
+        .where(month.between(1, 12))
         .groupBy("sku_id")
-        .agg(total("sales_units").alias("sold_units"), profile.alias("profile"))
+        .agg(total("sales_units").alias("sold_units"), F.array(shares).alias("profile"))
     )
     return cluster_profiles(profiles, clusters, tolerance=0.005, starts=3, seed=seed)
-
-
-def _shares(weight: Column, axis: Column, values: Iterable[int]) -> Column:
-    """The aggregate that gives a group's share of ``weight`` under each of the ``values`` of ``axis``."""
-    shares = [F.sum(F.when(axis == value, weight).otherwise(0)) / F.sum(weight) for value in values]
-    return F.array(*shares).cast("array<double>")

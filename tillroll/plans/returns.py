@@ -31,7 +31,8 @@ def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("date").alias("sale_date"), F.min("pos_site_id").alias("sale_site_id"))
         .withColumn("is_found", F.lit(True))
     )
-    status = F.when(F.col("is_found"), "matched").when(all_present(ORIGINAL_LINE), "not_found").otherwise("no_reference")
+    names_a_line = all_present(ORIGINAL_LINE)
+    status = F.when(F.col("is_found"), "matched").when(names_a_line, "not_found").otherwise("no_reference")
     return join_large_lookup(returns, sales, ORIGINAL_LINE).select(
         *LINE,
         *ORIGINAL_LINE,

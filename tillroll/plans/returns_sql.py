@@ -53,4 +53,5 @@ ORDER_FAMILIES = f"""
         SELECT other, origin FROM reached JOIN links ON one = order_id WHERE origin < other)
     SELECT order_id, family_id, count(*) OVER (PARTITION BY family_id) AS family_orders,
         sum(dollars) OVER (PARTITION BY family_id)::DECIMAL(18,2) AS family_dollars
-    FROM (SELECT order_id, min(origin) AS family_id FROM reached GROUP BY order_id) JOIN sales_orders USING (order_id)"""
+    FROM (SELECT order_id, min(origin) AS family_id FROM reached GROUP BY order_id)
+    JOIN sales_orders USING (order_id)"""

@@ -150,8 +150,9 @@ def site_feed_gaps(spark: SparkSession, data_dir: str, min_days: int = 3) -> Dat
     site_days = star.transactions.select("pos_site_id", "fscldt_id").distinct()
     active = star.look_up(site_days, "date", skewed=False).where(all_present(["pos_site_id", "date"]))
     previous_day = F.lag("date").over(Window.partitionBy("pos_site_id").orderBy("date"))
+    first_silent, last_silent = F.date_add(previous_day, 1), F.date_sub("date", 1)
     return (
-        active.select("pos_site_id", F.date_add(previous_day, 1).alias("gap_start"), F.date_sub("date", 1).alias("gap_end"))
+        active.select("pos_site_id", first_silent.alias("gap_start"), last_silent.alias("gap_end"))
         .withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1)
         .where(F.col("gap_days") >= max(min_days, 1))
     )

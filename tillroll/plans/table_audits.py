@@ -84,7 +84,7 @@ def pk_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids in the facts that match no hierarchy row or several, so that a join would lose or copy rows."""
     star = Star.at(spark, data_dir)
-    reference = ["column_name", "id_value"]
+    column_and_id = ["column_name", "id_value"]
 
     def used_ids(feed: Feed) -> DataFrame:
         foreign_keys = [FOREIGN_KEYS[hierarchy] for hierarchy in POINTS_TO[feed]]
@@ -94,13 +94,13 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         return counts.select(feed_name(feed), column_name, "id_value", "fact_rows")
 
     def listed_ids(hierarchy: Feed) -> DataFrame:
-        return star.keyed_rows(hierarchy).unpivot([], None, *reference)
+        return star.keyed_rows(hierarchy).unpivot([], None, *column_and_id)
 
-    listed = union_all(map(listed_ids, POINTS_TO[TRANSACTIONS])).groupBy(reference).count()
+    listed = union_all(map(listed_ids, POINTS_TO[TRANSACTIONS])).groupBy(column_and_id).count()
     return (
         union_all(map(used_ids, FACTS))
-        .join(listed, reference, "left")
-        .select("feed", *reference, F.zeroifnull("count").alias("hierarchy_rows"), "fact_rows")
+        .join(listed, column_and_id, "left")
+        .select("feed", *column_and_id, F.zeroifnull("count").alias("hierarchy_rows"), "fact_rows")
         .where("hierarchy_rows <> 1")
     )
 

@@ -31,6 +31,7 @@ class OverReturnedLines:
     a batch settles just those lines. Resent rows count once, with their greatest units.
     """
 
+    SOURCE = TRANSACTIONS.name
     COLUMNS = (*LINE, *ORIGINAL_LINE, "sales_units")
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,5 +72,5 @@ def stream_over_returned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     A return that comes before its sale lists the line until the sale arrives.
     """
     job = OverReturnedLines(spark, work_folder(spark, "over_returned_lines"))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, job.COLUMNS)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, job.SOURCE, job.COLUMNS)).awaitTermination()
     return job.listed.read()

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import work_folder
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import SCHEMAS, read_table, table_path
 
 MIN_ROWS_PER_FILE = 30_000
+MAX_FILES_PER_BATCH = 10_000
 
 
 def start(
@@ -25,10 +26,16 @@ def start(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stream of the files that are in a table's folder or are added to it later."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return reader.parquet(table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:
-    """Read ``columns`` of a stored table as a stream of about ``batches`` micro-batches.
+    """Replay ``columns`` of a stored table as a stream of about ``batches`` micro-batches.
 
     A file source never splits a file between batches, so a table of too few files is first cut into
     enough of them to give every core a file of each batch.

@@ -11,7 +11,7 @@ from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless, fill_missing, to_declared_types
 from tillroll.operators.constraints import has_overlong_text
 from tillroll.operators.frames import union_all
-from tillroll.operators.rollup import on_days_of
+from tillroll.operators.rollup import pruned_to_days
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.landing import IS_RECORD, as_declared_columns, lines_of
@@ -22,6 +22,8 @@ from tillroll.streaming.runner import start, stream_table
 class TransactionIngest:
     """Turns a stream of landing lines into ``staged`` transactions. All other records go to ``quarantine``."""
 
+    SOURCE = "landing_lines"
+
     def __init__(self, spark: SparkSession, root: str):
         origin = "file_path string, line_no bigint"
         self.root = root
@@ -53,6 +55,8 @@ class FirstOccurrences:
     fiscal days. A correction differs in some column and is passed on.
     """
 
+    SOURCE = TRANSACTIONS.name
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         self.passed = BatchTable(spark, f"{root}/passed", unparsed_schema(TRANSACTIONS))
@@ -62,7 +66,7 @@ class FirstOccurrences:
         return start(keyed, self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        earlier = on_days_of(self.passed.read(), rows).withColumn("was_passed", F.lit(True))
+        earlier = pruned_to_days(self.passed.read(), rows).withColumn("was_passed", F.lit(True))
         passes = union_all([rows, earlier]).groupBy(TRANSACTIONS.columns).agg(F.count("was_passed").alias("passes"))
         self.passed.append(passes.where("passes = 0").drop("passes").sortWithinPartitions("fscldt_id"), batch)
 
@@ -73,12 +77,12 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     Records without a key or with overlong text go to a quarantine table, with the reason and their raw text.
     """
     job = TransactionIngest(spark, work_folder(spark, "transaction_ingest"))
-    job.follow(stream_table(spark, data_dir, "landing_lines")).awaitTermination()
+    job.follow(stream_table(spark, data_dir, job.SOURCE)).awaitTermination()
     return job.staged.read()
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and return each different one once: resent copies go, corrections stay."""
     job = FirstOccurrences(spark, work_folder(spark, "first_occurrences"))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, TRANSACTIONS.columns)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, job.SOURCE, TRANSACTIONS.columns)).awaitTermination()
     return job.passed.read()

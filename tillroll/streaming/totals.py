@@ -28,6 +28,7 @@ _HOURLY_SCHEMA = (
 class WeeklySales:
     """Adds each micro-batch to the weeks of the weekly sales ``table`` that it touches."""
 
+    SOURCE = TRANSACTIONS.name
     COLUMNS = ("fscldt_id", "pos_site_id", "sku_id", "price_substate_id", "type", *AMOUNTS)
 
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame):
@@ -45,6 +46,7 @@ class WeeklySales:
 class HourlySiteSales:
     """Keeps ``table`` at each site's sales per hour of till time, rewriting only the months a batch touches."""
 
+    SOURCE = TRANSACTIONS.name
     COLUMNS = ("pos_site_id", "dt", "sales_units", "sales_dollars")
 
     def __init__(self, spark: SparkSession, root: str):
@@ -82,7 +84,7 @@ def _hourly_totals(rows: DataFrame) -> DataFrame:
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into an empty weekly sales table, and return it when they are through."""
     job = WeeklySales(spark, work_folder(spark, "streamed_weeks"), read_table(spark, data_dir, CALENDAR))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, job.COLUMNS)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, job.SOURCE, job.COLUMNS)).awaitTermination()
     return job.table.read().drop("last_updated")
 
 
@@ -92,5 +94,5 @@ def stream_hourly_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Hours are those of the till time in UTC. Rows without a site or a valid till time are left out.
     """
     job = HourlySiteSales(spark, work_folder(spark, "streamed_hours"))
-    job.follow(stream_table(spark, data_dir, TRANSACTIONS.name, job.COLUMNS)).awaitTermination()
+    job.follow(stream_table(spark, data_dir, job.SOURCE, job.COLUMNS)).awaitTermination()
     return job.table.read().drop("month")
