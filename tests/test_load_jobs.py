@@ -116,11 +116,13 @@ def test_the_steps_of_a_night_also_run_one_by_one(spark, inbox, tmp_path, capsys
     main(["verify", warehouse, *schema])
     main(["refresh", warehouse, *schema])
     main(["compact", warehouse, *schema])
+    main(["sql", warehouse, f"SELECT sum(total_sales_dollars) || ' sold' FROM {schema[1]}.weekly_sales", *schema])
     main(["query", "price_state_mix", warehouse, "--output", report])
     main(["list"])
     printed = capsys.readouterr().out
-    for expected in ("fact_transactions: 2 rows", "text longer than its column", "version 2", "sales_cube: Give"):
+    for expected in ("fact_transactions: 2 rows", "text longer than its column", "version 1", "version 2"):
         assert expected in printed
+    assert "20.00 sold" in printed and "sales_cube: Give" in printed
     assert bag(spark.read.parquet(report), "fsclwk_id", "total_sales_dollars") == Counter([(11, 20)])
 
 

@@ -7,13 +7,13 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.feeds import ALL_FEEDS, CALENDAR, TRANSACTIONS
 from tillroll.jobs.crawl import crawl
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.new_files import load_new_files
-from tillroll.jobs.nightly import compact_weekly_table, refresh_from_staging, run_nightly
+from tillroll.jobs.nightly import compact_weekly_table, publish_weekly_view, refresh_from_staging, run_nightly
 from tillroll.jobs.staging import Staging
 from tillroll.operators import headers, line_checks
 from tillroll.operators.cleaning import FillPolicy
@@ -55,6 +55,7 @@ _ARGUMENTS = {
     "warehouse": dict(help="folder of the stored tables"),
     "findings": dict(help="new folder for one Parquet table per check"),
     "name": dict(help="a name that the list command shows"),
+    "statement": dict(help="Spark SQL, with tables named as in staging.fact_transactions"),
     "stream": dict(choices=_STREAMS, help="the streaming job"),
     "state": dict(help="the job's own folder, for its tables and its progress"),
     "data_dir": dict(help="folder of <table>.parquet tables"),
@@ -88,6 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("verify", _verify, "warehouse", "--schema")
     add("refresh", _refresh, "warehouse", "--schema", "--full")
     add("compact", _compact, "warehouse", "--schema")
+    add("sql", _sql, "warehouse", "statement", "--schema", "--output")
     add("follow", _follow, "stream", "data_dir", "state", "--every")
     add("query", _query, "name", "data_dir", "--set", "--output")
     add("list", _list)
@@ -156,6 +158,13 @@ def _compact(options: argparse.Namespace) -> None:
     _report(compact_weekly_table(_staging(options)))
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run SQL on the staging tables, the load errors and the weekly sales."""
+    staging = _staging(options)
+    publish_weekly_view(staging)
+    _write_or_show(staging.spark.sql(options.statement), options.output)
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that its input table has gained since the last run."""
     spark, job_type = _session(), _STREAMS[options.stream]
@@ -170,11 +179,7 @@ def _query(options: argparse.Namespace) -> None:
     if query is None:
         raise SystemExit(f"There is no query {options.name}. The list command shows all names.")
     parameters = dict(_parameter(query, assignment) for assignment in options.set)
-    result = query(_session(), options.data_dir, **parameters)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _write_or_show(query(_session(), options.data_dir, **parameters), options.output)
 
 
 def _parameter(query: Callable, assignment: str) -> tuple[str, object]:
@@ -192,6 +197,13 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _write_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _report(version: Version) -> None:
     print(f"weekly_sales is at version {version.number}")
 

@@ -49,6 +49,10 @@ class Feed:
     def limited_fields(self) -> list[Field]:
         return [field for field in self.fields if field.max_length]
 
+    @property
+    def text_limits(self) -> dict[str, int]:
+        return {field.name: field.max_length for field in self.limited_fields}
+
 
 def _id(name: str) -> Field:
     return Field(name, "bigint")

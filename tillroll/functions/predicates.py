@@ -1,6 +1,6 @@
 """Conditions over several columns, values or cases."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def null_count(columns: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({column} IS NULL)" for column in columns) or "0")
 
 
+def any_longer_than(limits: Mapping[str, int]) -> Column:
+    """Whether any of the text columns has more code points than its limit."""
+    return F.expr(" OR ".join(f"length({column}) > {int(limit)}" for column, limit in limits.items()) or "false")
+
+
 def among(column: str, numbers: Iterable[int | None]) -> Column:
     """Whether ``column`` is one of the whole ``numbers``. Unlike in ``isin``, ``None`` matches null."""
     return F.expr(among_sql(column, numbers))

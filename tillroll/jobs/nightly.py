@@ -60,14 +60,19 @@ def refresh_from_staging(staging: Staging, run_time: datetime | None = None, *,
         added = staging.table(TRANSACTIONS).read(batch.number for batch in new_sales)
         redated = pruned_to_days(transactions, staging.table(CALENDAR).read(batch.number for batch in new_days))
         changed = added.union(redated)
-    version = weekly.refresh(table, transactions, calendar, run_time, changed=changed, batches=new_sales + new_days)
-    version.publish_view(staging.name_of(WEEKLY_SALES))
-    return version
+    weekly.refresh(table, transactions, calendar, run_time, changed=changed, batches=new_sales + new_days)
+    return publish_weekly_view(staging)
 
 
 def compact_weekly_table(staging: Staging) -> Version:
     """Fold the weeks that many refreshes left in as many folders into one, and point the view at it."""
-    version = weekly_table(staging).compact()
+    weekly_table(staging).compact()
+    return publish_weekly_view(staging)
+
+
+def publish_weekly_view(staging: Staging) -> Version:
+    """Point the view ``<schema>.weekly_sales`` at the table's current version, and return that version."""
+    version = weekly_table(staging).current()
     version.publish_view(staging.name_of(WEEKLY_SALES))
     return version
 

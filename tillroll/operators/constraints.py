@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.feeds import Feed, Field
+from tillroll.feeds import Feed
+from tillroll.functions.constants import constant
+from tillroll.functions.predicates import any_longer_than
 from tillroll.operators.cleaning import drop_keyless
 from tillroll.operators.frames import union_all
 
@@ -26,23 +26,31 @@ def row_key(feed: Feed) -> Column:
 
 def has_overlong_text(feed: Feed) -> Column:
     """Whether a row has text beyond its declared limit, measured in code points with spaces counted."""
-    return reduce(or_, (F.length(field.name) > field.max_length for field in feed.limited_fields), F.lit(False))
+    return any_longer_than(feed.text_limits)
 
 
 def overlong_cells(rows: DataFrame, feed: Feed, *keep: Column | str) -> DataFrame:
     """One row per cell that is too long for its column. ``error_no`` counts them from 1 within a row."""
-
-    def measured(field: Field) -> Column:
-        return F.struct(F.lit(field.name), F.lit(field.max_length), F.length(field.name), field.name).cast(
-            "struct<column_name string, max_length int, value_length int, cell_value string>"
-        )
-
-    cells = F.array(*map(measured, feed.limited_fields))
-    overlong = F.filter(cells, lambda cell: cell.value_length > cell.max_length)
+    limits = feed.text_limits
+    cells = F.arrays_zip(
+        constant(list(limits), "array<string>").alias("column_name"),
+        constant(list(limits.values()), "array<int>").alias("max_length"),
+        F.array(*limits).alias("cell_value"),
+    )
+    overlong = F.filter(cells, lambda cell: F.length(cell.cell_value) > cell.max_length)
     return (
         rows.where(has_overlong_text(feed))
-        .select("*", F.posexplode(overlong).alias("position", "cell"))
-        .select(feed_name(feed), row_key(feed), "cell.*", (F.col("position") + 1).alias("error_no"), *keep)
+        .select("*", F.posexplode(overlong).alias("place", "cell"))
+        .select(
+            feed_name(feed),
+            row_key(feed),
+            "cell.column_name",
+            "cell.max_length",
+            F.length("cell.cell_value").alias("value_length"),
+            "cell.cell_value",
+            (F.col("place") + 1).alias("error_no"),
+            *keep,
+        )
     )
 
 

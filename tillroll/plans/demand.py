@@ -35,14 +35,14 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star.at(spark, data_dir)
     style_week = ["cat_id", "styl_id", "fsclwk_id"]
     sales = star.transactions.where("sales_units > 0 AND sales_dollars > 0 AND discount_dollars >= 0")
-    observations = star.look_up(sales, *style_week).where(all_present(style_week)).groupBy(style_week)
+    known = star.look_up(sales, *style_week).where(all_present(style_week))
+    observations = known.groupBy(style_week).agg(*sales_totals())
 
     paid = F.col("total_sales_dollars")
     log_units, log_price = F.ln("total_sales_units"), F.ln(ratio(paid, paid + F.col("total_discount_dollars")))
     slope = F.when(F.sum("xx") >= MIN_PRICE_VARIATION, F.try_divide(F.sum("xy"), F.sum("xx")))
     return (
-        observations.agg(*sales_totals())
-        .groupBy("cat_id", "styl_id")
+        observations.groupBy("cat_id", "styl_id")
         .agg(
             F.count("*").alias("weeks"),
             F.regr_sxx(log_units, log_price).alias("xx"),

@@ -53,9 +53,10 @@ def _members(products: DataFrame, level: str, parent_level: str | None) -> DataF
     parent = f"{parent_level}_id" if parent_level else F.lit(None).cast("bigint")
     stated = products.select(f"{level}_id", f"{level}_label", parent, "sku_id")
     stated = stated.toDF("member_id", "label", "parent", "sku").where("member_id IS NOT NULL")
-    counts = stated.groupingSets([("member_id", column) for column in ("label", "parent", "sku")], *stated.columns)
+    member_values = [("member_id", column) for column in ("label", "parent", "sku")]
     return (
-        counts.count()
+        stated.groupingSets(member_values, *stated.columns)
+        .count()
         .groupBy("member_id")
         .agg(
             most_stated("label").alias("member_label"),
