@@ -124,9 +124,9 @@ def stated_result(query: Callable) -> str | None:
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, in their last digits."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]

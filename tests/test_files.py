@@ -53,7 +53,7 @@ def test_files_and_their_lines_give_the_same_records(spark, tmp_path):
     for folder in ("one", "two"):
         deliver(tmp_path / folder / HOLIDAYS.file_name, *texts)
         os.utime(tmp_path / folder / HOLIDAYS.file_name, (0, 86_400))
-    lines = read_lines(spark, find_files(spark, str(tmp_path)))
+    lines = read_lines(spark, str(tmp_path))
     assert bag(lines) == Counter(
         (f"{folder}/{HOLIDAYS.file_name}", number, text, datetime(1970, 1, 2))
         for folder in ("one", "two")

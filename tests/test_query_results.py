@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, stated_result
@@ -25,23 +27,41 @@ SIZE_DEPENDENT = [
     "ingest_by_header",
     "weekly_sales_refresh_diff",
     "stream_over_returned_lines",
+    "stream_drop_resent_rows",
 ]
 
 
+def run_side_by_side(spark, data, request) -> dict:
+    """The outcome of each query that a selected test takes from this fixture. One alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data.path).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, awkward, request):
+    return run_side_by_side(spark, awkward, request)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty, request):
+    return run_side_by_side(spark, empty, request)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_on_awkward_rows(spark, awkward, name):
+def test_result_on_awkward_rows(on_awkward_rows, awkward, name):
     expected = awkward.table(stated_result(QUERIES[name]))
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward.path), expected)
+    assert_same_rows(on_awkward_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_on_empty_tables(spark, empty, name):
-    result, sql = QUERIES[name](spark, empty.path), stated_result(QUERIES[name])
+def test_result_on_empty_tables(on_empty_tables, empty, name):
+    result, sql = on_empty_tables[name].result(), stated_result(QUERIES[name])
     if sql:
         assert_same_rows(result, empty.table(sql))
     else:
-        assert result.isEmpty()
+        assert result.num_rows == 0
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

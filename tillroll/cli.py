@@ -19,7 +19,7 @@ from tillroll.operators import headers, line_checks
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.queries import all_queries
 from tillroll.session import session_builder
-from tillroll.sources.deliveries import find_files, read_lines
+from tillroll.sources.deliveries import read_lines
 from tillroll.sources.tables import read_table, store
 from tillroll.sources.versioned_table import Version
 from tillroll.streaming.over_returns import OverReturnedLines
@@ -107,15 +107,13 @@ def _nightly(options: argparse.Namespace) -> None:
 
 def _crawl(options: argparse.Namespace) -> None:
     """Infer the columns of delivered files and record them in the catalog."""
-    spark = _session()
-    lines = read_lines(spark, find_files(spark, options.deliveries))
+    lines = read_lines(_session(), options.deliveries)
     crawl(lines, options.warehouse, options.schema).orderBy("file_path", "ordinal").show(200, truncate=False)
 
 
 def _audit(options: argparse.Namespace) -> None:
     """Check delivered files for drifted headers, ragged records, and invalid or overlong cells."""
-    spark = _session()
-    lines = read_lines(spark, find_files(spark, options.deliveries))
+    lines = read_lines(_session(), options.deliveries)
     for name, check in _FILE_CHECKS.items():
         print(f"{name}: {store(check(lines), name, options.findings).count()}")
 

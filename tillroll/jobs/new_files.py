@@ -8,8 +8,9 @@ from tillroll.feeds import Feed
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import FillPolicy, clean
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, file_rows, find_files, read_records
+from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, list_files, read_records
 from tillroll.sources.gzip_files import even_scan_tasks
+from tillroll.sources.landing import file_name
 
 
 def load_new_files(staging: Staging, feed: Feed, input_root: str, policy: FillPolicy = FillPolicy.TYPED) -> int:
@@ -21,7 +22,7 @@ def load_new_files(staging: Staging, feed: Feed, input_root: str, policy: FillPo
     spark = staging.spark
     ledger, table = _ledger(staging, feed), staging.table(feed)
     run = max([0, *ledger.batches(), *table.batches()]) + 1
-    delivered = file_rows(spark, [file for file in find_files(spark, input_root) if file.belongs_to(feed)])
+    delivered = list_files(spark, input_root).where(file_name() == feed.file_name)
     ledger.append(delivered.join(ledger.read(), "file_path", "left_anti"), run)
     for batch in sorted(set(ledger.batches()) - set(table.batches())):
         files = [DeliveredFile(*entry) for entry in ledger.read([batch]).collect()]

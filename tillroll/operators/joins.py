@@ -25,7 +25,7 @@ def join_lookup(
     aggregated to a bounded number of rows per key; that saves the pass that looks for frequent keys.
     """
     keys = list(keys)
-    if estimated_bytes(lookup) <= broadcast_limit(lookup.sparkSession):
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     return _salted_join(facts, lookup, keys, how) if skewed else facts.join(lookup, keys, how)
 
@@ -43,6 +43,16 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def pruned_to_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose key occurs in ``others``. The rest go only if that needs no shuffle of them."""
+    wanted = others.select(*keys).distinct()
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     tasks = shuffle_partitions(facts.sparkSession)
     key_types = dict(facts.dtypes)

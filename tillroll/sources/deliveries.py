@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from urllib.parse import unquote, unquote_plus
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
 from tillroll.functions.periods import in_utc
-from tillroll.operators.frames import literal_rows
 from tillroll.operators.joins import join_lookup
 from tillroll.sources import gzip_files
 from tillroll.sources.folders import Folder, literal_path
@@ -28,7 +26,7 @@ MAX_CELLS_PER_LINE = 250_000
 
 FILE_SCHEMA = "file_path string, uri string, size bigint"
 
-_RESTORED_PART = re.compile(r"file_path=([^/]+)/part=[^/]+/[^/]+")
+_RESTORED_PART = r"^file_path=([^/]+)/part=[^/]+/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -47,23 +45,19 @@ class DeliveredFile:
         return posixpath.basename(self.file_path) == feed.file_name
 
 
-def find_files(spark: SparkSession, root: str) -> list[DeliveredFile]:
-    """List the files at any depth under ``root``, without opening them."""
-    prefix = Folder(spark, root).qualified_path + "/"
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path``, ``uri`` and ``size`` of the files at any depth under ``root``. None is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
-    return [
-        DeliveredFile(_delivery_name(path.removeprefix(prefix)), uri, size)
-        for path, uri, size in sorted(listing.select("path", "_metadata.file_path", "length").collect())
-    ]
-
+    relative_path = F.substr("path", F.lit(len(Folder(spark, root).qualified_path.rstrip("/")) + 2))
+    # The name of a restored part is encoded twice: by restore_files, and by Spark as a partition value.
+    restored_from = F.url_decode(F.url_decode(F.regexp_extract(relative_path, _RESTORED_PART, 1)))
+    file_path = F.when(restored_from != "", restored_from).otherwise(relative_path)
+    return listing.select(file_path, "_metadata.file_path", "length").toDF("file_path", "uri", "size")
 
-def _delivery_name(relative_path: str) -> str:
-    part = _RESTORED_PART.fullmatch(relative_path)
-    return unquote_plus(unquote(part[1])) if part else relative_path
 
-
-def file_rows(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
-    return literal_rows(spark, map(asdict, files), FILE_SCHEMA)
+def find_files(spark: SparkSession, root: str) -> list[DeliveredFile]:
+    """:func:`list_files` as a list, from which to pick the paths of a scan."""
+    return [DeliveredFile(*row) for row in sorted(list_files(spark, root).collect())]
 
 
 def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed) -> DataFrame:
@@ -85,9 +79,9 @@ def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed
     return records.union(scan(outsized).hint("rebalance")) if outsized else records
 
 
-def read_lines(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
-    """Whole gzip ``files`` as landing lines, for the audits. ``landed_at`` is a file's modification time."""
-    text = spark.read.text([file.read_path for file in files if file.uri.endswith(".gz")]).select(
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The gzip files under ``root`` as landing lines, for the audits. ``landed_at`` is a file's modification time."""
+    text = spark.read.text(literal_path(root), pathGlobFilter="*.gz", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
@@ -95,7 +89,7 @@ def read_lines(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame
     )
     # A gzip file is read in one go, so its positions are consecutive. They are stored to keep them fixed.
     numbered = store(text, "numbered_lines")
-    starts = numbered.groupBy("uri").agg(F.min("position").alias("start")).join(file_rows(spark, files), "uri")
+    starts = numbered.groupBy("uri").agg(F.min("position").alias("start")).join(list_files(spark, root), "uri")
     return join_lookup(numbered, store(starts, "file_starts"), ["uri"]).selectExpr(
         "file_path", "position - start + 1 AS line_no", "line_text", "landed_at"
     )

@@ -52,9 +52,15 @@ class VersionedTable:
         self.empty_query = f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0"
         self.empty = spark.sql(self.empty_query)
         self.typed_columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.empty.dtypes]
+        self._last_seen = max(self.folder.numbered("v"), default=0)
 
     def current(self) -> Version:
-        return self.version(max(self.folder.numbered("v"), default=0))
+        """The latest version. Numbers have no gaps, so a long-running stream need not list its history again."""
+        number = self._last_seen
+        while self.version_folder(number + 1).exists():
+            number += 1
+        self._last_seen = number
+        return self.version(number)
 
     def version(self, number: int) -> Version:
         """The table as commit ``number`` left it. Version 0 is the empty table."""

@@ -11,6 +11,7 @@ from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless, fill_missing, to_declared_types
 from tillroll.operators.constraints import has_overlong_text
 from tillroll.operators.frames import union_all
+from tillroll.operators.joins import pruned_to_keys
 from tillroll.operators.rollup import pruned_to_days
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
@@ -52,7 +53,7 @@ class FirstOccurrences:
     """Appends each different transaction to ``passed`` once, however late its copies come.
 
     Copies agree in every declared column, so a batch is compared only with the stored rows of its own
-    fiscal days. A correction differs in some column and is passed on.
+    fiscal days and orders. A correction differs in some column and is passed on.
     """
 
     SOURCE = TRANSACTIONS.name
@@ -66,8 +67,11 @@ class FirstOccurrences:
         return start(keyed, self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        earlier = pruned_to_days(self.passed.read(), rows).withColumn("was_passed", F.lit(True))
-        passes = union_all([rows, earlier]).groupBy(TRANSACTIONS.columns).agg(F.count("was_passed").alias("passes"))
+        earlier = self.passed.read()
+        if not earlier.isEmpty():
+            earlier = pruned_to_keys(pruned_to_days(earlier, rows), rows, ["order_id"])
+        both = union_all([rows, earlier.withColumn("was_passed", F.lit(True))])
+        passes = both.groupBy(TRANSACTIONS.columns).agg(F.count("was_passed").alias("passes"))
         self.passed.append(passes.where("passes = 0").drop("passes").sortWithinPartitions("fscldt_id"), batch)
 
 
