@@ -17,6 +17,7 @@ from tillroll.jobs.nightly import refresh_from_staging, run_nightly
 from tillroll.jobs.staging import RowCountError, Staging
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.session import unique_name
+from tillroll.sources.deliveries import list_files
 
 HEADER = "|".join(TRANSACTIONS.columns)
 TOO_LONG = "x" * 51
@@ -87,7 +88,7 @@ def test_a_refresh_rebuilds_only_weeks_with_new_sales_or_new_calendar_days(spark
         deliver(tmp_path / "in" / str(number) / TRANSACTIONS.file_name, HEADER, *sales)
         deliver(tmp_path / "in" / str(number) / CALENDAR.file_name, "header", *days)
         for feed in staging.feeds:
-            load_new_files(staging, feed, str(tmp_path / "in"))
+            load_new_files(staging, feed, list_files(spark, str(tmp_path / "in")))
         weeks = refresh_from_staging(staging, datetime(2024, 4, number), full=full).read().collect()
         return {row.fsclwk_id: (row.total_sales_dollars, row.last_updated.day) for row in weeks}
 
@@ -155,21 +156,21 @@ def test_a_row_with_overlong_text_is_logged_whole_and_counted_once(spark, stagin
 
 
 def test_a_new_catalog_finds_what_was_staged_before(spark, inbox, staging):
-    load_new_files(staging, TRANSACTIONS, str(inbox))
+    load_new_files(staging, TRANSACTIONS, list_files(spark, str(inbox)))
     reopened = Staging(spark, staging.folder.path, unique_name("staging"), [TRANSACTIONS])
     assert spark.table(reopened.name_of(TRANSACTIONS.name)).count() == 2
     assert spark.table(reopened.name_of("load_errors")).count() == reopened.errors().count() == 1
 
 
 @pytest.mark.parametrize("unreached", ["loaded_files", "load_errors", "fact_transactions.parquet/batch"])
-def test_a_stop_at_any_commit_neither_loses_nor_doubles_a_file(inbox, staging, unreached):
+def test_a_stop_at_any_commit_neither_loses_nor_doubles_a_file(spark, inbox, staging, unreached):
     with stopped_before(unreached):
-        load_new_files(staging, TRANSACTIONS, str(inbox))
+        load_new_files(staging, TRANSACTIONS, list_files(spark, str(inbox)))
     assert staging.read(TRANSACTIONS).isEmpty()
 
     deliver(inbox / "later" / TRANSACTIONS.file_name, HEADER, line(2))
     for _ in range(2):
-        load_new_files(staging, TRANSACTIONS, str(inbox))
+        load_new_files(staging, TRANSACTIONS, list_files(spark, str(inbox)))
     assert bag(staging.read(TRANSACTIONS), "order_id") == Counter([(5_000_000_001,), (2,), (2,)])
     assert staging.errors().count() == 1
     assert loaded_files(staging, TRANSACTIONS).count() == 2

@@ -19,7 +19,7 @@ from tillroll.operators import headers, line_checks
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.queries import all_queries
 from tillroll.session import session_builder
-from tillroll.sources.deliveries import read_lines
+from tillroll.sources.deliveries import list_files, read_lines
 from tillroll.sources.tables import read_table, store
 from tillroll.sources.versioned_table import Version
 from tillroll.streaming.over_returns import OverReturnedLines
@@ -133,8 +133,9 @@ def _load(options: argparse.Namespace) -> None:
 def _load_new(options: argparse.Namespace) -> None:
     """Clean and stage the delivered files that no earlier run has taken."""
     staging = _staging(options)
+    files = list_files(staging.spark, options.deliveries)
     for feed in staging.feeds:
-        print(f"{feed.name}: run {load_new_files(staging, feed, options.deliveries, FillPolicy(options.fill))}")
+        print(f"{feed.name}: run {load_new_files(staging, feed, files, FillPolicy(options.fill))}")
 
 
 def _verify(options: argparse.Namespace) -> None:

@@ -8,26 +8,25 @@ from tillroll.feeds import Feed
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import FillPolicy, clean
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, list_files, read_records
+from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, read_records
 from tillroll.sources.gzip_files import even_scan_tasks
 from tillroll.sources.landing import file_name
 
 
-def load_new_files(staging: Staging, feed: Feed, input_root: str, policy: FillPolicy = FillPolicy.TYPED) -> int:
-    """Clean and stage the feed's files that no earlier run has taken, and return this run's number.
+def load_new_files(staging: Staging, feed: Feed, files: DataFrame, policy: FillPolicy = FillPolicy.TYPED) -> int:
+    """Clean and stage those of the feed's ``files`` that no earlier run has taken, and return this run's number.
 
-    A run first enters its files in a ledger and then loads them as the batch of the same number. If it
-    stops in between, the next run finds an entry without a batch and loads exactly those files.
+    ``files`` is a listing from ``list_files``. A run first enters its files in a ledger and then loads them
+    as the batch of the same number. If it stops in between, the next run finds an entry without a batch
+    and loads exactly those files.
     """
-    spark = staging.spark
     ledger, table = _ledger(staging, feed), staging.table(feed)
     run = max([0, *ledger.batches(), *table.batches()]) + 1
-    delivered = list_files(spark, input_root).where(file_name() == feed.file_name)
-    ledger.append(delivered.join(ledger.read(), "file_path", "left_anti"), run)
+    ledger.append(files.where(file_name() == feed.file_name).join(ledger.read(), "file_path", "left_anti"), run)
     for batch in sorted(set(ledger.batches()) - set(table.batches())):
-        files = [DeliveredFile(*entry) for entry in ledger.read([batch]).collect()]
-        with even_scan_tasks(spark):
-            staging.load(feed, clean(read_records(spark, files, feed), feed, policy), batch)
+        entered = [DeliveredFile(*entry) for entry in ledger.read([batch]).collect()]
+        with even_scan_tasks(staging.spark):
+            staging.load(feed, clean(read_records(staging.spark, entered, feed), feed, policy), batch)
     return run
 
 

@@ -18,12 +18,12 @@ from tillroll.jobs.staging import Staging
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
 from tillroll.operators.cleaning import clean
 from tillroll.operators.constraints import key_counts
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import having_keys
 from tillroll.plans.inputs import CUT, restored_deliveries
 from tillroll.session import unique_name, work_folder
-from tillroll.sources.deliveries import restore_files
+from tillroll.sources.deliveries import list_files, restore_files
 from tillroll.sources.landing import lines_of
-from tillroll.sources.tables import read_table, store
+from tillroll.sources.tables import read_table
 from tillroll.sources.versioned_table import Version
 
 
@@ -76,13 +76,12 @@ def load_new_files_once(spark: SparkSession, data_dir: str, first_run_at: dateti
     so the third must add nothing.
     """
     lines = lines_of(read_table(spark, data_dir, "landing_lines"), [TRANSACTIONS])
-    is_early = (F.min("landed_at") < time_literal(first_run_at)).alias("is_early")
-    arrivals = store(lines.groupBy("file_path").agg(is_early), "arrivals")
     inbox, staging = work_folder(spark, "deliveries"), _empty_staging(spark, [TRANSACTIONS])
-    for arrived in (arrivals.where("is_early"), arrivals.where("NOT is_early")):
-        restore_files(join_lookup(lines, arrived, ["file_path"], "left_semi"), inbox)
-        load_new_files(staging, TRANSACTIONS, inbox)
-    load_new_files(staging, TRANSACTIONS, inbox)
+    restore_files(lines, inbox)
+    files = list_files(spark, inbox)
+    early_files = having_keys(files, lines.where(F.col("landed_at") < time_literal(first_run_at)), ["file_path"])
+    for seen in (early_files, files, files):
+        load_new_files(staging, TRANSACTIONS, seen)
 
     staged = staging.table(TRANSACTIONS).read()
     loaded = staged.groupBy("source_uri").agg(F.count("*").alias("loaded"), total("sales_dollars").alias("dollars"))

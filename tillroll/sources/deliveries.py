@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
 from tillroll.functions.periods import in_utc
+from tillroll.operators.frames import estimated_bytes
 from tillroll.operators.joins import join_lookup
 from tillroll.sources import gzip_files
 from tillroll.sources.folders import Folder, literal_path
@@ -20,6 +21,8 @@ from tillroll.sources.tables import store
 
 # A gzip file beyond this size, and beyond a core's share of the delivery, is only unpacked by its task.
 LARGE_GZIP_BYTES = 16 * 1024 * 1024
+# A landed line takes about this much space in Parquet. Only the size of restored parts depends on it.
+STORED_BYTES_PER_LINE = 16
 MIN_LINES_PER_PART = 10_000
 # The reader stops at a line with more cells than this. Its default is reached by a run of lost line ends.
 MAX_CELLS_PER_LINE = 250_000
@@ -102,7 +105,8 @@ def restore_files(lines: DataFrame, root: str, lines_per_part: int | None = None
     single task then writes or reads a whole delivery, however large its share of the lines is.
     """
     if lines_per_part is None:
-        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        parts = 4 * lines.sparkSession.sparkContext.defaultParallelism
+        even_share = estimated_bytes(lines) // STORED_BYTES_PER_LINE // parts
         lines_per_part = min(max(even_share, MIN_LINES_PER_PART), gzip_files.MAX_LINES_PER_FILE)
     parted = lines.select("file_path", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
     (
