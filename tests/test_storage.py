@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import visible_files
 from tillroll.session import broadcast_limit, temporary_settings, work_folder
@@ -95,6 +96,13 @@ def test_a_batch_is_appended_whole_and_only_once(spark, tmp_path):
     assert content(table.read([10, 11])) == [(7, "next")]
 
 
+def test_rejected_rows_are_handed_over_and_only_the_batch_remains(spark, tmp_path):
+    table, rejected = BatchTable(spark, str(tmp_path), SCHEMA), []
+    table.append_accepted(rows(spark, "x", 1, 2), 1, F.col("week") > 1, lambda rest: rejected.extend(content(rest)))
+    assert (content(table.read()), rejected) == ([(1, "x")], [(2, "x")])
+    assert [path.name for path in tmp_path.iterdir()] == ["batch=1"]
+
+
 def test_a_folder_that_loses_the_race_to_be_published_stays_hidden(spark, tmp_path):
     target = Folder(spark, str(tmp_path / "result"))
     with pytest.raises(ConcurrentWriteError), target.publishing() as slow:

@@ -53,14 +53,16 @@ class BatchTable:
         if self.has(batch):
             return
         partition = self._partition(batch)
-        written = partition.draft() / "rows"
-        rows.withColumn("rejected", is_rejected.eqNullSafe(True)).write.partitionBy("rejected").parquet(written.path)
-        rejected = written / "rejected=true"
-        if rejected.exists():
-            keep_rejected(self.spark.read.schema(rows.schema).parquet(literal_path(rejected.path)))
-        accepted = partition.draft()
-        accepted.adopt((written / "rejected=false").create())
-        partition.adopt(accepted)
+        flagged = rows.withColumn("rejected", is_rejected.eqNullSafe(True))
+        with partition.scratch() as scratch:
+            written = scratch / "rows"
+            flagged.write.partitionBy("rejected").parquet(written.path)
+            rejected = written / "rejected=true"
+            if rejected.exists():
+                keep_rejected(self.spark.read.schema(rows.schema).parquet(literal_path(rejected.path)))
+            accepted = partition.draft()
+            accepted.adopt((written / "rejected=false").create())
+            partition.adopt(accepted)
 
     def _partition(self, batch: int) -> Folder:
         return self.folder / f"batch={int(batch)}"

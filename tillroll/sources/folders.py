@@ -1,8 +1,8 @@
 """Folders on any Hadoop file system, and the one way in which this library commits output.
 
 Output is written to a hidden folder and renamed into place when complete. Readers never see part of
-it, a stopped writer leaves only a hidden folder behind, and nothing is overwritten or deleted. Like
-Spark's streaming checkpoints, this needs a file system on which a rename is atomic.
+it, a stopped writer leaves only a hidden folder behind, and nothing published is overwritten or deleted.
+Like Spark's streaming checkpoints, this needs a file system on which a rename is atomic.
 """
 
 from __future__ import annotations
@@ -97,6 +97,15 @@ class Folder:
         yield draft
         self.adopt(draft)
 
+    @contextmanager
+    def scratch(self) -> Iterator[Folder]:
+        """Yield a hidden sibling that is made here under a fresh name, and remove it when the block ends."""
+        own = self.draft().create()
+        try:
+            yield own
+        finally:
+            own._file_system.delete(own._hadoop_path, True)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
