@@ -1,14 +1,15 @@
-"""The commands for audits, streams and queries. The delivered lines are made up for the tests."""
+"""The commands for audits, merges, streams and queries. The delivered lines are made up for the tests."""
 
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, deliver, sale
+from tests.support import arrow_table, assert_same_rows, bag, deliver, sale
 from tillroll.cli import main
 from tillroll.feeds import STOCK_LOCATIONS
 from tillroll.jobs.weekly import open_weekly_table
+from tillroll.plans.weekly_sql import WEEKLY_SALES_AFTER_CORRECTIONS
 
 
 def test_an_audit_counts_and_keeps_each_kind_of_finding(spark, tmp_path, capsys):
@@ -20,6 +21,13 @@ def test_an_audit_counts_and_keeps_each_kind_of_finding(spark, tmp_path, capsys)
     assert spark.read.parquet(str(tmp_path / "findings" / "ragged_records.parquet")).first().line_no == 3
 
 
+def test_merging_overlapping_deliveries_counts_each_line_once(spark, awkward, tmp_path):
+    main(["merge", awkward.path, str(tmp_path), "--batch", "1", "--since", "2025-01-15"])
+    main(["merge", awkward.path, str(tmp_path), "--batch", "2"])
+    weekly = open_weekly_table(spark, str(tmp_path / "weekly_sales")).read()
+    assert_same_rows(weekly.drop("last_updated"), awkward.table(WEEKLY_SALES_AFTER_CORRECTIONS))
+
+
 def test_a_stream_takes_each_new_file_of_its_table_once(spark, tmp_path):
     transactions = tmp_path / "tables" / "fact_transactions.parquet"
     transactions.mkdir(parents=True)

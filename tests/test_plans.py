@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
-from tillroll.operators.rollup import weekly_totals
-from tillroll.plans import costs, ingest, sales, trends
+from tillroll.operators.rollup import pruned_to_days, weekly_totals
+from tillroll.plans import costs, file_audits, ingest, sales, trends
 from tillroll.sources.tables import read_table
 
 
@@ -56,3 +56,17 @@ def test_sales_meet_costs_where_their_aggregations_left_them(spark, large, plan_
     set_conf("spark.sql.autoBroadcastJoinThreshold", "200k")
     shuffles = shuffle_keys(plan_of(costs.weekly_gross_margin(spark, large.path)))
     assert shuffles.count(["sku_id", "fscldt_id"]) == 2
+
+
+def test_copies_of_a_record_are_cut_to_one_before_the_shuffle(spark, small, plan_of):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(file_audits.delivery_overlap(spark, small.path)))
+
+
+def test_the_days_of_a_refresh_reach_the_scan(spark, small, plan_of):
+    days = spark.range(3, 5).toDF("fscldt_id")
+    assert "In(fscldt_id, [3,4])" in plan_of(pruned_to_days(read_table(spark, small.path, TRANSACTIONS), days))
+
+
+def test_the_cube_does_not_copy_sku_totals(spark, small, plan_of):
+    (expansion,) = re.findall("Expand .*", plan_of(sales.sales_cube(spark, small.path)))
+    assert "sku_id" not in expansion

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.feeds import ALL_FEEDS, CALENDAR, TRANSACTIONS
+from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, TRANSACTIONS
+from tillroll.functions.periods import delivered_before
 from tillroll.jobs.crawl import crawl
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.new_files import load_new_files
 from tillroll.jobs.nightly import compact_weekly_table, publish_weekly_view, refresh_from_staging, run_nightly
 from tillroll.jobs.staging import Staging
+from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
+from tillroll.jobs.weekly import apply_corrections, open_weekly_table
 from tillroll.operators import headers, line_checks
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.queries import all_queries
@@ -64,6 +68,7 @@ _ARGUMENTS = {
     "--feeds": dict(nargs="+", choices=_FEEDS, metavar="FEED", help="default: all ten"),
     "--fill": dict(choices=[policy.value for policy in FillPolicy], default="typed", help="which nulls to fill"),
     "--full": dict(action="store_true", help="rebuild every staged week, not only those with new rows"),
+    "--since": dict(type=datetime.fromisoformat, default=datetime.min, help="take only rows delivered from then on"),
     "--every": dict(help='keep running, with a batch at an interval such as "5 minutes"'),
     "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"),
     "--output": dict(help="new folder for the result as Parquet; without it the first rows are printed"),
@@ -90,11 +95,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("refresh", _refresh, "warehouse", "--schema", "--full")
     add("compact", _compact, "warehouse", "--schema")
     add("sql", _sql, "warehouse", "statement", "--schema", "--output")
+    add("merge", _merge, "data_dir", "state", "--batch", "--since")
     add("follow", _follow, "stream", "data_dir", "state", "--every")
     add("query", _query, "name", "data_dir", "--set", "--output")
     add("list", _list)
     options = parser.parse_args(arguments)
     options.feeds = [_FEEDS[name] for name in options.feeds]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -164,6 +172,16 @@ def _sql(options: argparse.Namespace) -> None:
     _write_or_show(staging.spark.sql(options.statement), options.output)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Merge received transactions and costs by key, and keep weekly sales that count each order line once."""
+    spark, root = _session(), options.state
+    is_new = ~delivered_before(options.since)
+    KeyedCosts(spark, f"{root}/costs").merge(read_table(spark, options.data_dir, COSTS).where(is_new))
+    lines, weekly = KeyedTransactions(spark, f"{root}/transactions"), open_weekly_table(spark, f"{root}/weekly_sales")
+    deliveries = read_table(spark, options.data_dir, TRANSACTIONS).where(is_new)
+    _report(apply_corrections(lines, weekly, deliveries, read_table(spark, options.data_dir, CALENDAR), options.batch))
+
+
 def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that its input table has gained since the last run."""
     spark, job_type = _session(), _STREAMS[options.stream]

@@ -54,50 +54,32 @@ class Feed:
         return {field.name: field.max_length for field in self.limited_fields}
 
 
-def _id(name: str) -> Field:
-    return Field(name, "bigint")
-
-
-def _text(name: str, max_length: int, required: bool = False) -> Field:
-    return Field(name, "string", max_length, required)
-
-
-def _levels(names: tuple[str, ...], label_length: int, id_suffix: str = "_id") -> tuple[Field, ...]:
-    """A numeric id and a label for each level of a hierarchy."""
-    pairs = [(_id(name + id_suffix), _text(f"{name}_label", label_length)) for name in names]
-    return tuple(field for pair in pairs for field in pair)
-
-
-# The record layouts agreed with the source: column names in file order, types, text limits and keys.
-PRODUCT_LEVELS = ("sku", "stylclr", "styl", "subcat", "cat", "dept")
-CALENDAR_LEVELS = ("fscldt", "fsclwk", "fsclmth", "fsclqrtr", "fsclyr", "ssn")
-CALENDAR_ORDINALS = ("fscldow", "fscldom", "fscldoq", "fscldoy", "fsclwoy", "fsclmoy", "fsclqoy")
-
+# The record layouts agreed with the source: keys, and columns in file order with their types and text limits.
 TRANSACTIONS = Feed(
     "fact_transactions",
     key=("order_id", "line_id"),
     fields=(
-        _id("order_id"),
-        _id("line_id"),
-        _text("type", 50),
+        Field("order_id", "bigint"),
+        Field("line_id", "bigint"),
+        Field("type", "string", max_length=50),
         Field("dt", "timestamp_ntz", required=True),
-        _id("pos_site_id"),
-        _id("sku_id"),
-        _id("fscldt_id"),
-        _id("price_substate_id"),
+        Field("pos_site_id", "bigint"),
+        Field("sku_id", "bigint"),
+        Field("fscldt_id", "bigint"),
+        Field("price_substate_id", "bigint"),
         Field("sales_units", "decimal(10,2)"),
         Field("sales_dollars", "decimal(10,2)"),
         Field("discount_dollars", "decimal(10,2)"),
-        _id("original_order_id"),
-        _id("original_line_id"),
+        Field("original_order_id", "bigint"),
+        Field("original_line_id", "bigint"),
     ),
 )
 COSTS = Feed(
     "fact_averagecosts",
     key=("fscldt_id", "sku_id"),
     fields=(
-        _id("fscldt_id"),
-        _id("sku_id"),
+        Field("fscldt_id", "bigint"),
+        Field("sku_id", "bigint"),
         Field("average_unit_standardcost", "decimal(10,4)"),
         Field("average_unit_landedcost", "decimal(10,4)"),
     ),
@@ -106,10 +88,27 @@ CALENDAR = Feed(
     "hier_clnd",
     key=("fscldt_id",),
     fields=(
-        *_levels(CALENDAR_LEVELS, 50),
-        _id("ly_fscldt_id"),
-        _id("lly_fscldt_id"),
-        *(Field(name, "int") for name in CALENDAR_ORDINALS),
+        Field("fscldt_id", "bigint"),
+        Field("fscldt_label", "string", max_length=50),
+        Field("fsclwk_id", "bigint"),
+        Field("fsclwk_label", "string", max_length=50),
+        Field("fsclmth_id", "bigint"),
+        Field("fsclmth_label", "string", max_length=50),
+        Field("fsclqrtr_id", "bigint"),
+        Field("fsclqrtr_label", "string", max_length=50),
+        Field("fsclyr_id", "bigint"),
+        Field("fsclyr_label", "string", max_length=50),
+        Field("ssn_id", "bigint"),
+        Field("ssn_label", "string", max_length=50),
+        Field("ly_fscldt_id", "bigint"),
+        Field("lly_fscldt_id", "bigint"),
+        Field("fscldow", "int"),
+        Field("fscldom", "int"),
+        Field("fscldoq", "int"),
+        Field("fscldoy", "int"),
+        Field("fsclwoy", "int"),
+        Field("fsclmoy", "int"),
+        Field("fsclqoy", "int"),
         Field("date", "date"),
     ),
 )
@@ -117,37 +116,91 @@ PRODUCTS = Feed(
     "hier_prod",
     key=("sku_id",),
     fields=(
-        *_levels(PRODUCT_LEVELS, 255),
-        *(Field(name, "boolean") for name in ("issvc", "isasmbly", "isnfs")),
+        Field("sku_id", "bigint"),
+        Field("sku_label", "string", max_length=255),
+        Field("stylclr_id", "bigint"),
+        Field("stylclr_label", "string", max_length=255),
+        Field("styl_id", "bigint"),
+        Field("styl_label", "string", max_length=255),
+        Field("subcat_id", "bigint"),
+        Field("subcat_label", "string", max_length=255),
+        Field("cat_id", "bigint"),
+        Field("cat_label", "string", max_length=255),
+        Field("dept_id", "bigint"),
+        Field("dept_label", "string", max_length=255),
+        Field("issvc", "boolean"),
+        Field("isasmbly", "boolean"),
+        Field("isnfs", "boolean"),
+    ),
+)
+SITES = Feed(
+    "hier_possite",
+    key=("site_id",),
+    fields=(
+        Field("site_id", "bigint"),
+        Field("site_label", "string", max_length=255),
+        Field("subchnl_id", "bigint"),
+        Field("subchnl_label", "string", max_length=255),
+        Field("chnl_id", "bigint"),
+        Field("chnl_label", "string", max_length=255),
+    ),
+)
+STORES = Feed(
+    "hier_rtlloc",
+    key=("str",),
+    fields=(
+        Field("str", "bigint"),
+        Field("str_label", "string", max_length=255),
+        Field("dstr", "bigint"),
+        Field("dstr_label", "string", max_length=255),
+        Field("rgn", "bigint"),
+        Field("rgn_label", "string", max_length=255),
     ),
 )
-SITES = Feed("hier_possite", key=("site_id",), fields=_levels(("site", "subchnl", "chnl"), 255))
-STORES = Feed("hier_rtlloc", key=("str",), fields=_levels(("str", "dstr", "rgn"), 255, id_suffix=""))
 PRICE_STATES = Feed(
     "hier_pricestate",
     key=("substate_id",),
     fields=(
-        _text("substate_id", 10),
-        _text("substate_label", 50),
-        _text("state_id", 10, required=True),
-        _text("state_label", 50),
+        Field("substate_id", "string", max_length=10),
+        Field("substate_label", "string", max_length=50),
+        Field("state_id", "string", max_length=10, required=True),
+        Field("state_label", "string", max_length=50),
+    ),
+)
+STOCK_LOCATIONS = Feed(
+    "hier_invloc",
+    key=("loc",),
+    fields=(
+        Field("loc", "bigint"),
+        Field("loc_label", "string", max_length=255),
+        Field("loctype", "bigint"),
+        Field("loctype_label", "string", max_length=255),
     ),
 )
-STOCK_LOCATIONS = Feed("hier_invloc", key=("loc",), fields=_levels(("loc", "loctype"), 255, id_suffix=""))
 STOCK_STATES = Feed(
     "hier_invstatus",
     key=("code_id",),
     fields=(
-        _text("code_id", 20),
-        _text("code_label", 100),
-        _text("bckt_id", 20),
-        _text("bckt_label", 100),
-        _text("ownrshp_id", 20),
-        _text("ownrshp_label", 100),
+        Field("code_id", "string", max_length=20),
+        Field("code_label", "string", max_length=100),
+        Field("bckt_id", "string", max_length=20),
+        Field("bckt_label", "string", max_length=100),
+        Field("ownrshp_id", "string", max_length=20),
+        Field("ownrshp_label", "string", max_length=100),
+    ),
+)
+HOLIDAYS = Feed(
+    "hier_hldy",
+    key=("hldy_id",),
+    fields=(
+        Field("hldy_id", "string", max_length=50),
+        Field("hldy_label", "string", max_length=100),
     ),
 )
-HOLIDAYS = Feed("hier_hldy", key=("hldy_id",), fields=(_text("hldy_id", 50), _text("hldy_label", 100)))
 
 FACTS = (TRANSACTIONS, COSTS)
 HIERARCHIES = (CALENDAR, PRODUCTS, SITES, STORES, PRICE_STATES, STOCK_LOCATIONS, STOCK_STATES, HOLIDAYS)
 ALL_FEEDS = FACTS + HIERARCHIES
+
+# The levels of the product hierarchy, lowest first. Each has the columns <level>_id and <level>_label.
+PRODUCT_LEVELS = ("sku", "stylclr", "styl", "subcat", "cat", "dept")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,8 @@ from tillroll.sources.deliveries import DeliveredFile, find_files, read_records
 from tillroll.sources.folders import Folder
 from tillroll.sources.gzip_files import even_scan_tasks
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -61,6 +64,7 @@ def clean_deliveries(
         folder, files = output / feed.name, [file for file in delivered if file.belongs_to(feed)]
         origin = {"policy": policy.value, "files": _fingerprint(files)}
         if not folder.exists():
+            logger.info("Run %d is cleaning %d files of %s.", run, len(files), feed.name)
             with folder.publishing() as draft:
                 counts = _export(read_records(spark, files, feed), feed, policy, draft.path)
                 if before_commit:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tillroll.sources.folders import Folder, literal_path
 from tillroll.sources.gzip_files import even_scan_tasks
 from tillroll.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 ERROR_COLUMNS = {
     "logged_at": "timestamp",
     "source_uri": "string",
@@ -82,9 +85,10 @@ class Staging:
         if "source_uri" not in rows.columns:
             rows = rows.withColumn("source_uri", F.lit(None).cast("string"))
         self.table(feed).append_accepted(
-            rows, batch, has_overlong_text(feed), lambda rejected: self._log(feed, rejected, batch)
+            rows, batch, has_overlong_text(feed), lambda rejected: self._keep_errors(feed, rejected, batch)
         )
         self._register(feed, [batch])
+        logger.info("Batch %d of %s is staged.", batch, feed.name)
 
     def load_cleaned(self, cleaned_root: str, batch: int) -> None:
         """Load every feed from its folder of cleaned CSV files."""
@@ -114,7 +118,7 @@ class Staging:
         self._register(feed, table.batches())
         return table
 
-    def _log(self, feed: Feed, rejected: DataFrame, batch: int) -> None:
+    def _keep_errors(self, feed: Feed, rejected: DataFrame, batch: int) -> None:
         errors = overlong_cells(
             rejected,
             feed,
@@ -123,8 +127,9 @@ class Staging:
             F.lit("text longer than its column").alias("reason"),
             F.to_json(F.struct(*feed.columns)).alias("rejected_row"),
         )
-        log = BatchTable(self.spark, (self._error_folder / f"feed={feed.name}").path, _ERROR_SCHEMA)
-        log.append(errors.drop("feed"), batch)
+        table = BatchTable(self.spark, (self._error_folder / f"feed={feed.name}").path, _ERROR_SCHEMA)
+        table.append(errors.drop("feed"), batch)
+        logger.warning("Batch %d of %s has rejected rows. They are in load_errors.", batch, feed.name)
 
     def _register(self, feed: Feed, batches: Sequence[int]) -> None:
         partitions = [f"batch = {int(batch)}" for batch in batches]

@@ -121,17 +121,39 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sales for every combination of fiscal quarter, channel and department, with all subtotals.
 
     An ``all_`` flag is true where its id is summed over, which tells a subtotal from the group of unknown ids.
+
+    A distinct count within the cube would shuffle eight copies of every SKU's totals. So each SKU is marked
+    once per quarter, once per channel and once overall, and the cube only adds up the marks that apply.
     """
     star = Star.at(spark, data_dir)
     axes = {"all_quarters": "fsclqrtr_id", "all_channels": "chnl_id", "all_departments": "dept_id"}
-    # The cube copies each of its input rows eight times, so it is fed SKU totals and not transactions.
     sales = star.look_up(star.transactions, "fsclqrtr_id", "chnl_id")
-    skus = sales.groupBy("fsclqrtr_id", "chnl_id", "sku_id").agg(*_figures())
-    flags = [(F.grouping(column) == 1).alias(flag) for flag, column in axes.items()]
-    return (
+    skus = sales.groupBy("sku_id", "fsclqrtr_id", "chnl_id").agg(*_figures()).repartition("sku_id")
+
+    scopes = {"overall": [], "in_quarter": ["fsclqrtr_id"], "in_channel": ["chnl_id"]}
+    marks = {
+        mark: F.isnotnull("sku_id")
+        & (F.row_number().over(Window.partitionBy("sku_id", *scope).orderBy("fsclqrtr_id", "chnl_id")) == 1)
+        for mark, scope in scopes.items()
+    }
+    mark_counts = [F.count_if(mark).alias(mark) for mark in marks]
+    cells = (
         star.look_up(skus, "dept_id", skewed=False)
-        .cube(*axes.values())
-        .agg(*flags, F.count_distinct("sku_id").alias("sku_count"), *_combined_figures())
+        .withColumns(marks)
+        .groupBy(*axes.values())
+        .agg(F.count("sku_id").alias("in_cell"), *mark_counts, *_combined_figures())
+    )
+
+    flags = {flag: F.grouping(column) == 1 for flag, column in axes.items()}
+    sku_count = (
+        F.when(flags["all_quarters"] & flags["all_channels"], F.sum("overall"))
+        .when(flags["all_quarters"], F.sum("in_channel"))
+        .when(flags["all_channels"], F.sum("in_quarter"))
+        .otherwise(F.sum("in_cell"))
+    )
+    return (
+        cells.cube(*axes.values())
+        .agg(*(value.alias(flag) for flag, value in flags.items()), sku_count.alias("sku_count"), *_combined_figures())
         .select(*axes, *axes.values(), "sku_count", "row_count", *TOTALS)
     )
 

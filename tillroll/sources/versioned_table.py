@@ -7,6 +7,7 @@ note of which older version still serves each of the others.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from tillroll.operators.frames import estimated_bytes
 from tillroll.sources.catalog import identifier
 from tillroll.sources.folders import Folder, literal_path
 
+logger = logging.getLogger(__name__)
+
 # Below this size, a folder per partition would hold files that cost more to list than to read.
 PARTITION_FOLDERS_FROM_BYTES = 1024**3
 
@@ -129,6 +132,8 @@ class Version:
         else:
             return self
         version._publish(rows, before_commit)
+        replaced = "all" if partitions is None else len(partitions)
+        logger.info("Version %d of %s replaces %s partitions.", number, self.table.folder.path, replaced)
         return version
 
     def publish_view(self, name: str) -> None:
