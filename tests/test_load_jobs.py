@@ -72,8 +72,11 @@ def test_the_fill_policy_decides_whether_sales_without_a_site_count(spark, inbox
 def test_a_repeated_night_loads_nothing_twice_and_the_next_adds_to_it(spark, inbox, tmp_path):
     schema, targets = unique_name("staging"), [str(tmp_path / "cleaned"), str(tmp_path / "warehouse")]
     deliver(tmp_path / "next" / TRANSACTIONS.file_name, HEADER, line(5, dollars="0.50"), line(6, day=2))
-    for folder, batch in [(inbox, "1"), (inbox, "1"), (tmp_path / "next", "2")]:
-        main(["nightly", str(folder), *targets, "--batch", batch, "--schema", schema])
+    deliver(tmp_path / "next" / CALENDAR.file_name, "header", "1|Day 1 again|11")
+    for _ in range(2):
+        main(["nightly", str(inbox), *targets, "--batch", "1", "--schema", schema])
+    only_sales = ["--feeds", TRANSACTIONS.name]
+    main(["nightly", str(tmp_path / "next"), *targets, "--batch", "2", "--schema", schema, *only_sales])
     weekly = bag(spark.table(f"{schema}.weekly_sales"), "pos_site_id", "fsclwk_id", "total_sales_dollars")
     assert weekly == Counter([(7, 11, Decimal("10.50")), (0, 11, 10), (7, 12, 10)])
     assert {table.name for table in spark.catalog.listTables(schema)} >= {feed.name for feed in ALL_FEEDS}

@@ -85,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, feeds=list(_FEEDS))
 
-    add("nightly", _nightly, "deliveries", "cleaned", "warehouse", "--batch", "--schema", "--fill")
+    add("nightly", _nightly, "deliveries", "cleaned", "warehouse", "--batch", "--schema", "--feeds", "--fill")
     add("crawl", _crawl, "deliveries", "warehouse", "--schema")
     add("audit", _audit, "deliveries", "findings")
     add("clean", _clean, "deliveries", "cleaned", "--feeds", "--fill")
@@ -109,8 +109,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _nightly(options: argparse.Namespace) -> None:
     """Clean, load, check and refresh in one go."""
     locations = options.deliveries, options.cleaned, options.warehouse
-    policy = FillPolicy(options.fill)
-    _report(run_nightly(_session(), *locations, batch=options.batch, schema=options.schema, policy=policy))
+    choices = dict(batch=options.batch, feeds=options.feeds, schema=options.schema, policy=FillPolicy(options.fill))
+    _report(run_nightly(_session(), *locations, **choices))
 
 
 def _crawl(options: argparse.Namespace) -> None:

@@ -55,6 +55,9 @@ class Feed:
 
 
 # The record layouts agreed with the source: keys, and columns in file order with their types and text limits.
+
+# Order lines. dt is the till time, fscldt_id the fiscal day booked to, and the original ids name the line
+# that this one returns, replaces or adjusts. Returns have negative amounts.
 TRANSACTIONS = Feed(
     "fact_transactions",
     key=("order_id", "line_id"),
@@ -74,6 +77,8 @@ TRANSACTIONS = Feed(
         Field("original_line_id", "bigint"),
     ),
 )
+
+# Unit costs per fiscal day and SKU, without and with freight.
 COSTS = Feed(
     "fact_averagecosts",
     key=("fscldt_id", "sku_id"),
@@ -84,6 +89,9 @@ COSTS = Feed(
         Field("average_unit_landedcost", "decimal(10,4)"),
     ),
 )
+
+# Fiscal days with their week, month, quarter, year and season; the comparable days one and two years before;
+# the day's place in its week, month, quarter and year; and the week's, month's and quarter's place in the year.
 CALENDAR = Feed(
     "hier_clnd",
     key=("fscldt_id",),
@@ -112,6 +120,9 @@ CALENDAR = Feed(
         Field("date", "date"),
     ),
 )
+
+# SKU, style in one colour, style, subcategory, category and department. The flags mark services, assemblies
+# and goods that are not for sale.
 PRODUCTS = Feed(
     "hier_prod",
     key=("sku_id",),
@@ -133,6 +144,8 @@ PRODUCTS = Feed(
         Field("isnfs", "boolean"),
     ),
 )
+
+# Selling site, subchannel and channel.
 SITES = Feed(
     "hier_possite",
     key=("site_id",),
@@ -145,6 +158,8 @@ SITES = Feed(
         Field("chnl_label", "string", max_length=255),
     ),
 )
+
+# The sites that are stores, with their district and region.
 STORES = Feed(
     "hier_rtlloc",
     key=("str",),
@@ -157,6 +172,8 @@ STORES = Feed(
         Field("rgn_label", "string", max_length=255),
     ),
 )
+
+# Price substate and state, such as full price or markdown.
 PRICE_STATES = Feed(
     "hier_pricestate",
     key=("substate_id",),
@@ -167,6 +184,8 @@ PRICE_STATES = Feed(
         Field("state_label", "string", max_length=50),
     ),
 )
+
+# Stock location and its type.
 STOCK_LOCATIONS = Feed(
     "hier_invloc",
     key=("loc",),
@@ -177,6 +196,8 @@ STOCK_LOCATIONS = Feed(
         Field("loctype_label", "string", max_length=255),
     ),
 )
+
+# Stock status code, bucket and ownership.
 STOCK_STATES = Feed(
     "hier_invstatus",
     key=("code_id",),
@@ -189,6 +210,8 @@ STOCK_STATES = Feed(
         Field("ownrshp_label", "string", max_length=100),
     ),
 )
+
+# Holidays by name.
 HOLIDAYS = Feed(
     "hier_hldy",
     key=("hldy_id",),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tillroll.feeds import CALENDAR, TRANSACTIONS
+from tillroll.feeds import ALL_FEEDS, CALENDAR, TRANSACTIONS, Feed
 from tillroll.jobs import weekly
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.staging import Staging
@@ -24,20 +25,21 @@ def run_nightly(
     warehouse_root: str,
     *,
     batch: int = 1,
+    feeds: Sequence[Feed] = ALL_FEEDS,
     schema: str = "staging",
     policy: FillPolicy = FillPolicy.TYPED,
     run_time: datetime | None = None,
 ) -> Version:
-    """Take one night's files from ``input_root`` all the way to the view ``<schema>.weekly_sales``.
+    """Take one night's files of ``feeds`` from ``input_root`` all the way to the view ``<schema>.weekly_sales``.
 
     Each night has its own ``batch`` number. Every step skips what is already done for that number, so
     after a stop the job is restarted with the same arguments.
     """
     cleaned = f"{cleaned_root}/batch-{batch}"
-    receipts = clean_deliveries(spark, input_root, cleaned, policy=policy)
+    receipts = clean_deliveries(spark, input_root, cleaned, feeds, policy=policy)
 
     staging = Staging(spark, warehouse_root, schema)
-    staging.load_cleaned(cleaned, batch)
+    staging.load_cleaned(cleaned, batch, feeds)
     staging.check_counts({receipt.feed: receipt.rows_kept for receipt in receipts}, batch)
     return refresh_from_staging(staging, run_time)
 

@@ -90,15 +90,15 @@ class Staging:
         self._register(feed, [batch])
         logger.info("Batch %d of %s is staged.", batch, feed.name)
 
-    def load_cleaned(self, cleaned_root: str, batch: int) -> None:
-        """Load every feed from its folder of cleaned CSV files."""
+    def load_cleaned(self, cleaned_root: str, batch: int, feeds: Sequence[Feed] | None = None) -> None:
+        """Load each of ``feeds``, by default all, from its folder of cleaned CSV files."""
 
         def load_folder(feed: Feed) -> None:
             rows = read_cleaned(self.spark, cleaned_root, feed)
             self.load(feed, rows.withColumn("source_uri", F.col("_metadata.file_path")), batch)
 
         with even_scan_tasks(self.spark):
-            in_parallel(self.spark, load_folder, self.feeds)
+            in_parallel(self.spark, load_folder, self.feeds if feeds is None else feeds)
 
     def check_counts(self, rows_offered: Mapping[str, int], batch: int) -> None:
         """Raise unless, for each named feed, every row offered in ``batch`` is staged or logged."""
