@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.feeds import CALENDAR, FACTS, PRICE_STATES, PRODUCTS, SITES, STORES, Feed
 from tillroll.session import work_folder
+from tillroll.sources.folders import literal_path
 
 # The other three feeds come only as files.
 STORED_FEEDS = (*FACTS, CALENDAR, PRODUCTS, SITES, STORES, PRICE_STATES)
@@ -55,4 +56,4 @@ def store(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFram
     spark = rows.sparkSession
     path = table_path(output_dir or work_folder(spark, name), name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

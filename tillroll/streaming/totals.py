@@ -14,7 +14,7 @@ from tillroll.functions.predicates import all_present
 from tillroll.jobs import weekly
 from tillroll.operators.frames import distinct_periods
 from tillroll.session import work_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, store
 from tillroll.sources.versioned_table import Batch, VersionedTable
 from tillroll.streaming.runner import start, stream_table
 
@@ -67,13 +67,11 @@ class HourlySiteSales:
         current = self.table.current()
         if current.has_applied(Batch("stream", batch)):
             return
-        hours = _hourly_totals(timed.where(all_present(_SITE_HOUR))).persist()
-        try:
+        with self.table.folder.scratch() as scratch:
+            hours = store(_hourly_totals(timed), "new_hours", scratch.path).where(all_present(_SITE_HOUR))
             months = distinct_periods(hours, "month")
             merged = _hourly_totals(current.read(months).unionByName(hours))
             current.overwrite(merged, months, batches=[Batch("stream", batch)])
-        finally:
-            hours.unpersist()
 
 
 def _hourly_totals(rows: DataFrame) -> DataFrame:
