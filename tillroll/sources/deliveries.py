@@ -91,7 +91,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         in_utc("_metadata.file_modification_time").alias("landed_at"),
     )
     # A gzip file is read in one go, so its positions are consecutive. They are stored to keep them fixed.
-    numbered = store(text, "numbered_lines")
+    with gzip_files.even_scan_tasks(spark):
+        numbered = store(text, "numbered_lines")
     starts = numbered.groupBy("uri").agg(F.min("position").alias("start")).join(list_files(spark, root), "uri")
     return join_lookup(numbered, store(starts, "file_starts"), ["uri"]).selectExpr(
         "file_path", "position - start + 1 AS line_no", "line_text", "landed_at"
