@@ -1,15 +1,24 @@
 """The audits and repairs of delivered files, on cases worked out by hand. The lines are made up for the tests."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from tests.support import DataSet, bag, frame
-from tillroll.feeds import COSTS, HOLIDAYS, TRANSACTIONS
+from tillroll.feeds import ALL_FEEDS, COSTS, HOLIDAYS, TRANSACTIONS
+from tillroll.functions.parsing import parse
 from tillroll.operators import line_checks
+from tillroll.operators.frames import literal_rows
 from tillroll.plans.file_audits import delivery_overlap
 from tillroll.plans.ingest import ingest_by_header
 
+TYPED_FIELDS = {field.type: field for feed in ALL_FEEDS for field in feed.fields if field.type != "string"}
+
 
 def landed(path: str, *texts: str, day: int = 1) -> list[dict]:
     return [
@@ -18,6 +27,22 @@ def landed(path: str, *texts: str, day: int = 1) -> list[dict]:
     ]
 
 
+@pytest.mark.parametrize("data_type", TYPED_FIELDS)
+def test_all_text_that_passes_as_sound_is_valid(spark, data_type):
+    pattern = line_checks.sound_cell_pattern(TYPED_FIELDS[data_type]).replace("?+", "?")
+    texts = set()
+
+    @settings(max_examples=300, deadline=None, database=None, derandomize=True)
+    @given(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True))
+    def gather(text):
+        texts.add(text)
+
+    gather()
+    cells = literal_rows(spark, ({"text": text} for text in texts if text), "text string")
+    assert cells.count() >= 2
+    assert cells.where(parse("text", data_type).isNull()).collect() == []
+
+
 def test_a_single_flaw_at_the_edge_of_its_type_is_found_in_an_otherwise_sound_record(spark):
     sound = dict(zip(TRANSACTIONS.columns, "1|1|SALE|2024-03-04T10:00:00|7|8|1|1|1.00|-10.00|0||".split("|")))
     problems = {

@@ -89,12 +89,12 @@ def _suspect_records(lines: DataFrame) -> DataFrame:
     """
 
     def is_sound(feed: Feed) -> Column:
-        return F.regexp_like("line_text", F.lit(r"\A" + r"\|".join(map(_sound_cell, feed.fields)) + r"\z"))
+        return F.regexp_like("line_text", F.lit(r"\A" + r"\|".join(map(sound_cell_pattern, feed.fields)) + r"\z"))
 
     return with_cells(lines_of(lines).where(IS_RECORD).where(~_by_feed(is_sound)))
 
 
-def _sound_cell(field: Field) -> str:
+def sound_cell_pattern(field: Field) -> str:
     """A pattern for unquoted cells that are empty or sure to fit the column."""
     if field.type == "string":
         return rf'[^|"]{{0,{field.max_length}}}+'
