@@ -9,14 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.functions.measures import TOTALS, totals
 from tillroll.functions.periods import time_literal
 from tillroll.functions.predicates import among
 from tillroll.jobs.upsert import KeyedTransactions
-from tillroll.operators.rollup import WEEKLY_GROUP, calendar_changes, pruned_to_days, week_ids, weekly_totals
+from tillroll.operators.rollup import (
+    WEEKLY_GROUP,
+    add_to_totals,
+    calendar_changes,
+    pruned_to_days,
+    week_ids,
+    weekly_totals,
+)
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.tables import WEEKLY_SCHEMA
 from tillroll.sources.versioned_table import Batch, BeforeCommit, Version, VersionedTable
@@ -68,8 +73,7 @@ def add_deliveries(
     if current.has_applied(batch):
         return current
     weeks = week_ids(deliveries, calendar)
-    both = current.read(weeks).unionByName(_stamped_totals(deliveries, calendar, run_time))
-    rows = both.groupBy(*WEEKLY_GROUP).agg(*totals(*TOTALS), F.max("last_updated").alias("last_updated"))
+    rows = add_to_totals(current.read(weeks), deliveries, calendar, _stamp(run_time))
     return current.overwrite(rows, weeks, batches=[batch])
 
 
@@ -133,5 +137,8 @@ def _narrowed_to(weeks: Sequence[int], transactions: DataFrame, calendar: DataFr
 
 
 def _stamped_totals(transactions: DataFrame, calendar: DataFrame, run_time: datetime | None) -> DataFrame:
-    stamp = time_literal(run_time or datetime.now(timezone.utc))
-    return weekly_totals(transactions, calendar).withColumn("last_updated", stamp)
+    return weekly_totals(transactions, calendar).withColumn("last_updated", _stamp(run_time))
+
+
+def _stamp(run_time: datetime | None) -> Column:
+    return time_literal(run_time or datetime.now(timezone.utc))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import sales_totals
+from tillroll.functions.measures import AMOUNTS, TOTALS, sales_totals
 from tillroll.functions.predicates import all_present, among
 from tillroll.operators.frames import distinct_periods
 from tillroll.operators.joins import having_keys, join_lookup
@@ -35,10 +35,22 @@ def with_weeks(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
     return join_lookup(transactions, day_weeks(calendar), ["fscldt_id"], "inner")
 
 
+def countable_sales(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """:func:`with_weeks` for just those transactions that have a whole group."""
+    return with_weeks(transactions.where(has_group()), calendar)
+
+
 def weekly_totals(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Units, dollars and discounts per site, SKU, week, price substate and type, none of the five null."""
-    sales = with_weeks(transactions.where(has_group()), calendar)
-    return sales.groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"))
+    return countable_sales(transactions, calendar).groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"))
+
+
+def add_to_totals(weekly: DataFrame, transactions: DataFrame, calendar: DataFrame, now: Column) -> DataFrame:
+    """Stored ``weekly`` rows plus new ``transactions`` in one aggregation, with ``now`` on the groups that gain."""
+    stored = weekly.withColumnsRenamed(dict(zip(TOTALS, AMOUNTS))).withColumn("listings", F.lit(1))
+    new = countable_sales(transactions, calendar).withColumn("last_updated", now).select(stored.columns)
+    last_updated = F.max("last_updated").alias("last_updated")
+    return stored.union(new).groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"), last_updated)
 
 
 def weeks_of(transactions: DataFrame, calendar: DataFrame) -> DataFrame:

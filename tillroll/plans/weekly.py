@@ -173,7 +173,7 @@ def weekly_sales_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     transactions, calendar = _inputs(spark, data_dir)
     stored = expired_weeks(spark, data_dir).withColumn("is_stored", F.lit(True))
-    sales = rollup.with_weeks(transactions.where(has_group()), calendar).withColumn("is_stored", F.lit(False))
+    sales = rollup.countable_sales(transactions, calendar).withColumn("is_stored", F.lit(False))
     old, new = [f"old_{amount}" for amount in AMOUNTS], [f"new_{amount}" for amount in AMOUNTS]
     groups = (
         union_all([stored, sales])
