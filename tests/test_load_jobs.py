@@ -84,7 +84,7 @@ def test_a_repeated_night_loads_nothing_twice_and_the_next_adds_to_it(spark, inb
     assert staged == Counter((order, datetime(2024, 3, 4, 10)) for order in (5_000_000_001, 2, 5, 6))
 
 
-def test_a_refresh_rebuilds_only_weeks_with_new_sales_or_new_calendar_days(spark, tmp_path):
+def test_a_refresh_rebuilds_only_weeks_with_new_sales_or_new_calendar_days(spark, tmp_path, caplog):
     staging = Staging(spark, str(tmp_path / "warehouse"), unique_name("staging"), [TRANSACTIONS, CALENDAR])
 
     def night(number: int, sales: list[str], days: list[str], full: bool = False) -> dict:
@@ -100,6 +100,9 @@ def test_a_refresh_rebuilds_only_weeks_with_new_sales_or_new_calendar_days(spark
     assert night(2, [line(4, day=2)], ["3|Day 3|13"]) == {11: (10, 1), 12: (20, 2), 13: (10, 2)}
     assert night(3, [], []) == {11: (10, 1), 12: (20, 2), 13: (10, 2)}
     assert night(4, [], [], full=True) == {11: (10, 4), 12: (20, 4), 13: (10, 4)}
+    assert "listed more than once" not in caplog.text
+    assert night(5, [], ["1|Day 1 again|11"]) == {11: (20, 5), 12: (20, 4), 13: (10, 4)}
+    assert "listed more than once" in caplog.text
 
 
 def test_a_finished_feed_is_not_passed_off_as_that_of_other_files_or_another_policy(spark, inbox, tmp_path):

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.feeds import ALL_FEEDS, CALENDAR, TRANSACTIONS, Feed
 from tillroll.jobs import weekly
 from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import FillPolicy
+from tillroll.operators.joins import having_keys
 from tillroll.operators.rollup import pruned_to_days
 from tillroll.sources.versioned_table import Version, VersionedTable
 
+logger = logging.getLogger(__name__)
+
 WEEKLY_SALES = "weekly_sales"
 
 
@@ -59,9 +63,10 @@ def refresh_from_staging(staging: Staging, run_time: datetime | None = None, *,
 
     changed = None
     if current.number > 0 and not full:
-        added = staging.table(TRANSACTIONS).read(batch.number for batch in new_sales)
-        redated = pruned_to_days(transactions, staging.table(CALENDAR).read(batch.number for batch in new_days))
-        changed = added.union(redated)
+        added_sales = staging.table(TRANSACTIONS).read(batch.number for batch in new_sales)
+        added_days = staging.table(CALENDAR).read(batch.number for batch in new_days)
+        _warn_of_repeated_days(calendar, added_days)
+        changed = added_sales.union(pruned_to_days(transactions, added_days))
     weekly.refresh(table, transactions, calendar, run_time, changed=changed, batches=new_sales + new_days)
     return publish_weekly_view(staging)
 
@@ -82,3 +87,9 @@ def publish_weekly_view(staging: Staging) -> Version:
 def weekly_table(staging: Staging) -> VersionedTable:
     """The weekly table that lies beside the staging tables."""
     return weekly.open_weekly_table(staging.spark, (staging.folder / WEEKLY_SALES).path)
+
+
+def _warn_of_repeated_days(calendar: DataFrame, added_days: DataFrame) -> None:
+    repeated = having_keys(calendar.groupBy("fscldt_id").count().where("count > 1"), added_days, ["fscldt_id"]).count()
+    if repeated:
+        logger.warning("%d newly staged calendar days are listed more than once, which multiplies sales.", repeated)
