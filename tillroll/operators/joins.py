@@ -1,10 +1,10 @@
-"""A many-to-one join that holds up however large the lookup grows and however skewed the facts are."""
+"""Many-to-one joins that hold up however large the lookup grows and however skewed the facts are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import among
@@ -13,29 +13,62 @@ from tillroll.session import broadcast_limit, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1_000
+# Fewer sightings than this say nothing about a key's share.
+MIN_HOT_COUNT = 10
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, skewed: bool = True
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup``, which has only a few rows per key. ``how`` must not keep lone lookups.
+    """Join ``facts`` to a hierarchy, which has only a few rows per key. ``how`` must not keep lone lookups.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined by shuffle, with
-    the most frequent keys salted over all tasks. Pass ``skewed=False`` for facts that are already
-    aggregated to a bounded number of rows per key; that saves the pass that looks for frequent keys.
+    the hot keys salted over all tasks. Pass ``skewed=False`` for facts that are already aggregated to a
+    bounded number of rows per key; that saves the pass that looks for hot keys.
     """
-    keys = list(keys)
     if _fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how) if skewed else facts.join(lookup, keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_skewed(facts, lookup, keys, how, hot=None if skewed else ())
+
+
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, hot: Sequence[int] | None = None
+) -> DataFrame:
+    """Join ``facts`` to a ``lookup`` that grows with them, spreading the rows of hot keys over all tasks.
+
+    No broadcast is forced. ``hot`` comes from :func:`hot_keys`. Without it a sample of the facts' keys is
+    read first, so costly facts should be stored. That decides where rows are joined, never whether they are.
+    """
+    if hot is None:
+        hot = hot_keys(facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0), keys)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    key_types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
+    facts, lookup = facts.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
+    salts = F.when(among("key_hash", hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
+    # The partition id is the same when a lost task is run again, and unlike a hash it parts equal rows.
+    spread = facts.withColumn("salt", F.spark_partition_id() % salts).drop("key_hash")
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("key_hash")
+    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], count: Column | str | None = None) -> list[int]:
+    """Hashes of the keys with more than one task's share of ``rows``, each of which stands for ``count`` facts."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    hashed = rows.select(F.xxhash64(*keys), F.lit(1) if count is None else count).toDF("key_hash", "facts")
+    totals = hashed.rollup("key_hash").agg(F.sum("facts").alias("facts"))
+    # The grand total sorts first.
+    top = totals.orderBy(F.desc("facts"), "key_hash").take(1 + min(tasks, MAX_HOT_KEYS))
+    return [row.key_hash for row in top[1:] if row.facts >= MIN_HOT_COUNT and row.facts * tasks > top[0].facts]
 
 
 def join_large_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """:func:`join_lookup` for a lookup, aggregated by ``keys``, of which the facts name only a small part.
+    """:func:`join_skewed` for a lookup, aggregated by ``keys``, of which the facts name only a small part.
 
     The unnamed rows are dropped where the aggregation left them, so they are not shuffled a second time.
     """
-    return join_lookup(facts, having_keys(lookup, facts, keys), keys, how)
+    return join_skewed(facts, having_keys(lookup, facts, keys), keys, how)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,23 +84,3 @@ def pruned_to_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    tasks = shuffle_partitions(facts.sparkSession)
-    key_types = dict(facts.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
-    facts, lookup = facts.withColumn("key_hash", key_hash), lookup.withColumn("key_hash", key_hash)
-    # Only a key with more than one task's share of the rows can hold a task up, so at most `tasks` can.
-    is_hot = among("key_hash", _most_frequent_hashes(facts, min(tasks, MAX_HOT_KEYS)))
-    salts = F.when(is_hot, tasks).otherwise(1)
-    # The partition id is the same when a lost task is run again, and unlike a hash it parts equal rows.
-    spread = facts.withColumn("salt", F.spark_partition_id() % salts).drop("key_hash")
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("key_hash")
-    return spread.join(copied, [*keys, "salt"], how).drop("salt")
-
-
-def _most_frequent_hashes(facts: DataFrame, count: int) -> list[int]:
-    """Judged from a sample, which decides only where rows are joined and never whether they are."""
-    counts = facts.select("key_hash").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(count)]
