@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
+from tillroll.operators.constraints import repeated_keys
+from tillroll.operators.joins import join_skewed
 from tillroll.operators.rollup import pruned_to_days, weekly_totals
-from tillroll.plans import costs, file_audits, ingest, sales, trends
+from tillroll.plans import costs, file_audits, ingest, returns, sales, trends
 from tillroll.sources.tables import read_table
 
 
@@ -70,3 +72,21 @@ def test_the_days_of_a_refresh_reach_the_scan(spark, small, plan_of):
 def test_the_cube_does_not_copy_sku_totals(spark, small, plan_of):
     (expansion,) = re.findall("Expand .*", plan_of(sales.sales_cube(spark, small.path)))
     assert "sku_id" not in expansion
+
+
+@pytest.mark.parametrize("query", [costs.line_cost_as_of, returns.returns_matched_to_sales])
+def test_only_the_calendar_is_forced_into_a_broadcast(spark, small, capsys, query):
+    query(spark, small.path).explain(extended=True)
+    hinted = re.findall(r"Join .*Hint=\(strategy=broadcast\)", capsys.readouterr().out)
+    assert hinted and all("fscldt_id" in join for join in hinted)
+
+
+def test_only_hot_keys_are_salted(spark, plan_of):
+    facts, lookup = spark.range(100_000), spark.range(1_000).toDF("key")
+    assert "salt" not in plan_of(join_skewed(facts.selectExpr("id % 1000 AS key"), lookup, ["key"]))
+    assert "salt" in plan_of(join_skewed(facts.selectExpr("if(id % 3 = 0, 7, id) AS key"), lookup, ["key"]))
+
+
+def test_repeated_keys_are_found_without_shuffling_whole_rows(spark, small, plan_of):
+    shuffles = shuffle_keys(plan_of(repeated_keys(read_table(spark, small.path, TRANSACTIONS), TRANSACTIONS)))
+    assert max(map(len, shuffles)) == len(TRANSACTIONS.key) + 1

@@ -11,7 +11,7 @@ from tillroll.feeds import Feed
 from tillroll.functions.constants import constant
 from tillroll.functions.predicates import any_longer_than
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.frames import union_all
+from tillroll.operators.frames import row_hash, union_all
 
 
 def feed_name(feed: Feed) -> Column:
@@ -61,8 +61,11 @@ def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The keys that several rows have, with the number of rows and of different versions among them."""
-    versions = drop_keyless(rows, feed).groupBy(feed.columns).count()
+    """The keys that several rows have, with the number of rows and of different versions among them.
+
+    Rows are shuffled as their key and a 64-bit hash, which only has to tell the versions of one key apart.
+    """
+    versions = drop_keyless(rows, feed).groupBy(*feed.key, row_hash(feed.columns).alias("version")).count()
     return (
         versions.groupBy(*feed.key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))

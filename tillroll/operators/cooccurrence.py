@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.predicates import among
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_skewed
 from tillroll.session import shuffle_partitions
 from tillroll.sources.tables import store
 
@@ -32,9 +32,9 @@ def frequent_pairs(
     is_probed = among("basket", largest[: min_baskets - 1])
 
     rare_items = popularity.where(F.col("count") < min_baskets)
-    candidates = join_lookup(contents.where(~is_probed), rare_items, ["item"], "left_anti")
+    candidates = join_skewed(contents.where(~is_probed), rare_items, ["item"], "left_anti")
     blocks = (
-        join_lookup(candidates, large, ["basket"])
+        join_skewed(candidates, large, ["basket"])
         .withColumn("block", F.zeroifnull(F.pmod(F.xxhash64("item"), "blocks")))
         .groupBy("basket", "blocks", "block")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -70,6 +70,6 @@ def _add_probed(counts: DataFrame, probed: DataFrame) -> DataFrame:
     """Add the probed baskets, fewer than ``min_baskets`` in all, that hold both items of a pair."""
     holders = store(probed.groupBy("item").agg(F.collect_list("basket").alias("baskets")), "probed_items")
     for side in "ab":
-        counts = join_lookup(counts, holders.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"], skewed=False)
+        counts = counts.join(holders.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}", "left")
     in_both = F.zeroifnull(F.array_size(F.array_intersect("baskets_a", "baskets_b")))
     return counts.select("item_a", "item_b", (F.col("shared_baskets") + in_both).alias("shared_baskets"))

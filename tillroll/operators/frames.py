@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,26 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> D
     return spark.range(0, 1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.sql(no_rows_sql(schema))
+
+
+def no_rows_sql(schema: str) -> str:
+    return f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0"
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. ``xxhash64`` skips nulls, so they are flagged to keep (1, null) from (null, 1)."""
+    return F.expr(f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})")
+
+
+def fingerprint(rows: DataFrame) -> tuple:
+    """Equal for the same rows in any order, and all but certainly different for others."""
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(28,0)"))).first())
+
+
 def distinct_periods(rows: DataFrame, period: Column | str) -> list[int | None]:
-    """The days, weeks, months or years that occur in ``rows``. Their number grows with time, not rows."""
+    """The weeks, years or slots that occur in ``rows``. Their number does not grow with the rows."""
     return [value for (value,) in rows.select(period).distinct().collect()]
 
 

@@ -5,14 +5,16 @@ Each pass is written to the shared work folder, so plans stay short and a lost e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import having_keys, join_lookup
+from tillroll.operators.joins import having_keys, hot_keys, join_skewed
 from tillroll.sources.tables import store
 
-_JUMPS_PER_PASS = 2
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -27,23 +29,28 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return pointers.selectExpr("node", "if(arrived, ancestor, NULL) AS root", "if(arrived, depth, NULL) AS depth")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep = store) -> DataFrame:
     """For undirected edges from ``node`` to ``neighbour``, give each node the least id it is connected to.
 
     Nodes that are the least of their ``component`` themselves get no row. Every node attaches to its
     least smaller neighbour, the resulting trees shrink to their roots, and this repeats on the edges left
-    between trees. Their number at least halves every two repeats.
+    between trees. Their number at least halves every two repeats. ``keep`` stores each pass.
     """
     downward = edges.where("node <> neighbour").select(
         F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
     )
-    edges = store(downward.distinct(), "edges")
+    edges = keep(downward.distinct(), "edges")
     if edges.isEmpty():
         return edges.toDF("node", "component")
     trees = edges.groupBy("node").agg(F.min("neighbour").alias("parent"))
-    roots = _final_pointers(trees).select("node", F.col("ancestor").alias("component"))
-    joined_trees = connected_components(_relabel(_relabel(edges, "node", roots), "neighbour", roots))
-    return store(_relabel(roots, "component", joined_trees).union(joined_trees), "components")
+    roots = _final_pointers(trees, keep).select("node", F.col("ancestor").alias("component"))
+    between_trees = edges
+    for end in edges.columns:
+        between_trees = _relabel(between_trees, end, roots, hot_keys(edges, [end]))
+    joined_trees = connected_components(between_trees, keep)
+    if joined_trees.isEmpty():
+        return roots
+    return keep(_relabel(roots, "component", joined_trees).union(joined_trees), "components")
 
 
 def _first_pointers(links: DataFrame) -> DataFrame:
@@ -51,28 +58,25 @@ def _first_pointers(links: DataFrame) -> DataFrame:
     return links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS arrived")
 
 
-def _final_pointers(links: DataFrame) -> DataFrame:
-    """Pointer jumping: each node moves on to its ancestor's pointer, which multiplies its reach per pass."""
-    walking = store(_first_pointers(links), "pointers")
+def _final_pointers(links: DataFrame, keep: Keep = store) -> DataFrame:
+    """Pointer jumping: each node moves on to its ancestor's pointer, which doubles its reach per pass."""
+    walking = keep(_first_pointers(links), "pointers")
     finished: list[DataFrame] = []
     reach = 1
     while True:
-        pointers = union_all([walking, *finished])
-        for _ in range(_JUMPS_PER_PASS):
-            walking = _jump(walking, pointers)
-        moved = store(walking, "pointers")
-        reach *= _JUMPS_PER_PASS + 1
+        moved = keep(_jump(walking, union_all([walking, *finished])), "pointers")
+        reach *= 2
         finished.append(moved.where("arrived"))
         walking = moved.where("NOT arrived")
         # Every node nearer to its root than the reach has arrived. Depths have no gaps, so unless some
         # node sits at the very edge of that reach, those still walking will never arrive.
-        if finished[-1].where(F.col("depth") == reach - 1).isEmpty():
+        if not all(moved.selectExpr("any(NOT arrived)", f"any(arrived AND depth = {reach - 1})").first()):
             return union_all([walking, *finished])
 
 
 def _jump(walking: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived")
-    return join_lookup(walking, onward, ["ancestor"]).selectExpr(
+    return join_skewed(walking, onward, ["ancestor"]).selectExpr(
         "node",
         "coalesce(next_ancestor, ancestor) AS ancestor",
         "depth + coalesce(next_depth, 0) AS depth",
@@ -80,7 +84,7 @@ def _jump(walking: DataFrame, pointers: DataFrame) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, components: DataFrame, hot: list[int] | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where they have one."""
-    joined = join_lookup(rows, components.toDF(column, "label"), [column])
+    joined = join_skewed(rows, components.toDF(column, "label"), [column], hot=hot)
     return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import ratio, total, total_or_zero
 from tillroll.operators.cooccurrence import frequent_pairs
-from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.operators.ranking import median_of, with_running_totals, with_slices
 from tillroll.sources.tables import store
@@ -61,7 +60,7 @@ def style_affinity_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3
     popularity = store(contents.groupBy("item").count(), "style_orders")
     pairs = frequent_pairs(contents, popularity, min_orders).toDF("styl_a", "styl_b", "pair_orders")
     for side in "ab":
-        pairs = join_lookup(pairs, popularity.toDF(f"styl_{side}", f"orders_{side}"), [f"styl_{side}"], skewed=False)
+        pairs = pairs.join(popularity.toDF(f"styl_{side}", f"orders_{side}"), f"styl_{side}", "left")
     lift = ratio("pair_orders", "orders_a") * basket_count / F.col("orders_b")
     return pairs.select("styl_a", "styl_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 

@@ -9,7 +9,7 @@ from tillroll.feeds import COSTS
 from tillroll.functions.measures import TOTAL_TYPE, total, total_or_zero
 from tillroll.functions.predicates import all_present
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_skewed
 from tillroll.operators.lookups import Star
 from tillroll.sources.tables import store
 
@@ -74,7 +74,7 @@ def line_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("is_sale AND unit_cost IS NOT NULL")
     )
     margin = F.col("sales_dollars") - F.col("sales_units") * F.col("unit_cost")
-    return join_lookup(sales, in_force, sku_date).select(
+    return join_skewed(sales, in_force, sku_date).select(
         "order_id",
         "line_id",
         "sku_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import ratio, total, total_or_zero, totals
 from tillroll.functions.predicates import all_present
 from tillroll.operators.graph import connected_components, follow_to_roots
-from tillroll.operators.joins import join_large_lookup, join_lookup
+from tillroll.operators.joins import join_large_lookup, join_skewed
 from tillroll.operators.lookups import Star
 from tillroll.operators.order_lines import LINE, ORIGINAL_LINE, of_sales, sold_lines
 from tillroll.sources.tables import store
@@ -24,7 +24,8 @@ def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = Star.at(spark, data_dir)
     dated = star.look_up(star.transactions, "date")
-    returns = dated.where("sales_units < 0").withColumnRenamed("date", "return_date")
+    returned = dated.where("sales_units < 0").selectExpr(*LINE, *ORIGINAL_LINE, "sales_dollars", "date AS return_date")
+    returns = store(returned, "returns")
     sales = (
         dated.where("sales_units > 0")
         .groupBy(*(F.col(own).alias(named) for own, named in zip(LINE, ORIGINAL_LINE)))
@@ -71,7 +72,7 @@ def order_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = Star.at(spark, data_dir).transactions.where(all_present(LINE))
     lines = rows.select(*LINE).distinct().toDF(*ORIGINAL_LINE)
-    references = rows.where(all_present(ORIGINAL_LINE)).select(*LINE, *ORIGINAL_LINE)
+    references = store(rows.where(all_present(ORIGINAL_LINE)).select(*LINE, *ORIGINAL_LINE), "references")
     named_line = F.struct(*(F.col(named).alias(own) for own, named in zip(LINE, ORIGINAL_LINE)))
     links = (
         join_large_lookup(references, lines, ORIGINAL_LINE, "left_semi")
@@ -97,16 +98,16 @@ def order_families(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = store(rows.groupBy("order_id").agg(total_or_zero("sales_dollars").alias("dollars")), "orders")
     references = rows.where("original_order_id <> order_id").select("order_id", "original_order_id")
     known = orders.select(F.col("order_id").alias("neighbour"))
-    edges = join_lookup(references.toDF("node", "neighbour"), known, ["neighbour"], "left_semi")
+    edges = join_skewed(references.toDF("node", "neighbour"), known, ["neighbour"], "left_semi")
 
     # Most orders stand alone. Only the others are summed by family, and the totals are handed back to all.
     later_orders = connected_components(edges).toDF("order_id", "family_id")
     first_orders = later_orders.withColumn("order_id", F.col("family_id")).distinct()
-    linked = join_lookup(orders, later_orders.union(first_orders), ["order_id"], "inner", skewed=False)
+    linked = orders.join(later_orders.union(first_orders), "order_id")
     members = store(linked, "members")
     families = members.groupBy("family_id").agg(F.count("*").alias("orders"), total("dollars").alias("all_dollars"))
-    related = join_lookup(members.drop("dollars"), families, ["family_id"])
-    return join_lookup(orders, related, ["order_id"], skewed=False).select(
+    related = join_skewed(members.drop("dollars"), families, ["family_id"])
+    return orders.join(related, "order_id", "left").select(
         "order_id",
         F.coalesce("family_id", "order_id").alias("family_id"),
         F.coalesce("orders", F.lit(1)).alias("family_orders"),

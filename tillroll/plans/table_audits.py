@@ -23,7 +23,7 @@ from tillroll.operators import constraints
 from tillroll.operators.cleaning import drop_keyless
 from tillroll.operators.constraints import feed_name
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_skewed
 from tillroll.operators.lookups import FOREIGN_KEYS, Star
 from tillroll.operators.profiling import profile_columns
 from tillroll.sources.tables import STORED_FEEDS, read_table, store
@@ -122,7 +122,7 @@ def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     child = ["feed", "child_column", "child_id"]
     stated = union_all(map(stated_links, CHAINS)).dropna()
     parents = stated.groupBy(child).agg((F.min("parent_id") < F.max("parent_id")).alias("has_several"))
-    conflicts = join_lookup(stated, parents.where("has_several"), child, "left_semi")
+    conflicts = join_skewed(stated, parents.where("has_several"), child, "left_semi")
     return conflicts.groupBy(*child, "parent_id").agg(F.count("*").alias("row_count"))
 
 
