@@ -54,13 +54,16 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_demand_forecast(
-    spark: SparkSession, data_dir: str, origin: date = date(2024, 11, 3), horizon: int = 13
+    spark: SparkSession, data_dir: str, origin: date = date(2024, 11, 3), horizon: int = 13, max_growth: float = 2.0
 ) -> DataFrame:
     """Forecast ``horizon`` weeks of units per site and department, beside the actuals and a flat baseline.
 
     A single site and department is too noisy to show a season, so the forecast is made top-down from
     sales before ``origin``: the chain's seasonal total, times the site's share of the chain while it has
     been open, times the site's mix of departments. The baseline is the mean week of the last year.
+
+    The chain is expected to grow as it did last year, but by a factor of at most ``max_growth``: a year in which
+    the feeds were still being connected looks like growth that will not recur.
     """
     star = Star.at(spark, data_dir)
     series, first_day = ["pos_site_id", "dept_id"], F.to_date(F.lit(origin.isoformat()))
@@ -74,7 +77,7 @@ def weekly_demand_forecast(
     history = weekly.where("week < 0").withColumn("recent_units", F.when(F.col("week") >= -YEAR_WEEKS, F.col("units")))
 
     chain = {week: float(units) for week, units in history.groupBy("week").sum("units").collect()}
-    outlook = constant(_chain_outlook(chain, horizon), "array<double>")
+    outlook = constant(_chain_outlook(chain, horizon, max_growth), "array<double>")
     forecasts = (
         _department_mix(history, fsum(chain.values()))
         .join(_site_shares(history, chain), "pos_site_id")
@@ -89,7 +92,7 @@ def weekly_demand_forecast(
     )
 
 
-def _chain_outlook(chain: Mapping[int, float], horizon: int) -> list[float]:
+def _chain_outlook(chain: Mapping[int, float], horizon: int, max_growth: float) -> list[float]:
     """The chain's units in each coming week: the same week of earlier years, grown at the latest yearly rate.
 
     ``chain`` maps past weeks, numbered back from -1, to units. With under a year of them, it is their mean.
@@ -100,7 +103,7 @@ def _chain_outlook(chain: Mapping[int, float], horizon: int) -> list[float]:
         return sum(chain.get(week - years_back * YEAR_WEEKS, 0.0) for week in range(YEAR_WEEKS))
 
     has_two_years = first <= -2 * YEAR_WEEKS and year_units(2) > 0
-    growth = min(year_units(1) / year_units(2), 2.0) if has_two_years else 1.0
+    growth = min(year_units(1) / year_units(2), max_growth) if has_two_years else 1.0
     usual = year_units(1) / min(-first, YEAR_WEEKS)
 
     def expected(week: int) -> float:
