@@ -71,6 +71,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "weekly_sales_prior": dice.with_repeats([dice.stored_week() for _ in range(150)]),
         "landing_lines": dice.files(growing),
         "landing_lookup_lines": dice.files([feed for feed in ALL_FEEDS[:-1] if feed not in growing]),
+        "landing_later_lines": [line | {"file_path": f"later/{line['file_path']}"} for line in dice.files([COSTS])],
+        "hier_clnd_corrections": [
+            dice.day(day) | {"delivered_at": dice.choice(DELIVERIES[-2:])}
+            for day in [None, *dice.choices(DAYS[:6], k=8)]
+        ],
     }
 
 
@@ -176,6 +181,8 @@ class _Dice(random.Random):
 
     def landed(self, file_path: str, texts: list[str]) -> list[dict]:
         times = self.sample([datetime(2024, 6, 30), datetime(2024, 7, 1), datetime(2024, 8, 1)], 2)
+        if file_path.startswith("d4/"):
+            times = [datetime(2024, 12, 1), datetime(2025, 1, 1)]
         return [
             {"file_path": file_path, "line_no": number, "line_text": text, "landed_at": self.choice(times)}
             for number, text in enumerate(texts, 1)

@@ -46,27 +46,33 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, many tasks, partition folders."""
+    """Make small tables take the paths of large ones: no broadcasts, many tasks, salted keys."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr("tillroll.operators.joins.HOT_KEY_SAMPLE", 0.5)
-    monkeypatch.setattr("tillroll.sources.versioned_table.PARTITION_FOLDERS_FROM_BYTES", 0)
     monkeypatch.setattr("tillroll.sources.deliveries.LARGE_GZIP_BYTES", 0)
 
 
 @pytest.fixture(scope="session")
-def small() -> DataSet:
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium() -> DataSet:
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small(tables_root) -> DataSet:
+    return DataSet(tables_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large() -> DataSet:
-    return DataSet(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def medium(tables_root) -> DataSet:
+    return DataSet(tables_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large(tables_root) -> DataSet:
+    return DataSet(tables_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -60,7 +60,7 @@ def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
-    return Counter(map(tuple, rows.select(*columns or rows.columns).collect()))
+    return Counter(map(tuple, rows.select(*columns or "*").collect()))
 
 
 def deliver(path: Path, *lines: str, line_end: str = "\n") -> None:
@@ -77,16 +77,22 @@ def visible_files(folder: Path) -> dict[Path, int]:
 
 @contextmanager
 def stopped_before(folder_name: str, raised_as: type[Exception] = InterruptedError) -> Iterator[None]:
-    """Expect the block to publish a folder with ``folder_name`` in its path, and stop it just before."""
-    adopt = Folder.adopt
+    """Expect the block to publish a folder or note with ``folder_name`` in its path, and stop it just before."""
+    adopt, commit_note = Folder.adopt, Folder.commit_note
 
-    def stop_there(folder: Folder, draft: Folder) -> None:
+    def stop_at_folder(folder: Folder, draft: Folder) -> None:
         if folder_name in folder.path:
             raise InterruptedError
         adopt(folder, draft)
 
+    def stop_at_note(folder: Folder, name: str, content: object) -> None:
+        if folder_name in f"{folder.path}/{name}":
+            raise InterruptedError
+        commit_note(folder, name, content)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(raised_as):
-        patch.setattr(Folder, "adopt", stop_there)
+        patch.setattr(Folder, "adopt", stop_at_folder)
+        patch.setattr(Folder, "commit_note", stop_at_note)
         yield
 
 

@@ -10,6 +10,7 @@ from tillroll.cli import main
 from tillroll.feeds import STOCK_LOCATIONS
 from tillroll.jobs.weekly import open_weekly_table
 from tillroll.plans.weekly_sql import WEEKLY_SALES_AFTER_CORRECTIONS
+from tillroll.streaming.totals import WeeklySales
 
 
 def test_an_audit_counts_and_keeps_each_kind_of_finding(spark, tmp_path, capsys):
@@ -36,7 +37,7 @@ def test_a_stream_takes_each_new_file_of_its_table_once(spark, tmp_path):
     for dollars in (10, 5):
         pq.write_table(arrow_table("fact_transactions", [sale(sales_dollars=dollars)]), transactions / f"{dollars}")
         main(["follow", "weekly-sales", str(tmp_path / "tables"), str(tmp_path / "state")])
-    weekly = open_weekly_table(spark, str(tmp_path / "state" / "weekly_sales")).read()
+    weekly = WeeklySales(spark, str(tmp_path / "state"), spark.createDataFrame(calendar)).read()
     assert bag(weekly, "fsclwk_id", "total_sales_dollars") == Counter([(11, 15)])
 
 

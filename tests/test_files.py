@@ -4,6 +4,7 @@ import csv
 import gzip
 import os
 import random
+import re
 from collections import Counter
 from datetime import datetime
 from urllib.parse import unquote, urlparse
@@ -15,18 +16,18 @@ from pyspark.sql import functions as F
 from tests.support import bag, deliver, frame, visible_files
 from tillroll.feeds import HOLIDAYS, STOCK_LOCATIONS
 from tillroll.operators.frames import literal_rows
+from tillroll.session import temporary_settings
 from tillroll.sources.csv_folders import read_csv, write_csv
 from tillroll.sources.deliveries import find_files, read_lines, read_records, restore_files
-from tillroll.sources.gzip_files import even_scan_tasks
-from tillroll.sources.landing import IS_RECORD, as_declared_columns
+from tillroll.sources.landing import records_of
 
 
 def holiday_records(spark, root):
-    return read_records(spark, find_files(spark, str(root)), HOLIDAYS).drop("source_uri")
+    return read_records(spark, find_files(spark, str(root)), HOLIDAYS).select(HOLIDAYS.columns)
 
 
 def test_files_are_found_by_name_at_any_depth(spark, tmp_path):
-    folders = [".", "night 1", "a/b=c/[1] {x}*%41+"]
+    folders = [".", "night 1", "a/b=c/[1] {x}*%41+", "_late", "a/.hidden/x/_again", "_b=c", "納品" * 8]
     for folder in folders:
         deliver(tmp_path / folder / "hier.hldy.dlm.gz", "hldy_id|hldy_label", f"H|{folder}")
     deliver(tmp_path / "old.hier.hldy.dlm.gz", "hldy_id|hldy_label", "H|stray")
@@ -53,13 +54,13 @@ def test_files_and_their_lines_give_the_same_records(spark, tmp_path):
     for folder in ("one", "two"):
         deliver(tmp_path / folder / HOLIDAYS.file_name, *texts)
         os.utime(tmp_path / folder / HOLIDAYS.file_name, (0, 86_400))
-    lines = read_lines(spark, str(tmp_path))
+    lines = read_lines(spark, find_files(spark, str(tmp_path)))
     assert bag(lines) == Counter(
         (f"{folder}/{HOLIDAYS.file_name}", number, text, datetime(1970, 1, 2))
         for folder in ("one", "two")
         for number, text in enumerate(texts, 1)
     )
-    assert bag(as_declared_columns(lines.where(IS_RECORD), HOLIDAYS)) == bag(holiday_records(spark, tmp_path))
+    assert bag(records_of(lines, HOLIDAYS), *HOLIDAYS.columns) == bag(holiday_records(spark, tmp_path))
 
 
 def test_a_long_file_is_restored_in_ordered_parts_that_each_have_its_header(spark, tmp_path):
@@ -71,8 +72,35 @@ def test_a_long_file_is_restored_in_ordered_parts_that_each_have_its_header(spar
     files = find_files(spark, str(tmp_path))
     assert [file.file_path for file in files] == [name] * 3
     parts = [gzip.open(unquote(urlparse(file.uri).path)).read().decode().splitlines() for file in files]
+    parts.sort(key=lambda part: texts.index(part[1]))
     assert {part[0] for part in parts} == {texts[0]}
     assert [line for part in parts for line in part[1:]] == texts[1:]
+    assert bag(read_lines(spark, files), "line_no", "line_text") == Counter(enumerate(texts, 1))
+
+
+def test_no_line_is_lost_split_or_too_long_for_files_or_tables(spark, tmp_path):
+    texts = ["", "\t", "\x01", "cr|SA\rLE", "last|cr\r", "wide|kept" + "|" * 300_000, "  "]
+    expected = Counter([("\t", None), ("\x01", None), ("cr", "SA\rLE"), ("last", "cr\r"), ("wide", "kept")])
+    name = f"{'納品' * 200}/{HOLIDAYS.file_name}"
+    rows = [{"file_path": name, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    lines = frame(spark, "landing_lines", rows)
+    deliver(tmp_path / "delivered" / HOLIDAYS.file_name, *texts, line_end="\r\n")
+    restore_files(lines, str(tmp_path / "restored"))
+
+    assert bag(records_of(lines, HOLIDAYS), *HOLIDAYS.columns) == expected
+    assert bag(holiday_records(spark, tmp_path / "delivered")) == expected
+    assert bag(holiday_records(spark, tmp_path / "restored")) == expected
+    assert [file.file_path for file in find_files(spark, str(tmp_path / "restored"))] == [name]
+
+
+def test_files_are_numbered_without_a_shuffle_however_the_session_packs_scans(spark, tmp_path, capsys):
+    for number in range(5):
+        deliver(tmp_path / str(number) / HOLIDAYS.file_name, "header", f"{number}|x")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": 1, "spark.sql.files.openCostInBytes": 0}):
+        records = read_records(spark, find_files(spark, str(tmp_path)), HOLIDAYS)
+        assert bag(records, "hldy_id", "line_no") == Counter((str(number), 2) for number in range(5))
+    records.explain()
+    assert not re.search("Exchange|Python", capsys.readouterr().out)
 
 
 def test_the_large_files_of_an_uneven_delivery_go_to_different_tasks(spark, tmp_path):
@@ -80,8 +108,7 @@ def test_the_large_files_of_an_uneven_delivery_go_to_different_tasks(spark, tmp_
     for number, records in enumerate([4_000] * 3 + [1] * 27):
         lines = [f"{number}|{noise.randbytes(100).hex()}" for _ in range(records)]
         deliver(tmp_path / str(number) / HOLIDAYS.file_name, "header", *lines)
-    with even_scan_tasks(spark):
-        per_task = bag(holiday_records(spark, tmp_path).withColumn("task", F.spark_partition_id()), "task")
+    per_task = bag(holiday_records(spark, tmp_path).withColumn("task", F.spark_partition_id()), "task")
     assert per_task.total() == 12_027
     assert max(per_task.values()) < 12_000
 

@@ -1,5 +1,6 @@
 """Cleaning, staging and the nightly job, above all when they are stopped or repeated. All rows are made up."""
 
+import os
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -7,6 +8,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import bag, deliver, stopped_before, visible_files
 from tillroll.cli import main
@@ -17,6 +19,7 @@ from tillroll.jobs.nightly import refresh_from_staging, run_nightly
 from tillroll.jobs.staging import RowCountError, Staging
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.session import unique_name
+from tillroll.sources.batch_table import ReusedBatchError
 from tillroll.sources.deliveries import list_files
 
 HEADER = "|".join(TRANSACTIONS.columns)
@@ -127,31 +130,78 @@ def test_the_steps_of_a_night_also_run_one_by_one(spark, inbox, tmp_path, capsys
     main(["query", "price_state_mix", warehouse, "--output", report])
     main(["list"])
     printed = capsys.readouterr().out
-    for expected in ("fact_transactions: 2 rows", "text longer than its column", "version 1", "version 2"):
+    for expected in ("fact_transactions: 2 rows", "too_long", "version 1", "version 2"):
         assert expected in printed
     assert "20.00 sold" in printed and "sales_cube: Give" in printed
     assert bag(spark.read.parquet(report), "fsclwk_id", "total_sales_dollars") == Counter([(11, 20)])
 
 
-def test_crawling_registers_one_typed_table_per_layout(spark, tmp_path):
-    for folder in ("a", "b"):
-        deliver(tmp_path / "in" / folder / "stock.dlm.gz", "Id|id||When", "1|1.5|x|2024-01-01T00:00:00")
-    deliver(tmp_path / "in" / "c" / "stock.dlm.gz", "Id", "one")
+def test_crawling_makes_each_feed_one_table_of_its_delivered_records(spark, tmp_path):
+    deliver(tmp_path / "in" / "a" / COSTS.file_name, "Id|id|| When |É|é", "1|1.5|x|2024-01-01T10:00:00|a|b")
+    deliver(tmp_path / "in" / "b" / COSTS.file_name, "when|a `b`.c|ID", "2024-01-02|true|2.5")
+    deliver(tmp_path / "in" / "stray.dlm.gz", "Id", "one")
     schema = unique_name("crawled")
-    main(["crawl", str(tmp_path / "in"), str(tmp_path / "catalog"), "--schema", schema])
-    names = [table.name for table in spark.catalog.listTables(schema) if table.name.startswith("stock_")]
-    assert sorted(spark.table(f"{schema}.{name}").dtypes for name in names) == [
-        [("id", "bigint"), ("id_2", "double"), ("unnamed", "string"), ("when", "timestamp_ntz")],
-        [("id", "string")],
-    ]
-    assert spark.table(f"{schema}.inferred_columns").count() == 9
+    for _ in range(2):
+        main(["crawl", str(tmp_path / "in"), str(tmp_path / "catalog"), "--schema", schema])
+    tables = {table.name for table in spark.catalog.listTables(schema) if not table.isTemporary}
+    assert tables == {COSTS.name, "inferred_columns"}
+    costs = spark.table(f"{schema}.{COSTS.name}")
+    types = {"id": "double", "when": "timestamp_ntz", "a `b`.c": "boolean", "É": "string", "é_": "string"}
+    assert costs.dtypes == list(types.items())
+    records = [(1.0, datetime(2024, 1, 1, 10), None, "a", "b"), (2.5, datetime(2024, 1, 2), True, None, None)]
+    assert bag(costs) == Counter(records)
+    assert spark.table(f"{schema}.inferred_columns").count() == 10
+
+
+def test_the_error_log_of_a_night_leads_back_to_the_delivered_lines(spark, inbox, staging, tmp_path):
+    deliver(inbox / "late" / TRANSACTIONS.file_name, HEADER, "", "|x|SALE")
+    for path in inbox.rglob("*.gz"):
+        os.utime(path, (0, 86_400))
+    run_nightly(spark, str(inbox), str(tmp_path / "cleaned"), staging.folder.path, schema=staging.schema)
+    first, late, landed = TRANSACTIONS.file_name, f"late/{TRANSACTIONS.file_name}", datetime(1970, 1, 2)
+    columns = "file_path", "line_no", "landed_at", "column_name", "reason", "cell_value", "line_text"
+    assert bag(staging.errors(), *columns) == Counter(
+        [
+            (first, 4, landed, "order_id", "invalid_key", "n/a", line("n/a")),
+            (first, 5, landed, "type", "too_long", TOO_LONG, line(4, TOO_LONG)),
+            (late, 3, landed, "order_id", "missing_key", None, "|x|SALE"),
+            (late, 3, landed, "line_id", "invalid_key", "x", "|x|SALE"),
+        ]
+    )
+    assert bag(staging.table(TRANSACTIONS).read(), "file_path", "line_no") == Counter([(first, 2), (first, 3)])
+
+
+def test_another_folder_under_a_used_batch_number_is_refused(spark, staging, tmp_path):
+    for night in ("first", "second"):
+        deliver(tmp_path / night / TRANSACTIONS.file_name, HEADER, line(1, kind=night))
+        clean_deliveries(spark, str(tmp_path / night), str(tmp_path / f"{night}-cleaned"), [TRANSACTIONS])
+    staging.load_cleaned(str(tmp_path / "first-cleaned"), 1, [TRANSACTIONS])
+    with pytest.raises(ReusedBatchError):
+        staging.load_cleaned(str(tmp_path / "second-cleaned"), 1, [TRANSACTIONS])
+
+
+def test_a_load_fails_if_its_folder_holds_other_rows_than_the_receipt_says(spark, inbox, staging, tmp_path):
+    clean_deliveries(spark, str(inbox), str(tmp_path / "cleaned"), [TRANSACTIONS])
+    deliver(tmp_path / "cleaned" / TRANSACTIONS.name / "stray.csv.gz", HEADER.replace("|", ","), "9,9")
+    with pytest.raises(RowCountError):
+        staging.load_cleaned(str(tmp_path / "cleaned"), 1, [TRANSACTIONS])
+
+
+def test_the_days_of_a_refresh_open_only_the_batches_that_hold_them(spark, staging, tmp_path):
+    for day in (1, 2, 3):
+        deliver(tmp_path / "in" / str(day) / TRANSACTIONS.file_name, HEADER, line(day, day=day))
+    load_new_files(staging, TRANSACTIONS, list_files(spark, str(tmp_path / "in")), files_per_load=1)
+    assert bag(loaded_files(staging, TRANSACTIONS), "run") == Counter({(1,): 3})
+    wanted = staging.transactions_on(spark.range(2, 3).toDF("fscldt_id"))
+    assert bag(wanted, "order_id") == Counter([(2,)])
+    assert [path.split("/")[-2] for path in wanted.inputFiles()] == ["batch=2"]
 
 
 def test_a_row_with_overlong_text_is_logged_whole_and_counted_once(spark, staging):
     rows = spark.sql(f"VALUES ('1', '{'é' * 50}', NULL, 'ok'), ('2', '{TOO_LONG}', 'FP', '{'y' * 50} ')")
     staging.load(PRICE_STATES, rows.toDF(*PRICE_STATES.columns), batch=3)
     assert bag(staging.read(PRICE_STATES), "substate_id") == Counter([("1",)])
-    errors = bag(staging.errors(), "feed", "row_key", "error_no", "column_name", "value_length")
+    errors = bag(staging.errors(), "feed", "row_key", "error_no", "column_name", F.length("cell_value"))
     assert errors == Counter(
         [("hier_pricestate", "2", 1, "substate_label", 51), ("hier_pricestate", "2", 2, "state_label", 51)]
     )
@@ -165,7 +215,7 @@ def test_a_new_catalog_finds_what_was_staged_before(spark, inbox, staging):
     load_new_files(staging, TRANSACTIONS, list_files(spark, str(inbox)))
     reopened = Staging(spark, staging.folder.path, unique_name("staging"), [TRANSACTIONS])
     assert spark.table(reopened.name_of(TRANSACTIONS.name)).count() == 2
-    assert spark.table(reopened.name_of("load_errors")).count() == reopened.errors().count() == 1
+    assert spark.table(reopened.name_of("load_errors")).count() == reopened.errors().count() == 2
 
 
 @pytest.mark.parametrize("unreached", ["loaded_files", "load_errors", "fact_transactions.parquet/batch"])
@@ -178,5 +228,5 @@ def test_a_stop_at_any_commit_neither_loses_nor_doubles_a_file(spark, inbox, sta
     for _ in range(2):
         load_new_files(staging, TRANSACTIONS, list_files(spark, str(inbox)))
     assert bag(staging.read(TRANSACTIONS), "order_id") == Counter([(5_000_000_001,), (2,), (2,)])
-    assert staging.errors().count() == 1
+    assert bag(staging.errors(), "reason") == Counter([("invalid_key",), ("too_long",)])
     assert loaded_files(staging, TRANSACTIONS).count() == 2

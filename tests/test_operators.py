@@ -106,8 +106,8 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     assert bag(frequent_pairs(contents, contents.groupBy("item").count(), 3)) == Counter([(5, 6, 3)])
 
 
-def test_days_prune_transactions_only_while_they_are_few(spark):
+def test_days_prune_transactions_whether_they_are_few_or_many(spark):
     transactions = spark.range(2 * MAX_LISTED_DAYS).selectExpr("nullif(id, 0) AS fscldt_id")
     few = numbers(spark, [(None,), (3,), (3,)], "fscldt_id")
-    assert bag(pruned_to_days(transactions, few)) == Counter([(None,), (3,)])
-    assert pruned_to_days(transactions, transactions.where("fscldt_id > 5")).count() == 2 * MAX_LISTED_DAYS
+    assert bag(pruned_to_days(transactions, few)) == Counter([(3,)])
+    assert pruned_to_days(transactions, transactions.where("fscldt_id > 5")).count() == 2 * MAX_LISTED_DAYS - 6

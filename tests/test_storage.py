@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import visible_files
+from tests.support import stopped_before, visible_files
 from tillroll.session import broadcast_limit, temporary_settings, work_folder
-from tillroll.sources.batch_table import BatchTable
+from tillroll.sources.batch_table import BatchTable, ReusedBatchError
 from tillroll.sources.folders import ConcurrentWriteError, Folder
+from tillroll.sources.running_table import RunningTable
 from tillroll.sources.versioned_table import Batch, VersionedTable
 
 SCHEMA = "week bigint, note string"
@@ -27,9 +28,9 @@ def content(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()))
 
 
-@pytest.fixture(params=["one folder", "partition folders"])
+@pytest.fixture(params=["one file", "many files"])
 def table(request, spark, tmp_path) -> VersionedTable:
-    if request.param == "partition folders":
+    if request.param == "many files":
         request.getfixturevalue("as_if_large")
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "week", required=["note"])
     table.current().overwrite(rows(spark, "old", 1, 2, 3))
@@ -81,7 +82,68 @@ def test_a_compacted_table_has_the_same_rows_in_one_version(spark, table):
     before = table.current().overwrite(rows(spark, "new", 2), [2, 3])
     after = table.compact()
     assert content(after.read()) == content(before.read())
-    assert all(table.version_folder(after.number).name in path for path in after.read().inputFiles())
+    (folder,) = after.served
+    assert folder not in before.served
+    assert all(folder in path for path in after.read().inputFiles())
+
+
+def test_reading_one_partition_opens_only_its_files(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    version = VersionedTable(spark, str(tmp_path), SCHEMA, "week").current().overwrite(rows(spark, "x", *range(40)))
+    assert len(version.read().inputFiles()) > 4
+    assert len(version.read([7]).inputFiles()) == 1
+    assert version.read([40]).inputFiles() == []
+    assert all(content(version.read([week])) == [(week, "x")] for week in (0, 7, 39))
+
+
+def test_expiry_frees_what_no_kept_version_holds_and_then_has_nothing_to_do(spark, table, tmp_path):
+    def stored() -> list[tuple]:
+        return content(spark.read.schema(SCHEMA).parquet(str(tmp_path), recursiveFileLookup=True))
+
+    table.current().overwrite(rows(spark, "second", 2), [2])
+    table.current().overwrite(rows(spark, "third", 2), [2, 3])
+    with stopped_before("/v"):
+        table.current().overwrite(rows(spark, "stopped", 1), [1])
+
+    table.expire(keep=2)
+    assert content(table.version(2).read()) == [(1, "old"), (2, "second"), (3, "old")]
+    assert stored() == [(1, "old"), (2, "second"), (2, "third"), (3, "old")]
+    table.expire(keep=1)
+    reopened = VersionedTable(spark, str(tmp_path), SCHEMA, "week")
+    assert stored() == content(reopened.read()) == [(1, "old"), (2, "third")]
+    assert table.expire(keep=1) == table.unused_folders(keep=1) == []
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, table, tmp_path):
+    (old,) = table.current().served
+    later_run = VersionedTable(spark, str(tmp_path), SCHEMA, "week")
+    later_run.compact()
+    assert later_run.expire(keep=1) == []
+    assert later_run.unused_folders(keep=1) == [str(tmp_path / old)]
+    assert later_run.unused_folders(keep=2) == []
+
+
+def test_a_table_refuses_another_partition_rule(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), SCHEMA, "part", rule="week % 2").current().overwrite(rows(spark, "x", 1))
+    with pytest.raises(ValueError, match="week % 2"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, "part", rule="week % 3").read()
+
+
+def test_a_running_table_folds_its_batches_and_frees_their_space(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "week bigint, sold bigint", "week")
+    running = RunningTable(table, lambda sales: sales.groupBy("week").agg(F.sum("sold").alias("sold")), fold_every=2)
+    for batch in (0, 1, 1, 2, 3, 4):
+        running.append(spark.sql(f"VALUES (9, 1), ({batch}, 10) AS sales (week, sold)"), batch)
+    assert content(running.read()) == [*((week, 10) for week in range(5)), (9, 5)]
+    assert content(running.read([9])) == [(9, 5)]
+    assert len(list(tmp_path.glob("data_*"))) == 5
+
+
+def test_a_folder_is_not_renamed_on_an_object_store(spark, tmp_path, monkeypatch):
+    # A made-up bucket.
+    monkeypatch.setattr(Folder, "qualified_path", "s3a://example/table")
+    with pytest.raises(OSError, match="object store"), Folder(spark, str(tmp_path / "table")).publishing():
+        pass
 
 
 def test_a_batch_is_appended_whole_and_only_once(spark, tmp_path):
@@ -89,8 +151,10 @@ def test_a_batch_is_appended_whole_and_only_once(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.append(failing(spark), 1)
     assert (table.batches(), content(table.read())) == ([], [])
-    for note in ("first", "again"):
-        table.append(rows(spark, note, 7), 1)
+    for _ in range(2):
+        table.append(rows(spark, "first", 7), 1)
+    with pytest.raises(ReusedBatchError):
+        table.append(rows(spark, "other", 7), 1)
     table.append(rows(spark, "next", 7), 10)
     assert content(table.read_with_batch()) == [(7, "first", 1), (7, "next", 10)]
     assert content(table.read([10, 11])) == [(7, "next")]

@@ -1,5 +1,8 @@
 """Streams that are stopped at the worst moments and restarted."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +12,7 @@ from tillroll.plans.ingest_sql import SCAN_DELIMITED
 from tillroll.sources.tables import read_table
 from tillroll.streaming import results_sql
 from tillroll.streaming.over_returns import OverReturnedLines
-from tillroll.streaming.runner import stream_table
+from tillroll.streaming.runner import follow_table, stream_table
 from tillroll.streaming.staging import FirstOccurrences, TransactionIngest
 from tillroll.streaming.totals import HourlySiteSales, WeeklySales
 
@@ -54,7 +57,7 @@ def test_every_record_ends_once_in_staging_or_quarantine(spark, awkward, tmp_pat
 
 def test_resent_rows_stay_dropped_across_restarts(spark, awkward, transactions, tmp_path):
     job = run_with_stops(lambda: FirstOccurrences(spark, str(tmp_path)), transactions, tmp_path, "passed/")
-    assert len(job.passed.batches()) == 3
+    assert [job.passed.has(batch) for batch in range(4)] == [True, True, True, False]
     job.apply_batch(job.passed.read(), 3)
     assert_same_rows(job.passed.read(), awkward.table(results_sql.STREAM_DROP_RESENT_ROWS))
 
@@ -67,7 +70,7 @@ def test_weekly_totals_count_each_batch_once(spark, awkward, transactions, tmp_p
 
 def test_hourly_totals_count_each_batch_once(spark, awkward, transactions, tmp_path):
     job = run_with_stops(lambda: HourlySiteSales(spark, str(tmp_path)), transactions, tmp_path, "sales/v")
-    assert_same_rows(job.table.read().drop("month"), awkward.table(results_sql.STREAM_HOURLY_SITE_SALES))
+    assert_same_rows(job.read(), awkward.table(results_sql.STREAM_HOURLY_SITE_SALES))
 
 
 def test_the_list_of_over_returns_survives_restarts(spark, awkward, transactions, tmp_path):
@@ -86,3 +89,30 @@ def test_a_late_sale_withdraws_its_line_from_the_list(spark, tmp_path):
     for batch, (rows, listed) in enumerate(steps):
         job.apply_batch(frame(spark, "fact_transactions", rows), batch)
         assert list(bag(job.listed.read()).elements()) == listed
+
+
+@pytest.mark.parametrize("job_type", [WeeklySales, HourlySiteSales, FirstOccurrences, OverReturnedLines])
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, tmp_path, job_type):
+    inbox, root = tmp_path / "fact_transactions.parquet", tmp_path / "job"
+    calendar = spark.range(50).selectExpr("id AS fscldt_id", "id DIV 7 AS fsclwk_id")
+    job = job_type(spark, str(root), *([calendar] if job_type is WeeklySales else []))
+
+    def run_batch(rows: list[dict]) -> set[Path]:
+        frame(spark, "fact_transactions", rows).write.mode("append").parquet(str(inbox))
+        job.follow(follow_table(spark, str(tmp_path), "fact_transactions")).awaitTermination()
+        return {path for path in visible_files(root) if path.suffix == ".parquet"}
+
+    def returned(order: int, day: int) -> dict:
+        named = {"original_order_id": order + 1, "original_line_id": 1}
+        return sale(order_id=order, pos_site_id=order, fscldt_id=day, sales_units=-1, **named)
+
+    history = {path: path.read_bytes() for path in run_batch([returned(order, order % 40) for order in range(2_000)])}
+    # The stored history is made unreadable on purpose, so a batch that opened any of it would fail.
+    for path in history:
+        path.write_bytes(b"spoilt" * 10)
+    written = run_batch([returned(5_000_000, 41)]) - history.keys()
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in written) <= 2
+
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert job.read().count() == 2_001

@@ -2,17 +2,20 @@
 
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows, bag, frame, sale, stopped_before
-from tillroll.feeds import CALENDAR, COSTS, FACTS, TRANSACTIONS
+from tests.support import DataSet, assert_same_rows, bag, frame, sale, stopped_before
+from tillroll.feeds import CALENDAR, COSTS, FACTS
 from tillroll.jobs import weekly
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
 from tillroll.plans import loading_sql, weekly_sql
 from tillroll.plans.common_sql import HAS_LINE_KEY
-from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.tables import read_table, received_schema
+from tillroll.plans.weekly import sales_with_calendar, weekly_sales_initial, weekly_sales_merge_delta
+from tillroll.sources.batch_table import ReusedBatchError
+from tillroll.sources.tables import read_table
 from tillroll.sources.versioned_table import Batch
 
 MONDAY, TUESDAY = datetime(2024, 4, 1), datetime(2024, 4, 2)
@@ -59,10 +62,11 @@ def test_refresh_keeps_purged_weeks_empties_ungroupable_ones_and_can_be_repeated
 
 def test_a_late_row_rewrites_only_its_week_from_all_of_that_weeks_rows(spark, table, sales, calendar):
     old, late = [sale(), sale(fscldt_id=2)], sale(sales_dollars=5)
-    weekly.build(table, sales(*old), calendar)
+    built = weekly.build(table, sales(*old), calendar)
     version = weekly.refresh(table, sales(*old, late), calendar, changed=sales(late))
     assert dollars_by_week(table) == [(11, 15), (12, 10)]
-    written = spark.read.parquet((table.version_folder(version.number) / "rows").path)
+    (folder,) = version.served.keys() - built.served.keys()
+    written = spark.read.parquet((table.folder / folder).path)
     assert bag(written, "fsclwk_id") == Counter([(11,)])
 
 
@@ -74,7 +78,7 @@ def test_the_same_deliveries_are_added_only_once(table, sales, calendar):
 
 
 def test_scheduled_runs_can_repeat_and_catch_up_on_a_stopped_one(spark, table, sales, calendar, tmp_path):
-    staged = BatchTable(spark, str(tmp_path / "staged"), received_schema(TRANSACTIONS))
+    staged = weekly.open_staged_deliveries(spark, str(tmp_path / "staged"))
     for _ in range(2):
         weekly.stage_and_refresh(staged, table, sales(sale()), calendar, run=1)
     staged.append(sales(sale(fscldt_id=2)), 2)
@@ -116,3 +120,38 @@ def test_merges_give_the_same_tables_in_any_order_and_when_repeated(spark, table
     assert_same_rows(costs.table.read().select(COSTS.columns), merged_costs)
     assert_same_rows(lines.keyless.read(), awkward.table(f"FROM fact_transactions WHERE NOT ({HAS_LINE_KEY})"))
     assert_same_rows(table.read().drop("last_updated"), awkward.table(weekly_sql.WEEKLY_SALES_AFTER_CORRECTIONS))
+
+
+def test_a_merge_opens_and_rewrites_only_the_partitions_of_its_keys(spark, table, sales, calendar, tmp_path):
+    lines = KeyedTransactions(spark, str(tmp_path / "keyed"), orders_per_range=10)
+    weekly.apply_corrections(lines, table, sales(sale()), calendar, batch=1)
+    (unrelated,) = lines.table.read().inputFiles()
+    weekly.apply_corrections(lines, table, sales(sale(order_id=20, fscldt_id=2)), calendar, batch=2)
+    assert unrelated not in lines.on_days(lines.table.current(), calendar.where("fscldt_id = 2")).inputFiles()
+
+    # The first order's file is made unreadable on purpose, so a merge that opened it would fail.
+    Path(urlparse(unrelated).path).write_bytes(b"spoilt" * 10)
+    rebooked = sales(sale(order_id=20, fscldt_id=3, delivered_at=TUESDAY))
+    weekly.apply_corrections(lines, table, rebooked, calendar, batch=3)
+    assert dollars_by_week(table) == [(11, 10), (13, 10)]
+    assert unrelated in lines.table.read().inputFiles()
+
+
+def test_keyless_rows_under_a_used_batch_number_are_refused(spark, sales, tmp_path):
+    lines = KeyedTransactions(spark, str(tmp_path))
+    lines.merge(sales(sale(order_id=None)), batch=1)
+    with pytest.raises(ReusedBatchError):
+        lines.merge(sales(sale(line_id=None)), batch=1)
+
+
+def test_the_action_of_a_merge_does_not_depend_on_the_clock(spark, tmp_path):
+    cut = datetime(2999, 1, 1)
+    rows = [sale(sku_id=1), sale(sku_id=2), sale(sku_id=2, delivered_at=cut), sale(sku_id=3, delivered_at=cut)]
+    data = DataSet.write(tmp_path, fact_transactions=rows, hier_clnd=[{"fscldt_id": 1, "fsclwk_id": 11}])
+    merged = bag(weekly_sales_merge_delta(spark, data.path, cut), "sku_id", "total_sales_dollars", "action")
+    assert merged == Counter([(1, 10, "kept"), (2, 20, "updated"), (3, 10, "inserted")])
+
+
+def test_the_pairs_behind_the_weekly_table_add_up_to_it(spark, awkward):
+    pairs = sales_with_calendar(spark, awkward.path).groupBy("fsclwk_id").sum("sales_dollars")
+    assert bag(pairs) == bag(weekly_sales_initial(spark, awkward.path).groupBy("fsclwk_id").sum("total_sales_dollars"))

@@ -18,12 +18,14 @@ from tillroll.jobs.new_files import load_new_files
 from tillroll.jobs.nightly import compact_weekly_table, publish_weekly_view, refresh_from_staging, run_nightly
 from tillroll.jobs.staging import Staging
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
+from tillroll.jobs.warehouse import Warehouse
 from tillroll.jobs.weekly import apply_corrections, open_weekly_table
 from tillroll.operators import headers, line_checks
 from tillroll.operators.cleaning import FillPolicy
+from tillroll.operators.frames import literal_rows
 from tillroll.queries import all_queries
 from tillroll.session import session_builder
-from tillroll.sources.deliveries import list_files, read_lines
+from tillroll.sources.deliveries import find_files, list_files, read_lines
 from tillroll.sources.tables import read_table, store
 from tillroll.sources.versioned_table import Version
 from tillroll.streaming.over_returns import OverReturnedLines
@@ -57,6 +59,9 @@ _ARGUMENTS = {
     "deliveries": dict(help="folder of delivered .dlm.gz files, at any depth"),
     "cleaned": dict(help="folder of the cleaned CSV files"),
     "warehouse": dict(help="folder of the stored tables"),
+    "store": dict(help="root of tables that are published together, on an object store or any file system"),
+    "file_paths": dict(nargs="+", help="paths of transaction files within the folder that they were delivered to"),
+    "table": dict(help="folder of a weekly table, or the root of published tables"),
     "findings": dict(help="new folder for one Parquet table per check"),
     "name": dict(help="a name that the list command shows"),
     "statement": dict(help="Spark SQL, with tables named as in staging.fact_transactions"),
@@ -68,6 +73,8 @@ _ARGUMENTS = {
     "--feeds": dict(nargs="+", choices=_FEEDS, metavar="FEED", help="default: all ten"),
     "--fill": dict(choices=[policy.value for policy in FillPolicy], default="typed", help="which nulls to fill"),
     "--full": dict(action="store_true", help="rebuild every staged week, not only those with new rows"),
+    "--plain": dict(action="store_true", help="write only the declared columns, for another warehouse's loader"),
+    "--keep": dict(type=int, default=2, help="how many of the newest versions must stay readable (default: 2)"),
     "--since": dict(type=datetime.fromisoformat, default=datetime.min, help="take only rows delivered from then on"),
     "--every": dict(help='keep running, with a batch at an interval such as "5 minutes"'),
     "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"),
@@ -88,13 +95,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("nightly", _nightly, "deliveries", "cleaned", "warehouse", "--batch", "--schema", "--feeds", "--fill")
     add("crawl", _crawl, "deliveries", "warehouse", "--schema")
     add("audit", _audit, "deliveries", "findings")
-    add("clean", _clean, "deliveries", "cleaned", "--feeds", "--fill")
+    add("clean", _clean, "deliveries", "cleaned", "--feeds", "--fill", "--plain")
     add("load", _load, "cleaned", "warehouse", "--batch", "--schema", "--feeds")
     add("load-new", _load_new, "deliveries", "warehouse", "--schema", "--feeds", "--fill")
     add("verify", _verify, "warehouse", "--schema")
     add("refresh", _refresh, "warehouse", "--schema", "--full")
     add("compact", _compact, "warehouse", "--schema")
     add("sql", _sql, "warehouse", "statement", "--schema", "--output")
+    add("publish", _publish, "deliveries", "store", "--feeds", "--fill")
+    add("withdraw", _withdraw, "store", "file_paths")
+    add("unused", _unused, "table", "--keep")
     add("merge", _merge, "data_dir", "state", "--batch", "--since")
     add("follow", _follow, "stream", "data_dir", "state", "--every")
     add("query", _query, "name", "data_dir", "--set", "--output")
@@ -114,27 +124,27 @@ def _nightly(options: argparse.Namespace) -> None:
 
 
 def _crawl(options: argparse.Namespace) -> None:
-    """Infer the columns of delivered files and record them in the catalog."""
-    lines = read_lines(_session(), options.deliveries)
+    """Infer the columns of delivered files and make each feed a table in the catalog."""
+    lines = _delivered_lines(options)
     crawl(lines, options.warehouse, options.schema).orderBy("file_path", "ordinal").show(200, truncate=False)
 
 
 def _audit(options: argparse.Namespace) -> None:
     """Check delivered files for drifted headers, ragged records, and invalid or overlong cells."""
-    lines = read_lines(_session(), options.deliveries)
+    lines = _delivered_lines(options)
     for name, check in _FILE_CHECKS.items():
         print(f"{name}: {store(check(lines), name, options.findings).count()}")
 
 
 def _clean(options: argparse.Namespace) -> None:
     """Clean delivered files into one CSV folder per feed, resuming a stopped run."""
-    policy = FillPolicy(options.fill)
-    for receipt in clean_deliveries(_session(), options.deliveries, options.cleaned, options.feeds, policy=policy):
+    choices = dict(policy=FillPolicy(options.fill), traced=not options.plain)
+    for receipt in clean_deliveries(_session(), options.deliveries, options.cleaned, options.feeds, **choices):
         print(receipt)
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Load cleaned CSV folders into the staging tables."""
+    """Load cleaned CSV folders into the staging tables, and check the row counts."""
     _staging(options).load_cleaned(options.cleaned, options.batch)
 
 
@@ -152,7 +162,7 @@ def _verify(options: argparse.Namespace) -> None:
     for feed in staging.feeds:
         print(f"{feed.name}: {staging.read(feed).count()} rows")
     staging.read(TRANSACTIONS).show(10)
-    staging.latest_errors().select("logged_at", "feed", "row_key", "column_name", "reason").show(truncate=False)
+    staging.latest_errors().select("landed_at", "file_path", "line_no", "column_name", "reason").show(truncate=False)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -172,6 +182,24 @@ def _sql(options: argparse.Namespace) -> None:
     _write_or_show(staging.spark.sql(options.statement), options.output)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Stage the new files, refresh weekly sales and publish all tables at once. Works on object stores."""
+    files, warehouse = list_files(_session(), options.deliveries), Warehouse(_session(), options.store)
+    _report(warehouse.load(files, feeds=options.feeds, policy=FillPolicy(options.fill)).weekly)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take published transaction files out again and restate the weeks that they fed."""
+    paths = literal_rows(_session(), ({"file_path": path} for path in options.file_paths), "file_path string")
+    _report(Warehouse(_session(), options.store).withdraw(paths).weekly)
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the data folders that no kept version needs. They can be removed whenever no job is writing."""
+    for path in open_weekly_table(_session(), options.table).unused_folders(options.keep):
+        print(path)
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Merge received transactions and costs by key, and keep weekly sales that count each order line once."""
     spark, root = _session(), options.state
@@ -225,6 +253,11 @@ def _report(version: Version) -> None:
     print(f"weekly_sales is at version {version.number}")
 
 
+def _delivered_lines(options: argparse.Namespace) -> DataFrame:
+    """Unpacked once, for the several passes of a crawl or an audit."""
+    return store(read_lines(_session(), find_files(_session(), options.deliveries)), "delivered_lines")
+
+
 def _staging(options: argparse.Namespace) -> Staging:
     return Staging(_session(), options.warehouse, options.schema, options.feeds)
 

@@ -22,11 +22,6 @@ def delivered_before(cut: datetime) -> Column:
     return F.col("delivered_at") < time_literal(cut)
 
 
-def month_number(moment: str) -> Column:
-    """The civil month of a date or timestamp as the number ``yyyyMM``."""
-    return F.year(moment) * 100 + F.month(moment)
-
-
 def hour_start(moment: str) -> Column:
     """The start of a zone-free timestamp's hour. ``date_trunc`` would pass through the session's zone."""
     return F.to_timestamp_ntz(F.to_date(moment)) + F.make_dt_interval(hours=F.hour(moment))

@@ -1,65 +1,56 @@
-"""Discovering what delivered files contain, and recording it in the catalog."""
+"""Discovering what delivered files contain, and making it a table in the catalog."""
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.headers import inferred_columns
+from tillroll.feeds import ALL_FEEDS, Feed
+from tillroll.operators.headers import inferred_columns, merged_columns, values_by_name
+from tillroll.session import in_parallel, unique_name
 from tillroll.sources import catalog
-from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.folders import Folder
-from tillroll.sources.landing import file_name
+from tillroll.sources.landing import lines_of
 
+FINDINGS = "inferred_columns"
 
-def crawl(lines: DataFrame, root: str, database: str) -> DataFrame:
-    """Infer the columns of every file in ``lines``, register them in ``database`` and return them.
 
-    ``<database>.inferred_columns`` gets the findings per file, one batch per crawl. Each different layout
-    of a file name also gets an empty typed table, as a template for tables that would hold such files.
-    One stray cell widens an inferred type, so loads always use the declared schema.
+def crawl(lines: DataFrame, root: str, database: str, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+    """Infer the columns of every file in ``lines``, register them in ``database`` and return them per file.
+
+    ``<database>.inferred_columns`` gets those findings. ``<database>.<feed>`` gets the feed's records, with a
+    column for each name in any of its headers, of the narrowest type that fits all its values. Crawling again
+    replaces the tables. One stray cell widens a type, so loads always use the declared schema instead.
     """
     spark = lines.sparkSession
     folder = Folder(spark, root)
     catalog.create_schema(database, folder)
 
-    inferred = inferred_columns(lines)
-    findings = BatchTable(spark, (folder / "inferred_columns").path, inferred.schema.toDDL())
-    batch = max(findings.batches(), default=0) + 1
-    findings.append(inferred, batch)
-    name = catalog.identifier(database, "inferred_columns")
-    catalog.create_table(name, {**dict(inferred.dtypes), "batch": "bigint"}, findings.folder, ["batch"])
-    catalog.add_partitions(spark, name, [f"batch = {number}" for number in findings.batches()])
-
-    columns = findings.read([batch])
-    for delivered_as, layout in _layouts(columns).toLocalIterator():
-        definitions = _definitions(layout)
-        fingerprint = hashlib.sha256(repr((delivered_as, definitions)).encode()).hexdigest()[:12]
-        table = f"{_plain_name(delivered_as.removesuffix('.dlm.gz'))}_{fingerprint}"
-        catalog.create_table(catalog.identifier(database, table), definitions, folder / table, comment=delivered_as)
-    return columns
-
+    def register(name: str, rows: DataFrame) -> DataFrame:
+        return catalog.replace_table(catalog.identifier(database, name), rows, folder / name / unique_name("crawl"))
 
-def _layouts(columns: DataFrame) -> DataFrame:
-    """The different column lists per file name. A list is as long as one header line."""
-    layout = F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "inferred_type")))
-    return columns.groupBy("file_path").agg(layout.alias("layout")).select(file_name(), "layout").distinct()
+    findings = register(FINDINGS, inferred_columns(lines))
+    layouts: dict[str, dict[str, str]] = {}
+    for feed, name, data_type in merged_columns(lines_of(findings, feeds)).collect():
+        layouts.setdefault(feed, {})[name] = data_type
 
+    def register_feed(feed: Feed) -> None:
+        values = values_by_name(lines_of(lines, [feed]), lines_of(findings, [feed]), layouts[feed.name])
+        register(feed.name, _under_header_names(values, layouts[feed.name]))
 
-def _definitions(layout: Sequence[Row]) -> dict[str, str]:
-    """Column definitions from header cells, which may be empty, repeated or full of punctuation."""
-    definitions = {}
-    for ordinal, header_cell, inferred_type in layout:
-        name = _plain_name(header_cell)
-        while name in definitions:
-            name += f"_{ordinal}"
-        definitions[name] = "timestamp_ntz" if inferred_type == "timestamp" else inferred_type
-    return definitions
+    in_parallel(spark, register_feed, [feed for feed in feeds if feed.name in layouts])
+    return findings
 
 
-def _plain_name(text: str) -> str:
-    return re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_") or "unnamed"
+def _under_header_names(values: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """Spark ignores all case in names, so one that would clash gets a suffix. Its comment has the header's name."""
+    columns, taken = [], set()
+    for column, header in zip(values.columns, layout):
+        name = header
+        while name.upper().lower() in taken:
+            name += "_"
+        taken.add(name.upper().lower())
+        columns.append(F.col(column).alias(name, metadata={"comment": header}))
+    return values.select(*columns)

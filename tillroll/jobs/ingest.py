@@ -14,11 +14,13 @@ from tillroll.feeds import ALL_FEEDS, Feed
 from tillroll.functions.predicates import all_present, null_count
 from tillroll.operators.cleaning import FillPolicy, drop_keyless, fill_missing, fill_values, to_declared_types
 from tillroll.operators.frames import literal_rows
+from tillroll.operators.load_errors import clean_and_trace
 from tillroll.session import in_parallel
 from tillroll.sources.csv_folders import read_csv, write_csv
-from tillroll.sources.deliveries import DeliveredFile, find_files, read_records
+from tillroll.sources.deliveries import find_files, read_records
 from tillroll.sources.folders import Folder
-from tillroll.sources.gzip_files import even_scan_tasks
+from tillroll.sources.landing import LINE_COLUMNS, lines_of, records_of
+from tillroll.sources.tables import LANDING_SCHEMA
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +34,12 @@ class Receipt:
     records_read: int
     rows_dropped: int
     cells_filled: int
+    traced: bool = False
 
     @property
-    def rows_kept(self) -> int:
-        return self.records_read - self.rows_dropped
+    def rows_stored(self) -> int:
+        """The rows that a load of the folder must either stage or log."""
+        return self.records_read if self.traced else self.records_read - self.rows_dropped
 
 
 def clean_deliveries(
@@ -45,6 +49,7 @@ def clean_deliveries(
     feeds: Sequence[Feed] = ALL_FEEDS,
     *,
     policy: FillPolicy = FillPolicy.TYPED,
+    traced: bool = False,
     workers: int = len(ALL_FEEDS),
     before_commit: Callable[[Feed], None] | None = None,
 ) -> list[Receipt]:
@@ -55,61 +60,94 @@ def clean_deliveries(
     ``policy`` have changed since, the call fails: they need a new ``output_root``. ``workers`` feeds are
     cleaned at a time. ``before_commit`` is called when a feed is written but not yet visible, and can hold
     it back by raising.
+
+    A plain folder holds just the declared columns, as other warehouses' loaders expect. A ``traced`` one also
+    names each row's delivered line and keeps the dropped records apart, so that a load can log them.
     """
-    delivered = find_files(spark, input_root)
-    output = Folder(spark, output_root)
-    run = _begin_run(output, input_root)
+    delivered = find_files(spark, input_root, feeds)
+    run = _Run(Folder(spark, output_root), input_root, policy, traced, before_commit)
 
     def finish(feed: Feed) -> Receipt:
-        folder, files = output / feed.name, [file for file in delivered if file.belongs_to(feed)]
-        origin = {"policy": policy.value, "files": _fingerprint(files)}
-        if not folder.exists():
-            logger.info("Run %d is cleaning %d files of %s.", run, len(files), feed.name)
-            with folder.publishing() as draft:
-                counts = _export(read_records(spark, files, feed), feed, policy, draft.path)
-                if before_commit:
-                    before_commit(feed)
-                draft.write_note("receipt", {"feed": feed.name, "run": run, "origin": origin, **counts})
-        receipt = folder.read_note("receipt")
-        if receipt.pop("origin") != origin:
-            raise ValueError(f"{folder.path} was cleaned from other files or under another policy.")
-        return Receipt(**receipt)
+        files = [file for file in delivered if file.belongs_to(feed)]
+        return run.finish(feed, [(file.uri, file.size) for file in files], lambda: read_records(spark, files, feed))
 
-    with even_scan_tasks(spark):
-        return in_parallel(spark, finish, feeds, workers)
+    return in_parallel(spark, finish, feeds, workers)
 
 
-def read_cleaned(spark: SparkSession, output_root: str, feed: Feed) -> DataFrame:
-    """The rows of a feed's finished folder, with the declared types."""
-    return read_csv(spark, f"{output_root}/{feed.name}", feed.schema)
+def clean_landed_lines(
+    lines: DataFrame, output_root: str, feeds: Sequence[Feed] = ALL_FEEDS, policy: FillPolicy = FillPolicy.TYPED
+) -> list[Receipt]:
+    """:func:`clean_deliveries` into traced folders, for files that are at hand as landing tables."""
+    tables = sorted(lines.inputFiles())
+    run = _Run(Folder(lines.sparkSession, output_root), "landing tables", policy, traced=True)
 
+    def finish(feed: Feed) -> Receipt:
+        return run.finish(feed, tables, lambda: records_of(lines_of(lines, [feed]), feed))
 
-def receipt_rows(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
-    schema = "feed string, run int, records_read bigint, rows_dropped bigint, cells_filled bigint"
-    return literal_rows(spark, map(asdict, receipts), schema)
+    return in_parallel(lines.sparkSession, finish, feeds)
 
 
-def _begin_run(output: Folder, input_root: str) -> int:
-    runs = (output / "_runs").create()
-    run = max(runs.numbered("run"), default=0) + 1
-    with (runs / f"run{run}").publishing() as draft:
-        draft.write_note("run", {"input_root": str(input_root)})
-    return run
+def read_receipt(spark: SparkSession, output_root: str, feed: Feed) -> Receipt:
+    return Receipt(**(Folder(spark, output_root) / feed.name).read_note("receipt"))
 
 
-def _fingerprint(files: Sequence[DeliveredFile]) -> str:
-    return hashlib.sha256(repr([(file.uri, file.size) for file in files]).encode()).hexdigest()
+def read_stored(spark: SparkSession, output_root: str, feed: Feed) -> DataFrame:
+    """All that a feed's finished folder holds. A traced one adds the dropped records and the ``LINE_COLUMNS``."""
+    tracing = f", {LANDING_SCHEMA}, dropped boolean" if read_receipt(spark, output_root, feed).traced else ""
+    return read_csv(spark, f"{output_root}/{feed.name}", feed.schema + tracing)
 
 
-def _export(records: DataFrame, feed: Feed, policy: FillPolicy, path: str) -> dict[str, int]:
-    """Write the cleaned records, counting in the writing stage, where a retried task counts only once."""
-    has_key = all_present(feed.key)
-    counts = Observation()
-    typed = to_declared_types(records.drop("source_uri"), feed).observe(
-        counts,
-        F.count("*").alias("records_read"),
-        F.count_if(~has_key).alias("rows_dropped"),
-        F.zeroifnull(F.sum(F.when(has_key, null_count(fill_values(feed, policy))))).alias("cells_filled"),
-    )
-    write_csv(fill_missing(drop_keyless(typed, feed), feed, policy), path)
-    return counts.get
+def read_cleaned(spark: SparkSession, output_root: str, feed: Feed) -> DataFrame:
+    """The cleaned rows of a feed's finished folder, with the declared columns and types."""
+    rows = read_stored(spark, output_root, feed)
+    return rows.where("NOT dropped").select(feed.columns) if "dropped" in rows.columns else rows
+
+
+def receipt_rows(spark: SparkSession, receipts: Sequence[Receipt]) -> DataFrame:
+    schema = "feed string, run int, records_read bigint, rows_dropped bigint, cells_filled bigint"
+    return literal_rows(spark, map(asdict, receipts), schema)
+
+
+class _Run:
+    def __init__(
+        self,
+        output: Folder,
+        source: str,
+        policy: FillPolicy,
+        traced: bool,
+        before_commit: Callable[[Feed], None] | None = None,
+    ):
+        self.output, self.policy, self.traced, self.before_commit = output, policy, traced, before_commit
+        self.number = output.begin_run({"input": str(source)})
+
+    def finish(self, feed: Feed, files: list, records: Callable[[], DataFrame]) -> Receipt:
+        """Clean the feed, unless an earlier run has done so from the same ``files`` in the same way."""
+        folder = self.output / feed.name
+        origin = [self.policy.value, self.traced, hashlib.sha256(repr(files).encode()).hexdigest()]
+        if not folder.exists():
+            logger.info("Run %d is cleaning %d files for %s.", self.number, len(files), feed.name)
+            with folder.publishing() as draft:
+                counts = self._export(records(), feed, draft.path)
+                if self.before_commit:
+                    self.before_commit(feed)
+                draft.write_note("origin", origin)
+                draft.write_note("receipt", {"feed": feed.name, "run": self.number, "traced": self.traced, **counts})
+        if folder.read_note("origin") != origin:
+            raise ValueError(f"{folder.path} was cleaned from other files or under another policy.")
+        return read_receipt(folder.spark, self.output.path, feed)
+
+    def _export(self, records: DataFrame, feed: Feed, path: str) -> dict[str, int]:
+        """Write the cleaned records, counting in the writing stage, where a retried task counts only once."""
+        has_key = all_present(feed.key)
+        counts = Observation()
+        typed = to_declared_types(records if self.traced else records.drop(*LINE_COLUMNS), feed).observe(
+            counts,
+            F.count("*").alias("records_read"),
+            F.count_if(~has_key).alias("rows_dropped"),
+            F.zeroifnull(F.sum(F.when(has_key, null_count(fill_values(feed, self.policy))))).alias("cells_filled"),
+        )
+        if self.traced:
+            write_csv(clean_and_trace(typed, feed, self.policy).withColumn("dropped", ~has_key), path, "dropped")
+        else:
+            write_csv(fill_missing(drop_keyless(typed, feed), feed, self.policy), path)
+        return counts.get

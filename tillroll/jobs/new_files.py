@@ -3,37 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
 from tillroll.jobs.staging import Staging
-from tillroll.operators.cleaning import FillPolicy, clean
+from tillroll.operators.cleaning import FillPolicy
+from tillroll.operators.load_errors import clean_and_trace
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, read_records
-from tillroll.sources.gzip_files import even_scan_tasks
-from tillroll.sources.landing import file_name
+from tillroll.sources.deliveries import FILE_SCHEMA, DeliveredFile, files_of, read_records
 
+# A backlog is loaded in steps of this many files, which bounds the list of paths that one scan is given.
+FILES_PER_LOAD = 10_000
 
-def load_new_files(staging: Staging, feed: Feed, files: DataFrame, policy: FillPolicy = FillPolicy.TYPED) -> int:
+
+def load_new_files(
+    staging: Staging,
+    feed: Feed,
+    files: DataFrame,
+    policy: FillPolicy = FillPolicy.TYPED,
+    files_per_load: int = FILES_PER_LOAD,
+) -> int:
     """Clean and stage those of the feed's ``files`` that no earlier run has taken, and return this run's number.
 
-    ``files`` is a listing from ``list_files``. A run first enters its files in a ledger and then loads them
-    as the batch of the same number. If it stops in between, the next run finds an entry without a batch
-    and loads exactly those files.
+    ``files`` is a listing from ``list_files``. Files are first entered in a ledger and then loaded as the batch
+    of the same number. If a run stops in between, the next finds an entry without a batch and loads exactly
+    those files.
     """
-    ledger, table = _ledger(staging, feed), staging.table(feed)
-    run = max([0, *ledger.batches(), *table.batches()]) + 1
-    ledger.append(files.where(file_name() == feed.file_name).join(ledger.read(), "file_path", "left_anti"), run)
-    for batch in sorted(set(ledger.batches()) - set(table.batches())):
-        entered = [DeliveredFile(*entry) for entry in ledger.read([batch]).collect()]
-        with even_scan_tasks(staging.spark):
-            staging.load(feed, clean(read_records(staging.spark, entered, feed), feed, policy), batch)
+    ledger, staged = _ledger(staging, feed), staging.table(feed).batches()
+    entries = ledger.batches()
+
+    def load_entry(batch: int) -> int:
+        entered = [DeliveredFile(*entry) for entry in ledger.read([batch]).drop("run").collect()]
+        staging.load(feed, clean_and_trace(read_records(staging.spark, entered, feed), feed, policy), batch)
+        return len({file.file_path for file in entered})
+
+    for batch in sorted(set(entries) - set(staged)):
+        load_entry(batch)
+
+    run, batch, taken = ledger.folder.begin_run({}), max([0, *entries, *staged]), files_per_load
+    while taken == files_per_load:
+        batch += 1
+        entry = next_files(files_of(files, [feed]), ledger.read(), files_per_load)
+        ledger.append(entry.withColumn("run", F.lit(run)), batch)
+        taken = load_entry(batch)
     return run
 
 
+def next_files(files: DataFrame, ledger: DataFrame, count: int) -> DataFrame:
+    """Of the ``files`` whose path is not in ``ledger``, the first ``count`` by path, with all their stored parts."""
+    paths = files.select("file_path").distinct().join(ledger, "file_path", "left_anti")
+    return files.join(paths.orderBy("file_path").limit(count), "file_path", "left_semi")
+
+
 def loaded_files(staging: Staging, feed: Feed) -> DataFrame:
-    """The ledger: ``file_path``, the ``uri`` and ``size`` of each stored file, and the ``run`` that took it."""
-    return _ledger(staging, feed).read_with_batch().withColumnRenamed("batch", "run")
+    """The ledger: the listing of each stored file, and the ``run`` that took it."""
+    return _ledger(staging, feed).read()
 
 
 def _ledger(staging: Staging, feed: Feed) -> BatchTable:
-    return BatchTable(staging.spark, (staging.folder / "loaded_files" / feed.name).path, FILE_SCHEMA)
+    return BatchTable(staging.spark, (staging.folder / "loaded_files" / feed.name).path, f"{FILE_SCHEMA}, run int")

@@ -14,7 +14,6 @@ from tillroll.jobs.ingest import clean_deliveries
 from tillroll.jobs.staging import Staging
 from tillroll.operators.cleaning import FillPolicy
 from tillroll.operators.joins import having_keys
-from tillroll.operators.rollup import pruned_to_days
 from tillroll.sources.versioned_table import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -40,34 +39,35 @@ def run_nightly(
     after a stop the job is restarted with the same arguments.
     """
     cleaned = f"{cleaned_root}/batch-{batch}"
-    receipts = clean_deliveries(spark, input_root, cleaned, feeds, policy=policy)
+    clean_deliveries(spark, input_root, cleaned, feeds, policy=policy, traced=True)
 
     staging = Staging(spark, warehouse_root, schema)
     staging.load_cleaned(cleaned, batch, feeds)
-    staging.check_counts({receipt.feed: receipt.rows_kept for receipt in receipts}, batch)
     return refresh_from_staging(staging, run_time)
 
 
 def refresh_from_staging(staging: Staging, run_time: datetime | None = None, *, full: bool = False) -> Version:
     """Bring the weekly table up to date with the staging tables, and point its view at the result.
 
-    Only the weeks touched by transactions or calendar rows staged since the last refresh are rebuilt, so
-    a night costs what its weeks hold and not what the history holds. ``full`` rebuilds every week that has
+    Only the weeks touched by transactions or calendar rows staged since the last refresh are rebuilt, from
+    only the batches that hold days of those weeks. ``full`` rebuilds every week that has
     staged transactions. Both give the same totals.
     """
     table = weekly_table(staging)
     current = table.current()
     new_sales = current.pending(TRANSACTIONS.name, staging.table(TRANSACTIONS).batches())
     new_days = current.pending(CALENDAR.name, staging.table(CALENDAR).batches())
-    transactions, calendar = staging.table(TRANSACTIONS).read(), staging.read(CALENDAR)
+    calendar = staging.read(CALENDAR)
 
-    changed = None
-    if current.number > 0 and not full:
+    if current.number == 0 or full:
+        weekly.refresh(table, staging.read(TRANSACTIONS), calendar, run_time, batches=new_sales + new_days)
+    else:
         added_sales = staging.table(TRANSACTIONS).read(batch.number for batch in new_sales)
         added_days = staging.table(CALENDAR).read(batch.number for batch in new_days)
         _warn_of_repeated_days(calendar, added_days)
-        changed = added_sales.union(pruned_to_days(transactions, added_days))
-    weekly.refresh(table, transactions, calendar, run_time, changed=changed, batches=new_sales + new_days)
+        changed = added_sales.union(staging.transactions_on(added_days))
+        rows, weeks = weekly.restated_weeks(changed, staging.transactions_on, calendar, run_time)
+        current.overwrite(rows, weeks, batches=new_sales + new_days)
     return publish_weekly_view(staging)
 
 

@@ -5,37 +5,37 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.feeds import ALL_FEEDS, Feed
-from tillroll.jobs.ingest import read_cleaned
-from tillroll.operators.constraints import feed_name, has_overlong_text, overlong_cells
-from tillroll.operators.frames import union_all
+from tillroll.feeds import ALL_FEEDS, TRANSACTIONS, Feed
+from tillroll.jobs.ingest import read_receipt, read_stored
+from tillroll.operators.constraints import feed_name
+from tillroll.operators.frames import no_rows, union_all
+from tillroll.operators.load_errors import ERROR_COLUMNS, TOO_LONG, cannot_be_staged, load_errors
+from tillroll.operators.rollup import pruned_to_days
 from tillroll.session import in_parallel
 from tillroll.sources import catalog
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.folders import Folder, literal_path
 from tillroll.sources.gzip_files import even_scan_tasks
-from tillroll.sources.tables import table_path
+from tillroll.sources.tables import LANDING_SCHEMA, table_path
 
 logger = logging.getLogger(__name__)
 
-ERROR_COLUMNS = {
-    "logged_at": "timestamp",
-    "source_uri": "string",
-    "row_key": "string",
-    "error_no": "int",
-    "reason": "string",
-    "column_name": "string",
-    "max_length": "int",
-    "value_length": "int",
-    "cell_value": "string",
-    "rejected_row": "string",
-}
+_ORIGIN_COLUMNS = {"file_path": "string", "line_no": "bigint"}
 _ERROR_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ERROR_COLUMNS.items())
 
 
+def index_column(feed: Feed) -> str | None:
+    """The column by which a feed's loads are looked up: refreshes ask for the transactions of some days."""
+    return "fscldt_id" if feed == TRANSACTIONS else None
+
+
+def newest_error_first() -> list[Column]:
+    return [F.desc("landed_at"), F.asc("file_path"), F.desc("line_no"), F.asc("column_name")]
+
+
 class RowCountError(RuntimeError):
     """The rows loaded and rejected do not add up to the rows offered."""
 
@@ -43,8 +43,8 @@ class RowCountError(RuntimeError):
 class Staging:
     """The staging tables of ``feeds`` under ``root``, defined in the catalog as ``<schema>.<feed>``.
 
-    The schema and its tables are created if absent. Loads append under a batch number, and a number
-    that a table already has is skipped. Keys are not enforced, so repeated rows load.
+    The schema and its tables are created if absent. Loads append under a batch number. The same rows under
+    the same number are skipped, and other rows under it are refused. Keys are not enforced, so repeated rows load.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str = "staging", feeds: Sequence[Feed] = ALL_FEEDS):
@@ -62,74 +62,80 @@ class Staging:
         return catalog.identifier(self.schema, table)
 
     def table(self, feed: Feed) -> BatchTable:
-        """The feed's staged rows, each with the ``source_uri`` of the file it came from, if any."""
+        """The feed's staged rows, each with the ``file_path`` and ``line_no`` it was delivered in, if known."""
         return self._tables[feed]
 
     def read(self, feed: Feed) -> DataFrame:
-        return self.table(feed).read().drop("source_uri")
+        return self.table(feed).read().drop(*_ORIGIN_COLUMNS)
+
+    def transactions_on(self, days: DataFrame) -> DataFrame:
+        """The staged transactions of ``days``. Batches that hold none of those days are not opened."""
+        return pruned_to_days(self.table(TRANSACTIONS).holding(days), days)
 
     def errors(self) -> DataFrame:
-        """One row per overlong cell of a rejected row. A row's first error has ``error_no`` 1."""
+        """The load-error log: a row per flawed cell of each record that was dropped or rejected."""
         reader = self.spark.read.schema(f"{_ERROR_SCHEMA}, feed string, batch bigint")
         return reader.parquet(literal_path(self._error_folder.path))
 
     def rejected_rows(self) -> DataFrame:
-        """The first error of each rejected row."""
-        return self.errors().where("error_no = 1")
+        """The first error of each row that has a key but was rejected for its length."""
+        return self.errors().where(f"error_no = 1 AND reason = '{TOO_LONG}'")
 
-    def latest_errors(self, count: int = 5) -> DataFrame:
-        return self.errors().orderBy(F.desc("logged_at"), "feed", "row_key", "error_no").limit(count)
+    def latest_errors(self, count: int = 5, reason: str | None = None) -> DataFrame:
+        """The errors whose lines arrived last, for any reason or only for ``reason``."""
+        errors = self.errors().where(F.col("reason") == reason) if reason else self.errors()
+        return errors.orderBy(*newest_error_first()).limit(count)
 
     def load(self, feed: Feed, rows: DataFrame, batch: int) -> None:
-        """Append cleaned ``rows``. A row with text beyond its limit goes whole to the error log."""
-        if "source_uri" not in rows.columns:
-            rows = rows.withColumn("source_uri", F.lit(None).cast("string"))
+        """Append cleaned ``rows``. One without a whole key, or with overlong text, goes to the error log instead.
+
+        If the rows have the columns of their delivered lines, both the table and the log lead back to those.
+        """
+        if "file_path" not in rows.columns:
+            rows = union_all([rows, no_rows(self.spark, LANDING_SCHEMA)])
         self.table(feed).append_accepted(
-            rows, batch, has_overlong_text(feed), lambda rejected: self._keep_errors(feed, rejected, batch)
+            rows, batch, cannot_be_staged(feed), lambda rejected: self._keep_errors(feed, rejected, batch)
         )
         self._register(feed, [batch])
         logger.info("Batch %d of %s is staged.", batch, feed.name)
 
     def load_cleaned(self, cleaned_root: str, batch: int, feeds: Sequence[Feed] | None = None) -> None:
-        """Load each of ``feeds``, by default all, from its folder of cleaned CSV files."""
+        """Load each of ``feeds``, by default all, from its cleaned folder, and hold the counts to its receipt."""
 
-        def load_folder(feed: Feed) -> None:
-            rows = read_cleaned(self.spark, cleaned_root, feed)
-            self.load(feed, rows.withColumn("source_uri", F.col("_metadata.file_path")), batch)
+        def load_folder(feed: Feed) -> tuple[str, int]:
+            self.load(feed, read_stored(self.spark, cleaned_root, feed).drop("dropped"), batch)
+            return feed.name, read_receipt(self.spark, cleaned_root, feed).rows_stored
 
         with even_scan_tasks(self.spark):
-            in_parallel(self.spark, load_folder, self.feeds if feeds is None else feeds)
+            offered = in_parallel(self.spark, load_folder, self.feeds if feeds is None else feeds)
+        self.check_counts(dict(offered), batch)
 
     def check_counts(self, rows_offered: Mapping[str, int], batch: int) -> None:
         """Raise unless, for each named feed, every row offered in ``batch`` is staged or logged."""
         staged = [self.table(feed).read([batch]).select(feed_name(feed)) for feed in self.feeds]
-        rejected = self.rejected_rows().where(F.col("batch") == batch).select("feed")
-        found = dict(union_all([*staged, rejected]).groupBy("feed").count().collect())
+        logged = self.errors().where(f"error_no = 1 AND batch = {int(batch)}").select("feed")
+        found = dict(union_all([*staged, logged]).groupBy("feed").count().collect())
         wrong = {feed: (rows, found.get(feed, 0)) for feed, rows in rows_offered.items() if rows != found.get(feed, 0)}
         if wrong:
             raise RowCountError(f"Rows offered and rows found in batch {batch} differ: {wrong}")
 
     def _create_table(self, feed: Feed) -> BatchTable:
-        table = BatchTable(self.spark, table_path(self.folder.path, feed.name), f"{feed.schema}, source_uri string")
+        schema = ", ".join([feed.schema, *map(" ".join, _ORIGIN_COLUMNS.items())])
+        table = BatchTable(self.spark, table_path(self.folder.path, feed.name), schema, index_column(feed))
         declared = {field.name: field.storage_type for field in feed.fields}
-        columns = {**declared, "source_uri": "string", "batch": "bigint"}
+        columns = {**declared, **_ORIGIN_COLUMNS, "batch": "bigint"}
         comment = f"Key, not enforced: {', '.join(feed.key)}"
+        batches = table.batches()
+        # A catalog that knows the table can at most have missed the load that was under way when a run stopped.
+        is_known = batches and self.spark.catalog.tableExists(self.name_of(feed.name))
         catalog.create_table(self.name_of(feed.name), columns, table.folder, ["batch"], comment)
-        self._register(feed, table.batches())
+        self._register(feed, batches[-1:] if is_known else batches)
         return table
 
     def _keep_errors(self, feed: Feed, rejected: DataFrame, batch: int) -> None:
-        errors = overlong_cells(
-            rejected,
-            feed,
-            F.current_timestamp().alias("logged_at"),
-            "source_uri",
-            F.lit("text longer than its column").alias("reason"),
-            F.to_json(F.struct(*feed.columns)).alias("rejected_row"),
-        )
         table = BatchTable(self.spark, (self._error_folder / f"feed={feed.name}").path, _ERROR_SCHEMA)
-        table.append(errors.drop("feed"), batch)
-        logger.warning("Batch %d of %s has rejected rows. They are in load_errors.", batch, feed.name)
+        table.append(load_errors(rejected, feed), batch)
+        logger.warning("Batch %d of %s has records that cannot be staged. They are in load_errors.", batch, feed.name)
 
     def _register(self, feed: Feed, batches: Sequence[int]) -> None:
         partitions = [f"batch = {int(batch)}" for batch in batches]

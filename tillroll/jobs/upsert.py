@@ -1,29 +1,30 @@
 """Fact tables that hold each key once, kept current by merging deliveries into them.
 
-They are partitioned by the month of a key's latest delivery. Resent rows follow their originals within
-weeks, so a merge rewrites a few recent months and reads only the key columns of the others. Neither the
-order of deliveries nor their repetition changes the merged values. ``inserted_in`` is the version of the
-table that first held the key.
+They are partitioned by something that follows from the key, so a delivery names its partitions itself and a
+merge opens no others. Neither the order of deliveries nor their repetition changes the merged values.
+``inserted_in`` is the version of the table that first held the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.feeds import COSTS, TRANSACTIONS
-from tillroll.functions.periods import month_number
 from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless
 from tillroll.operators.frames import distinct_periods
 from tillroll.operators.joins import having_keys
+from tillroll.operators.order_lines import ORDERS_PER_RANGE, order_range
+from tillroll.operators.rollup import pruned_to_days
 from tillroll.sources.batch_table import BatchTable
+from tillroll.sources.clustered import slot_of
 from tillroll.sources.tables import received_schema
 from tillroll.sources.versioned_table import Version, VersionedTable
 
-_BOOKKEEPING = "inserted_in int, delivery_month int"
 # Of two versions of an order line, the one that is greater in these columns wins.
 _LINE_PRECEDENCE = ["delivered_at", *(column for column in TRANSACTIONS.columns if column not in TRANSACTIONS.key)]
 _COST_COLUMNS = [column for column in COSTS.columns if column not in COSTS.key]
@@ -32,30 +33,36 @@ _COST_COLUMNS = [column for column in COSTS.columns if column not in COSTS.key]
 class KeyedTransactions:
     """Order lines in their latest delivered version. Ties go to the greatest row, with nulls lowest."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        schema = received_schema(TRANSACTIONS)
-        self.table = VersionedTable(spark, f"{root}/lines", f"{schema}, {_BOOKKEEPING}", "delivery_month")
+    def __init__(self, spark: SparkSession, root: str, orders_per_range: int = ORDERS_PER_RANGE):
+        schema, rule = received_schema(TRANSACTIONS), order_range(orders_per_range)
+        self.table = VersionedTable(spark, f"{root}/lines", f"{schema}, inserted_in int", "order_range", rule=rule)
         self.keyless = BatchTable(spark, f"{root}/keyless", schema)
+        self._day_ranges = BatchTable(spark, f"{root}/day_ranges", "fscldt_id bigint, order_range bigint")
 
     def merge(
-        self, deliveries: DataFrame, batch: int, before_commit: Callable[[DataFrame, DataFrame], object] | None = None
+        self, deliveries: DataFrame, batch: int, before_commit: Callable[[Version, DataFrame], object] | None = None
     ) -> Version:
         """Apply updates and inserts in one commit. Rows without a key are set aside under ``batch``.
 
-        ``before_commit`` is given the table as it is about to be, and the stored rows that were matched.
+        ``before_commit`` is given the version as it is about to be, and the stored rows that were matched.
         """
         key = TRANSACTIONS.key
         self.keyless.append(deliveries.where(~all_present(key)), batch)
         new = drop_keyless(deliveries, TRANSACTIONS)
-        current = self.table.current()
-        months = _touched_months(current, new, key)
-        stored = current.read(months)
+        self._day_ranges.append(new.selectExpr("fscldt_id", f"{self.table.rule} AS order_range").distinct(), batch)
+        current, ranges = self.table.current(), distinct_periods(self._day_ranges.read([batch]), "order_range")
+        stored = current.read(ranges)
 
-        def report(merged: DataFrame) -> None:
+        def report(merged: Version) -> None:
             before_commit(merged, having_keys(stored, new, key))
 
-        rows = _with_month(_latest_lines(stored, new, current.number + 1))
-        return current.overwrite(rows, months, before_commit=report if before_commit else None)
+        rows = _merged(stored, new, key, partial(_latest_lines, version=current.number + 1))
+        return current.overwrite(rows, ranges, before_commit=report if before_commit else None)
+
+    def on_days(self, version: Version, days: DataFrame) -> DataFrame:
+        """The lines of ``days``, read from only the partitions to which a line of those days was ever delivered."""
+        ranges = distinct_periods(having_keys(self._day_ranges.read(), days, ["fscldt_id"]), "order_range")
+        return pruned_to_days(version.read(ranges), days)
 
 
 class KeyedCosts:
@@ -63,27 +70,23 @@ class KeyedCosts:
 
     def __init__(self, spark: SparkSession, root: str):
         stamps = ", ".join(f"{cost}_delivered_at timestamp_ntz" for cost in _COST_COLUMNS)
-        schema = f"{received_schema(COSTS)}, {stamps}, {_BOOKKEEPING}"
-        self.table = VersionedTable(spark, root, schema, "delivery_month")
+        schema = f"{received_schema(COSTS)}, {stamps}, inserted_in int"
+        self.table = VersionedTable(spark, root, schema, "day_slot", rule=slot_of("fscldt_id"))
 
     def merge(self, deliveries: DataFrame) -> Version:
         """Apply updates and inserts in one commit. Rows without a key are left out."""
         new = drop_keyless(deliveries, COSTS)
-        current = self.table.current()
-        months = _touched_months(current, new, COSTS.key)
-        return current.overwrite(_with_month(_latest_costs(current.read(months), new, current.number + 1)), months)
-
-
-def _touched_months(current: Version, new: DataFrame, key: Sequence[str]) -> list[int] | None:
-    """The months that the keys of ``new`` may leave or enter, or ``None`` for all if the table is still empty."""
-    if current.number == 0:
-        return None
-    left = having_keys(current.read(), new, key).select("delivery_month")
-    return distinct_periods(left.union(_with_month(new).select("delivery_month")), "delivery_month")
+        current, days = self.table.current(), self.table.partitions_of(new)
+        rows = _merged(current.read(days), new, COSTS.key, partial(_latest_costs, version=current.number + 1))
+        return current.overwrite(rows, days)
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("delivery_month", month_number("delivered_at"))
+def _merged(
+    stored: DataFrame, new: DataFrame, key: Sequence[str], settle: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``settle`` compares the new rows with the stored ones of their keys. All other stored rows pass through."""
+    untouched = stored.join(new.select(*key).distinct(), list(key), "left_anti")
+    return untouched.unionByName(settle(having_keys(stored, new, key), new))
 
 
 def _latest_lines(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
@@ -101,7 +104,7 @@ def _latest_lines(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
 
 def _latest_costs(stored: DataFrame, new: DataFrame, version: int) -> DataFrame:
     stamps = {f"{cost}_delivered_at": F.col("delivered_at") for cost in _COST_COLUMNS}
-    rows = stored.drop("delivery_month").unionByName(new.withColumns({**stamps, "inserted_in": F.lit(version)}))
+    rows = stored.unionByName(new.withColumns({**stamps, "inserted_in": F.lit(version)}))
     latest_known = [
         F.max(F.when(F.isnotnull(cost), F.struct(f"{cost}_delivered_at", cost))).alias(f"latest_{cost}")
         for cost in _COST_COLUMNS

@@ -6,11 +6,13 @@ untouched weeks are not rewritten. ``run_time`` becomes ``last_updated`` and def
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillroll.feeds import TRANSACTIONS
 from tillroll.functions.periods import time_literal
 from tillroll.functions.predicates import among
 from tillroll.jobs.upsert import KeyedTransactions
@@ -23,7 +25,7 @@ from tillroll.operators.rollup import (
     weekly_totals,
 )
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.tables import WEEKLY_SCHEMA
+from tillroll.sources.tables import WEEKLY_SCHEMA, received_schema
 from tillroll.sources.versioned_table import Batch, BeforeCommit, Version, VersionedTable
 
 
@@ -32,11 +34,16 @@ def open_weekly_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, WEEKLY_SCHEMA, partition="fsclwk_id", required=WEEKLY_GROUP)
 
 
+def open_staged_deliveries(spark: SparkSession, path: str) -> BatchTable:
+    """The staging table of :func:`stage_and_refresh`, which holds transactions as received."""
+    return BatchTable(spark, path, received_schema(TRANSACTIONS), indexed_by="fscldt_id")
+
+
 def build(
     table: VersionedTable, transactions: DataFrame, calendar: DataFrame, run_time: datetime | None = None
 ) -> Version:
     """Make the table the rollup of ``transactions`` and nothing else."""
-    return table.current().overwrite(_stamped_totals(transactions, calendar, run_time))
+    return table.current().overwrite(stamped_totals(transactions, calendar, run_time))
 
 
 def refresh(
@@ -55,10 +62,10 @@ def refresh(
     transactions were purged therefore survive, while a week whose rows all lack a group column empties.
     """
     current = table.current()
-    weeks = week_ids(transactions if changed is None else changed, calendar)
-    if changed is not None:
-        transactions, calendar = _narrowed_to(weeks, transactions, calendar)
-    rows = _stamped_totals(transactions, calendar, run_time)
+    if changed is None:
+        rows, weeks = stamped_totals(transactions, calendar, run_time), week_ids(transactions, calendar)
+    else:
+        rows, weeks = restated_weeks(changed, partial(pruned_to_days, transactions), calendar, run_time)
     return current.overwrite(rows, weeks, batches=batches, before_commit=before_commit)
 
 
@@ -90,9 +97,11 @@ def stage_and_refresh(
     Repeating a run changes nothing. Batches that an earlier run staged before it stopped are caught up.
     """
     staged.append(deliveries, run)
-    pending = table.current().pending("staging", staged.batches())
+    current = table.current()
+    pending = current.pending("staging", staged.batches())
     changed = staged.read(batch.number for batch in pending)
-    return refresh(table, staged.read(), calendar, run_time, changed=changed, batches=pending)
+    rows, weeks = restated_weeks(changed, lambda days: pruned_to_days(staged.holding(days), days), calendar, run_time)
+    return current.overwrite(rows, weeks, batches=pending)
 
 
 def apply_corrections(
@@ -109,9 +118,9 @@ def apply_corrections(
     so a run that stopped in between finds the same weeks when it is repeated.
     """
 
-    def refresh_weeks(merged: DataFrame, replaced: DataFrame) -> None:
+    def refresh_weeks(merged: Version, replaced: DataFrame) -> None:
         changed = replaced.select("fscldt_id").union(deliveries.select("fscldt_id"))
-        refresh(table, merged, calendar, run_time, changed=changed)
+        table.current().overwrite(*restated_weeks(changed, partial(lines.on_days, merged), calendar, run_time))
 
     lines.merge(deliveries, batch, before_commit=refresh_weeks)
     return table.current()
@@ -128,15 +137,26 @@ def apply_calendar_change(
     current = table.current()
     changes = calendar_changes(old_calendar, new_calendar)
     weeks = week_ids(pruned_to_days(transactions, changes), changes)
-    return current.overwrite(_stamped_totals(*_narrowed_to(weeks, transactions, new_calendar), run_time), weeks)
+    days = new_calendar.where(among("fsclwk_id", weeks))
+    return current.overwrite(stamped_totals(pruned_to_days(transactions, days), days, run_time), weeks)
 
 
-def _narrowed_to(weeks: Sequence[int], transactions: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+def restated_weeks(
+    changed: DataFrame,
+    transactions_on: Callable[[DataFrame], DataFrame],
+    calendar: DataFrame,
+    run_time: datetime | None = None,
+) -> tuple[DataFrame, list[int]]:
+    """The new rows of the weeks in which ``changed`` rows fall, and those weeks.
+
+    ``transactions_on`` is asked for all transactions of those weeks' days, and for no others.
+    """
+    weeks = week_ids(changed, calendar)
     days = calendar.where(among("fsclwk_id", weeks))
-    return pruned_to_days(transactions, days), days
+    return stamped_totals(transactions_on(days), days, run_time), weeks
 
 
-def _stamped_totals(transactions: DataFrame, calendar: DataFrame, run_time: datetime | None) -> DataFrame:
+def stamped_totals(transactions: DataFrame, calendar: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return weekly_totals(transactions, calendar).withColumn("last_updated", _stamp(run_time))
 
 

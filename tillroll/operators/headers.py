@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
 from tillroll.functions.cells import cell_at, header_name
+from tillroll.functions.constants import constant
 from tillroll.functions.parsing import has_form, parse
 from tillroll.functions.predicates import first_match
 from tillroll.operators.joins import join_lookup
@@ -92,6 +95,33 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def merged_columns(inferred: DataFrame) -> DataFrame:
+    """From :func:`inferred_columns` with a ``feed``: its header names in order, with types that fit all files."""
+    types = F.array_sort(F.collect_set(F.when(F.col("filled_cells") > 0, F.col("inferred_type"))))
+    widened = """CASE WHEN types = array('bigint', 'double') THEN 'double'
+        WHEN types IN (array('timestamp'), array('date', 'timestamp')) THEN 'timestamp_ntz'
+        WHEN size(types) = 1 THEN types[0] ELSE 'string' END AS data_type"""
+    columns = _named_columns(inferred).groupBy("feed", "name").agg(types.alias("types"), F.min("ordinal").alias("at"))
+    return columns.orderBy("at", "name").selectExpr("feed", "name", widened)
+
+
+def values_by_name(lines: DataFrame, inferred: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """A row per record with its value for each header name in ``types``, null where its file lacks the name."""
+    places = F.map_from_entries(F.collect_list(F.struct("name", F.col("ordinal") - 1))).alias("place_of")
+    in_order = F.transform(constant(list(types), "array<string>"), lambda name: F.try_element_at("place_of", name))
+    layouts = _named_columns(inferred).groupBy("file_path").agg(places).select("file_path", in_order.alias("places"))
+    records = with_cells(join_lookup(lines.where(IS_RECORD), layouts, ["file_path"]))
+    texts = records.select(*(cell_at("cells", F.get("places", at)).alias(f"c{at}") for at in range(len(types))))
+    return texts.select(*(parse(text, data_type).alias(text) for text, data_type in zip(texts.columns, types.values())))
+
+
+def _named_columns(inferred: DataFrame) -> DataFrame:
+    """Each file's leftmost column of every ``name`` but the empty one."""
+    leftmost = F.min(F.struct("ordinal", "inferred_type", "filled_cells")).alias("column")
+    named = inferred.withColumn("name", header_name("column_name")).where("name <> ''")
+    return named.groupBy("feed", "file_path", "name").agg(leftmost).select("feed", "file_path", "name", "column.*")
+
+
 def _fitting_types(cell: str) -> Column:
     """The set of types for which the text is valid. The first test that passes settles all five."""
     return (

@@ -76,11 +76,5 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def pruned_to_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those ``rows`` whose key occurs in ``others``. The rest go only if that needs no shuffle of them."""
-    wanted = others.select(*keys).distinct()
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows
-
-
 def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

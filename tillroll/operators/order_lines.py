@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from tillroll.feeds import TRANSACTIONS
 from tillroll.functions.predicates import all_present
+from tillroll.sources.clustered import slot_of
 
 LINE = TRANSACTIONS.key
 ORIGINAL_LINE = ("original_order_id", "original_line_id")
 RETURN_LINE = ("return_order_id", "return_line_id")
 
+# Order ids rise with time, so a delivery names few ranges of them. About a day's orders make a good range.
+ORDERS_PER_RANGE = 100_000
+
+
+def order_range(orders_per_range: int) -> str:
+    """SQL for the partition of an order line, which follows from its key."""
+    return slot_of(f"order_id DIV {int(orders_per_range)}")
+
 
 def by_sold_line(transactions: DataFrame) -> DataFrame:
     """Sales and returns, with ``order_id`` and ``line_id`` naming the line that was sold.

@@ -6,12 +6,12 @@ lists twice counts its sales twice, and a day that it lacks drops them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import AMOUNTS, TOTALS, sales_totals
 from tillroll.functions.predicates import all_present, among
-from tillroll.operators.frames import distinct_periods
+from tillroll.operators.frames import distinct_periods, union_all
 from tillroll.operators.joins import having_keys, join_lookup
 
 WEEKLY_GROUP = ("pos_site_id", "sku_id", "fsclwk_id", "price_substate_id", "type")
@@ -48,9 +48,9 @@ def weekly_totals(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
 def add_to_totals(weekly: DataFrame, transactions: DataFrame, calendar: DataFrame, now: Column) -> DataFrame:
     """Stored ``weekly`` rows plus new ``transactions`` in one aggregation, with ``now`` on the groups that gain."""
     stored = weekly.withColumnsRenamed(dict(zip(TOTALS, AMOUNTS))).withColumn("listings", F.lit(1))
-    new = countable_sales(transactions, calendar).withColumn("last_updated", now).select(stored.columns)
-    last_updated = F.max("last_updated").alias("last_updated")
-    return stored.union(new).groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"), last_updated)
+    new = countable_sales(transactions, calendar).select(*WEEKLY_GROUP, *AMOUNTS, "listings", now.alias("gained_at"))
+    last_updated = F.coalesce(F.max("gained_at"), F.max("last_updated")).alias("last_updated")
+    return union_all([stored, new]).groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"), last_updated)
 
 
 def weeks_of(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -65,17 +65,25 @@ def week_ids(transactions: DataFrame, calendar: DataFrame) -> list[int]:
 
 
 def pruned_to_days(transactions: DataFrame, days: DataFrame) -> DataFrame:
-    """At least those transactions whose fiscal day occurs in ``days``.
+    """The transactions whose fiscal day occurs in ``days``.
 
-    As a list of values the days reach the scan, which then skips the row groups of all other days. With
-    too many days to list there is nothing to gain, and all transactions are returned.
+    As a list of values the days reach the scan, which then skips the row groups of all other days. Too many
+    days to list are matched by a semi-join.
     """
-    listed = days.select("fscldt_id").distinct().take(MAX_LISTED_DAYS + 1)
+    wanted = days.select("fscldt_id").dropna().distinct()
+    listed = wanted.take(MAX_LISTED_DAYS + 1)
     if len(listed) > MAX_LISTED_DAYS:
-        return transactions
+        return join_lookup(transactions, wanted, ["fscldt_id"], "left_semi").select(transactions.columns)
     return transactions.where(among("fscldt_id", (row.fscldt_id for row in listed)))
 
 
+def corrected_calendar(calendar: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``calendar`` with each day's rows replaced by those of the latest of the ``corrections`` that lists the day."""
+    latest_first = Window.partitionBy("fscldt_id").orderBy(F.desc_nulls_last("delivered_at"))
+    listings = union_all([calendar, corrections]).where("fscldt_id IS NOT NULL")
+    return listings.withColumn("age", F.rank().over(latest_first)).where("age = 1").select(calendar.columns)
+
+
 def calendar_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs of day and week that the two calendars do not state equally often."""
     before = day_weeks(old).withColumnRenamed("listings", "old_listings")

@@ -87,6 +87,7 @@ LINES = r"""(
         [CASE WHEN regexp_full_match(cell, '"([^"]|"")*"') THEN replace(cell[2:-2], '""', '"') ELSE cell END
          FOR cell IN regexp_extract_all(line_text || '|', '("(?:[^"]|"")*"|[^|]*)\|', 1)] AS cells
     FROM (FROM landing_lines UNION ALL FROM landing_lookup_lines))"""
+LINES_WITH_LATER = LINES.replace("FROM landing_lines", "FROM landing_later_lines UNION ALL FROM landing_lines")
 
 
 def header_name(cell: str) -> str:
@@ -94,13 +95,13 @@ def header_name(cell: str) -> str:
 
 
 def records(feed: Feed, lines: str = LINES) -> str:
-    """The feed's delivered records with their declared types, ``file_path``, ``line_no`` and ``landed_at``."""
+    """The feed's delivered records with their declared types, their lines and their ``cells``."""
     values = ", ".join(
         valid_value(f"nullif(cells[{place}], '')", field.type) + f" AS {field.name}"
         for place, field in enumerate(feed.fields, 1)
     )
     own = f"is_record AND file_name = '{feed.file_name}'"
-    return f"(SELECT file_path, line_no, landed_at, {values} FROM {lines} WHERE {own})"
+    return f"(SELECT file_path, line_no, landed_at, line_text, cells, {values} FROM {lines} WHERE {own})"
 
 
 def has_key(feed: Feed) -> str:
@@ -133,5 +134,5 @@ def cleaned(feed: Feed, lines: str = LINES) -> str:
     return f"(SELECT file_path, line_no, {filled_columns(feed)} FROM {records(feed, lines)} WHERE {has_key(feed)})"
 
 
-def staged(feed: Feed) -> str:
-    return f"(FROM {cleaned(feed)} WHERE {fits_limits(feed)})"
+def staged(feed: Feed, lines: str = LINES) -> str:
+    return f"(FROM {cleaned(feed, lines)} WHERE {fits_limits(feed)})"

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, TRANSACTIONS, Feed
-from tillroll.functions.measures import totals
+from tillroll.functions.measures import total, totals
+from tillroll.functions.periods import delivered_before
 from tillroll.jobs import weekly
 from tillroll.jobs.ingest import clean_deliveries, read_cleaned, receipt_rows
+from tillroll.jobs.warehouse import Release, Warehouse
 from tillroll.operators.constraints import key_counts
-from tillroll.plans.inputs import prior_weekly_table, restored_deliveries
+from tillroll.operators.frames import literal_rows, union_all
+from tillroll.plans.inputs import CUT, landed_before, prior_weekly_table, restored_deliveries
 from tillroll.session import work_folder
-from tillroll.sources.tables import read_table
+from tillroll.sources.deliveries import list_files
+from tillroll.sources.folders import literal_path
+from tillroll.sources.landing import read_landing
+from tillroll.sources.tables import read_table, store
 
 
 class DrillStop(Exception):
@@ -48,12 +55,8 @@ def weekly_sales_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFra
     """
     transactions, calendar = read_table(spark, data_dir, TRANSACTIONS), read_table(spark, data_dir, CALENDAR)
     table = prior_weekly_table(spark, data_dir)
-
-    def stop(_written: DataFrame) -> None:
-        raise DrillStop
-
     with suppress(DrillStop):
-        weekly.refresh(table, transactions, calendar, before_commit=stop)
+        weekly.refresh(table, transactions, calendar, before_commit=_stop)
     after_stop = table.read().withColumn("moment", F.lit("after_stop"))
     weekly.refresh(table, transactions, calendar)
     after_restart = table.read().withColumn("moment", F.lit("after_restart"))
@@ -62,3 +65,67 @@ def weekly_sales_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFra
         .groupBy("moment", "fsclwk_id")
         .agg(F.count("*").alias("row_count"), *totals("total_sales_dollars"))
     )
+
+
+def weekly_sales_reclaim_space(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
+    """Refresh the weekly table twice, stop a third refresh, and free the space of all but the current version.
+
+    The first clean-up keeps two versions, and the ``previous`` figures are read after it. The second keeps one.
+    ``stored_rows`` counts a week's rows in all files that then remain, and must equal ``current_rows``.
+    """
+    transactions, calendar = read_table(spark, data_dir, TRANSACTIONS), read_table(spark, data_dir, CALENDAR)
+    table = prior_weekly_table(spark, data_dir)
+    previous = weekly.refresh(table, transactions.where(delivered_before(cut)), calendar)
+    weekly.refresh(table, transactions, calendar)
+    with suppress(DrillStop):
+        weekly.refresh(table, transactions, calendar, before_commit=_stop)
+
+    def by_week(rows: DataFrame, name: str) -> DataFrame:
+        figures = F.count("*").alias(f"{name}_rows"), total("total_sales_dollars").alias(f"{name}_dollars")
+        return rows.groupBy("fsclwk_id").agg(*figures)
+
+    table.expire(keep=2)
+    between = store(by_week(table.version(previous.number).read(), "previous"), "previous_weeks")
+    table.expire(keep=1)
+    files = spark.read.schema(table.stored_schema).parquet(literal_path(table.folder.path), recursiveFileLookup=True)
+    weeks = read_table(spark, data_dir, "weekly_sales_prior").select("fsclwk_id").distinct()
+    for figures in (between, by_week(table.read(), "current"), by_week(files, "stored").drop("stored_dollars")):
+        weeks = weeks.join(figures, "fsclwk_id", "full")
+    return weeks.fillna(0, ["previous_rows", "current_rows", "stored_rows"])
+
+
+def nightly_run_on_object_store(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, first_run_at: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Run the nightly job twice without moving a folder, stop the second run halfway, and restart it.
+
+    The first run sees the files that had landed before ``first_run_at``. After the stop, readers must find all
+    eleven tables exactly as that run left them, although staged rows of the second already lie in the store.
+    """
+    files = list_files(spark, restored_deliveries(spark, data_dir))
+    root = store_root or work_folder(spark, "warehouse")
+    Warehouse(spark, root).load(landed_before(files, read_landing(spark, data_dir), first_run_at))
+    with suppress(DrillStop):
+        Warehouse(spark, root).load(files, before_refresh=_stop)
+    after_stop = _table_totals(Warehouse(spark, root).current(), "after_stop")
+    Warehouse(spark, root).load(files)
+    return after_stop.union(_table_totals(Warehouse(spark, root).current(), "after_restart"))
+
+
+def _table_totals(release: Release, moment: str) -> DataFrame:
+    tables = {feed.name: release.staged(feed) for feed in ALL_FEEDS}
+    tables["weekly_sales"] = release.weekly.read().withColumnRenamed("total_sales_dollars", "sales_dollars")
+    names = literal_rows(release.weekly.table.spark, ({"table_name": name} for name in tables), "table_name string")
+    rows = [
+        table.selectExpr(f"'{name}' AS table_name", "true AS is_row", *{"sales_dollars"}.intersection(table.columns))
+        for name, table in tables.items()
+    ]
+    return (
+        union_all([names, *rows])
+        .groupBy(F.lit(moment).alias("moment"), "table_name")
+        .agg(F.count("is_row").alias("row_count"), total("sales_dollars").alias("total_sales_dollars"))
+    )
+
+
+def _stop(*_written: object) -> None:
+    raise DrillStop

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.feeds import ALL_FEEDS, Feed
 from tillroll.jobs.crawl import crawl
+from tillroll.jobs.staging import newest_error_first
 from tillroll.operators import headers, line_checks
-from tillroll.session import unique_name, work_folder
-from tillroll.sources.landing import IS_RECORD, lines_of, read_landing
+from tillroll.operators.frames import no_rows, union_all
+from tillroll.operators.load_errors import TOO_LONG, clean_and_trace
+from tillroll.plans.inputs import empty_staging
+from tillroll.session import in_parallel, unique_name, work_folder
+from tillroll.sources.catalog import identifier, text_literal
+from tillroll.sources.landing import IS_RECORD, lines_of, read_landing, records_of
 from tillroll.sources.tables import store
 
 
@@ -20,6 +26,35 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl(read_landing(spark, data_dir), work_folder(spark, "catalog"), unique_name("crawled"))
 
 
+def query_crawled_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl all deliveries into one catalog table per feed, and profile each column by querying its table.
+
+    Files are matched by header name, so moved, added and missing columns line up. Values that differ only in
+    their spelling, such as 1.5 and 1.50, count as one.
+    """
+    database = unique_name("crawled")
+    crawl(read_landing(spark, data_dir, with_later=True), work_folder(spark, "catalog"), database)
+
+    def cells(feed: Feed) -> DataFrame:
+        table = spark.table(identifier(database, feed.name))
+        pairs = []
+        for field in table.schema:
+            # Adding zero makes -0.0 and 0.0 the same text.
+            value = identifier(field.name) + (" + 0" if field.dataType.typeName() == "double" else "")
+            pairs.append(f"{text_literal(field.metadata['comment'])}, typeof({value}), string({value})")
+        stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, column_type, value)"
+        return table.selectExpr(f"'{feed.name}' AS feed", stacked)
+
+    crawled = [feed for feed in ALL_FEEDS if spark.catalog.tableExists(identifier(database, feed.name))]
+    none = no_rows(spark, "feed string, column_name string, column_type string, value string")
+    values = union_all([none, *map(cells, crawled)]).groupBy(none.columns).count()
+    return values.groupBy("feed", "column_name", F.expr("replace(column_type, '_ntz') AS column_type")).agg(
+        F.sum("count").alias("row_count"),
+        F.expr("sum(if(value IS NULL, 0, count)) AS filled_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+
+
 def ragged_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the records with too many or too few cells, which the cleaning job accepts silently."""
     return store(line_checks.ragged_records(read_landing(spark, data_dir)), "ragged_quarantine", output_dir)
@@ -39,12 +74,18 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.drifted_headers(read_landing(spark, data_dir))
 
 
-def load_errors_top5(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every cell that is too long to stage in a load-error table, and show the five newest."""
-    errors = store(line_checks.overlong_delivered_cells(read_landing(spark, data_dir)), "load_errors", output_dir)
-    newest_first = [F.desc("landed_at"), "file_path", F.desc("line_no"), "column_name"]
-    rank = F.row_number().over(Window.orderBy(*newest_first))
-    return errors.orderBy(*newest_first).limit(5).select(rank.alias("error_rank"), "*")
+def load_errors_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the landed records, and show the five newest cells in the load-error log that were too long."""
+    lines = read_landing(spark, data_dir)
+    staging = empty_staging(spark, [feed for feed in ALL_FEEDS if feed.text_limits])
+
+    def load(feed: Feed) -> None:
+        staging.load(feed, clean_and_trace(records_of(lines_of(lines, [feed]), feed), feed), batch=1)
+
+    in_parallel(spark, load, staging.feeds)
+    rank = F.row_number().over(Window.orderBy(*newest_error_first())).alias("error_rank")
+    columns = "landed_at", "file_path", "line_no", "feed", "column_name", "max_length", "cell_value"
+    return staging.latest_errors(5, TOO_LONG).select(rank, *columns)
 
 
 def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +94,7 @@ def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads append and keys are not enforced, so a file that is sent again under a new path doubles its sales.
     A record is new where it first landed, by time and then by path; every other copy is resent.
     """
-    lines = lines_of(read_landing(spark, data_dir))
+    lines = lines_of(read_landing(spark, data_dir, with_later=True))
     files = lines.groupBy("file_path", "feed").agg(F.count_if(F.expr(IS_RECORD)).alias("record_count"))
     # The limit on the rank applies before the shuffle, and the leading hash keeps the sort from comparing texts.
     copies = Window.partitionBy(F.xxhash64("line_text"), "feed", "line_text").orderBy("landed_at", "file_path")

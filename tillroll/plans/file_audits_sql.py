@@ -1,7 +1,7 @@
 """What the queries of ``file_audits`` return, in DuckDB SQL."""
 
 from tillroll.feeds import ALL_FEEDS
-from tillroll.plans.common_sql import LINES, has_key, header_name, records, union_all, valid_value
+from tillroll.plans.common_sql import LINES, LINES_WITH_LATER, has_key, header_name, records, union_all, valid_value
 
 _FEEDS = union_all(
     f"""SELECT '{feed.file_name}' AS file_name, '{feed.name}' AS feed, {feed.columns} AS declared,
@@ -29,6 +29,26 @@ INFER_SCHEMA = f"""
     LEFT JOIN (FROM placed WHERE is_record AND cell <> '') USING (file_path, ordinal)
     GROUP BY file_path, ordinal, column_name"""
 
+_DISTINCT_VALUES = " ".join(
+    f"WHEN '{data_type.removesuffix('_ntz')}' THEN count(DISTINCT {valid_value('cell', data_type)})"
+    for data_type in ("bigint", "double", "boolean", "date", "timestamp_ntz", "string")
+)
+
+QUERY_CRAWLED_TABLES = f"""
+    WITH lines AS (FROM {LINES_WITH_LATER} JOIN ({_FEEDS}) USING (file_name)),
+    places AS (
+        SELECT feed, file_path, {header_name("header")} AS column_name, min(place) AS place
+        FROM (SELECT *, unnest(cells) AS header, generate_subscripts(cells, 1) AS place FROM lines WHERE line_no = 1)
+        WHERE column_name <> '' GROUP BY ALL),
+    placed AS (
+        SELECT feed, column_name, nullif(cells[place], '') AS cell
+        FROM lines JOIN (SELECT DISTINCT feed, column_name FROM places) USING (feed)
+        LEFT JOIN places USING (feed, file_path, column_name) WHERE is_record)
+    SELECT feed, column_name,
+        CASE WHEN count(cell) = 0 THEN 'string' {_NARROWEST_TYPE} ELSE 'string' END AS column_type,
+        count(*) AS row_count, count(cell) AS filled_rows, CASE column_type {_DISTINCT_VALUES} END AS distinct_values
+    FROM placed GROUP BY feed, column_name"""
+
 RAGGED_ROWS = f"""
     SELECT file_path, line_no, feed, CASE WHEN len(cells) > len(declared) THEN 'long' ELSE 'short' END AS problem,
         len(cells)::INT AS cells_found, len(declared)::INT AS cells_declared, line_text
@@ -79,5 +99,5 @@ DELIVERY_OVERLAP = f"""
         count(*) FILTER (is_record AND copy_no > 1) AS resent_records
     FROM (
         SELECT *, row_number() OVER (PARTITION BY is_record, feed, line_text ORDER BY landed_at, file_path) AS copy_no
-        FROM {_FEED_LINES})
+        FROM {LINES_WITH_LATER} JOIN ({_FEEDS}) USING (file_name))
     GROUP BY file_path, feed"""

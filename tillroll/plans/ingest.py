@@ -23,7 +23,6 @@ from tillroll.plans.inputs import restored_deliveries
 from tillroll.session import work_folder
 from tillroll.sources.csv_folders import read_csv, write_csv
 from tillroll.sources.deliveries import find_files, read_records
-from tillroll.sources.gzip_files import even_scan_tasks
 from tillroll.sources.landing import read_landing
 from tillroll.sources.tables import read_table, store
 
@@ -76,9 +75,8 @@ def ingest_by_header(spark: SparkSession, data_dir: str, feed: Feed = TRANSACTIO
 def scan_delimited(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the delivered transaction files into a table of the declared types, nothing dropped or filled."""
     files = find_files(spark, restored_deliveries(spark, data_dir, [TRANSACTIONS]))
-    records = to_declared_types(read_records(spark, files, TRANSACTIONS).drop("source_uri"), TRANSACTIONS)
-    with even_scan_tasks(spark):
-        return store(records, "delivered_transactions", output_dir)
+    records = to_declared_types(read_records(spark, files, TRANSACTIONS).select(TRANSACTIONS.columns), TRANSACTIONS)
+    return store(records, "delivered_transactions", output_dir)
 
 
 def export_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, Feed
+from tillroll.functions.periods import time_literal
+from tillroll.jobs.staging import Staging
 from tillroll.jobs.weekly import open_weekly_table
-from tillroll.session import work_folder
+from tillroll.operators.joins import having_keys
+from tillroll.session import unique_name, work_folder
 from tillroll.sources.deliveries import restore_files
 from tillroll.sources.landing import lines_of, read_landing
 from tillroll.sources.tables import read_table
@@ -27,6 +31,15 @@ def restored_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed
     return root
 
 
+def landed_before(files: DataFrame, lines: DataFrame, moment: datetime) -> DataFrame:
+    """Those of the listed ``files`` that a run at ``moment`` would have seen."""
+    return having_keys(files, lines.where(F.col("landed_at") < time_literal(moment)), ["file_path"])
+
+
+def empty_staging(spark: SparkSession, feeds: Sequence[Feed] = ALL_FEEDS) -> Staging:
+    return Staging(spark, work_folder(spark, "warehouse"), unique_name("staging"), feeds)
+
+
 def empty_weekly_table(spark: SparkSession) -> VersionedTable:
     return open_weekly_table(spark, work_folder(spark, "weekly_sales"))
 

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.feeds import ALL_FEEDS, COSTS, TRANSACTIONS, Feed
-from tillroll.functions.measures import total, total_or_zero
+from tillroll.feeds import ALL_FEEDS, CALENDAR, COSTS, TRANSACTIONS
+from tillroll.functions.measures import total
 from tillroll.functions.periods import delivered_before, time_literal
-from tillroll.jobs.ingest import clean_deliveries, receipt_rows
+from tillroll.jobs.ingest import clean_deliveries, clean_landed_lines, receipt_rows
 from tillroll.jobs.new_files import load_new_files, loaded_files
 from tillroll.jobs.nightly import run_nightly
-from tillroll.jobs.staging import Staging
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
+from tillroll.jobs.warehouse import Warehouse
 from tillroll.operators.cleaning import clean
 from tillroll.operators.constraints import key_counts
-from tillroll.operators.joins import having_keys
-from tillroll.plans.inputs import CUT, restored_deliveries
+from tillroll.plans.inputs import CUT, RUN_TIME, empty_staging, landed_before, restored_deliveries
 from tillroll.session import unique_name, work_folder
 from tillroll.sources.deliveries import list_files, restore_files
-from tillroll.sources.landing import lines_of
+from tillroll.sources.landing import lines_of, read_landing
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned_table import Version
 
@@ -35,7 +33,7 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned = work_folder(spark, "cleaned")
     receipts = clean_deliveries(spark, restored_deliveries(spark, data_dir), cleaned)
-    staging = _empty_staging(spark, ALL_FEEDS)
+    staging = empty_staging(spark)
     staging.load_cleaned(cleaned, batch=1)
 
     offered = receipt_rows(spark, receipts).selectExpr("feed", "records_read - rows_dropped AS rows_offered")
@@ -44,9 +42,22 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return offered.join(rejected, "feed", "left").join(loaded, "feed", "left").fillna(0)
 
 
+def staging_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and load all ten feeds, and return the log that leads from each refused record to its delivered line.
+
+    A record without a whole key has a ``missing_key`` or ``invalid_key`` error per null key column, and any
+    other a ``too_long`` error per overlong cell. The load fails unless every record is either staged or logged.
+    """
+    cleaned, staging = work_folder(spark, "cleaned"), empty_staging(spark)
+    clean_landed_lines(read_landing(spark, data_dir), cleaned)
+    staging.load_cleaned(cleaned, batch=1)
+    columns = "file_path", "line_no", "column_name", "feed", "landed_at", "reason", "cell_value", "line_text"
+    return staging.errors().select(*columns)
+
+
 def verify_staged_transactions(spark: SparkSession, data_dir: str, preview_rows: int = 10) -> DataFrame:
     """Stage the transactions, then show a few rows of the staging table beside its exact row count."""
-    staging = _empty_staging(spark, [TRANSACTIONS])
+    staging = empty_staging(spark, [TRANSACTIONS])
     received = read_table(spark, data_dir, TRANSACTIONS).drop("delivered_at")
     staging.load(TRANSACTIONS, clean(received, TRANSACTIONS), batch=1)
     staged = staging.read(TRANSACTIONS)
@@ -76,29 +87,38 @@ def load_new_files_once(spark: SparkSession, data_dir: str, first_run_at: dateti
     so the third must add nothing.
     """
     lines = lines_of(read_table(spark, data_dir, "landing_lines"), [TRANSACTIONS])
-    inbox, staging = work_folder(spark, "deliveries"), _empty_staging(spark, [TRANSACTIONS])
+    inbox, staging = work_folder(spark, "deliveries"), empty_staging(spark, [TRANSACTIONS])
     restore_files(lines, inbox)
     files = list_files(spark, inbox)
-    early_files = having_keys(files, lines.where(F.col("landed_at") < time_literal(first_run_at)), ["file_path"])
-    for seen in (early_files, files, files):
+    for seen in (landed_before(files, lines, first_run_at), files, files):
         load_new_files(staging, TRANSACTIONS, seen)
 
-    staged = staging.table(TRANSACTIONS).read()
-    loaded = staged.groupBy("source_uri").agg(F.count("*").alias("loaded"), total("sales_dollars").alias("dollars"))
-    rejected = staging.rejected_rows().groupBy("source_uri").agg(F.count("*").alias("rejected"))
-    return (
-        loaded_files(staging, TRANSACTIONS)
-        .withColumnRenamed("uri", "source_uri")
-        .join(loaded, "source_uri", "left")
-        .join(rejected, "source_uri", "left")
-        .groupBy("file_path")
-        .agg(
-            F.min("run").cast("int").alias("loaded_in_run"),
-            F.zeroifnull(F.sum("loaded")).alias("rows_loaded"),
-            F.zeroifnull(F.sum("rejected")).alias("rows_rejected"),
-            total_or_zero("dollars").alias("total_sales_dollars"),
-        )
-    )
+    dollars = total("sales_dollars").alias("total_sales_dollars")
+    loaded = staging.table(TRANSACTIONS).read().groupBy("file_path").agg(F.count("*").alias("rows_loaded"), dollars)
+    rejected = staging.rejected_rows().groupBy("file_path").agg(F.count("*").alias("rows_rejected"))
+    runs = loaded_files(staging, TRANSACTIONS).groupBy("file_path").agg(F.min("run").alias("loaded_in_run"))
+    report = runs.join(loaded, "file_path", "left").join(rejected, "file_path", "left").fillna(0)
+    return report.select("file_path", "loaded_in_run", "rows_loaded", "rows_rejected", "total_sales_dollars")
+
+
+def back_out_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    landed_from: datetime = datetime(2024, 12, 1),
+    landed_until: datetime = datetime(2025, 1, 1),
+    loaded_at: datetime = RUN_TIME,
+    run_time: datetime = datetime(2025, 2, 10, 4),
+) -> DataFrame:
+    """Load the sales and the calendar, withdraw the transaction files of a period, and return the weekly table.
+
+    Its totals are as if those files had never come. ``last_updated`` shows the weeks that had to be rebuilt.
+    """
+    inbox = restored_deliveries(spark, data_dir, [TRANSACTIONS, CALENDAR])
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.load(list_files(spark, inbox), loaded_at)
+    arrivals = read_landing(spark, data_dir).groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    in_period = (F.col("landed_at") >= time_literal(landed_from)) & (F.col("landed_at") < time_literal(landed_until))
+    return warehouse.withdraw(arrivals.where(in_period), run_time).weekly.read()
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
@@ -129,7 +149,3 @@ def upsert_average_costs(spark: SparkSession, data_dir: str, cut: datetime = CUT
 def _merge_action(start: Version, cut: datetime) -> Column:
     was_stored = F.col("inserted_in") <= start.number
     return F.when(delivered_before(cut), "kept").when(was_stored, "updated").otherwise("inserted").alias("action")
-
-
-def _empty_staging(spark: SparkSession, feeds: Sequence[Feed]) -> Staging:
-    return Staging(spark, work_folder(spark, "warehouse"), unique_name("staging"), feeds)

@@ -5,10 +5,13 @@ from tillroll.plans.common_sql import (
     CUT,
     LATEST_LINES,
     LINES,
+    RUN_TIME,
     cleaned,
     fits_limits,
+    has_key,
     key_text,
     money_or_zero,
+    records,
     rollup,
     staged,
     union_all,
@@ -23,6 +26,33 @@ BULK_LOAD = union_all(
     for feed in ALL_FEEDS
 )
 
+_KEY_ERRORS = [
+    f"""SELECT file_path, line_no, '{name}' AS column_name, '{feed.name}' AS feed, landed_at,
+            if(nullif(cells[{place}], '') IS NULL, 'missing_key', 'invalid_key') AS reason,
+            nullif(cells[{place}], '') AS cell_value, line_text
+        FROM {records(feed)} WHERE {name} IS NULL"""
+    for feed in ALL_FEEDS
+    for place, name in enumerate(feed.columns, 1)
+    if name in feed.key
+]
+_LENGTH_ERRORS = [
+    f"""SELECT file_path, line_no, '{name}', '{feed.name}', landed_at, 'too_long', {name}, line_text
+        FROM {records(feed)} WHERE {has_key(feed)} AND length({name}) > {limit}"""
+    for feed in ALL_FEEDS
+    for name, limit in feed.text_limits.items()
+]
+
+STAGING_ERROR_LOG = union_all(_KEY_ERRORS + _LENGTH_ERRORS)
+
+BACK_OUT_DELIVERY = f"""
+    WITH withdrawn AS (
+        SELECT file_path FROM {LINES} GROUP BY file_path HAVING strftime(min(landed_at), '%Y-%m') = '2024-12'),
+    sales AS (SELECT *, file_path IN (FROM withdrawn) AS is_withdrawn FROM {staged(TRANSACTIONS)}),
+    days AS {staged(CALENDAR)},
+    restated AS (SELECT fsclwk_id FROM sales JOIN days USING (fscldt_id) WHERE is_withdrawn)
+    SELECT *, if(fsclwk_id IN (FROM restated), TIMESTAMP '2025-02-10 04:00:00', {RUN_TIME}) AS last_updated
+    FROM ({rollup("(FROM sales WHERE NOT is_withdrawn)", "days")})"""
+
 RAW_FILES_TO_WEEKLY_SALES = rollup(staged(TRANSACTIONS), staged(CALENDAR))
 
 LOAD_NEW_FILES_ONCE = f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.feeds import CALENDAR, TRANSACTIONS
 from tillroll.functions.measures import AMOUNTS, TOTALS, total, totals
 from tillroll.functions.periods import delivered_before, time_literal
+from tillroll.functions.predicates import among
 from tillroll.jobs import weekly
 from tillroll.jobs.upsert import KeyedTransactions
 from tillroll.operators import rollup
@@ -22,8 +23,7 @@ from tillroll.operators.lookups import Star
 from tillroll.operators.rollup import WEEKLY_GROUP, has_group
 from tillroll.plans.inputs import CUT, RUN_TIME, empty_weekly_table, prior_weekly_table
 from tillroll.session import work_folder
-from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.tables import read_table, received_schema
+from tillroll.sources.tables import read_table
 from tillroll.sources.versioned_table import Batch
 
 
@@ -60,15 +60,17 @@ def weekly_sales_merge_delta(spark: SparkSession, data_dir: str, cut: datetime =
     """
     transactions, calendar = _inputs(spark, data_dir)
     table = empty_weekly_table(spark)
-    before = weekly.build(table, transactions.where(delivered_before(cut)), calendar, cut)
-    after = weekly.add_deliveries(table, transactions.where(~delivered_before(cut)), calendar, Batch(f"from {cut}"))
+    later = transactions.where(~delivered_before(cut))
+    before = weekly.build(table, transactions.where(delivered_before(cut)), calendar)
+    after = weekly.add_deliveries(table, later, calendar, Batch(f"from {cut}"))
 
-    # Only the groups that the merge stamped anew have to be looked for in the earlier version.
-    is_kept = F.col("last_updated") == time_literal(cut)
-    kept = after.read().where(is_kept).withColumn("action", F.lit("kept"))
-    stored = before.read(after.replaced).select(*WEEKLY_GROUP, F.lit("updated").alias("action"))
-    merged = after.read(after.replaced).where(~is_kept).join(stored, list(WEEKLY_GROUP), "left")
-    return kept.unionByName(merged.fillna({"action": "inserted"})).drop("last_updated")
+    group, weeks = list(WEEKLY_GROUP), after.written_since(before)
+    stored = before.read(weeks).select(*group, F.lit("updated").alias("action"))
+    delta = rollup.countable_sales(later, calendar).select(group).distinct()
+    actions = delta.join(stored, group, "left").fillna({"action": "inserted"})
+    untouched = after.read().where(~among("fsclwk_id", weeks))
+    merged = union_all([after.read(weeks).join(actions, group, "left"), untouched])
+    return merged.drop("last_updated").fillna({"action": "kept"})
 
 
 def weekly_sales_after_corrections(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
@@ -99,13 +101,28 @@ def weekly_sales_calendar_repair(
     return weekly.apply_calendar_change(table, star.transactions, delivered, repaired, run_time).read()
 
 
+def weekly_sales_calendar_corrections(
+    spark: SparkSession, data_dir: str, built_at: datetime = CUT, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Move the weekly table to the calendar that later deliveries have corrected, rebuilding only changed weeks.
+
+    A day takes the rows of the latest delivery that lists it. ``last_updated`` shows the weeks that gained or
+    lost sales; a change of labels alone rebuilds nothing.
+    """
+    transactions, calendar = _inputs(spark, data_dir)
+    corrected = rollup.corrected_calendar(calendar, read_table(spark, data_dir, "hier_clnd_corrections"))
+    table = empty_weekly_table(spark)
+    weekly.build(table, transactions, calendar, built_at)
+    return weekly.apply_calendar_change(table, transactions, calendar, corrected, run_time).read()
+
+
 def weekly_sales_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled load once per year of deliveries, and give each week's totals after each run.
 
     A week whose totals differ between two runs was restated by late rows.
     """
     transactions, calendar = _inputs(spark, data_dir)
-    staged = BatchTable(spark, work_folder(spark, "staged_transactions"), received_schema(TRANSACTIONS))
+    staged = weekly.open_staged_deliveries(spark, work_folder(spark, "staged_transactions"))
     table = empty_weekly_table(spark)
     states = [table.empty.withColumn("run_year", F.lit(0))]
     for year in sorted(distinct_periods(transactions, F.year("delivered_at"))):
@@ -117,8 +134,8 @@ def weekly_sales_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sales_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs behind the weekly table: each transaction once per calendar row that gives its day a week."""
-    sales = rollup.with_weeks(*_inputs(spark, data_dir))
+    """The pairs behind the weekly table: each transaction that has a group, once per calendar row of its day."""
+    sales = rollup.countable_sales(*_inputs(spark, data_dir))
     pairs = sales.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
     return pairs.select("order_id", "line_id", "fscldt_id", *WEEKLY_GROUP, *AMOUNTS)
 

@@ -12,7 +12,8 @@ EXPIRED_WEEKS = f"SELECT * FROM weekly_sales_prior WHERE fsclwk_id IN ({AFFECTED
 RETAINED_WEEKS = f"SELECT * FROM weekly_sales_prior WHERE fsclwk_id NOT IN ({AFFECTED_WEEKS})"
 
 SALES_WITH_CALENDAR = f"""
-    SELECT order_id, line_id, fscldt_id, {WEEKLY_GROUP}, sales_units, sales_dollars, discount_dollars FROM {_PAIRS}"""
+    SELECT order_id, line_id, fscldt_id, {WEEKLY_GROUP}, sales_units, sales_dollars, discount_dollars
+    FROM {_PAIRS} WHERE {_IS_GROUPED}"""
 
 WEEKLY_SALES_INITIAL = f"SELECT *, {RUN_TIME} AS last_updated FROM ({rollup()})"
 
@@ -38,6 +39,15 @@ WEEKLY_SALES_CALENDAR_REPAIR = f"""
     SELECT *, CASE WHEN fsclwk_id IN (FROM rebuilt) THEN {RUN_TIME} ELSE {CUT} END AS last_updated
     FROM ({rollup(calendar=DAYS)})"""
 
+WEEKLY_SALES_CALENDAR_CORRECTIONS = f"""
+    WITH delivered AS (SELECT fscldt_id, fsclwk_id FROM hier_clnd),
+    latest AS (FROM hier_clnd_corrections QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY fscldt_id)),
+    corrected AS (FROM delivered ANTI JOIN latest USING (fscldt_id) UNION ALL SELECT fscldt_id, fsclwk_id FROM latest),
+    changes AS ((FROM delivered EXCEPT ALL FROM corrected) UNION ALL (FROM corrected EXCEPT ALL FROM delivered)),
+    rebuilt AS (SELECT fsclwk_id FROM changes SEMI JOIN fact_transactions USING (fscldt_id))
+    SELECT *, CASE WHEN fsclwk_id IN (FROM rebuilt) THEN {RUN_TIME} ELSE {CUT} END AS last_updated
+    FROM ({rollup(calendar="corrected")})"""
+
 WEEKLY_SALES_SCHEDULED_RUNS = f"""
     SELECT run_year, fsclwk_id, count(DISTINCT ({WEEKLY_GROUP})) AS row_count, {TOTALS}
     FROM (SELECT DISTINCT year(delivered_at)::INT AS run_year FROM fact_transactions)

@@ -6,20 +6,28 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillroll.operators.frames import fingerprint
+from tillroll.sources.clustered import folders_holding, noting_slots
 from tillroll.sources.folders import Folder, literal_path
 
 
+class ReusedBatchError(ValueError):
+    """A batch number that the table already has was offered with other rows."""
+
+
 class BatchTable:
     """A folder, created if absent, with one ``batch=<number>`` partition per append.
 
-    A batch appears whole or not at all, and appending a number that is already there does nothing, so a
-    stopped job can simply be run again.
+    A batch appears whole or not at all. Appending the same rows under the same number again does nothing, so
+    a stopped job can simply be run again; other rows under that number are refused. With ``indexed_by``, each
+    batch is sorted by that column and notes its values, for :meth:`holding`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, indexed_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path).create()
         self.schema = schema
+        self.indexed_by = indexed_by
 
     def batches(self) -> list[int]:
         return self.folder.numbered("batch=")
@@ -35,13 +43,20 @@ class BatchTable:
         """All rows, or only those of ``batches``, whose folders are then the only ones listed."""
         if batches is None:
             return self.read_with_batch().drop("batch")
-        paths = [literal_path(self._partition(batch).path) for batch in batches if self.has(batch)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(self._partition(batch) for batch in batches if self.has(batch))
+
+    def holding(self, wanted: DataFrame) -> DataFrame:
+        """The rows of just those batches that may share a value of ``indexed_by`` with ``wanted``."""
+        if self.indexed_by is None:
+            raise ValueError(f"{self.folder.path} is not indexed.")
+        return self._scan(folders_holding(map(self._partition, self.batches()), wanted, self.indexed_by))
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if not self.has(batch):
-            with self._partition(batch).publishing() as draft:
-                rows.write.mode("append").parquet(draft.path)
+        if self._already_has(rows, batch):
+            return
+        ordered = rows.sortWithinPartitions(self.indexed_by) if self.indexed_by else rows
+        with self._partition(batch).publishing() as draft, noting_slots(ordered, self.indexed_by, draft) as observed:
+            observed.write.mode("append").parquet(draft.path)
 
     def append_accepted(
         self, rows: DataFrame, batch: int, is_rejected: Column, keep_rejected: Callable[[DataFrame], None]
@@ -50,19 +65,42 @@ class BatchTable:
 
         ``keep_rejected`` runs before the batch appears, and again if the job is stopped in between.
         """
-        if self.has(batch):
+        if self._already_has(rows.where(~is_rejected.eqNullSafe(True)), batch):
             return
         partition = self._partition(batch)
-        flagged = rows.withColumn("rejected", is_rejected.eqNullSafe(True))
         with partition.scratch() as scratch:
-            written = scratch / "rows"
-            flagged.write.partitionBy("rejected").parquet(written.path)
-            rejected = written / "rejected=true"
+            accepted, rejected = write_apart(rows, is_rejected, scratch / "rows", self.indexed_by)
             if rejected.exists():
                 keep_rejected(self.spark.read.schema(rows.schema).parquet(literal_path(rejected.path)))
-            accepted = partition.draft()
-            accepted.adopt((written / "rejected=false").create())
-            partition.adopt(accepted)
+            draft = partition.draft()
+            draft.adopt(accepted)
+            partition.adopt(draft)
+
+    def _already_has(self, rows: DataFrame, batch: int) -> bool:
+        if not self.has(batch):
+            return False
+        stored = self.read([batch])
+        if fingerprint(rows.to(stored.schema)) != fingerprint(stored):
+            raise ReusedBatchError(f"Batch {batch} of {self.folder.path} holds other rows. Use a new number.")
+        return True
+
+    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(literal_path(folder.path) for folder in folders))
 
     def _partition(self, batch: int) -> Folder:
         return self.folder / f"batch={int(batch)}"
+
+
+def write_apart(rows: DataFrame, is_rejected: Column, folder: Folder, indexed_by: str | None) -> tuple[Folder, Folder]:
+    """Write ``rows`` in one scan into the :func:`halves` of ``folder``."""
+    accepted, rejected = halves(folder)
+    flagged = rows.withColumn("rejected", is_rejected.eqNullSafe(True))
+    ordered = flagged.sortWithinPartitions("rejected", indexed_by) if indexed_by else flagged
+    with noting_slots(ordered, indexed_by, accepted) as observed:
+        observed.write.partitionBy("rejected").parquet(folder.path)
+    return accepted.create(), rejected
+
+
+def halves(folder: Folder) -> tuple[Folder, Folder]:
+    """The folder of accepted rows, and that of rejected ones, which exists only if there are any."""
+    return folder / "rejected=false", folder / "rejected=true"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import Folder
 
@@ -35,6 +35,17 @@ def create_table(
     )
 
 
+def replace_table(table: str, rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write ``rows`` to the new ``folder`` and define ``table`` over it. An earlier definition's files stay."""
+    spark = rows.sparkSession
+    rows.write.parquet(folder.path)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table, so replacing it could remove its data.")
+        spark.sql(f"DROP TABLE {table}")
+    return spark.catalog.createTable(table, folder.qualified_path, "parquet", rows.schema)
+
+
 def add_partitions(spark: SparkSession, table: str, partitions: Iterable[str]) -> None:
     """Make folders that are already in place known. A partition is given as in ``batch = 3``."""
     clauses = " ".join(f"PARTITION ({partition})" for partition in partitions)

@@ -18,13 +18,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add ``rows`` to the folder. Timestamps have a space before the time, and a fraction only if needed."""
     times = [name for name, data_type in rows.dtypes if data_type.startswith("timestamp")]
     (
         rows.withColumns({name: F.col(name).cast("string") for name in times})
         .write.mode("append")
         .options(**_DIALECT, **gzip_files.WRITE_OPTIONS, maxRecordsPerFile=gzip_files.MAX_LINES_PER_FILE)
+        .partitionBy(*partition_by)
         .csv(path)
     )
 

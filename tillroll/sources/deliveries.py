@@ -1,44 +1,47 @@
-"""Delivered files: gzip, pipe-separated, one header line, named after their feed."""
+"""Delivered files: gzip, pipe-separated, one header line, named after their feed.
+
+They are read as landing lines, so files, landing tables and streams all go through the same parser.
+"""
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.feeds import Feed
 from tillroll.functions.periods import in_utc
-from tillroll.operators.frames import estimated_bytes
+from tillroll.operators.frames import estimated_bytes, no_rows
 from tillroll.operators.joins import join_lookup
 from tillroll.sources import gzip_files
 from tillroll.sources.folders import Folder, literal_path
-from tillroll.sources.landing import IS_HEADER
-from tillroll.sources.tables import store
+from tillroll.sources.landing import IS_HEADER, file_name, records_of
+from tillroll.sources.tables import LANDING_SCHEMA
 
 # A gzip file beyond this size, and beyond a core's share of the delivery, is only unpacked by its task.
 LARGE_GZIP_BYTES = 16 * 1024 * 1024
 # A landed line takes about this much space in Parquet. Only the size of restored parts depends on it.
 STORED_BYTES_PER_LINE = 16
 MIN_LINES_PER_PART = 10_000
-# The reader stops at a line with more cells than this. Its default is reached by a run of lost line ends.
-MAX_CELLS_PER_LINE = 250_000
 
-FILE_SCHEMA = "file_path string, uri string, size bigint"
+FILE_SCHEMA = "file_path string, uri string, size bigint, root string"
 
-_RESTORED_PART = r"^file_path=([^/]+)/part=[^/]+/[^/]+$"
+_PARTS_SCHEMA = "part bigint, file_path string, lines_before bigint, landed_at timestamp_ntz, header string"
 
 
 @dataclass(frozen=True)
 class DeliveredFile:
-    """The gzip file at ``uri``, which holds the delivery ``file_path`` or one part of it."""
+    """The gzip file at ``uri`` in the inbox ``root``, which holds the delivery ``file_path`` or one part of it."""
 
     file_path: str
     uri: str
     size: int
+    root: str
 
     @property
     def read_path(self) -> str:
@@ -49,83 +52,106 @@ class DeliveredFile:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, ``uri`` and ``size`` of the files at any depth under ``root``. None is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(root))
-    relative_path = F.substr("path", F.lit(len(Folder(spark, root).qualified_path.rstrip("/")) + 2))
-    # The name of a restored part is encoded twice: by restore_files, and by Spark as a partition value.
-    restored_from = F.url_decode(F.url_decode(F.regexp_extract(relative_path, _RESTORED_PART, 1)))
-    file_path = F.when(restored_from != "", restored_from).otherwise(relative_path)
-    return listing.select(file_path, "_metadata.file_path", "length").toDF("file_path", "uri", "size")
+    """The gzip files at any depth under ``root``, also in folders such as ``_late``. None is opened."""
+    inbox = Folder(spark, root)
+    parts = _restored_parts(inbox)
+    folders = [inbox] if parts else [inbox, *inbox.hidden_folders()]
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.gz")
+    listing = reader.load([literal_path(folder.path) for folder in folders])
+    files = listing.selectExpr("_metadata.file_path AS uri", "length AS size")
+    named = _with_part(files, parts) if parts else files.withColumn("file_path", _path_within(inbox))
+    return named.select("file_path", "uri", "size", F.lit(inbox.qualified_path).alias("root"))
 
 
-def find_files(spark: SparkSession, root: str) -> list[DeliveredFile]:
-    """:func:`list_files` as a list, from which to pick the paths of a scan."""
-    return [DeliveredFile(*row) for row in sorted(list_files(spark, root).collect())]
+def find_files(spark: SparkSession, root: str, feeds: Sequence[Feed] | None = None) -> list[DeliveredFile]:
+    """:func:`list_files` as a list from which to pick the paths of a scan, of only ``feeds`` if any are given."""
+    files = list_files(spark, root)
+    return [DeliveredFile(*row) for row in sorted((files_of(files, feeds) if feeds else files).collect())]
 
 
-def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed) -> DataFrame:
-    """The records of the feed's files among ``files``: the declared columns as text, and ``source_uri``.
+def files_of(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return files.where(file_name().isin([feed.file_name for feed in feeds]))
+
 
-    Cells are bound by position. Extra cells are ignored, and missing or empty ones are null. The records
-    of an outsized file are spread over the cluster after unpacking; all others are not shuffled.
+def read_lines(spark: SparkSession, files: Sequence[DeliveredFile]) -> DataFrame:
+    """``files`` as landing lines. A line ends at LF or CRLF, and ``landed_at`` is its file's modification time.
+
+    The lines of an outsized file are spread over the cluster after unpacking; all others are not shuffled.
     """
-    schema = ", ".join(f"{name} string" for name in feed.columns)
-    reader = spark.read.schema(schema).options(sep="|", header=True, escape='"', maxColumns=MAX_CELLS_PER_LINE)
-
-    def scan(paths: list[str]) -> DataFrame:
-        return reader.csv(paths).selectExpr("*", "_metadata.file_path AS source_uri")
-
-    own = [file for file in files if file.belongs_to(feed)]
-    limit = max(LARGE_GZIP_BYTES, sum(file.size for file in own) // spark.sparkContext.defaultParallelism)
-    records = scan([file.read_path for file in own if file.size <= limit])
-    outsized = [file.read_path for file in own if file.size > limit]
-    return records.union(scan(outsized).hint("rebalance")) if outsized else records
-
-
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The gzip files under ``root`` as landing lines, for the audits. ``landed_at`` is a file's modification time."""
-    text = spark.read.text(literal_path(root), pathGlobFilter="*.gz", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-        in_utc("_metadata.file_modification_time").alias("landed_at"),
-    )
-    # A gzip file is read in one go, so its positions are consecutive. They are stored to keep them fixed.
-    with gzip_files.even_scan_tasks(spark):
-        numbered = store(text, "numbered_lines")
-    starts = numbered.groupBy("uri").agg(F.min("position").alias("start")).join(list_files(spark, root), "uri")
-    return join_lookup(numbered, store(starts, "file_starts"), ["uri"]).selectExpr(
-        "file_path", "position - start + 1 AS line_no", "line_text", "landed_at"
-    )
+    limit = max(LARGE_GZIP_BYTES, sum(file.size for file in files) // spark.sparkContext.defaultParallelism)
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for file in files:
+        groups.setdefault((file.root, file.size > limit), []).append(file.read_path)
+
+    scans = []
+    for (root, is_outsized), paths in groups.items():
+        lines = _located(gzip_files.numbered_lines(spark, paths), Folder(spark, root))
+        scans.append(lines.hint("rebalance") if is_outsized else lines)
+    return reduce(DataFrame.union, scans) if scans else no_rows(spark, LANDING_SCHEMA)
+
+
+def read_records(spark: SparkSession, files: Sequence[DeliveredFile], feed: Feed) -> DataFrame:
+    """The records of the feed's files among ``files``: the declared columns as text, and their lines."""
+    return records_of(read_lines(spark, [file for file in files if file.belongs_to(feed)]), feed)
 
 
 def restore_files(lines: DataFrame, root: str, lines_per_part: int | None = None) -> None:
-    """Lay landing lines out under ``root`` as the gzip files they came in, text and order unchanged.
+    """Lay landing lines out in the new folder ``root`` as the gzip files they came in, text and order unchanged.
 
     Gzip cannot be split, so a long file is stored as several parts that each start with its header. No
-    single task then writes or reads a whole delivery, however large its share of the lines is.
+    single task then writes or reads a whole delivery, however large its share of the lines is. Parts are named
+    by a digest, since a path can be too long for a name, and a table beside them leads back to the delivery.
     """
     if lines_per_part is None:
-        parts = 4 * lines.sparkSession.sparkContext.defaultParallelism
-        even_share = estimated_bytes(lines) // STORED_BYTES_PER_LINE // parts
+        tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
+        even_share = estimated_bytes(lines) // STORED_BYTES_PER_LINE // tasks
         lines_per_part = min(max(even_share, MIN_LINES_PER_PART), gzip_files.MAX_LINES_PER_FILE)
-    parted = lines.select("file_path", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
+    inbox = Folder(lines.sparkSession, root)
+    lines_before = F.expr(f"greatest(line_no - 2, 0) DIV {int(lines_per_part)} * {int(lines_per_part)}")
+    parted = lines.withColumn("lines_before", lines_before).withColumn("part", F.xxhash64("file_path", "lines_before"))
+
+    parts = parted.groupBy("part", "file_path", "lines_before").agg(F.min("landed_at").alias("landed_at"))
+    headers = lines.where(IS_HEADER).selectExpr("file_path", "line_text AS header")
+    parts.join(headers, "file_path", "left").write.parquet(_parts_folder(inbox).path)
     (
         parted.where(~F.expr(IS_HEADER))
-        .unionByName(_part_headers(parted))
-        .repartition("file_path", "part")
-        .withColumn("file_path", F.url_encode("file_path"))
-        .sortWithinPartitions("file_path", "part", "line_no")
-        .drop("line_no")
+        .select("part", "line_no", "line_text")
+        .union(_restored_parts(inbox).selectExpr("part", "1", "coalesce(header, '')"))
+        .repartition("part")
+        .sortWithinPartitions("part", "line_no")
+        # A line whose own last character is a CR gets a CRLF, or readers would take that CR for its line end.
+        .selectExpr("part", r"if(endswith(line_text, '\r'), line_text || '\r', line_text)")
         .write.mode("append")
         .options(**gzip_files.WRITE_OPTIONS, maxRecordsPerFile=0)
-        .partitionBy("file_path", "part")
+        .partitionBy("part")
         .text(root)
     )
 
 
-def _part_headers(parted: DataFrame) -> DataFrame:
-    """Line 1 for every part. A blank or absent one becomes an empty quoted cell, which readers can skip."""
-    headers = parted.where(IS_HEADER).where(F.col("line_text").rlike(r"[^\x00-\x20]")).drop("part")
-    parts = parted.select("file_path", "part").distinct()
-    return parts.join(headers, "file_path", "left").fillna({"line_no": 1, "line_text": '""'})
+def _located(lines: DataFrame, inbox: Folder) -> DataFrame:
+    """Lines that are numbered within their stored files, as those of their deliveries."""
+    if parts := _restored_parts(inbox):
+        own_lines = _with_part(lines, parts).where("position > 1 OR lines_before = 0")
+        return own_lines.selectExpr("file_path", "lines_before + position AS line_no", "line_text", "landed_at")
+    columns = _path_within(inbox), "position", "line_text", in_utc("modified_at")
+    return lines.select(*columns).toDF("file_path", "line_no", "line_text", "landed_at")
+
+
+def _path_within(inbox: Folder) -> Column:
+    # A plus sign in a URI's path is no space.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return F.substr(F.replace(path, F.lit(":///"), F.lit(":/")), F.lit(len(inbox.qualified_path.rstrip("/")) + 2))
+
+
+def _parts_folder(inbox: Folder) -> Folder:
+    return inbox / "_restored" / "parts"
+
+
+def _restored_parts(inbox: Folder) -> DataFrame | None:
+    folder = _parts_folder(inbox)
+    return inbox.spark.read.schema(_PARTS_SCHEMA).parquet(literal_path(folder.path)) if folder.exists() else None
+
+
+def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    part = F.expr("bigint(substring_index(substring_index(uri, '=', -1), '/', 1))")
+    return join_lookup(rows.withColumn("part", part), parts.drop("header"), ["part"], skewed=False)

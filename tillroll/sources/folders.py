@@ -1,8 +1,8 @@
-"""Folders on any Hadoop file system, and the one way in which this library commits output.
+"""Folders on any Hadoop file system, and the two ways in which this library commits output.
 
-Output is written to a hidden folder and renamed into place when complete. Readers never see part of
-it, a stopped writer leaves only a hidden folder behind, and nothing published is overwritten or deleted.
-Like Spark's streaming checkpoints, this needs a file system on which a rename is atomic.
+Either output is written to a hidden folder that is renamed into place when complete, which needs a file system
+with an atomic rename. Or it is written in place, and a note that names it comes last, which works on object
+stores too. Readers never see part of it. The only folders ever removed are those that the same run made.
 """
 
 from __future__ import annotations
@@ -13,12 +13,16 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tillroll.session import unique_name
 
+# File systems of object stores, which rename a folder by copying it file by file.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "obs", "cos", "cosn", "swift")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published the same folder first. Nothing of this attempt is visible."""
@@ -55,33 +59,65 @@ class Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
 
+    def names(self) -> list[str]:
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+
     def numbered(self, prefix: str) -> list[int]:
         """The numbers of the children named ``<prefix><number>``, in ascending order."""
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        matches = (re.fullmatch(re.escape(prefix) + r"(-?\d+)", name) for name in names)
+        matches = (re.fullmatch(re.escape(prefix) + r"(-?\d+)", name) for name in self.names())
         return sorted(int(match[1]) for match in matches if match)
 
+    def hidden_folders(self) -> list[Folder]:
+        """The folders at any depth that Spark's listings skip for their names."""
+        hidden = []
+        for depth in count():
+            level = literal_path(self.path) + "/*" * depth
+            if not self._matching(f"{level}/*/*"):
+                return [folder for folder in hidden if folder.name.startswith(".") or "=" not in folder.name]
+            found = (status for status in self._matching(f"{level}/[_.]*") if status.isDirectory())
+            hidden += [Folder(self.spark, status.getPath().toString()) for status in found]
+
+    def has_note(self, name: str) -> bool:
+        return self._note(name).exists()
+
     def write_note(self, name: str, content: Any) -> None:
         """Keep a small JSON document in the folder, under a name that data readers skip."""
-        stream = self._file_system.create((self / f"_{name}.json")._hadoop_path, False)
+        stream = self._file_system.create(self._note(name)._hadoop_path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
 
     def read_note(self, name: str) -> Any:
-        stream = self._file_system.open((self / f"_{name}.json")._hadoop_path)
+        stream = self._file_system.open(self._note(name)._hadoop_path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def draft(self) -> Folder:
+    def commit_note(self, name: str, content: Any) -> None:
+        """Like :meth:`write_note`, but the note appears whole, and of two writers the second fails."""
+        draft, note = unique_name("draft"), self._note(name)
+        self.write_note(draft, content)
+        if note.exists() or not self._file_system.rename(self._note(draft)._hadoop_path, note._hadoop_path):
+            raise ConcurrentWriteError(f"{note.path} was published by another writer.")
+
+    def begin_run(self, description: Any) -> int:
+        """Record that a job has started on this folder, and return the run's number, from 1."""
+        runs = (self / "_runs").create()
+        run = max(runs.numbered("run"), default=0) + 1
+        with (runs / f"run{run}").publishing() as draft:
+            draft.write_note("run", description)
+        return run
+
+    def draft(self) -> OwnFolder:
         """A fresh hidden sibling in which to prepare this folder."""
-        return Folder(self.spark, posixpath.join(posixpath.dirname(self.path), unique_name("_draft")))
+        return OwnFolder(Folder(self.spark, posixpath.dirname(self.path) or "."), "_draft")
 
     def adopt(self, draft: Folder) -> None:
         """Make the hidden folder ``draft`` this folder, in one step."""
+        if self.qualified_path.partition(":")[0] in _OBJECT_STORES:
+            raise OSError(f"{self.path} is on an object store, which has no atomic rename. Use a Warehouse there.")
         moved = not self.exists() and self._file_system.rename(draft._hadoop_path, self._hadoop_path)
         # Renaming onto a folder that appeared meanwhile moves the draft inside it, where it stays hidden.
         if moved and not (self / draft.name).exists():
@@ -100,11 +136,17 @@ class Folder:
     @contextmanager
     def scratch(self) -> Iterator[Folder]:
         """Yield a hidden sibling that is made here under a fresh name, and remove it when the block ends."""
-        own = self.draft().create()
+        own = self.draft()
         try:
-            yield own
+            yield own.create()
         finally:
-            own._file_system.delete(own._hadoop_path, True)
+            own.remove()
+
+    def _note(self, name: str) -> Folder:
+        return self / f"_{name}.json"
+
+    def _matching(self, pattern: str):
+        return self._file_system.globStatus(Folder(self.spark, pattern)._hadoop_path) or []
 
     @cached_property
     def _hadoop_path(self):
@@ -113,3 +155,13 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A folder in ``parent`` under a fresh name, so that all it ever holds was put there by this run."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{unique_name(prefix)}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)

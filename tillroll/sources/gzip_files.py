@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.frames import no_rows
 from tillroll.session import temporary_settings
 
 MAX_LINES_PER_FILE = 2_000_000
@@ -25,3 +28,32 @@ def even_scan_tasks(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.minPartitionNum": 2 * spark.sparkContext.defaultParallelism,
     }
     return temporary_settings(spark, settings)
+
+
+def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line's ``uri``, ``modified_at``, ``position`` in its file from 1, and ``line_text``, without a shuffle.
+
+    Only LF ends a line, and one CR before it belongs to the line end. Every file has a task of its own, so the
+    position is the row's number in its task: the lower 33 bits of ``monotonically_increasing_id``.
+    """
+    lines = _task_per_file(spark).read.text(list(paths), lineSep="\n")
+    numbered = lines.selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_modification_time",
+        f"monotonically_increasing_id() % {2**33} + 1",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
+    )
+    # The union hands the result to the caller's session.
+    return no_rows(spark, "uri string, modified_at timestamp, position bigint, line_text string").union(numbered)
+
+
+@lru_cache(maxsize=1)
+def _task_per_file(spark: SparkSession) -> SparkSession:
+    """A sibling session that never packs files together. A scan is split as the session that made it says."""
+    session = spark.newSession()
+    file_system = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    one_each = {"spark.sql.files.openCostInBytes": "1g", "spark.sql.files.maxPartitionBytes": "128m"}
+    for key, value in (file_system | one_each).items():
+        session.conf.set(key, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session

@@ -8,18 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.feeds import ALL_FEEDS, Feed
-from tillroll.functions.cells import cell_at, split_cells
+from tillroll.functions.cells import split_cells
 from tillroll.functions.constants import constant
+from tillroll.operators.frames import union_all
 from tillroll.sources.tables import read_table
 
+LINE_COLUMNS = ("file_path", "line_no", "line_text", "landed_at")
 IS_HEADER = "line_no = 1"
 IS_RECORD = "line_no <> 1 AND trim(line_text) <> ''"
 
 
-def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line: ``file_path``, ``line_no``, ``line_text`` and ``landed_at``."""
-    lookups = read_table(spark, data_dir, "landing_lookup_lines")
-    return read_table(spark, data_dir, "landing_lines").unionByName(lookups)
+def read_landing(spark: SparkSession, data_dir: str, *, with_later: bool = False) -> DataFrame:
+    """Every delivered line: ``file_path``, ``line_no``, ``line_text`` and ``landed_at``.
+
+    ``with_later`` adds the further deliveries, among which are files that were sent again.
+    """
+    tables = ["landing_lines", "landing_lookup_lines", *(["landing_later_lines"] if with_later else [])]
+    return union_all(read_table(spark, data_dir, table) for table in tables)
 
 
 def file_name() -> Column:
@@ -30,7 +35,9 @@ def file_name() -> Column:
 def lines_of(lines: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """The lines of files named after one of ``feeds``, with that feed's name in ``feed``."""
     feed_names = constant({feed.file_name: feed.name for feed in feeds}, "map<string, string>")
-    return lines.withColumn("feed", F.try_element_at(feed_names, file_name())).where("feed IS NOT NULL")
+    # This test reaches the Parquet scan, which then skips the row groups of other feeds.
+    candidates = lines.where(" OR ".join(f"endswith(file_path, '{feed.file_name}')" for feed in feeds))
+    return candidates.withColumn("feed", F.try_element_at(feed_names, file_name())).where("feed IS NOT NULL")
 
 
 def declared_names() -> Column:
@@ -45,7 +52,10 @@ def with_cells(lines: DataFrame) -> DataFrame:
     return lines.withColumn("cells", F.explode(F.array(split_cells("line_text"))))
 
 
-def as_declared_columns(records: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """Bind the cells of ``records`` to the feed's columns by position, as text; empty cells become null."""
-    cells = [cell_at("cells", place) for place in range(len(feed.fields))]
-    return with_cells(records).select(*keep, *cells).toDF(*keep, *feed.columns)
+def records_of(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The records among a feed's ``lines``: the declared columns as text, and then the ``LINE_COLUMNS``.
+
+    Cells are bound by position. Extra cells are ignored, however many, and missing or empty ones are null.
+    """
+    cells = [f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(feed.columns)]
+    return with_cells(lines.where(IS_RECORD)).selectExpr(*cells, *LINE_COLUMNS)

@@ -25,7 +25,7 @@ def unparsed_schema(feed: Feed) -> str:
 
 
 def received_schema(feed: Feed) -> str:
-    """A fact feed as received, each row stamped with its arrival."""
+    """A feed as received, each row stamped with its arrival."""
     return f"{unparsed_schema(feed)}, delivered_at timestamp_ntz"
 
 
@@ -34,6 +34,8 @@ SCHEMAS = {
     "weekly_sales_prior": WEEKLY_SCHEMA,
     "landing_lines": LANDING_SCHEMA,
     "landing_lookup_lines": LANDING_SCHEMA,
+    "landing_later_lines": LANDING_SCHEMA,
+    "hier_clnd_corrections": received_schema(CALENDAR),
 }
 
 

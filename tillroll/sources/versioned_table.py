@@ -1,15 +1,14 @@
 """A Parquet table in which whole partitions are replaced as one unit.
 
 Parquet has no DELETE, and a dynamic partition overwrite is neither atomic nor able to empty a partition.
-So each change is published as a new folder ``v<number>`` that holds only the replaced partitions, with a
-note of which older version still serves each of the others.
+So each change writes its rows to a new data folder, and last of all a note ``v<number>`` of which folder
+serves which partitions. No folder is ever moved, so the table also works on an object store.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -17,17 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.predicates import all_present, among_sql
-from tillroll.operators.frames import estimated_bytes
+from tillroll.functions.predicates import all_present, among, among_sql
+from tillroll.operators.frames import distinct_periods, no_rows_sql
 from tillroll.sources.catalog import identifier
-from tillroll.sources.folders import Folder, literal_path
+from tillroll.sources.clustered import ClusteredFolder
+from tillroll.sources.folders import Folder, OwnFolder, literal_path
 
 logger = logging.getLogger(__name__)
 
-# Below this size, a folder per partition would hold files that cost more to list than to read.
-PARTITION_FOLDERS_FROM_BYTES = 1024**3
-
-BeforeCommit = Callable[[DataFrame], object]
+BeforeCommit = Callable[["Version"], object]
 
 
 class Batch(NamedTuple):
@@ -40,64 +37,147 @@ class Batch(NamedTuple):
 class VersionedTable:
     """The table at ``path``, created empty if absent.
 
-    ``partition`` is a whole-number column; without one the table can only be replaced whole. A commit
-    with a null in that column or in a ``required`` one fails.
+    ``partition`` is a whole-number column with some thousands of values at most. With a ``rule``, a SQL
+    expression, the table works that column out itself. A commit with a null in it or in a ``required`` one fails.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str | None = None, required: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        required: Sequence[str] = (),
+        rule: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path).create()
-        self.schema = schema
-        self.partition = partition
-        self.required = [*required, partition] if partition and partition not in required else list(required)
-        self.empty_query = f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0"
+        self.partition, self.rule = partition, rule or partition
+        self.stored_schema = f"{schema}, {partition} bigint" if rule else schema
+        self.required = list(dict.fromkeys([partition, *required]))
+        self.empty_query = no_rows_sql(schema)
         self.empty = spark.sql(self.empty_query)
         self.typed_columns = [f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.empty.dtypes]
-        self._last_seen = max(self.folder.numbered("v"), default=0)
+        self._last_seen = 0
+        self._made: dict[str, OwnFolder] = {}
 
     def current(self) -> Version:
-        """The latest version. Numbers have no gaps, so a long-running stream need not list its history again."""
-        number = self._last_seen
-        while self.version_folder(number + 1).exists():
-            number += 1
-        self._last_seen = number
-        return self.version(number)
+        """The latest version. Numbers have no gaps, so it is found without listing the history."""
+        step = 1
+        while step:
+            if self.folder.has_note(_note_name(self._last_seen + step)):
+                self._last_seen, step = self._last_seen + step, 2 * step
+            else:
+                step //= 2
+        return self.version(self._last_seen)
 
     def version(self, number: int) -> Version:
         """The table as commit ``number`` left it. Version 0 is the empty table."""
         if number == 0:
             return Version(self)
-        note = self.version_folder(number).read_note("version")
-        return Version(self, number, note["base"], dict(note["replaced"]), note["applied"])
+        note = self.folder.read_note(_note_name(number))
+        if (rule := note.pop("rule")) != self.rule:
+            raise ValueError(f"{self.folder.path} is partitioned by {rule}, not by {self.rule}.")
+        return Version(self, number, **note)
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not change a DataFrame that was handed out."""
         return self.current().read()
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return distinct_periods(rows, F.expr(self.rule))
+
     def compact(self) -> Version:
-        """Rewrite the current rows as one version, after which new readers need none of the older folders."""
+        """Rewrite the current rows as one data folder, after which new readers need none of the older ones."""
         current = self.current()
         return current.overwrite(current.read())
 
-    def version_folder(self, number: int) -> Folder:
-        return self.folder / f"v{number:06d}"
+    def new_folder(self) -> OwnFolder:
+        """A fresh data folder, which no reader sees until a version names it."""
+        folder = OwnFolder(self.folder, "data")
+        self._made[folder.name] = folder
+        return folder
+
+    def write(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> ClusteredFolder:
+        """Put ``rows`` in a new data folder, failing on one that lacks a required column or ``partitions``."""
+        is_allowed = all_present(self.required)
+        if partitions is not None:
+            is_allowed &= among(self.partition, partitions)
+        refusal = F.raise_error(f"A row lacks one of {', '.join(self.required)} or is outside the replaced partitions.")
+        placed = rows.selectExpr(*self.typed_columns)
+        if self.rule != self.partition:
+            placed = placed.withColumn(self.partition, F.expr(self.rule).cast("bigint"))
+        checked = placed.withColumn(self.partition, F.when(is_allowed, F.col(self.partition)).otherwise(refusal))
+        return ClusteredFolder.write(checked, self.new_folder(), self.partition)
+
+    def data(self, name: str) -> ClusteredFolder:
+        """The data folder ``name``, or the one to which :meth:`expire` took its remaining rows."""
+        while self.folder.has_note(f"moved_{name}"):
+            name = self.folder.read_note(f"moved_{name}")
+        return ClusteredFolder(self.folder / name)
+
+    def scan(self, folders: Sequence[ClusteredFolder], partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of ``folders``, or those of ``partitions``, whose files are then the only ones opened."""
+        held = set().union(*(folder.values for folder in folders))
+        wanted = held if partitions is None else held.intersection(partitions)
+        paths = [path for folder in folders for path in folder.paths(wanted)]
+        if not paths:
+            return self.empty
+        rows = self.spark.read.schema(self.stored_schema).parquet(*paths)
+        return (rows if wanted == held else rows.where(among(self.partition, wanted))).selectExpr(*self.typed_columns)
+
+    def expire(self, keep: int, min_dead_share: float = 0.0) -> list[str]:
+        """Free the rows that none of the newest ``keep`` versions holds, and return the folders that went.
+
+        Only folders that this object wrote itself are removed; :meth:`unused_folders` names what earlier runs
+        left. A folder of which at least ``min_dead_share`` of the partitions are dead is first rewritten without
+        them. Kept versions read as before, but a DataFrame or view made earlier has to be made again.
+        """
+        served, attached = self._in_use(keep)
+        removed = []
+        for name in [name for name in self._made if name not in attached]:
+            if name in served:
+                data = self.data(name)
+                dead = len(data.values - served[name])
+                if not dead or dead < min_dead_share * len(data.values):
+                    continue
+                self.folder.commit_note(f"moved_{name}", self.write(self.scan([data], served[name])).folder.name)
+            self._made.pop(name).remove()
+            removed.append(name)
+        return removed
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """The paths that none of the newest ``keep`` versions needs. They can go whenever no writer is running."""
+        served, attached = self._in_use(keep)
+        names = (name for name in self.folder.names() if name.startswith("data_"))
+        return [(self.folder / name).path for name in names if name not in served and name not in attached]
+
+    def _in_use(self, keep: int) -> tuple[dict[str, set[int]], set[str]]:
+        if keep < 1:
+            raise ValueError("The current version must be kept.")
+        newest = self.current().number
+        served: dict[str, set[int]] = {}
+        attached: set[str] = set()
+        for version in map(self.version, range(max(newest - keep, 0) + 1, newest + 1)):
+            attached.update(*version.attached.values())
+            for name, partitions in version.served.items():
+                served.setdefault(self.data(name).folder.name, set()).update(partitions)
+        return served, attached
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. A change builds on it and fails if another writer has moved on from it.
 
-    ``base`` is the version that last wrote the whole table, and ``replaced`` maps each partition changed
-    since to the version that holds it. ``applied`` has each source's batch numbers as inclusive ranges.
+    ``served`` has the partitions that each data folder serves, and ``applied`` each source's batch numbers as
+    inclusive ranges. ``attached`` has named lists of further data folders that are published along with the rows.
     """
 
     table: VersionedTable
     number: int = 0
-    base: int = 0
-    replaced: dict[int, int] = field(default_factory=dict)
+    served: dict[str, list[int]] = field(default_factory=dict)
     applied: dict[str, list[list[int]]] = field(default_factory=dict)
+    attached: dict[str, list[str]] = field(default_factory=dict)
 
     def has_applied(self, batch: Batch) -> bool:
         return any(first <= batch.number <= last for first, last in self.applied.get(batch.source, ()))
@@ -108,7 +188,14 @@ class Version:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """All rows, or only those of ``partitions``."""
-        return self._read(partitions, self.table.version_folder(self.number))
+        wanted = set().union(*self.served.values()) if partitions is None else set(partitions)
+        shares = {name: wanted.intersection(values) for name, values in self.served.items()}
+        pieces = [self.table.scan([self.table.data(name)], values) for name, values in shares.items() if values]
+        return reduce(DataFrame.union, pieces) if pieces else self.table.empty
+
+    def written_since(self, earlier: Version) -> list[int]:
+        """The partitions whose rows were written after ``earlier``."""
+        return [value for name, values in self.served.items() if name not in earlier.served for value in values]
 
     def overwrite(
         self,
@@ -116,36 +203,43 @@ class Version:
         partitions: Sequence[int] | None = None,
         *,
         batches: Sequence[Batch] = (),
+        attach: Mapping[str, list[str]] | None = None,
         before_commit: BeforeCommit | None = None,
     ) -> Version:
         """Replace the whole table, or only ``partitions``, by ``rows`` in one commit.
 
-        ``rows`` must lie within ``partitions``, and with an empty list of them there is no commit. The
-        same commit records ``batches`` as applied. ``before_commit`` is given the table as it is about to
-        be, and can call the commit off by raising.
+        ``rows`` must lie within ``partitions``. The same commit records ``batches`` as applied and sets the
+        lists in ``attach``. With no partitions and nothing to record, there is no commit. ``before_commit`` is
+        given the version as it is about to be, and can call the commit off by raising.
         """
-        number, applied = self.number + 1, self._applied_with(batches)
-        if partitions is None:
-            version = Version(self.table, number, number, {}, applied)
-        elif partitions:
-            version = Version(self.table, number, self.base, self.replaced | dict.fromkeys(partitions, number), applied)
-        else:
+        writes = partitions is None or len(partitions) > 0
+        if not (writes or batches or attach):
             return self
-        version._publish(rows, before_commit)
+        kept = {} if partitions is None else self.served
+        served = {name: sorted(set(values).difference(partitions)) for name, values in kept.items()}
+        if writes:
+            written = self.table.write(rows, partitions)
+            served[written.folder.name] = sorted(written.values)
+        state = {
+            "served": {name: values for name, values in served.items() if values},
+            "applied": self._applied_with(batches),
+            "attached": {**self.attached, **(attach or {})},
+        }
+        version = Version(self.table, self.number + 1, **state)
+        if before_commit:
+            before_commit(version)
+        self.table.folder.commit_note(_note_name(version.number), {"rule": self.table.rule, **state})
         replaced = "all" if partitions is None else len(partitions)
-        logger.info("Version %d of %s replaces %s partitions.", number, self.table.folder.path, replaced)
+        logger.info("Version %d of %s replaces %s partitions.", version.number, self.table.folder.path, replaced)
         return version
 
     def publish_view(self, name: str) -> None:
         """Point the catalog view ``name`` at this version, for readers who use SQL."""
-        table = self.table
-        selects = []
-        for number, condition in self._serving(None).items():
-            folder = table.version_folder(number)
-            # A version that only emptied partitions has no file from which the view could take a schema.
-            if self._scan(folder).inputFiles():
-                files = identifier("parquet", literal_path((folder / "rows").qualified_path))
-                selects.append(f"SELECT {', '.join(table.typed_columns)} FROM {files} WHERE {condition}")
+        table, selects = self.table, []
+        for folder, partitions in self.served.items():
+            files = identifier("parquet", literal_path(table.data(folder).folder.qualified_path))
+            condition = among_sql(table.partition, partitions)
+            selects.append(f"SELECT {', '.join(table.typed_columns)} FROM {files} WHERE {condition}")
         table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects) or table.empty_query}")
 
     def _applied_with(self, batches: Sequence[Batch]) -> dict[str, list[list[int]]]:
@@ -156,48 +250,6 @@ class Version:
             ranges.append([first, number])
         return applied
 
-    def _publish(self, rows: DataFrame, before_commit: BeforeCommit | None) -> None:
-        with self.table.version_folder(self.number).publishing() as draft:
-            self._write(self._checked(rows.selectExpr(*self.table.typed_columns)), (draft / "rows").path)
-            note = {"base": self.base, "replaced": sorted(self.replaced.items()), "applied": self.applied}
-            draft.write_note("version", note)
-            if before_commit:
-                before_commit(self._read(None, draft))
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """``rows``, failing on one that this version must not hold."""
-        required = self.table.required
-        if not required:
-            return rows
-        is_allowed = all_present(required) & F.expr(self._serving(None)[self.number])
-        refusal = F.raise_error(f"A row lacks one of {', '.join(required)} or is outside the replaced partitions.")
-        return rows.withColumn(required[0], F.when(is_allowed, F.col(required[0])).otherwise(refusal))
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        partition = self.table.partition
-        if partition and estimated_bytes(rows) >= PARTITION_FOLDERS_FROM_BYTES:
-            # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-            rows.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
-        else:
-            rows.write.parquet(path)
-
-    def _read(self, partitions: Iterable[int] | None, own_folder: Folder) -> DataFrame:
-        pieces = []
-        for number, condition in self._serving(partitions).items():
-            folder = own_folder if number == self.number else self.table.version_folder(number)
-            pieces.append(self._scan(folder).where(condition).selectExpr(*self.table.typed_columns))
-        return reduce(DataFrame.union, pieces) if pieces else self.table.empty
 
-    def _scan(self, version_folder: Folder) -> DataFrame:
-        return self.table.spark.read.schema(self.table.schema).parquet(literal_path((version_folder / "rows").path))
-
-    def _serving(self, partitions: Iterable[int] | None) -> dict[int, str]:
-        """The versions that hold the wanted rows, each with the SQL condition that selects its share."""
-        column = self.table.partition
-        shares = defaultdict(list)
-        for value in self.replaced if partitions is None else partitions:
-            shares[self.replaced.get(value, self.base)].append(value)
-        conditions = {number: among_sql(column, values) for number, values in shares.items()}
-        if partitions is None:
-            conditions[self.base] = f"NOT {among_sql(column, self.replaced)}"
-        return {number: condition for number, condition in conditions.items() if number != 0}
+def _note_name(number: int) -> str:
+    return f"v{number:06d}"

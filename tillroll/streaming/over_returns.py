@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.feeds import TRANSACTIONS
 from tillroll.functions.measures import totals
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.joins import join_lookup
-from tillroll.operators.order_lines import LINE, ORIGINAL_LINE, RETURN_LINE, by_sold_line
+from tillroll.operators.frames import union_all
+from tillroll.operators.joins import having_keys, join_skewed
+from tillroll.operators.order_lines import LINE, ORDERS_PER_RANGE, ORIGINAL_LINE, RETURN_LINE, by_sold_line, order_range
 from tillroll.session import work_folder
-from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.versioned_table import Batch, VersionedTable
+from tillroll.sources.running_table import RunningTable
+from tillroll.sources.tables import store
+from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming.runner import start, stream_table
 
 _LINE_SCHEMA = "order_id bigint, line_id bigint"
@@ -22,37 +24,54 @@ _MOVEMENT_SCHEMA = (
     "sold_units decimal(10,2), returned_units decimal(10,2)"
 )
 _LIST_SCHEMA = f"{_LINE_SCHEMA}, sold_units decimal(10,2), returned_units decimal(18,2), return_lines bigint"
+_IS_OVER_RETURNED = "returned_units > sold_units"
 
 
 class OverReturnedLines:
     """Keeps the ``listed`` lines current from ``movements``, a narrow record of every sale and return.
 
     Only a new return can put a line on the list, and only a listed line can be cleared by a late sale, so
-    a batch settles just those lines. Resent rows count once, with their greatest units.
+    a batch settles just those of the lines it names, and opens only their ranges of orders. Resent rows count
+    once, with their greatest units.
     """
 
     SOURCE = TRANSACTIONS.name
     COLUMNS = (*LINE, *ORIGINAL_LINE, "sales_units")
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, orders_per_range: int = ORDERS_PER_RANGE):
+        def by_order(name: str, schema: str) -> VersionedTable:
+            return VersionedTable(spark, f"{root}/{name}", schema, "order_range", rule=order_range(orders_per_range))
+
         self.root = root
-        self.movements = BatchTable(spark, f"{root}/movements", _MOVEMENT_SCHEMA)
-        self.listed = VersionedTable(spark, f"{root}/listed", _LIST_SCHEMA)
+        self.movements = RunningTable(by_order("movements", _MOVEMENT_SCHEMA))
+        self.listed = RunningTable(by_order("listed", _LIST_SCHEMA), _still_listed)
+
+    def read(self) -> DataFrame:
+        return self.listed.read()
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(transactions.select(*self.COLUMNS), self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        current = self.listed.current()
-        if current.has_applied(Batch("stream", batch)):
+        if self.listed.has(batch):
             return
         moved = by_sold_line(drop_keyless(rows, TRANSACTIONS))
-        self.movements.append(moved.select(*LINE, *RETURN_LINE, "sold_units", "returned_units"), batch)
+        self.movements.append(moved, batch)
+
+        returned = moved.where("returned_units IS NOT NULL").select(*LINE)
+        listed = having_keys(self.listed.read(self.listed.table.partitions_of(moved)), moved, LINE)
+        named = union_all([returned, listed.select(*LINE, "return_lines")]).groupBy(*LINE)
+        with self.listed.table.folder.scratch() as scratch:
+            lines = store(named.agg(F.expr("count(return_lines) > 0 AS was_listed")), "lines", scratch.path)
+            history = self.movements.stored_rows(self.movements.table.partitions_of(lines))
+            settled = _balances(join_skewed(history, lines, LINE, "left_semi")).join(lines, list(LINE))
+            self.listed.append(settled.where(f"was_listed OR {_IS_OVER_RETURNED}"), batch)
+
 
-        newly_returned = self.movements.read([batch]).where("returned_units IS NOT NULL")
-        in_question = newly_returned.select(*LINE).union(current.read().select(*LINE)).distinct()
-        settled = _balances(join_lookup(self.movements.read(), in_question, LINE, "left_semi"))
-        current.overwrite(settled.where("returned_units > sold_units"), batches=[Batch("stream", batch)])
+def _still_listed(entries: DataFrame) -> DataFrame:
+    """A line's figures only ever rise, so its latest entry has the greatest of each."""
+    latest = (F.max(figure).alias(figure) for figure in ("sold_units", "returned_units", "return_lines"))
+    return entries.groupBy(*LINE).agg(*latest).where(_IS_OVER_RETURNED)
 
 
 def _balances(movements: DataFrame) -> DataFrame:
@@ -73,4 +92,4 @@ def stream_over_returned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = OverReturnedLines(spark, work_folder(spark, "over_returned_lines"))
     job.follow(stream_table(spark, data_dir, job.SOURCE, job.COLUMNS)).awaitTermination()
-    return job.listed.read()
+    return job.read()

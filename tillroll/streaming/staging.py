@@ -8,15 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.feeds import TRANSACTIONS
 from tillroll.functions.predicates import all_present
-from tillroll.operators.cleaning import drop_keyless, fill_missing, to_declared_types
-from tillroll.operators.constraints import has_overlong_text
-from tillroll.operators.frames import union_all
-from tillroll.operators.joins import pruned_to_keys
-from tillroll.operators.rollup import pruned_to_days
+from tillroll.operators.cleaning import drop_keyless
+from tillroll.operators.frames import row_hash, union_all
+from tillroll.operators.load_errors import cannot_be_staged, clean_and_trace
 from tillroll.session import work_folder
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.landing import IS_RECORD, as_declared_columns, lines_of
-from tillroll.sources.tables import unparsed_schema
+from tillroll.sources.clustered import slot_of
+from tillroll.sources.landing import lines_of, records_of
+from tillroll.sources.running_table import RunningTable
+from tillroll.sources.tables import store, unparsed_schema
+from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming.runner import start, stream_table
 
 
@@ -31,16 +32,14 @@ class TransactionIngest:
         self.staged = BatchTable(spark, f"{root}/staged", f"{origin}, {TRANSACTIONS.schema}")
         self.quarantine = BatchTable(spark, f"{root}/quarantine", f"{origin}, reason string, line_text string")
 
+    def read(self) -> DataFrame:
+        return self.staged.read()
+
     def follow(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        records = lines_of(lines, [TRANSACTIONS]).where(IS_RECORD)
-        cells = as_declared_columns(records, TRANSACTIONS, "file_path", "line_no", "line_text")
-        lacks_key, is_too_long = ~all_present(TRANSACTIONS.key), has_overlong_text(TRANSACTIONS)
-        judged = (
-            fill_missing(to_declared_types(cells, TRANSACTIONS), TRANSACTIONS)
-            .withColumn("reason", F.when(lacks_key, "missing_key").when(is_too_long, "text_too_long"))
-            .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-        )
-        return start(judged, self.root, self.apply_batch, every)
+        cleaned = clean_and_trace(records_of(lines_of(lines, [TRANSACTIONS]), TRANSACTIONS), TRANSACTIONS)
+        lacks_key = ~all_present(TRANSACTIONS.key)
+        reason = F.when(lacks_key, "missing_key").when(cannot_be_staged(TRANSACTIONS), "text_too_long")
+        return start(cleaned.withColumn("reason", reason).drop("landed_at"), self.root, self.apply_batch, every)
 
     def apply_batch(self, judged: DataFrame, batch: int) -> None:
         def quarantine(rejected: DataFrame) -> None:
@@ -52,27 +51,35 @@ class TransactionIngest:
 class FirstOccurrences:
     """Appends each different transaction to ``passed`` once, however late its copies come.
 
-    Copies agree in every declared column, so a batch is compared only with the stored rows of its own
-    fiscal days and orders. A correction differs in some column and is passed on.
+    Copies agree in every declared column, so a batch opens only the files of its own fiscal days, and is
+    compared only with the rows there that have one of its hashes. A correction differs and is passed on.
     """
 
     SOURCE = TRANSACTIONS.name
 
     def __init__(self, spark: SparkSession, root: str):
+        schema, day = unparsed_schema(TRANSACTIONS), slot_of("fscldt_id")
         self.root = root
-        self.passed = BatchTable(spark, f"{root}/passed", unparsed_schema(TRANSACTIONS))
+        self.passed = RunningTable(VersionedTable(spark, f"{root}/passed", schema, "day_slot", rule=day))
+
+    def read(self) -> DataFrame:
+        return self.passed.read()
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         keyed = drop_keyless(transactions, TRANSACTIONS).select(TRANSACTIONS.columns)
         return start(keyed, self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        earlier = self.passed.read()
-        if not earlier.isEmpty():
-            earlier = pruned_to_keys(pruned_to_days(earlier, rows), rows, ["order_id"])
-        both = union_all([rows, earlier.withColumn("was_passed", F.lit(True))])
-        passes = both.groupBy(TRANSACTIONS.columns).agg(F.count("was_passed").alias("passes"))
-        self.passed.append(passes.where("passes = 0").drop("passes").sortWithinPartitions("fscldt_id"), batch)
+        if self.passed.has(batch):
+            return
+        content = row_hash(TRANSACTIONS.columns).alias("content")
+        with self.passed.table.folder.scratch() as scratch:
+            # Stored, the hashes have a known size, and those of a small batch are joined without a shuffle.
+            hashes = store(rows.select("fscldt_id", content).distinct(), "hashes", scratch.path)
+            earlier = self.passed.read(self.passed.table.partitions_of(hashes)).select("*", content)
+            both = union_all([rows, earlier.join(hashes, "content", "left_semi")])
+            passes = both.groupBy(TRANSACTIONS.columns).agg(F.count("content").alias("passes"))
+            self.passed.append(passes.where("passes = 0"), batch)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +89,11 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = TransactionIngest(spark, work_folder(spark, "transaction_ingest"))
     job.follow(stream_table(spark, data_dir, job.SOURCE)).awaitTermination()
-    return job.staged.read()
+    return job.read()
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions and return each different one once: resent copies go, corrections stay."""
     job = FirstOccurrences(spark, work_folder(spark, "first_occurrences"))
     job.follow(stream_table(spark, data_dir, job.SOURCE, TRANSACTIONS.columns)).awaitTermination()
-    return job.passed.read()
+    return job.read()

@@ -7,26 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.feeds import CALENDAR, TRANSACTIONS
-from tillroll.functions.measures import AMOUNTS, totals
+from tillroll.functions.measures import AMOUNTS, TOTALS, totals
 from tillroll.functions.parsing import parse
-from tillroll.functions.periods import hour_start, month_number
+from tillroll.functions.periods import hour_start
 from tillroll.functions.predicates import all_present
 from tillroll.jobs import weekly
-from tillroll.operators.frames import distinct_periods
+from tillroll.operators.rollup import WEEKLY_GROUP
 from tillroll.session import work_folder
-from tillroll.sources.tables import read_table, store
-from tillroll.sources.versioned_table import Batch, VersionedTable
+from tillroll.sources.clustered import slot_of
+from tillroll.sources.running_table import RunningTable
+from tillroll.sources.tables import read_table
+from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming.runner import start, stream_table
 
 _SITE_HOUR = ["pos_site_id", "hour_start"]
 _HOURLY_SCHEMA = (
     "pos_site_id bigint, hour_start timestamp_ntz, row_count bigint, "
-    "total_sales_units decimal(18,2), total_sales_dollars decimal(18,2), month int"
+    "total_sales_units decimal(18,2), total_sales_dollars decimal(18,2)"
 )
 
 
 class WeeklySales:
-    """Adds each micro-batch to the weeks of the weekly sales ``table`` that it touches."""
+    """Adds the totals of each micro-batch to the weekly sales ``table``."""
 
     SOURCE = TRANSACTIONS.name
     COLUMNS = ("fscldt_id", "pos_site_id", "sku_id", "price_substate_id", "type", *AMOUNTS)
@@ -34,24 +36,32 @@ class WeeklySales:
     def __init__(self, spark: SparkSession, root: str, calendar: DataFrame):
         self.root = root
         self.calendar = calendar
-        self.table = weekly.open_weekly_table(spark, f"{root}/weekly_sales")
+        self.table = RunningTable(weekly.open_weekly_table(spark, f"{root}/weekly_sales"), _weekly_totals)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(transactions.select(*self.COLUMNS), self.root, self.apply_batch, every)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        weekly.add_deliveries(self.table, rows, self.calendar, Batch("stream", batch))
+        self.table.append(weekly.stamped_totals(rows, self.calendar), batch)
 
 
 class HourlySiteSales:
-    """Keeps ``table`` at each site's sales per hour of till time, rewriting only the months a batch touches."""
+    """Adds the totals of each micro-batch to a ``table`` of each site's sales per hour of till time."""
 
     SOURCE = TRANSACTIONS.name
     COLUMNS = ("pos_site_id", "dt", "sales_units", "sales_dollars")
 
     def __init__(self, spark: SparkSession, root: str):
+        month = slot_of("12 * year(hour_start) + month(hour_start)")
+        hours = VersionedTable(spark, f"{root}/hourly_sales", _HOURLY_SCHEMA, "month_slot", rule=month)
         self.root = root
-        self.table = VersionedTable(spark, f"{root}/hourly_sales", _HOURLY_SCHEMA, partition="month")
+        self.table = RunningTable(hours, _hourly_totals)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def follow(self, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
         timed = transactions.withColumn("till_time", parse("dt", "timestamp_ntz")).select(
@@ -64,26 +74,23 @@ class HourlySiteSales:
         return start(timed, self.root, self.apply_batch, every)
 
     def apply_batch(self, timed: DataFrame, batch: int) -> None:
-        current = self.table.current()
-        if current.has_applied(Batch("stream", batch)):
-            return
-        with self.table.folder.scratch() as scratch:
-            hours = store(_hourly_totals(timed), "new_hours", scratch.path).where(all_present(_SITE_HOUR))
-            months = distinct_periods(hours, "month")
-            merged = _hourly_totals(current.read(months).unionByName(hours))
-            current.overwrite(merged, months, batches=[Batch("stream", batch)])
+        self.table.append(_hourly_totals(timed.where(all_present(_SITE_HOUR))), batch)
+
+
+def _weekly_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WEEKLY_GROUP).agg(*totals(*TOTALS), F.max("last_updated").alias("last_updated"))
 
 
 def _hourly_totals(rows: DataFrame) -> DataFrame:
     figures = [F.sum("row_count").alias("row_count"), *totals("total_sales_units", "total_sales_dollars")]
-    return rows.groupBy(_SITE_HOUR).agg(*figures).withColumn("month", month_number("hour_start"))
+    return rows.groupBy(_SITE_HOUR).agg(*figures)
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions into an empty weekly sales table, and return it when they are through."""
     job = WeeklySales(spark, work_folder(spark, "streamed_weeks"), read_table(spark, data_dir, CALENDAR))
     job.follow(stream_table(spark, data_dir, job.SOURCE, job.COLUMNS)).awaitTermination()
-    return job.table.read().drop("last_updated")
+    return job.read().drop("last_updated")
 
 
 def stream_hourly_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +100,4 @@ def stream_hourly_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = HourlySiteSales(spark, work_folder(spark, "streamed_hours"))
     job.follow(stream_table(spark, data_dir, job.SOURCE, job.COLUMNS)).awaitTermination()
-    return job.table.read().drop("month")
+    return job.read()
