@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from tillroll.llm import count_min
-from tillroll.llm.arrays import offsets_of, starts_run
+from tillroll.llm.arrays import mix, offsets_of, starts_run
 from tillroll.llm.blocks import TextBlocks
 from tillroll.llm.words import Words, window_digests
 
@@ -46,7 +46,8 @@ class _BlockSets:
             if count >= ngram:
                 shingles = windows[start : start + count - ngram + 1]
             else:
-                shingles = window_digests(digests[start : start + count], count)
+                # Digests of different widths can coincide, so a short text's also takes in its length.
+                shingles = mix(window_digests(digests[start : start + count], count) + count)
             shingles = np.sort(shingles >> (64 - _DIGEST_BITS))
             shingles = shingles[starts_run(shingles)]
             self.sizes.append(len(shingles))
