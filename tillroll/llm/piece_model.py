@@ -36,8 +36,7 @@ class PieceModel:
         self.definition = definition
         self.normalise = processor.normalize
         self.is_bpe = model_type == _BPE
-        self.trims_spaces = bool(normalizer.get(_REMOVE_EXTRA_SPACES, True))
-        self.adds_space = bool(normalizer.get(_ADD_DUMMY_PREFIX, True))
+        self.drops_first_space = any(normalizer.get(flag, True) for flag in (_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES))
         self.unknown_id = processor.unk_id()
         names = processor.id_to_piece(list(range(len(kinds))))
         self.scores = np.array(processor.get_score(list(range(len(kinds)))), np.float32)

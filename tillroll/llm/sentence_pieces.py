@@ -80,12 +80,11 @@ def decode_ids(model: PieceModel, id_lists: pa.Array) -> pa.Array:
     data, piece_bounds = from_binary(pa.array(model.surfaces, pa.large_binary()).take(ids))
     bounds = piece_bounds[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
     texts = pa.array([text.decode(errors="replace") for text in to_binary(data, bounds).to_pylist()], pa.string())
-    if not len(data) or not (model.adds_space or model.trims_spaces):
+    if not len(data) or not model.drops_first_space:
         return texts
     # The space that encoding put in front goes, but not one that is spelled as a byte.
     first_pieces = ids.take(np.searchsorted(piece_bounds, bounds[:-1], "right") - 1, mode="clip")
-    trimmed = pc.utf8_ltrim(texts, " ") if model.trims_spaces else pc.utf8_replace_slice(texts, 0, 1, "")
-    return pc.if_else(model.patterns[first_pieces, 0] == ord(SPACE), trimmed, texts)
+    return pc.if_else(model.patterns[first_pieces, 0] == ord(SPACE), pc.utf8_replace_slice(texts, 0, 1, ""), texts)
 
 
 def _round_trip(model: PieceModel, texts: pa.Array) -> pa.Array:
