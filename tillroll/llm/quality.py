@@ -90,7 +90,7 @@ def score_quality(
     sited = carried.rows.withColumn("site", site)
     own_chance = _posterior(F.col("evidence"), F.lit(classifier.base_rate))
 
-    weighed = sited.select("site", classifier.evidence("text").alias("evidence")).select("site", own_chance.alias("good"))
+    weighed = sited.select("site", classifier.evidence("text").alias("evidence")).withColumn("good", own_chance)
     sums = (F.count("good"), F.sum("good"), F.sum(F.col("good") ** 2))
     paths = store(weighed.groupBy("site").agg(F.count("*"), *sums).toDF("site", "rows", *_SUMS).fillna(0), "paths")
     sites, corpus_rate, host_strength, path_strength = _fit_priors(paths, classifier.base_rate)

@@ -7,8 +7,8 @@ NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE
 worded AS (SELECT doc_id, regexp_extract_all(translate(text, {_CAPITALS}), {_WORD}) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),

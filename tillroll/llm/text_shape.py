@@ -47,8 +47,9 @@ def shape_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _repeats(window_digests(digests, 3)[in_one_text], row_of[2:][in_one_text], len(texts)),
     ]
     byte_counts = [count_per_row(kinds == kind, words.bounds) for kind in range(1, len(_KINDS) + 1)]
-    shares = np.vstack([word_counts / (words.counts + _PRIOR_WORDS), byte_counts / (np.diff(words.bounds) + _PRIOR_BYTES)])
-    word_length = (np.diff(offsets_of(lengths)[words.offsets]) + _PRIOR_BYTES) / (words.counts + _PRIOR_WORDS)
+    all_words, all_bytes = words.counts + _PRIOR_WORDS, np.diff(words.bounds) + _PRIOR_BYTES
+    shares = np.vstack([word_counts / all_words, byte_counts / all_bytes])
+    word_length = (np.diff(offsets_of(lengths)[words.offsets]) + _PRIOR_BYTES) / all_words
     return np.vstack([shares, np.sqrt(shares), np.log(word_length), np.log1p(words.counts)]).T, words.counts > 0
 
 

@@ -85,7 +85,7 @@ class ToxicityModel:
         return model
 
     def score(self, text: Column | str) -> Column:
-        """The chance that the whole ``text`` is toxic. A null or wordless text scores like one with only neutral words."""
+        """The chance that the whole ``text`` is toxic. A null or wordless text scores like a neutral one."""
         return map_texts(lambda texts: pa.array(self.chances(texts)), "double", text)
 
     def chances(self, texts: pa.Array) -> np.ndarray:
@@ -100,7 +100,9 @@ class ToxicityModel:
             grams += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1, dtype=rows.dtype)))
         return sigmoid(sums * _AVERAGE_PER / (grams + _NEUTRAL_GRAMS) + self.bias[1] - self.bias[0])
 
-    def _descend(self, examples: pa.Table, shrinkage: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> None:
+    def _descend(
+        self, examples: pa.Table, shrinkage: np.ndarray, rates: np.ndarray, random: np.random.Generator
+    ) -> None:
         """Adam on the softmax loss, for the embeddings and the output layer together."""
         (entries, offsets), toxic = from_binary(examples["bag"], _ENTRY), examples["label"].to_numpy()
         parameters = (self.embeddings, self.output, self.bias)
@@ -160,7 +162,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     holders = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for rows in sized_slices(byte_offsets(batch["text"]), _BAG_BYTES):
-            keys = [row.astype(np.int64) << BUCKET_BITS | bucket for row, bucket in subword_buckets(batch["text"][rows])]
+            grams = subword_buckets(batch["text"][rows])
+            keys = [row.astype(np.int64) << BUCKET_BITS | bucket for row, bucket in grams]
             row, bucket = np.divmod(np.unique_counts(np.concatenate(keys)).values, 1 << BUCKET_BITS)
             np.add.at(holders.ravel(), batch["label"][rows].to_numpy()[row] << BUCKET_BITS | bucket, np.int32(1))
     held = np.flatnonzero(holders.any(axis=0)).astype(np.int32)

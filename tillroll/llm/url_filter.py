@@ -83,10 +83,11 @@ class MarkovModel:
         """Of the last character of ``gram``. The order used is that of the longest context that the model knows."""
         chance = self._uniform
         for start in reversed(range(len(gram))):
-            followers = self._followers.get(gram[start:-1])
+            context = gram[start:-1]
+            followers = self._followers.get(context)
             if not followers:
                 break
-            chance = (self._counts.get(gram[start:], 0) + followers * chance) / (self._totals[gram[start:-1]] + followers)
+            chance = (self._counts.get(gram[start:], 0) + followers * chance) / (self._totals[context] + followers)
         return chance
 
 
@@ -169,7 +170,8 @@ def judge_urls(
     model = model or UrlModel.train(ruled)
     scored = ruled.withColumn("log_ratio", model.log_ratio("url")).withColumn("score", model.chance(F.col("log_ratio")))
     verdict = F.coalesce("verdict", F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK))
-    return carried.restore(scored.withColumn("verdict", verdict), "host", "path", "rule", "verdict", "log_ratio", "score")
+    judged = scored.withColumn("verdict", verdict)
+    return carried.restore(judged, "host", "path", "rule", "verdict", "log_ratio", "score")
 
 
 def _gram_counts(urls: DataFrame, order: int) -> DataFrame:
@@ -185,4 +187,5 @@ def _gram_counts(urls: DataFrame, order: int) -> DataFrame:
     grams = urls.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{order + 1}}}))."))))
     longest = grams.groupBy("gram").agg(*(F.count_if(F.expr(test)).alias(name) for name, test in kinds.items()))
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 2)))
-    return longest.withColumn("gram", F.explode(endings)).groupBy("gram").agg(*(F.sum(name).alias(name) for name in kinds))
+    sums = (F.sum(name).alias(name) for name in kinds)
+    return longest.withColumn("gram", F.explode(endings)).groupBy("gram").agg(*sums)
