@@ -1,8 +1,8 @@
 """Filtering URLs by rules, and the rest by how much more they read like accepted URLs than like rejected ones.
 
 Both kinds get a variable-order Markov model of characters, smoothed by Witten-Bell interpolation. A URL's
-``log_ratio`` is the difference of its two log-likelihoods per character. Platt scaling, fitted on URLs that the
-models have not seen, turns that into the chance that the URL would be accepted.
+``log_ratio`` is the difference of its two log-likelihoods per character. Platt scaling turns that into the chance
+that the URL would be accepted. It is fitted on every example, scored as if the models had never seen it.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass
 from functools import cache
+from statistics import fmean
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -28,7 +30,6 @@ from tillroll.llm.workers import map_texts, valid_text
 ALLOW, BLOCK = "allow", "block"
 
 _START, _END = "\x02", "\x03"
-_CALIBRATION_FOLDS = 5
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
 
@@ -90,6 +91,18 @@ class MarkovModel:
             chance = (self._counts.get(gram[start:], 0) + followers * chance) / (self._totals[context] + followers)
         return chance
 
+    def without(self, grams: Iterable[str]) -> MarkovModel:
+        """For just these ``grams`` of one example, the model as it would be had they never been counted."""
+        own = Counter(gram[start:] for gram in grams for start in range(len(gram)))
+        rest = copy(self)
+        rest._counts = {gram: self._counts[gram] - count for gram, count in own.items() if gram in self._counts}
+        rest._totals = {gram[:-1]: self._totals[gram[:-1]] for gram in own}
+        rest._followers = {context: self._followers[context] for context in rest._totals}
+        for gram, left in rest._counts.items():
+            rest._totals[gram[:-1]] -= own[gram]
+            rest._followers[gram[:-1]] -= left == 0
+        return rest
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -100,53 +113,55 @@ class UrlModel:
     intercept: float = math.inf
 
     @classmethod
-    def train(cls, examples: DataFrame, *, order: int = 6, min_count: int = 2, max_grams: int = 200_000) -> UrlModel:
+    def train(cls, examples: DataFrame, *, order: int = 6, max_grams: int = 200_000) -> UrlModel:
         """Learn from every distinct ``url`` of ``examples`` that has a ``verdict``.
 
-        Characters are counted over all of them, in contexts of up to ``order`` characters. A model has the
-        ``max_grams`` most frequent n-grams seen ``min_count`` times, which bounds its size; rarer ones fall back
-        on shorter contexts. Unless both verdicts occur among the held-out URLs, it accepts everything.
+        Characters are counted over all of them, in contexts of up to ``order`` characters. The models have the
+        ``max_grams`` most frequent n-grams, which bounds their size; rarer ones fall back on shorter contexts.
+        Unless both verdicts occur, everything is accepted.
         """
-        urls = examples.where("url IS NOT NULL AND verdict IS NOT NULL").select(
-            valid_text("url").alias("url"),
-            (F.col("verdict") == ALLOW).alias("accepted"),
-            (F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held_out"),
-        )
+        known = examples.where("url IS NOT NULL AND verdict IS NOT NULL")
+        urls = known.select(valid_text("url").alias("url"), (F.col("verdict") == ALLOW).alias("accepted"))
         with scratch_tables(examples.sparkSession) as keep:
             urls = keep(urls.distinct(), "urls")
-            frequent = _gram_counts(urls, order).where(F.col("total") >= min_count)
-            counts = frequent.orderBy(F.desc("total"), F.length("gram"), "gram").limit(max_grams).toArrow().to_pydict()
-            alphabet = sum(len(gram) == 1 for gram in counts["gram"]) + 1
-
-            def model_of(column: str) -> MarkovModel:
-                return MarkovModel(dict(zip(counts["gram"], counts[column])), alphabet)
+            frequent_first = (F.col("accepted") + F.col("rejected")).desc(), F.length("gram"), "gram"
+            counts = _gram_counts(urls, order).orderBy(*frequent_first).limit(max_grams).toArrow().to_pydict()
+            grams = counts.pop("gram")
+            alphabet = sum(len(gram) == 1 for gram in grams) + 1
+            models = [MarkovModel(dict(zip(grams, counts[kind])), alphabet) for kind in ("accepted", "rejected")]
+            return cls(*models, order, *cls(*models, order)._calibration(urls))
 
-            unaware = cls(model_of("accepted_fit"), model_of("rejected_fit"), order)
-            return cls(model_of("accepted"), model_of("rejected"), order, *unaware._calibration(urls.where("held_out")))
+    def log_ratio(self, url: Column | str, learned_as: str | None = None) -> Column:
+        """The log-likelihood under the accepted model less that under the rejected one, per character and end mark.
 
-    def log_ratio(self, url: Column | str) -> Column:
-        """The log-likelihood under the accepted model less that under the rejected one, per character and end mark."""
+        For the models' own examples, ``learned_as`` names their verdict, and each is left out of its model.
+        """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(lambda urls: shared.value._log_ratios(urls), "double", url)
+        return map_texts(lambda urls: shared.value._log_ratios(urls, learned_as), "double", url)
 
     def chance(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * log_ratio + self.intercept)))
 
-    def _log_ratios(self, urls: pa.Array) -> pa.Array:
-        @cache
-        def gain(gram: str) -> float:
-            return math.log(self.accepted.chance(gram) / self.rejected.chance(gram))
+    def _log_ratios(self, urls: pa.Array, learned_as: str | None) -> pa.Array:
+        if_accepted, if_rejected = (lru_cache(2**16)(model.chance) for model in (self.accepted, self.rejected))
 
-        def mean_gain(url: str) -> float:
+        def log_ratio(url: str) -> float:
             padded = _START * self.order + url + _END
-            return sum(gain(padded[start : start + self.order + 1]) for start in range(len(url) + 1)) / (len(url) + 1)
+            grams = [padded[start : start + self.order + 1] for start in range(len(url) + 1)]
+            accepted = self.accepted.without(grams).chance if learned_as == ALLOW else if_accepted
+            rejected = self.rejected.without(grams).chance if learned_as == BLOCK else if_rejected
+            return fmean(math.log(accepted(gram) / rejected(gram)) for gram in grams)
 
-        return pa.array(map(mean_gain, urls.to_pylist()), pa.float64())
+        return pa.array(map(log_ratio, urls.to_pylist()), pa.float64())
 
-    def _calibration(self, unseen: DataFrame) -> tuple[float, float]:
+    def _calibration(self, examples: DataFrame) -> tuple[float, float]:
         """Platt's slope and intercept, from a histogram whose size is bounded by the range of the ratios."""
-        binned = unseen.select(F.round(self.log_ratio("url"), 2).alias("ratio"), "accepted")
-        histogram = binned.groupBy("ratio", "accepted").count().collect()
+
+        def binned(verdict: str) -> DataFrame:
+            ratio = F.round(self.log_ratio("url", verdict), 2).alias("ratio")
+            return examples.where(F.col("accepted") == (verdict == ALLOW)).select(ratio, "accepted")
+
+        histogram = binned(ALLOW).union(binned(BLOCK)).groupBy("ratio", "accepted").count().collect()
         ratios, accepted, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
         good, bad = counts @ accepted, counts @ (1 - accepted)
         if not (good and bad):
@@ -176,16 +191,8 @@ def judge_urls(
 
 def _gram_counts(urls: DataFrame, order: int) -> DataFrame:
     """Only the longest n-grams are counted over the URLs. The shorter ones are their endings."""
-    kinds = {
-        "total": "true",
-        "accepted": "accepted",
-        "rejected": "NOT accepted",
-        "accepted_fit": "accepted AND NOT held_out",
-        "rejected_fit": "NOT accepted AND NOT held_out",
-    }
     padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
     grams = urls.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{order + 1}}}))."))))
-    longest = grams.groupBy("gram").agg(*(F.count_if(F.expr(test)).alias(name) for name, test in kinds.items()))
-    endings = F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 2)))
-    sums = (F.sum(name).alias(name) for name in kinds)
-    return longest.withColumn("gram", F.explode(endings)).groupBy("gram").agg(*sums)
+    longest = grams.groupBy("gram").agg(F.count_if("accepted"), F.count_if(~F.col("accepted")))
+    endings = F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 2))))
+    return longest.withColumn("gram", endings).groupBy("gram").sum().toDF("gram", "accepted", "rejected")
