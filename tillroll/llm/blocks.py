@@ -30,7 +30,8 @@ class TextBlocks:
     def __init__(self, docs: DataFrame, block_bytes: int):
         prepare_workers(docs.sparkSession)
         rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        blocks = max((16 * rows + (text_bytes or 0)) // block_bytes + 1, shuffle_partitions(docs.sparkSession))
+        self.full_blocks = (16 * rows + (text_bytes or 0)) // block_bytes + 1
+        blocks = max(self.full_blocks, shuffle_partitions(docs.sparkSession))
         self.shards = blocks // _BLOCKS_PER_SHARD + 1
         # The id spreads a large group of copies, and the text the rows that have no id.
         self.rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))

@@ -1,11 +1,11 @@
 """An exact Jaccard self-join of word n-gram sets, through prefix trees.
 
-Equal sets are joined once, under their smallest id. Two similar sets share a token of their prefixes, and
-each set moves into the *cell* of the smallest id that it shares one with. A cell's sets are stored in prefix
-trees, which are probed by the cell itself and by the lighter cells that it shares a prefix token with.
+Two similar sets share a token of their prefixes, and each set moves into the *cell* of the smallest id that it
+shares one with. A cell's sets are stored in prefix trees, which are probed by the cell itself and by the
+smaller cells that it shares a prefix token with.
 
 A task holds one *tile* of a cell's stored sets and one *lane* of its probes, both of bounded weight. A cell
-of several tiles is nearly always one large group of near copies. Its tiles are first joined on their own,
+of several tiles is nearly always one large group of copies. Its tiles are first joined on their own,
 and what they connect is *settled*: it is not joined with itself again, so its cost is linear in its size.
 """
 
@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_binary
+from tillroll.llm.blocks import TextBlocks
 from tillroll.llm.columns import Carried
 from tillroll.llm.prefix_tree import PrefixTree
-from tillroll.llm.scratch import Keep, scratch_tables
+from tillroll.llm.scratch import scratch_tables
 from tillroll.llm.shingles import ordered_sets
 from tillroll.llm.workers import BATCH_BYTES
-from tillroll.operators.graph import connected_components
+from tillroll.operators.graph import Keep, connected_components
 from tillroll.operators.joins import hot_keys, join_skewed
 from tillroll.sources.tables import store
 
@@ -49,7 +50,7 @@ def similarity_classes(
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links
     reach. ``count_links`` adds ``n_links``, the number of other rows linked directly. That compares every two
-    different texts of a group of near copies, which the components alone do not need.
+    sets of a large group of copies, which the components alone do not need.
 
     Words are runs of anything but ASCII white space, with A-Z lowered. A text of fewer than ``ngram`` words
     has them all as one shingle. A null or blank text has none and links with nothing. Rows that share an id are
@@ -58,24 +59,18 @@ def similarity_classes(
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("ngram must be at least 1, and threshold above 0 and at most 1.")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    with scratch_tables(docs.sparkSession) as keep:
-        rows = keep(ordered_sets(texts, ngram, exact_threshold, block_bytes), "ordered_sets")
-        named = rows.where("digest IS NOT NULL")
-        kinds = keep(named.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")), "kinds")
-        sets = named.where("shared > 0").withColumnRenamed("doc_id", "set_id").join(kinds, ["digest", "set_id"])
-        links = _TreeJoin(exact_threshold, tile_weight, keep).links(sets, settle=not count_links)
-
-        hot = hot_keys(kinds, ["digest"], "copies")
-        copies = join_skewed(named.select("doc_id", "digest"), kinds, ["digest"], "inner", hot=hot)
-        edges = links.select("set_id", "joined_to").union(copies.select("doc_id", "set_id")).toDF("node", "neighbour")
-        components = connected_components(edges).toDF("doc_id", "component")
+    blocks = TextBlocks(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL"), block_bytes)
+    # The tables below are smaller than the text, so none needs more files than that fills blocks or there are cores.
+    max_files = max(blocks.full_blocks, docs.sparkSession.sparkContext.defaultParallelism)
+    with scratch_tables(docs.sparkSession, max_files) as keep:
+        rows = keep(ordered_sets(blocks, ngram, exact_threshold), "ordered_sets")
+        links = _TreeJoin(exact_threshold, tile_weight, keep).links(rows.where("shared > 0"), settle=not count_links)
+        edges = links.select("set_id", "joined_to").union(rows.select("doc_id", "set_id")).toDF("node", "neighbour")
+        components = connected_components(edges, keep).toDF("doc_id", "component")
         columns = ["doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"]
         if count_links:
-            linked = links.groupBy("digest").agg(F.sum("linked").alias("linked"))
-            totals = copies.join(linked, "digest", "left").distinct()
-            rows = rows.join(totals, ["doc_id", "digest"], "left")
-            columns.append("coalesce(copies - 1, 0) + coalesce(linked, 0) AS n_links")
+            rows = rows.join(links.groupBy("set_no").agg(F.sum("linked").alias("linked")), "set_no", "left")
+            columns.append("copies - 1 + coalesce(linked, 0) AS n_links")
         return store(rows.join(components, "doc_id", "left").selectExpr(*columns), "similarity_classes")
 
 
@@ -100,112 +95,104 @@ class _TreeJoin:
 
     def links(self, sets: DataFrame, settle: bool) -> DataFrame:
         """Rows of ``set_id`` and a set that it is ``joined_to``, enough to connect all that links connect."""
-        postings = self._shared_postings(sets)
-        homes = postings.groupBy("set_id", "digest", "weight").agg(F.min("leader").alias("leader"))
-        cells = self.keep(homes.withColumn("cell", _cell("leader", settled=False)).drop("leader"), "cells")
-        loads, hot = self._loads(cells)
-        if not settle or loads.where("tiles > 1").isEmpty():
-            return self._join_tiles(sets, self._seats(cells, loads, hot, postings))
-        first_links = self._join_tiles(sets, self._seats_within_tiles(cells, loads, hot))
-        cells = self._settled(cells, first_links)
-        return first_links.union(self._join_tiles(sets, self._seats(cells, *self._loads(cells), postings)))
-
-    def _shared_postings(self, sets: DataFrame) -> DataFrame:
-        """The prefix tokens that can start a match, each with the smallest id that holds it as ``leader``.
+        cells = self._cells(sets)
+        large = self._large_cells(cells)
+        if large.isEmpty():
+            return self._join_tiles(sets, self._seats(cells, hot=[]))
+        hot = hot_keys(large, ["cell"], "members")
+        if not settle:
+            return self._join_tiles(sets, self._seats(cells, hot))
+
+        within_tiles = join_skewed(cells, large, ["cell"], "inner", hot=hot).selectExpr(
+            "set_no", "cell", "tiles", "1L AS lanes", "true AS stored", "array_contains(anchors, set_id) AS roams"
+        )
+        first_links = self._join_tiles(sets, self.keep(within_tiles, "seats"))
+        moves = first_links.where("is_anchored").select("set_no", _cell("joined_to", settled=True).alias("new_cell"))
+        moved = cells.join(moves, "set_no", "left").withColumn("cell", F.coalesce("new_cell", "cell"))
+        cells = self.keep(moved.drop("new_cell"), "cells")
+        return first_links.union(self._join_tiles(sets, self._seats(cells, hot_keys(cells, ["cell"]))))
+
+    def _cells(self, sets: DataFrame) -> DataFrame:
+        """Each set's ``cell``, and its ``postings``: those of its prefix tokens at which a match can start.
 
         If a token is the first that a set has in common with another, that other's size is at most ``reach``.
-        So for the smaller of two similar sets it ``starts_match``: its reach is at least the set's own size.
+        For the smaller of two similar sets, the reach is therefore at least its own size.
         """
         p, q = self.threshold.as_integer_ratio()
-        postings = sets.select("*", F.posexplode("prefix").alias("place", "token")).selectExpr(
-            "token",
-            "set_id",
-            "digest",
-            "size",
-            f"shared + {_SET_WEIGHT} AS weight",
-            f"(shared - place) * {p + q} DIV {p} - size AS reach",
-        )
+        reach = F.expr(f"(shared - place) * {p + q} DIV {p} - size")
+        postings = sets.select("set_no", "set_id", "size", "shared", F.posexplode("prefix").alias("place", "token"))
+        postings = postings.withColumn("reach", reach)
         tokens = postings.groupBy("token").agg(
-            F.min("set_id").alias("leader"), F.count("*").alias("holders"), F.expr("any(reach >= size) AS starts_match")
+            F.min("set_id").alias("leader"), F.expr("count(*) > 1 AND any(reach >= size) AS starts_match")
         )
-        tokens = self.keep(tokens.where("holders > 1 AND starts_match"), "tokens")
-        hot = hot_keys(tokens, ["token"], "holders")
-        return self.keep(join_skewed(postings, tokens.select("token", "leader"), ["token"], "inner", hot=hot), "postings")
-
-    def _loads(self, cells: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Each cell's ``members``, ``load`` and ``tiles``, and the cells that are hot in a join."""
-        loads = cells.groupBy("cell").agg(F.count("*").alias("members"), F.sum("weight").alias("load"))
-        loads = self.keep(loads.withColumn("tiles", self._shares("load")), "loads")
-        return loads, hot_keys(loads, ["cell"], "members")
-
-    def _seats_within_tiles(self, cells: DataFrame, loads: DataFrame, hot: list[int]) -> DataFrame:
-        """Seats at which each tile of a large cell is joined with itself and with the cell's anchors."""
-        members = join_skewed(cells, loads.where("tiles > 1"), ["cell"], "inner", hot=hot)
-        anchors = members.groupBy("cell", "tiles", _share_of(F.lit(_ANCHORS))).agg(
-            F.min(F.struct("set_id", "digest")).alias("anchor")
+        homes = (
+            join_skewed(postings, tokens.where("starts_match"), ["token"], "inner")
+            .groupBy("set_no", "set_id", "size", (F.col("shared") + _SET_WEIGHT).alias("weight"))
+            .agg(F.min("leader").alias("leader"), F.collect_list(F.struct("token", "reach")).alias("postings"))
         )
-        own = members.select("set_id", "digest", "cell", "tiles", F.lit(True).alias("stored"))
-        everywhere = anchors.select("anchor.*", "cell", "tiles", F.lit(False).alias("stored"))
-        return own.union(everywhere).selectExpr("*", "1L AS lanes", "NOT stored AS roams", "true AS at_home")
-
-    def _settled(self, cells: DataFrame, links: DataFrame) -> DataFrame:
-        """Move the sets that are joined to the same set into a cell of their own, if they fill half a tile."""
-        roots = links.groupBy("set_id", "digest").agg(F.min("joined_to").alias("root"))
-        rooted = cells.join(roots, ["set_id", "digest"], "left").withColumn("root", F.coalesce("root", "set_id"))
-        groups = rooted.groupBy("root").agg(F.sum("weight").alias("load"), F.count("*").alias("members"))
-        large = groups.where((2 * F.col("load") > self.tile_weight) & (F.col("members") > 1))
-        moved = join_skewed(rooted, large.select("root", _cell("root", settled=True).alias("new_cell")), ["root"])
-        return self.keep(moved.selectExpr("set_id", "digest", "weight", "coalesce(new_cell, cell) AS cell"), "cells")
-
-    def _visits(self, cells: DataFrame, loads: DataFrame, hot: list[int], postings: DataFrame) -> DataFrame:
-        """Which ``guest`` cell probes which ``host``: unsettled cells themselves, and of two cells the lighter."""
-        weighed = join_skewed(cells, loads, ["cell"], "inner", hot=hot).select("set_id", "digest", "cell", "load")
+        return self.keep(homes.withColumn("cell", _cell("leader", settled=False)).drop("leader"), "cells")
+
+    def _large_cells(self, cells: DataFrame) -> DataFrame:
+        share = _share_of(F.lit(_ANCHORS))
+        anchors = F.array_compact(F.array(*(F.min(F.when(share == one, F.col("set_id"))) for one in range(_ANCHORS))))
+        sizes = F.count("*").alias("members"), self._shares(F.sum("weight")).alias("tiles")
+        return self.keep(cells.groupBy("cell").agg(*sizes, anchors.alias("anchors")).where("tiles > 1"), "large_cells")
+
+    def _visits(self, cells: DataFrame) -> DataFrame:
+        """Of two cells whose sets may match, the ``cell`` with fewer such sets probes the other as its ``host``."""
         entries = (
-            postings.join(weighed, ["set_id", "digest"])
-            .groupBy("token", F.struct("load", "cell").alias("side"))
-            .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+            cells.select("cell", "size", F.inline("postings"))
+            .groupBy("token", "cell")
+            .agg(F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+            .selectExpr("token", "struct(cell, holders) AS side", "size", "reach")
         )
         smaller = entries.where("reach >= size").toDF("token", "other", "other_size", "other_reach")
-        meeting = entries.join(smaller, "token").where("side <> other AND size <= other_reach AND other_size <= reach")
-        pairs = meeting.selectExpr("greatest(side, other) AS host", "least(side, other) AS guest").distinct()
-        abroad = pairs.selectExpr("host.cell AS host", "guest.cell AS guest", "host.load", "guest.load AS guest_load")
-        at_home = loads.where("members > 1 AND NOT cell.settled").select("cell", "cell", "load", "load")
-        return self.keep(abroad.union(at_home), "visits")
-
-    def _seats(self, cells: DataFrame, loads: DataFrame, hot: list[int], postings: DataFrame) -> DataFrame:
-        """A row per set and cell whose trees it is ``stored`` in or ``roams`` through as a probe."""
-        visits = self._visits(cells, loads, hot, postings)
-        hosts = visits.groupBy("host", self._shares("load").alias("tiles")).agg(
-            self._shares(F.sum("guest_load")).alias("lanes"), F.expr("any(host = guest) AS at_home")
+        pairs = (
+            entries.join(smaller, "token")
+            .where("side.cell <> other.cell AND size <= other_reach AND other_size <= reach")
+            .selectExpr("least(side, other) AS one", "greatest(side, other) AS two")
+            .groupBy(F.col("one.cell").alias("first"), F.col("two.cell").alias("second"))
+            .agg(F.expr("max(one.holders) >= max(two.holders) AS first_hosts"))
         )
-        stored = hosts.selectExpr("host AS cell", "host", "tiles", "lanes", "true AS stored", "at_home")
-        guests = join_skewed(visits.where("host <> guest"), hosts, ["host"], "inner", hot=hot)
-        roles = stored.union(guests.selectExpr("guest", "host", "tiles", "lanes", "false AS stored", "false AS at_home"))
-        return join_skewed(cells, roles, ["cell"], "inner", hot=hot).selectExpr(
-            "set_id", "digest", "host AS cell", "tiles", "stored", "lanes", "at_home OR NOT stored AS roams", "at_home"
+        roles = "if(first_hosts, second, first) AS cell", "if(first_hosts, first, second) AS host"
+        return self.keep(pairs.selectExpr(*roles), "visits")
+
+    def _seats(self, cells: DataFrame, hot: list[int]) -> DataFrame:
+        """A row per set and cell in whose trees it is ``stored``, or through which it ``roams`` as a probe."""
+        at_home = cells.selectExpr("set_no", "weight", "cell", "true AS stored", "NOT cell.settled AS roams")
+        guests = join_skewed(cells, self._visits(cells), ["cell"], "inner", hot=hot)
+        seats = at_home.union(guests.selectExpr("set_no", "weight", "host", "false", "true"))
+        layouts = seats.groupBy("cell").agg(
+            F.count("*").alias("seats"),
+            self._shares(F.expr("sum(if(stored, weight, 0))")).alias("tiles"),
+            self._shares(F.expr("sum(if(roams, weight, 0))")).alias("lanes"),
         )
+        unusual = self.keep(layouts.where("tiles * lanes <> 1"), "layouts")
+        laid_out = join_skewed(seats, unusual, ["cell"], hot=hot_keys(unusual, ["cell"], "seats"))
+        return laid_out.fillna(1, ["tiles", "lanes"]).where("lanes > 0")
 
     def _join_tiles(self, sets: DataFrame, seats: DataFrame) -> DataFrame:
         """Send a stored set to every lane of its tile, and a roaming one to its lane of every tile."""
-        seated = seats.join(sets.select("set_id", "digest", "size", "copies", "tokens"), ["set_id", "digest"])
         tasks = """array_union(
             if(stored, sequence(tile * lanes, tile * lanes + lanes - 1), array()),
             if(roams, sequence(lane, tiles * lanes - 1, lanes), array()))"""
         placed = (
-            seated.withColumns({"tile": _share_of("tiles"), "lane": _share_of("lanes")})
+            seats.join(sets.select("set_no", "set_id", "size", "copies", "tokens"), "set_no")
+            .withColumns({"tile": _share_of("tiles"), "lane": _share_of("lanes")})
             .withColumn("task", F.explode(F.expr(tasks)))
             .selectExpr(
-                *("cell", "task", "set_id", "digest", "size", "copies", "tokens", "at_home"),
-                "stored AND task DIV lanes = tile AS stored",
-                "(roams OR at_home) AND task % lanes = lane AS probes",
+                *("cell", "task", "set_no", "set_id", "size", "copies", "tokens", "roams"),
+                "stored AS at_home",
+                "stored AND task DIV lanes = tile AS in_tree",
+                "(roams OR NOT cell.settled) AND task % lanes = lane AS probes",
             )
         )
-        threshold, schema = self.threshold, "set_id long, digest binary, joined_to long, linked long"
+        threshold, schema = self.threshold, "set_no long, set_id long, joined_to long, linked long, is_anchored boolean"
         links = placed.groupBy("cell", "task").applyInArrow(lambda tile: _join_tile(tile, threshold), schema)
         return self.keep(links, "links")
 
-    def _shares(self, load: Column | str) -> Column:
-        return F.ceil(F.try_divide(load, F.lit(self.tile_weight)))
+    def _shares(self, load: Column) -> Column:
+        return F.ceil(load / self.tile_weight)
 
 
 def _cell(leader: str, settled: bool) -> Column:
@@ -213,16 +200,16 @@ def _cell(leader: str, settled: bool) -> Column:
 
 
 def _share_of(shares: Column | str) -> Column:
-    return F.pmod(F.xxhash64("digest"), shares)
+    return F.pmod(F.xxhash64("set_no"), shares)
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set with a match: the smallest id connected to it here, and how many documents it is ``linked`` to."""
-    tile = tile.sort_by([("set_id", "ascending"), ("digest", "ascending")])
-    ids, sizes, copies, stored, probes, at_home = (
-        tile[name].to_numpy() for name in ("set_id", "size", "copies", "stored", "probes", "at_home")
+    tile = tile.sort_by([("set_id", "ascending"), ("set_no", "ascending")])
+    ids, sizes, copies, in_tree, probes, at_home, roams = (
+        tile[name].to_numpy() for name in ("set_id", "size", "copies", "in_tree", "probes", "at_home", "roams")
     )
-    tree = PrefixTree(*from_binary(tile["tokens"], np.int64), sizes, np.flatnonzero(stored))
+    tree = PrefixTree(*from_binary(tile["tokens"], np.int64), sizes, np.flatnonzero(in_tree))
     roots, linked = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for member, matches in tree.join(np.flatnonzero(probes), threshold):
         # Two sets of one cell meet twice, once in either role.
@@ -232,5 +219,5 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         if (roots[matches] != roots[member]).any():
             merged = np.append(roots[matches], roots[member])
             roots[np.isin(roots, merged)] = merged.min()
-    links = pa.table({"set_id": ids, "digest": tile["digest"], "joined_to": ids[roots], "linked": linked})
-    return links.filter(linked > 0)
+    links = {"set_no": tile["set_no"], "set_id": ids, "joined_to": ids[roots], "linked": linked}
+    return pa.table(links | {"is_anchored": in_tree & roams[roots]}).filter(linked > 0)

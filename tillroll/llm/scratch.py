@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tillroll.operators.graph import Keep
 from tillroll.session import unique_name, work_folder
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import store
 
-Keep = Callable[[DataFrame, str], DataFrame]
-
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+def scratch_tables(spark: SparkSession, max_files: int | None = None) -> Iterator[Keep]:
     """Yield a function that stores a table in a fresh shared folder, which is removed when the block ends."""
     with Folder(spark, work_folder(spark, "scratch")).scratch() as folder:
-        yield lambda rows, name: store(rows, unique_name(name), folder.path)
+        yield lambda rows, name: store(rows.coalesce(max_files) if max_files else rows, unique_name(name), folder.path)

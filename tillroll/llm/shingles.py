@@ -18,30 +18,32 @@ from tillroll.llm.words import Words, window_digests
 
 # A token is a shingle's digest of this many bits, below the magnitude of its count. So tokens sort rarest first.
 _DIGEST_BITS = 57
-_SCHEMA = "doc_id long, size long, digest binary, shared long, prefix array<long>, tokens binary"
+_SCHEMA = (
+    "doc_id long, size long, set_no long, set_id long, copies long, shared long, prefix array<long>, tokens binary"
+)
 
 
-def ordered_sets(docs: DataFrame, ngram: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """A row per document: the ``size`` of its set and a ``digest`` of the whole set, null if that is empty.
+def ordered_sets(blocks: TextBlocks, ngram: int, threshold: Fraction) -> DataFrame:
+    """A row per document, with the ``size`` of its set.
 
-    ``tokens`` are the ``shared`` shingles, which other sets may hold too, in ascending order. Any set that is
-    similar enough holds one of the ``prefix`` of them. All three are null if too few shingles are shared to
-    reach ``threshold``, and for all but the first of a block's equal sets.
+    A block's documents with the same set, unless it is empty, are ``copies`` of one ``set_no``, and the smallest
+    of their ids is its ``set_id``. That document's row has as ``tokens`` the ``shared`` shingles, which other sets
+    may hold too, in ascending order. Any set that is similar enough holds one of the ``prefix`` of them. These
+    three are null in all other rows, and where too few shingles are shared to reach ``threshold``.
     """
-    blocks = TextBlocks(docs, block_bytes)
     estimates = count_min.merged_estimates(blocks, lambda block: _BlockSets(block, ngram).shingles)
     return blocks.map_with(estimates, partial(_order, ngram=ngram, threshold=threshold, shards=blocks.shards), _SCHEMA)
 
 
 class _BlockSets:
-    """The sets of a block's texts. ``shingles`` holds those of the rows ``firsts``, one of each kind."""
+    """The sets of a block's texts. ``shingles`` holds the set of each row that is its own ``first_copy``."""
 
     def __init__(self, block: pa.Table, ngram: int):
         words = Words(pc.ascii_lower(block["text"]))
         digests = words.digests()[0]
         windows = window_digests(digests, ngram)
-        self.sizes, self.digests, self.firsts = [], [], []
-        distinct = {None: digests[:0]}
+        self.sizes, self.first_copy = np.zeros((2, len(block)), np.int64)
+        first_with, distinct = {}, []
         for row, (start, count) in enumerate(zip(words.offsets.tolist(), words.counts.tolist())):
             if count >= ngram:
                 shingles = windows[start : start + count - ngram + 1]
@@ -50,32 +52,34 @@ class _BlockSets:
                 shingles = mix(window_digests(digests[start : start + count], count) + count)
             shingles = np.sort(shingles >> (64 - _DIGEST_BITS))
             shingles = shingles[starts_run(shingles)]
-            self.sizes.append(len(shingles))
-            self.digests.append(xxh3_128_digest(shingles) if count else None)
-            if self.digests[-1] not in distinct:
-                distinct[self.digests[-1]] = shingles
-                self.firsts.append(row)
-        self.shingles = np.concatenate(list(distinct.values()))
+            self.sizes[row] = len(shingles)
+            self.first_copy[row] = first_with.setdefault(xxh3_128_digest(shingles), row) if count else row
+            if self.first_copy[row] == row:
+                distinct.append(shingles)
+        self.shingles = np.concatenate(distinct)
 
 
 def _order(block: pa.Table, estimates: pa.Table, ngram: int, threshold: Fraction, shards: int) -> pa.Table:
     sets = _BlockSets(block, ngram)
     magnitudes = count_min.magnitudes(sets.shingles, estimates, shards)
     ranked = magnitudes.astype(np.int64) << _DIGEST_BITS | sets.shingles.view(np.int64)
+    firsts = np.unique(sets.first_copy)
     shared, prefixes, tokens = ([None] * len(block) for _ in range(3))
-    for row, start in zip(sets.firsts, offsets_of([sets.sizes[row] for row in sets.firsts])):
+    for row, start in zip(firsts, offsets_of(sets.sizes[firsts])):
         own = slice(start, start + sets.sizes[row])
         common = ranked[own][magnitudes[own] > 1]
         least_overlap = -(-sets.sizes[row] * threshold.numerator // threshold.denominator)
-        if len(common) >= least_overlap:
+        if len(common) >= least_overlap > 0:
             common.sort()
             shared[row], tokens[row] = len(common), common.tobytes()
             prefixes[row] = common[: len(common) - least_overlap + 1]
     return pa.table(
         {
             "doc_id": block["doc_id"],
-            "size": pa.array(sets.sizes, pa.int64()),
-            "digest": pa.array(sets.digests, pa.binary()),
+            "size": sets.sizes,
+            "set_no": block["block"].to_numpy() << 32 | sets.first_copy,
+            "set_id": block["doc_id"].take(sets.first_copy),
+            "copies": np.bincount(sets.first_copy)[sets.first_copy],
             "shared": pa.array(shared, pa.int64()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "tokens": pa.array(tokens, pa.binary()),
