@@ -5,7 +5,12 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_128_digest
 
-from tillroll.llm.arrays import ArrowColumn, from_binary, mix, offsets_of, to_binary
+from tillroll.llm.arrays import ArrowColumn, from_binary, mix
+
+# Words up to this length are digested eight bytes at a time, all at once. Longer ones go to xxHash one by one.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_SEEDS = mix(np.array([[1], [2]], np.uint64))
 
 
 class Words:
@@ -16,20 +21,32 @@ class Words:
 
     def __init__(self, texts: ArrowColumn):
         self.data, self.bounds = from_binary(texts)
-        self._in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+        in_word = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         joined = np.zeros(len(self.data) + 1, bool)
-        joined[1:-1] = self._in_word[:-1] & self._in_word[1:]
+        joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[self.bounds] = False
-        self.starts = np.flatnonzero(self._in_word & ~joined[:-1])
-        self.ends = np.flatnonzero(self._in_word & ~joined[1:]) + 1
+        self.starts = np.flatnonzero(in_word & ~joined[:-1])
+        self.ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         self.offsets = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.offsets)
 
     def digests(self, halves: int = 1) -> np.ndarray:
         """One or both 64-bit ``halves`` of each word's digest, as one row per half."""
-        words = to_binary(self.data[self._in_word], offsets_of(self.ends - self.starts)).dictionary_encode()
-        distinct = b"".join(map(xxh3_128_digest, words.dictionary.to_numpy(zero_copy_only=False)))
-        return np.frombuffer(distinct, "<u8").reshape(-1, 2).T[:halves].take(words.indices.to_numpy(), axis=1)
+        lengths = self.ends - self.starts
+        eight_bytes_at = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
+
+        def absorb(digests: np.ndarray, words: np.ndarray | slice, skip: int) -> np.ndarray:
+            own_bytes = _FIRST_BYTES.take(lengths[words] - skip, mode="clip")
+            return mix(digests + (eight_bytes_at[self.starts[words] + skip] & own_bytes))
+
+        digests = absorb(_SEEDS[:halves] * lengths.view(np.uint64), slice(None), 0)
+        for skip in range(8, _SHORT_WORD_BYTES, 8):
+            longer = np.flatnonzero(lengths > skip)
+            digests[:, longer] = absorb(digests[:, longer], longer, skip)
+        long = np.flatnonzero(lengths > _SHORT_WORD_BYTES)
+        hashed = b"".join(xxh3_128_digest(self.data[self.starts[word] : self.ends[word]]) for word in long)
+        digests[:, long] = np.frombuffer(hashed, "<u8").reshape(-1, 2).T[:halves]
+        return digests
 
 
 def window_digests(digests: np.ndarray, width: int) -> np.ndarray:
