@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.workers import valid_text
-from tillroll.session import shuffle_partitions
 
 _NEWTON_STEPS = 50
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``text`` and ``label`` of up to ``max_rows`` documents whose ``label`` is 0 or 1, drawn by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, content: Column | str) -> DataFrame:
+    """The ``content`` and ``label`` of up to ``max_rows`` documents labelled 0 or 1, drawn by a hash of the id.
 
-    Copies count once, so that no large group outweighs the rest. Where labels disagree, 1 wins. ``text_hash``
-    gives the sample an order that depends neither on ids nor on partitions.
+    ``content`` is the ``text`` or something made of it. Copies count once, so that no large group outweighs the
+    rest, and where their labels disagree, 1 wins. ``text_hash`` gives an order that depends on the texts alone.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     # The limit is what bounds this broadcast.
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows))
     texts = docs.select("doc_id", valid_text("text").alias("text")).join(drawn, "doc_id")
-    spread = texts.repartition(shuffle_partitions(docs.sparkSession), "text")
-    return spread.groupBy("text").agg(F.max("label").alias("label")).withColumn("text_hash", F.xxhash64("text"))
+    described = texts.select(F.xxhash64("text").alias("text_hash"), content, "label")
+    return described.groupBy(described.columns[:-1]).agg(F.max("label").alias("label"))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

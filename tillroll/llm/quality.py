@@ -49,9 +49,9 @@ class QualityClassifier:
             features, has_words = shape_features(texts)
             return to_binary(features[has_words].ravel(), FEATURES * np.append(0, np.cumsum(has_words)))
 
-        sample = labelled_sample(docs, labels, "quality", max_rows)
-        described = sample.select("text_hash", "label", map_texts(packed_features, "binary", "text").alias("features"))
-        examples = described.where("length(features) > 0").orderBy("text_hash").limit(max_rows).toArrow()
+        described = map_texts(packed_features, "binary", "text").alias("features")
+        sample = labelled_sample(docs, labels, "quality", max_rows, described)
+        examples = sample.where("length(features) > 0").toArrow().sort_by("text_hash")
         features, good = from_binary(examples["features"], float)[0].reshape(-1, FEATURES), examples["label"].to_numpy()
         base_rate = float((good.sum() + 1) / (len(good) + 2))
         if good.all() or not good.any():

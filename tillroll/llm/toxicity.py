@@ -65,7 +65,7 @@ class ToxicityModel:
         """
         prepare_workers(docs.sparkSession)
         with scratch_tables(docs.sparkSession) as keep:
-            sample = keep(labelled_sample(docs, labels, "toxic", max_rows), "sample")
+            sample = keep(labelled_sample(docs, labels, "toxic", max_rows, "text"), "sample")
             telling = _telling_buckets(sample, max_grams)
             telling = telling.filter(np.cumsum(telling["texts"].to_numpy()) <= max_entries)
             buckets, association = telling["bucket"].to_numpy(), telling["association"].to_numpy()
