@@ -1,3 +1,3 @@
 """Retail feeds on Spark: clean delivered files, stage them and keep weekly sales current."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

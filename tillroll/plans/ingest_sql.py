@@ -55,7 +55,7 @@ INGEST_HIERARCHIES = union_all(map(_cells, HIERARCHIES))
 
 INGEST_BY_HEADER = f"SELECT * FROM {cleaned(TRANSACTIONS, _REORDERED_LINES)}"
 
-SCAN_DELIMITED = f"SELECT * EXCLUDE (file_path, line_no, landed_at) FROM {records(TRANSACTIONS)}"
+SCAN_DELIMITED = f"SELECT {', '.join(TRANSACTIONS.columns)} FROM {records(TRANSACTIONS)}"
 
 EXPORT_CSV_ROUNDTRIP = f"""
     SELECT * REPLACE ({", ".join(f"nullif({field.name}, '') AS {field.name}" for field in PRODUCTS.limited_fields)})
