@@ -31,8 +31,9 @@ def test_both_engines_class_every_assigned_character_alike(tokenizer, library_id
         assert tokenizer.encode(text).tolist() == library_ids(text)
 
 
-def test_a_million_blanks_are_encoded(tokenizer):
-    assert len(tokenizer.encode(" " * 1_100_000 + "x")) == 1_100_000
+def test_a_million_of_any_one_character_are_encoded(tokenizer, library_ids):
+    for character in " a7=":
+        assert len(tokenizer.encode(character * 64 * 17_000)) == len(library_ids(character * 64)) * 17_000
 
 
 def test_other_tokenizers_go_through_their_own_libraries():

@@ -125,9 +125,11 @@ class _TreeJoin:
         tokens = postings.groupBy("token").agg(
             F.min("set_id").alias("leader"), F.expr("count(*) > 1 AND any(reach >= size) AS starts_match")
         )
+        # A set is never cut, so a very long one must not count for several tiles.
+        weight = F.least(F.col("shared") + _SET_WEIGHT, F.lit(max(self.tile_weight // 2, 1)))
         homes = (
             join_skewed(postings, tokens.where("starts_match"), ["token"], "inner")
-            .groupBy("set_no", "set_id", "size", (F.col("shared") + _SET_WEIGHT).alias("weight"))
+            .groupBy("set_no", "set_id", "size", weight.alias("weight"))
             .agg(F.min("leader").alias("leader"), F.collect_list(F.struct("token", "reach")).alias("postings"))
         )
         return self.keep(homes.withColumn("cell", _cell("leader", settled=False)).drop("leader"), "cells")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -20,8 +21,9 @@ ID_TYPE = np.dtype("<u4")
 
 # How a byte-level tokenizer splits text before it merges.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# tiktoken's matcher gives up on a run of a million blanks, which a text below this length cannot hold.
-_FAST_MATCH_LENGTH = 500_000
+# tiktoken's matcher gives up on a run of a million blanks, so a text with half as many goes to the library.
+_MANY_BLANKS = 500_000
+_LONG_BLANK_RUN = re.compile(rf"(?<!\s)\s{{{_MANY_BLANKS}}}")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -71,7 +73,7 @@ def _json_encoder(definition: str) -> Encoder:
     fast = _as_tiktoken(json.loads(definition))
 
     def encode(text: str) -> np.ndarray:
-        if fast and len(text) < _FAST_MATCH_LENGTH:
+        if fast and (len(text) < _MANY_BLANKS or not _LONG_BLANK_RUN.search(text)):
             return fast.encode_to_numpy(text, allowed_special="all")
         return np.array(library.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
