@@ -37,7 +37,7 @@ def quantised_terms(vector: str, scale: int) -> tuple[Column, Column]:
 
 
 def top_scores(
-    rows: DataFrame, queries: DataFrame, k: int, *, shard_size: int = 16_384, block_size: int = 1024
+    rows: DataFrame, queries: DataFrame, k: int, *, shard_size: int = 16_384, block_size: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` highest inner products with ``rows``, but for the row with the query's own id.
 
