@@ -26,6 +26,7 @@ from tillroll.llm.columns import Carried
 from tillroll.llm.learning import fit_logistic
 from tillroll.llm.scratch import scratch_tables
 from tillroll.llm.workers import map_texts, valid_text
+from tillroll.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -159,7 +160,9 @@ class UrlModel:
 
         def binned(verdict: str) -> DataFrame:
             ratio = F.round(self.log_ratio("url", verdict), 2).alias("ratio")
-            return examples.where(F.col("accepted") == (verdict == ALLOW)).select(ratio, "accepted")
+            own = examples.where(F.col("accepted") == (verdict == ALLOW))
+            # Leaving a URL out is much work for few bytes, so tasks are not sized by the bytes that they read.
+            return own.repartition(shuffle_partitions(own.sparkSession), "url").select(ratio, "accepted")
 
         histogram = binned(ALLOW).union(binned(BLOCK)).groupBy("ratio", "accepted").count().collect()
         ratios, accepted, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
