@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, texts_frame
 from tests.support import bag
 from tillroll.llm.quality import QualityClassifier, drop_low_quality, score_quality
 from tillroll.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic
-from tillroll.llm.url_filter import ALLOW, BLOCK, MarkovModel, Rule, UrlModel, apply_rules, judge_urls
+from tillroll.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls
 
 INSULTS = ["zorblax", "quiggwump", "vyxtrosh"]
 
@@ -135,22 +135,6 @@ def test_the_longest_fitting_rule_decides(spark):
     assert {url: tuple(rest) for url, *rest in ruled.collect()} == expected
 
 
-def test_smoothed_chances_add_up_to_one_in_any_context():
-    counts = Counter("abracadabra"[start : start + size] for size in (1, 2, 3) for start in range(12 - size))
-    model = MarkovModel(counts, alphabet=6)
-    for context in ("ab", "ra", "zz", "za"):
-        assert sum(model.chance(context + char) for char in "abcdrz") == pytest.approx(1)
-    assert model.chance("abr") > model.chance("zbr") > model.chance("zzr") > model.chance("zzz") > 0
-
-
-def test_leaving_an_example_out_equals_never_counting_it():
-    def model_of(grams: list[str]) -> MarkovModel:
-        return MarkovModel(Counter(gram[start:] for gram in grams for start in range(3)), alphabet=6)
-
-    others, own = ["abr", "bra", "abr", "rac"], ["abr", "abd", "bda", "abd"]
-    assert [*map(model_of(others + own).without(own).chance, own)] == [*map(model_of(others).chance, own)]
-
-
 def test_urls_without_a_rule_are_judged_like_those_that_they_resemble(spark):
     dice = random.Random(6)
     topics = {ALLOW: ["garden", "history", "recipe", "library"], BLOCK: ["casino", "pills", "jackpot", "w1n-big"]}
@@ -164,8 +148,9 @@ def test_urls_without_a_rule_are_judged_like_those_that_they_resemble(spark):
     pages = spark.createDataFrame([*ruled, *unruled, *odd, (None, None), ("", None)], "url string, accepted string")
     rules = [Rule(ALLOW, "a.example"), Rule(BLOCK, "b.example")]
     judged = judge_urls(pages.withColumn("host", F.lit(0)), rules).collect()
-    assert [row.verdict for row in judged[:-2]] == [row.accepted for row in judged[:-2]]
-    assert judged[-2][1:] == judged[-1][1:] and 0 < judged[-1].score < 1
+    assert Counter((row.url, row.verdict) for row in judged if row.url) == Counter([*ruled, *unruled, *odd])
+    blank = {row.url: row for row in judged if not row.url}
+    assert len(judged) == pages.count() and blank[None][1:] == blank[""][1:] and 0 < blank[""].score < 1
 
 
 def test_scores_are_calibrated_where_urls_say_nothing(spark):
@@ -173,6 +158,6 @@ def test_scores_are_calibrated_where_urls_say_nothing(spark):
     rows = [(f"https://a.example/{dice.randrange(10**9)}", dice.choice([ALLOW] * 4 + [BLOCK])) for _ in range(2_500)]
     examples = spark.createDataFrame(rows[:2_000], "url string, verdict string")
     unseen = spark.createDataFrame(rows[2_000:], "url string, verdict string")
-    scores = [row.score for row in judge_urls(unseen, [], UrlModel.train(examples)).collect()]
+    scores = [row.score for row in judge_urls(unseen, [], examples).collect()]
     assert 0.7 < np.quantile(scores, 0.05) and np.quantile(scores, 0.95) < 0.9
     assert bag(judge_urls(unseen, [Rule(BLOCK, "b.example")]), "verdict") == Counter({(ALLOW,): 500})

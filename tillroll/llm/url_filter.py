@@ -1,36 +1,31 @@
 """Filtering URLs by rules, and the rest by how much more they read like accepted URLs than like rejected ones.
 
-Both kinds get a variable-order Markov model of characters, smoothed by Witten-Bell interpolation. A URL's
-``log_ratio`` is the difference of its two log-likelihoods per character. Platt scaling turns that into the chance
-that the URL would be accepted. It is fitted on every example, scored as if the models had never seen it.
+Both kinds get a variable-order Markov model of characters. A URL's ``log_ratio`` is the difference of its two
+log-likelihoods per character. Platt scaling turns that into the chance that the URL would be accepted. It is
+fitted on the held-out ratios of all examples.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterable, Mapping
-from copy import copy
-from dataclasses import dataclass
-from functools import lru_cache
-from statistics import fmean
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import Carried
 from tillroll.llm.learning import fit_logistic
+from tillroll.llm.markov_ratio import MODELS, log_ratios
 from tillroll.llm.scratch import scratch_tables
-from tillroll.llm.workers import map_texts, valid_text
+from tillroll.llm.workers import valid_text
+from tillroll.operators.joins import join_skewed
 from tillroll.session import shuffle_partitions
+from tillroll.sources.tables import store
 
 ALLOW, BLOCK = "allow", "block"
 
-_START, _END = "\x02", "\x03"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
 
@@ -71,131 +66,50 @@ def apply_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return located.withColumns({"rule": winner["rule"], "verdict": winner["verdict"]})
 
 
-class MarkovModel:
-    """The chance of a character given those before it, from the ``counts`` of n-grams of all orders."""
-
-    def __init__(self, counts: Mapping[str, int], alphabet: int):
-        self._counts, self._uniform = {gram: count for gram, count in counts.items() if count}, 1 / alphabet
-        self._totals, self._followers = Counter(), Counter()
-        for gram, count in self._counts.items():
-            self._totals[gram[:-1]] += count
-            self._followers[gram[:-1]] += 1
-
-    def chance(self, gram: str) -> float:
-        """Of the last character of ``gram``. The order used is that of the longest context that the model knows."""
-        chance = self._uniform
-        for start in reversed(range(len(gram))):
-            context = gram[start:-1]
-            followers = self._followers.get(context)
-            if not followers:
-                break
-            chance = (self._counts.get(gram[start:], 0) + followers * chance) / (self._totals[context] + followers)
-        return chance
-
-    def without(self, grams: Iterable[str]) -> MarkovModel:
-        """For just these ``grams`` of one example, the model as it would be had they never been counted."""
-        own = Counter(gram[start:] for gram in grams for start in range(len(gram)))
-        rest = copy(self)
-        rest._counts = {gram: self._counts[gram] - count for gram, count in own.items() if gram in self._counts}
-        rest._totals = {gram[:-1]: self._totals[gram[:-1]] for gram in own}
-        rest._followers = {context: self._followers[context] for context in rest._totals}
-        for gram, left in rest._counts.items():
-            rest._totals[gram[:-1]] -= own[gram]
-            rest._followers[gram[:-1]] -= left == 0
-        return rest
-
-
-@dataclass(frozen=True)
-class UrlModel:
-    accepted: MarkovModel
-    rejected: MarkovModel
-    order: int
-    slope: float = 0.0
-    intercept: float = math.inf
-
-    @classmethod
-    def train(cls, examples: DataFrame, *, order: int = 6, max_grams: int = 200_000) -> UrlModel:
-        """Learn from every distinct ``url`` of ``examples`` that has a ``verdict``.
-
-        Characters are counted over all of them, in contexts of up to ``order`` characters. The models have the
-        ``max_grams`` most frequent n-grams, which bounds their size; rarer ones fall back on shorter contexts.
-        Unless both verdicts occur, everything is accepted.
-        """
-        known = examples.where("url IS NOT NULL AND verdict IS NOT NULL")
-        urls = known.select(valid_text("url").alias("url"), (F.col("verdict") == ALLOW).alias("accepted"))
-        with scratch_tables(examples.sparkSession) as keep:
-            urls = keep(urls.distinct(), "urls")
-            frequent_first = (F.col("accepted") + F.col("rejected")).desc(), F.length("gram"), "gram"
-            counts = _gram_counts(urls, order).orderBy(*frequent_first).limit(max_grams).toArrow().to_pydict()
-            grams = counts.pop("gram")
-            alphabet = sum(len(gram) == 1 for gram in grams) + 1
-            models = [MarkovModel(dict(zip(grams, counts[kind])), alphabet) for kind in ("accepted", "rejected")]
-            return cls(*models, order, *cls(*models, order)._calibration(urls))
-
-    def log_ratio(self, url: Column | str, learned_as: str | None = None) -> Column:
-        """The log-likelihood under the accepted model less that under the rejected one, per character and end mark.
-
-        For the models' own examples, ``learned_as`` names their verdict, and each is left out of its model.
-        """
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(lambda urls: shared.value._log_ratios(urls, learned_as), "double", url)
-
-    def chance(self, log_ratio: Column) -> Column:
-        return 1 / (1 + F.exp(-(self.slope * log_ratio + self.intercept)))
-
-    def _log_ratios(self, urls: pa.Array, learned_as: str | None) -> pa.Array:
-        if_accepted, if_rejected = (lru_cache(2**16)(model.chance) for model in (self.accepted, self.rejected))
-
-        def log_ratio(url: str) -> float:
-            padded = _START * self.order + url + _END
-            grams = [padded[start : start + self.order + 1] for start in range(len(url) + 1)]
-            accepted = self.accepted.without(grams).chance if learned_as == ALLOW else if_accepted
-            rejected = self.rejected.without(grams).chance if learned_as == BLOCK else if_rejected
-            return fmean(math.log(accepted(gram) / rejected(gram)) for gram in grams)
-
-        return pa.array(map(log_ratio, urls.to_pylist()), pa.float64())
-
-    def _calibration(self, examples: DataFrame) -> tuple[float, float]:
-        """Platt's slope and intercept, from a histogram whose size is bounded by the range of the ratios."""
-
-        def binned(verdict: str) -> DataFrame:
-            ratio = F.round(self.log_ratio("url", verdict), 2).alias("ratio")
-            own = examples.where(F.col("accepted") == (verdict == ALLOW))
-            # Leaving a URL out is much work for few bytes, so tasks are not sized by the bytes that they read.
-            return own.repartition(shuffle_partitions(own.sparkSession), "url").select(ratio, "accepted")
-
-        histogram = binned(ALLOW).union(binned(BLOCK)).groupBy("ratio", "accepted").count().collect()
-        ratios, accepted, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
-        good, bad = counts @ accepted, counts @ (1 - accepted)
-        if not (good and bad):
-            return self.slope, self.intercept
-        targets = np.where(accepted, (good + 1) / (good + 2), 1 / (bad + 2))
-        slope, intercept = fit_logistic(ratios[:, None], targets, counts, ridge=1e-3)
-        return float(slope), float(intercept)
+def score_urls(urls: DataFrame, order: int = 6) -> DataFrame:
+    """A row per distinct ``url``, with its ``log_ratio`` and as ``score`` its chance of being allowed.
+
+    The models learn, in contexts of up to ``order`` characters, from all distinct URLs whose ``verdict`` is allow
+    or block. A URL with both verdicts counts for both. Unless both occur, every score is 1. A null URL is scored
+    and returned as the empty one, and is no example. Other columns are ignored.
+    """
+    marks = (F.col("url").isNotNull() & F.col("verdict").eqNullSafe(verdict) for verdict in (ALLOW, BLOCK))
+    marked = urls.select(valid_text("url"), *(mark.cast("int") for mark in marks)).toDF("text", *MODELS)
+    distinct = marked.groupBy("text").agg(*(F.max(model).alias(model) for model in MODELS))
+    # A URL becomes a row per character, so even a table of few bytes is spread over files for all cores.
+    distinct = distinct.repartition(shuffle_partitions(urls.sparkSession), F.xxhash64("text"))
+    with scratch_tables(urls.sparkSession) as keep:
+        texts = keep(distinct.withColumn("text_no", F.monotonically_increasing_id()), "urls")
+        scored = store(texts.join(log_ratios(texts, order, keep).hint("merge"), "text_no"), "url_ratios")
+    return scored.select(F.col("text").alias("url"), "log_ratio", _calibrated(scored).alias("score"))
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[Rule], model: UrlModel | None = None, threshold: float = 0.5
+    pages: DataFrame, rules: Iterable[Rule], examples: DataFrame | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Give every row a ``verdict`` on its ``url``: its rule's, or else allow if its ``score`` reaches ``threshold``.
 
-    Without a ``model``, one is learned from the URLs that the rules decide. ``host``, ``path``, ``rule``,
-    ``verdict``, ``log_ratio`` and ``score`` are added, and replace columns of those names. A null URL is judged as
-    the empty one, a URL of any length is read whole, and repeated rows get the same verdict.
+    The models learn from the ``url`` and ``verdict`` of ``examples``, by default the URLs that the rules decide.
+    ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``score`` are added, and replace columns of those
+    names. A null URL is judged as the empty one, a URL of any length is read whole, and repeated rows get the same
+    verdict. Rows are joined to their scores by URL, so leave out wide columns that you do not need.
     """
     carried = Carried(pages, "url")
     ruled = apply_rules(carried.rows, rules)
-    model = model or UrlModel.train(ruled)
-    scored = ruled.withColumn("log_ratio", model.log_ratio("url")).withColumn("score", model.chance(F.col("log_ratio")))
+    urls = ruled if examples is None else examples.select("url", "verdict").union(ruled.selectExpr("url", "NULL"))
+    scores = score_urls(urls).withColumnRenamed("url", "text")
+    scored = join_skewed(ruled.withColumn("text", valid_text("url")), scores, ["text"])
     verdict = F.coalesce("verdict", F.when(F.col("score") >= threshold, ALLOW).otherwise(BLOCK))
     judged = scored.withColumn("verdict", verdict)
     return carried.restore(judged, "host", "path", "rule", "verdict", "log_ratio", "score")
 
 
-def _gram_counts(urls: DataFrame, order: int) -> DataFrame:
-    """Only the longest n-grams are counted over the URLs. The shorter ones are their endings."""
-    padded = F.concat(F.lit(_START * order), "url", F.lit(_END))
-    grams = urls.withColumn("gram", F.explode(F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{order + 1}}}))."))))
-    longest = grams.groupBy("gram").agg(F.count_if("accepted"), F.count_if(~F.col("accepted")))
-    endings = F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 2))))
-    return longest.withColumn("gram", endings).groupBy("gram").sum().toDF("gram", "accepted", "rejected")
+def _calibrated(scored: DataFrame) -> Column:
+    """Platt's chance for a ``log_ratio``, fitted on a histogram whose size is bounded by the range of the ratios."""
+    bins = scored.where("accepted + rejected > 0").groupBy(F.round("held_out_ratio", 2)).sum(*MODELS)
+    ratios, good, bad = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
+    if not (good.any() and bad.any()):
+        return F.lit(1.0)
+    targets = (good * (good.sum() + 1) / (good.sum() + 2) + bad / (bad.sum() + 2)) / (good + bad)
+    slope, intercept = fit_logistic(ratios[:, None], targets, good + bad, ridge=1e-3).tolist()
+    return 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept)))
