@@ -106,6 +106,17 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     assert bag(frequent_pairs(contents, contents.groupBy("item").count(), 3)) == Counter([(5, 6, 3)])
 
 
+def test_many_giant_baskets_are_paired_only_where_enough_of_them_overlap(spark):
+    # Each basket shares half of its 100,000 items with the next, and all hold the items -1 and -2.
+    giants = spark.range(500_000).selectExpr("id DIV 100000 AS basket", "id - id DIV 100000 * 50000 AS item")
+    common = [(basket, item) for basket in range(5) for item in (-1, -2)]
+    small = [(9, -1), (9, 150_000), (9, 150_001), (9, 200_000)]
+    contents = giants.union(numbers(spark, common + small, "basket", "item"))
+    assert bag(frequent_pairs(contents, contents.groupBy("item").count(), 3)) == Counter(
+        [(-2, -1, 5), (-1, 150_000, 3), (-1, 150_001, 3), (-1, 200_000, 3), (150_000, 150_001, 3)]
+    )
+
+
 def test_days_prune_transactions_whether_they_are_few_or_many(spark):
     transactions = spark.range(2 * MAX_LISTED_DAYS).selectExpr("nullif(id, 0) AS fscldt_id")
     few = numbers(spark, [(None,), (3,), (3,)], "fscldt_id")

@@ -19,12 +19,14 @@ def frequent_pairs(
     """The pairs ``item_a < item_b`` in at least ``min_baskets`` baskets, with their ``shared_baskets``.
 
     ``contents`` holds each ``basket`` and ``item`` once and is scanned several times. ``popularity`` has
-    each item's ``count`` of baskets. Three exact steps keep large baskets from flooding a task with pairs:
+    each item's ``count`` of baskets. Four exact steps keep large baskets from flooding a task with pairs:
 
     * Items in fewer than ``min_baskets`` baskets cannot be in a frequent pair, and are dropped first.
     * The ``min_baskets - 1`` largest baskets are never paired. A frequent pair must also be in some other
       basket, so they are only probed for the pairs found elsewhere.
-    * Any other basket beyond ``block_size`` items is cut into blocks, which many tasks pair.
+    * In the other large baskets, those beyond ``block_size`` items, only the items that lie in ``min_baskets``
+      large baskets are paired. A frequent pair with any other item is also in a small basket, and is probed for.
+    * What is paired of a large basket is cut into blocks, which many tasks pair.
     """
     sizes = contents.groupBy("basket").count().where(F.col("count") > block_size)
     large = store(sizes.withColumn("blocks", F.ceil(F.col("count") / block_size)), "large_baskets")
@@ -33,21 +35,30 @@ def frequent_pairs(
 
     rare_items = popularity.where(F.col("count") < min_baskets)
     candidates = join_skewed(contents.where(~is_probed), rare_items, ["item"], "left_anti")
-    blocks = (
-        join_skewed(candidates, large, ["basket"])
-        .withColumn("block", F.zeroifnull(F.pmod(F.xxhash64("item"), "blocks")))
-        .groupBy("basket", "blocks", "block")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    pairs = _within_blocks(blocks)
-    if len(largest) == min_baskets:
-        pairs = pairs.union(_between_blocks(blocks.where("blocks IS NOT NULL")))
-    counts = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared_baskets"))
+    candidates = join_skewed(candidates, large, ["basket"])
+    if len(largest) < min_baskets:
+        counts = _counted(_within_blocks(_in_blocks(candidates)))
+    else:
+        in_large = store(join_skewed(contents, large, ["basket"], "inner"), "large_contents")
+        scarce = in_large.groupBy("item").agg((F.count("*") < min_baskets).alias("is_scarce"))
+        in_large = store(join_skewed(in_large.where(~is_probed), scarce, ["item"]), "large_contents")
+        large_blocks = _in_blocks(in_large.where("NOT is_scarce"))
+        blocks = _in_blocks(candidates.where("blocks IS NULL")).union(large_blocks)
+        counts = _add_scarce(_counted(_within_blocks(blocks).union(_between_blocks(large_blocks))), in_large)
     if largest:
         counts = _add_probed(counts, contents.where(is_probed))
     return counts.where(F.col("shared_baskets") >= min_baskets)
 
 
+def _in_blocks(contents: DataFrame) -> DataFrame:
+    blocked = contents.withColumn("block", F.zeroifnull(F.pmod(F.xxhash64("item"), "blocks")))
+    return blocked.groupBy("basket", "block").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("shared_baskets"))
+
+
 def _within_blocks(blocks: DataFrame) -> DataFrame:
     firsts = blocks.where("size(items) > 1").select("items", F.posexplode("items").alias("position", "item_a"))
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
@@ -66,6 +77,21 @@ def _between_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _add_scarce(counts: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Add the large baskets that hold both items of a pair but left one unpaired. Such an item is in few of them."""
+    scarce = in_large.where("is_scarce").select("item", "basket")
+    if scarce.isEmpty():
+        return counts
+    counts = store(counts, "pair_counts")
+    from_a, from_b = (
+        counts.join(scarce.toDF(one, "basket"), one).select("item_a", "item_b", "basket", F.col(other).alias("item"))
+        for one, other in (("item_a", "item_b"), ("item_b", "item_a"))
+    )
+    # Two scarce items find their basket from either side, and it counts once.
+    found = from_a.union(from_b).join(in_large, ["basket", "item"]).where("item = item_b OR NOT is_scarce")
+    return counts.union(_counted(found)).groupBy("item_a", "item_b").sum("shared_baskets").toDF(*counts.columns)
+
+
 def _add_probed(counts: DataFrame, probed: DataFrame) -> DataFrame:
     """Add the probed baskets, fewer than ``min_baskets`` in all, that hold both items of a pair."""
     holders = store(probed.groupBy("item").agg(F.collect_list("basket").alias("baskets")), "probed_items")
