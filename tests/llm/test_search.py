@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.support import bag
 from tillroll.llm.max_score import quantised_terms, top_scores
 from tillroll.llm.nearest_neighbours import GraphIndex
 from tillroll.llm.pruned_graph import robust_prune
+from tillroll.llm.shard_search import deal
 
 UNUSABLE = [None, [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
 
@@ -92,3 +94,11 @@ def test_dense_vectors_are_rounded_down_and_huge_scores_do_not_wrap(spark):
     rows = vector_frame(spark, enumerate(vectors)).select("*", *quantised_terms("embedding", 64))
     found = top_scores(rows, rows.where("vec_id = 0 OR vec_id > 3"), k=9).collect()
     assert sorted(found) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 0), (0, 3, 3, 32 * -17 - 1)]
+
+
+def test_an_id_on_a_third_of_the_rows_fills_no_shard(spark):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, id) AS vec_id", "id AS weight")
+    dealt, shards = deal(rows, "vec_id", 100, "shard")
+    sizes = bag(dealt, "shard")
+    assert (len(sizes), sizes.total()) == (shards, 2_001) and max(sizes.values()) < 150
+    assert bag(deal(rows.repartition(5), "vec_id", 100, "shard")[0]) == bag(dealt)

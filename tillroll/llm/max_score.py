@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_lists, owners, sized_slices
-from tillroll.llm.shard_search import deal, one_per_id, search_shards
+from tillroll.llm.shard_search import deal, search_shards
 
 # Windows double up to this many rows: the first, small ones set a threshold for the others.
 _WINDOW_ROWS = 512
@@ -79,7 +79,7 @@ class _Vectors:
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    rows = _Vectors(one_per_id(shard, "vec_id"), "vec_id")
+    rows = _Vectors(shard.sort_by("vec_id"), "vec_id")
     batches = sized_slices(from_lists(block["terms"])[1], _TERMS_PER_QUERY_BATCH)
     return pa.concat_tables(_search_batch(rows, _Vectors(block[batch], "query_id"), k) for batch in batches)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import ArrowColumn, from_lists, mix, offsets_of, ranges, to_lists
 from tillroll.llm.pruned_graph import BATCH, beam_search, build_graph
-from tillroll.llm.shard_search import best_per_query, deal, one_per_id, one_task_each, search_shards
+from tillroll.llm.shard_search import best_per_query, deal, one_task_each, search_shards
 from tillroll.sources.tables import store
 
 _NODE_SCHEMA = "shard int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
@@ -70,7 +70,7 @@ def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
 
 
 def _build_shard(shard: pa.Table, degree: int, beam: int, alpha: float) -> pa.Table:
-    rows = one_per_id(shard, "vec_id")
+    rows = shard.sort_by("vec_id")
     ids, vectors = rows["vec_id"].to_numpy(), _padded(rows["embedding"], 0.0)
     _, firsts, copy_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     # The first nodes are where searches start, so the order of insertion is scrambled.

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import starts_run
 from tillroll.llm.workers import prepare_workers
 from tillroll.session import shuffle_partitions
 
@@ -18,11 +17,18 @@ _TASKS_PER_SHUFFLE_PARTITION = 16
 
 
 def deal(rows: DataFrame, id_column: str, size: int, name: str) -> tuple[DataFrame, int]:
-    """Number ``rows`` into groups of about ``size`` in the column ``name``, and say how many groups there are."""
+    """Number ``rows`` into groups of about ``size`` in the column ``name``, and say how many groups there are.
+
+    Of rows that share an id one is taken, always the same.
+    """
     prepare_workers(rows.sparkSession)
-    groups = rows.count() // size + 1
-    group = F.pmod(F.xxhash64(id_column), F.lit(groups)).cast("int")
-    return rows.withColumns({name: group, "row_hash": F.xxhash64(*rows.columns)}), groups
+    count, ids = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
+    if ids < count:
+        # Each task chooses among its own rows before the shuffle, so no task receives all rows of a hot id.
+        choice = F.row_number().over(Window.partitionBy(id_column).orderBy(F.xxhash64(*rows.columns)))
+        rows = rows.withColumn("choice", choice).where("choice = 1").drop("choice")
+    groups = ids // size + 1
+    return rows.withColumn(name, F.pmod(F.xxhash64(id_column), F.lit(groups)).cast("int")), groups
 
 
 def one_task_each(rows: DataFrame, group: str, groups: int) -> DataFrame:
@@ -30,12 +36,6 @@ def one_task_each(rows: DataFrame, group: str, groups: int) -> DataFrame:
     return rows.repartitionById(tasks, group)
 
 
-def one_per_id(dealt: pa.Table, id_column: str) -> pa.Table:
-    """A group's rows by ascending id. Of rows that share an id one is taken, always the same."""
-    ordered = dealt.sort_by([(id_column, "ascending"), ("row_hash", "ascending")])
-    return ordered.filter(starts_run(ordered[id_column].to_numpy()))
-
-
 def best_per_query(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
     """The ``k`` highest scores of each query, ties to the smaller id."""
     order = np.lexsort((ids, -scores, query_ids))
@@ -67,7 +67,7 @@ def search_shards(
         return one_task_each(numbered, "pairing", shard_count * block_count).groupBy("pairing")
 
     def search_pairing(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search(shard, one_per_id(block, "query_id")) if len(shard) and len(block) else pa.table({})
+        return search(shard, block.sort_by("query_id")) if len(shard) and len(block) else pa.table({})
 
     pairings = with_every(shards, "block", block_count).cogroup(with_every(queries, "shard", shard_count))
     found = pairings.applyInArrow(search_pairing, f"query_id long, vec_id long, score {score_type}")
