@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, texts_frame, words_of
+from tests.support import bag
+from tillroll.llm.blocks import TextBlocks
 from tillroll.llm.substring_dedup import remove_repeated_passages
 
 
@@ -59,3 +61,12 @@ def test_the_three_passes_share_one_shuffle_of_the_text(spark, small, capsys):
     cut.collect()
     cut.explain()
     assert capsys.readouterr().out.count("ReusedExchange") == 2
+
+
+def test_a_row_that_repeats_very_often_is_spread_and_every_repeat_is_cut(spark):
+    docs = spark.range(3_000, numPartitions=10).selectExpr("if(id % 3 = 1, 1, id) AS doc_id")
+    docs = docs.selectExpr("doc_id", "concat('a b c ', doc_id) AS text")
+    assert max(bag(TextBlocks(docs, block_bytes=2_000).rows, "block").values()) < 400
+    found = remove_repeated_passages(docs, window=3, block_bytes=2_000).collect()
+    results = Counter((row.doc_id, row.n_words, row.n_removed, tuple(words_of(row.text))) for row in found)
+    assert results == by_brute_force(docs.collect(), 3)

@@ -2,7 +2,7 @@
 
 A corpus has as many windows or shingles as it has words, and a Spark row for each costs several times the
 text. So a block sends a shard all that it has for it in one binary cell, and gets one cell back. Blocks
-depend only on the rows' content, so a task that is run again sends and expects the same messages.
+do not depend on the order of the rows, so a task that is run again sends and expects the same messages.
 """
 
 from __future__ import annotations
@@ -11,16 +11,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import starts_run, to_binary
 from tillroll.llm.workers import prepare_workers
+from tillroll.operators.joins import MAX_HOT_KEYS
 from tillroll.session import shuffle_partitions
 
 # A shard holds a few bytes for each word, and so can serve more text than a block can hold.
 _BLOCKS_PER_SHARD = 3
+_BYTES_PER_ROW = 16
 _ROW_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 
 
@@ -29,12 +31,16 @@ class TextBlocks:
 
     def __init__(self, docs: DataFrame, block_bytes: int):
         prepare_workers(docs.sparkSession)
-        rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        self.full_blocks = (16 * rows + (text_bytes or 0)) // block_bytes + 1
+        # The id spreads a large group of copies, and the text the rows that have no id.
+        content = F.xxhash64("doc_id", "text")
+        all_bytes, repeated = _measure(docs, content, block_bytes)
+        if repeated:
+            # Rows alike in both are parted by their input partition, which stays the same when a task is run again.
+            content = F.when(content.isin(repeated), F.xxhash64(content, F.spark_partition_id())).otherwise(content)
+        self.full_blocks = all_bytes // block_bytes + 1
         blocks = max(self.full_blocks, shuffle_partitions(docs.sparkSession))
         self.shards = blocks // _BLOCKS_PER_SHARD + 1
-        # The id spreads a large group of copies, and the text the rows that have no id.
-        self.rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+        self.rows = docs.withColumn("block", F.pmod(content, F.lit(blocks)))
 
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``function`` to the rows of each block, in the order of their ids."""
@@ -54,3 +60,12 @@ def messages(block: pa.Table, shards: np.ndarray, **payloads: np.ndarray) -> pa.
     cells = {name: to_binary(values, np.append(starts, len(shards))) for name, values in payloads.items()}
     sender = pa.repeat(block["block"][0], len(starts))
     return pa.table({"block": sender, "shard": shards[starts].astype(np.int64), **cells})
+
+
+def _measure(docs: DataFrame, content: Column, block_bytes: int) -> tuple[int, list[int]]:
+    """The size of ``docs``, and the heaviest values of ``content`` whose repeated rows would overfill a block."""
+    sized = docs.select(content, _BYTES_PER_ROW + F.zeroifnull(F.octet_length("text"))).toDF("content", "bytes")
+    groups = sized.rollup("content").agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes"))
+    notable = groups.where(f"content IS NULL OR (copies > 1 AND bytes > {block_bytes})")
+    heaviest = dict(notable.select("content", "bytes").orderBy(F.desc("bytes"), "content").take(1 + MAX_HOT_KEYS))
+    return heaviest.pop(None, 0), list(heaviest)
