@@ -1,9 +1,12 @@
 """The shape of the physical plans, where a careless change would cost dearly on large data."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support import DataSet, assert_same_rows, sale, stated_result
 from tillroll.feeds import CALENDAR, TRANSACTIONS
 from tillroll.operators.constraints import repeated_keys
 from tillroll.operators.joins import join_skewed
@@ -54,6 +57,22 @@ def test_the_four_running_totals_share_one_shuffle(spark, small, plan_of):
     assert [keys for keys in shuffles if "sku_id" in keys] == [["sku_id"], ["sku_id", "fscldt_id"]]
 
 
+def test_running_totals_take_more_tasks_as_the_sales_grow(spark, tmp_path, set_conf):
+    days = [{"fscldt_id": day, "date": date(2024, 3, day), "fsclwk_id": day // 2, "fsclyr_id": 1} for day in (1, 2, 3)]
+    sold = [sale(sku_id=sku, fscldt_id=day) for sku in range(2_000) for day in (1, 2, 3)]
+    tables = DataSet.write(tmp_path, fact_transactions=sold, hier_clnd=days)
+    file_bytes = (tmp_path / "fact_transactions.parquet").stat().st_size
+    cores = spark.sparkContext.defaultParallelism
+
+    def tasks_at(megabytes: int) -> int:
+        set_conf("spark.sql.sources.fileCompressionFactor", str(megabytes * 2**20 / file_bytes))
+        totals = trends.period_to_date_sales(spark, tables.path).withColumn("task", F.spark_partition_id()).toArrow()
+        assert_same_rows(totals.drop_columns("task"), tables.table(stated_result(trends.period_to_date_sales)))
+        return len(totals["task"].unique())
+
+    assert (tasks_at(4 * cores), tasks_at(12 * cores)) == (cores, 3 * cores)
+
+
 def test_sales_meet_costs_where_their_aggregations_left_them(spark, large, plan_of, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "200k")
     shuffles = shuffle_keys(plan_of(costs.weekly_gross_margin(spark, large.path)))

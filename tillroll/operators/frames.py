@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.constants import constant
 
+# How much of its input files a task may hold for sorting. In memory the rows take some fifteen times as much.
+SORT_TASK_BYTES = 16 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name. A column that a frame lacks is null in its rows."""
@@ -55,5 +59,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(_size(plan), sum(_size(inputs.apply(index)) for index in range(inputs.size())))
 
 
+def sort_tasks(source: DataFrame, sorts: int) -> int:
+    """How many tasks should share rows derived from ``source``, if each holds its rows in ``sorts`` sorts at once."""
+    needed = ceil(estimated_bytes(source) * sorts / SORT_TASK_BYTES)
+    return max(needed, source.sparkSession.sparkContext.defaultParallelism)
+
+
 def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

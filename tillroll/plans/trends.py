@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.feeds import CALENDAR
 from tillroll.functions.measures import TOTAL_TYPE, ratio, total, total_or_zero, total_over
 from tillroll.functions.predicates import all_present, first_match
+from tillroll.operators.frames import sort_tasks
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lookups import Star
 from tillroll.operators.ranking import with_running_totals, with_slices
@@ -76,8 +77,10 @@ def period_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         so_far = total_over("day_dollars", Window.partitionBy("sku_id", period).orderBy("date"))
         to_date.append(F.when(F.isnotnull(period), so_far).alias(f"{name}_dollars"))
     dated = star.look_up(days, "date", *periods.values()).where("date IS NOT NULL")
-    # One shuffle by SKU serves all four windows.
-    return dated.repartition("sku_id").select("sku_id", "fscldt_id", "date", "day_dollars", *to_date)
+    # One shuffle by SKU serves all four windows, but each sorts its own copy of a task's rows. Left to itself,
+    # Spark would size the tasks by their compressed shuffle bytes alone.
+    tasks = sort_tasks(star.transactions, sorts=len(periods))
+    return dated.repartition(tasks, "sku_id").select("sku_id", "fscldt_id", "date", "day_dollars", *to_date)
 
 
 def trailing_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
