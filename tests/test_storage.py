@@ -1,5 +1,6 @@
 """Commits: all or nothing, only once, and never over existing files."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import stopped_before, visible_files
-from tillroll.session import broadcast_limit, temporary_settings, work_folder
+from tillroll.session import broadcast_limit, small_scan_tasks, temporary_settings, work_folder
 from tillroll.sources.batch_table import BatchTable, ReusedBatchError
 from tillroll.sources.folders import ConcurrentWriteError, Folder
 from tillroll.sources.running_table import RunningTable
@@ -167,6 +168,25 @@ def test_rejected_rows_are_handed_over_and_only_the_batch_remains(spark, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["batch=1"]
 
 
+@pytest.mark.parametrize("with_rejects", [False, True])
+def test_no_task_sorts_the_whole_of_a_large_batch(spark, tmp_path, set_conf, with_rejects):
+    source = str(tmp_path / "source")
+    spark.range(600, numPartitions=6).selectExpr("id % 7 AS week", "string(id) AS note").write.parquet(source)
+    offered, table = spark.read.parquet(source), BatchTable(spark, str(tmp_path / "table"), SCHEMA, "week")
+    # Each file counts as 8 MB, and the session would give all six to one task.
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": 1}):
+        if with_rejects:
+            table.append_accepted(offered, 1, F.col("week") == 6, lambda rejected: None)
+        else:
+            table.append(offered.where("week < 6"), 1)
+    files = [[row.week for row in spark.read.parquet(path).collect()] for path in table.read().inputFiles()]
+    assert len(files) == 3
+    assert all(weeks == sorted(weeks) for weeks in files)
+    assert content(table.read()) == content(offered.where("week < 6"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
 def test_a_folder_that_loses_the_race_to_be_published_stays_hidden(spark, tmp_path):
     target = Folder(spark, str(tmp_path / "result"))
     with pytest.raises(ConcurrentWriteError), target.publishing() as slow:
@@ -198,6 +218,20 @@ def test_temporary_settings_yield_to_the_users_own_and_are_undone_after_an_error
     assert (spark.conf.get(own), spark.conf.get(other, None)) == ("8", None)
 
 
+@pytest.mark.parametrize(("own", "in_force"), [(None, "2048"), ("1g", "2048"), ("1k", "1024")])
+def test_scan_tasks_stay_small_until_the_last_of_overlapping_blocks_ends(spark, own, in_force):
+    session, key = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if own:
+        session.conf.set(key, own)
+    first = ExitStack()
+    first.enter_context(small_scan_tasks(session, 2048))
+    with pytest.raises(InterruptedError), small_scan_tasks(session, 2048):
+        first.close()
+        inside = session.conf.get(key)
+        raise InterruptedError
+    assert (inside, session.conf.get(key, None)) == (in_force, own)
+
+
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("300", 300), ("20k", 20_480), ("64MB", 2**26)])
 def test_the_broadcast_limit_is_read_in_any_unit(spark, set_conf, setting, limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", setting)

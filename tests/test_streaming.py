@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same_rows, bag, frame, sale, stopped_before, visible_files
 from tillroll.feeds import CALENDAR
 from tillroll.plans.ingest_sql import SCAN_DELIMITED
-from tillroll.sources.tables import read_table
+from tillroll.session import temporary_settings
+from tillroll.sources.tables import read_table, table_path
 from tillroll.streaming import results_sql
 from tillroll.streaming.over_returns import OverReturnedLines
 from tillroll.streaming.runner import follow_table, stream_table
-from tillroll.streaming.staging import FirstOccurrences, TransactionIngest
+from tillroll.streaming.staging import FirstOccurrences, TransactionIngest, stream_ingest_transactions
 from tillroll.streaming.totals import HourlySiteSales, WeeklySales
 
 
@@ -116,3 +117,13 @@ def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, tmp_path, j
     for path, content in history.items():
         path.write_bytes(content)
     assert job.read().count() == 2_001
+
+
+def test_no_task_sorts_the_whole_of_a_large_micro_batch(spark, small, tmp_path):
+    source = TransactionIngest.SOURCE
+    read_table(spark, small.path, source).repartition(18).write.parquet(table_path(str(tmp_path), source))
+    # Each file counts as 8 MB, and the session would give all six of a micro-batch to one task.
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": 1}):
+        staged = stream_ingest_transactions(spark, str(tmp_path))
+    assert len(staged.inputFiles()) == 9
+    assert_same_rows(staged, small.table(results_sql.STREAM_INGEST_TRANSACTIONS))

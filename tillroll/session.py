@@ -9,7 +9,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +21,10 @@ Result = TypeVar("Result")
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
+# Per session, the settings that its open blocks of small scan tasks replaced. The session's own comes first.
+_replaced_scan_limits: WeakKeyDictionary[SparkSession, list[str | None]] = WeakKeyDictionary()
+_scan_limit_lock = Lock()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder for scheduled jobs. Master, memory and catalog are left to ``spark-submit``."""
@@ -36,7 +42,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a join to broadcast, negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _bytes_in(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _bytes_in(setting: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * _BYTE_UNITS[unit]
 
@@ -54,6 +63,28 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
             spark.conf.unset(key)
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Within this block, a task scans at most ``limit`` bytes, or one gzip file or row group that is larger.
+
+    Blocks in several threads may overlap. Whichever ends last puts the session's own setting back.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    with _scan_limit_lock:
+        replaced = _replaced_scan_limits.setdefault(spark, [])
+        replaced.append(spark.conf.get(key, None))
+        spark.conf.set(key, min(limit, _bytes_in(spark.conf.get(key))))
+    try:
+        yield
+    finally:
+        with _scan_limit_lock:
+            previous = replaced.pop()
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 

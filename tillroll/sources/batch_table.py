@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.operators.frames import fingerprint
+from tillroll.operators.frames import SORT_TASK_BYTES, fingerprint
+from tillroll.session import small_scan_tasks
 from tillroll.sources.clustered import folders_holding, noting_slots
 from tillroll.sources.folders import Folder, literal_path
 
@@ -56,7 +58,8 @@ class BatchTable:
             return
         ordered = rows.sortWithinPartitions(self.indexed_by) if self.indexed_by else rows
         with self._partition(batch).publishing() as draft, noting_slots(ordered, self.indexed_by, draft) as observed:
-            observed.write.mode("append").parquet(draft.path)
+            with small_scan_tasks(self.spark, SORT_TASK_BYTES) if self.indexed_by else nullcontext():
+                observed.write.mode("append").parquet(draft.path)
 
     def append_accepted(
         self, rows: DataFrame, batch: int, is_rejected: Column, keep_rejected: Callable[[DataFrame], None]
@@ -92,11 +95,14 @@ class BatchTable:
 
 
 def write_apart(rows: DataFrame, is_rejected: Column, folder: Folder, indexed_by: str | None) -> tuple[Folder, Folder]:
-    """Write ``rows`` in one scan into the :func:`halves` of ``folder``."""
+    """Write ``rows`` in one scan into the :func:`halves` of ``folder``.
+
+    Each task sorts all that it scans, if only to part the halves, so the scan is cut into small tasks.
+    """
     accepted, rejected = halves(folder)
     flagged = rows.withColumn("rejected", is_rejected.eqNullSafe(True))
     ordered = flagged.sortWithinPartitions("rejected", indexed_by) if indexed_by else flagged
-    with noting_slots(ordered, indexed_by, accepted) as observed:
+    with small_scan_tasks(rows.sparkSession, SORT_TASK_BYTES), noting_slots(ordered, indexed_by, accepted) as observed:
         observed.write.partitionBy("rejected").parquet(folder.path)
     return accepted.create(), rejected
 

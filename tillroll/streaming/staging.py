@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.feeds import TRANSACTIONS
 from tillroll.functions.predicates import all_present
 from tillroll.operators.cleaning import drop_keyless
-from tillroll.operators.frames import row_hash, union_all
+from tillroll.operators.frames import SORT_TASK_BYTES, row_hash, union_all
 from tillroll.operators.load_errors import cannot_be_staged, clean_and_trace
-from tillroll.session import work_folder
+from tillroll.session import small_scan_tasks, work_folder
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.clustered import slot_of
 from tillroll.sources.landing import lines_of, records_of
@@ -88,7 +88,9 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     Records without a key or with overlong text go to a quarantine table, with the reason and their raw text.
     """
     job = TransactionIngest(spark, work_folder(spark, "transaction_ingest"))
-    job.follow(stream_table(spark, data_dir, job.SOURCE)).awaitTermination()
+    # A micro-batch is cut into tasks before it reaches the staging table, whose write sorts each of them.
+    with small_scan_tasks(spark, SORT_TASK_BYTES):
+        job.follow(stream_table(spark, data_dir, job.SOURCE)).awaitTermination()
     return job.read()
 
 
