@@ -1,5 +1,6 @@
 """Keeping the weekly table and the keyed fact tables right over many runs."""
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -16,7 +17,7 @@ from tillroll.plans.common_sql import HAS_LINE_KEY
 from tillroll.plans.weekly import sales_with_calendar, weekly_sales_initial, weekly_sales_merge_delta
 from tillroll.sources.batch_table import ReusedBatchError
 from tillroll.sources.tables import read_table
-from tillroll.sources.versioned_table import Batch
+from tillroll.sources.versioned_table import Batch, VersionedTable
 
 MONDAY, TUESDAY = datetime(2024, 4, 1), datetime(2024, 4, 2)
 
@@ -36,10 +37,37 @@ def table(spark, tmp_path):
     return weekly.open_weekly_table(spark, str(tmp_path / "weekly"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The final plans of the rows that versioned tables were given to write."""
+    plans, write = [], VersionedTable.write
+
+    def explain_and_write(table, rows, *args, **options):
+        rows.collect()
+        rows.explain()
+        plans.append(capsys.readouterr().out.partition("== Initial Plan ==")[0])
+        return write(table, rows, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "write", explain_and_write)
+    return plans
+
+
 def dollars_by_week(table) -> list[tuple]:
     return sorted(bag(table.read(), "fsclwk_id", "total_sales_dollars").elements())
 
 
+def counting_reads(rows):
+    """``rows``, and an accumulator of how many of them were read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
 def test_a_day_listed_twice_counts_twice_and_an_unlisted_day_not_at_all(table, sales, calendar):
     staged = sales(sale(), sale(fscldt_id=9), sale(fscldt_id=2, sales_dollars=None))
     weekly.build(table, staged, calendar.union(calendar))
@@ -137,6 +165,27 @@ def test_a_merge_opens_and_rewrites_only_the_partitions_of_its_keys(spark, table
     assert unrelated in lines.table.read().inputFiles()
 
 
+def test_a_merge_reads_its_delivery_once_and_keeps_no_copy(spark, sales, tmp_path):
+    lines = KeyedTransactions(spark, str(tmp_path))
+    lines.merge(sales(sale(), sale(order_id=2)), batch=1)
+    resent, keyless = sale(sales_dollars=None, type=None, delivered_at=TUESDAY), sale(line_id=None)
+    delivery, read = counting_reads(sales(resent, resent, keyless, keyless, sale(order_id=3, fscldt_id=None)))
+    merged = lines.merge(delivery, batch=2)
+    assert read.value == 5
+    assert lines.merge(sales(), batch=3) == merged
+    found = bag(merged.read(), "order_id", "type", "sales_dollars", "inserted_in")
+    assert found == Counter([(1, None, None, 1), (2, "SALE", 10, 1), (3, "SALE", 10, 2)])
+    assert bag(lines.keyless.read()) == bag(sales(keyless, keyless))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["day_ranges", "keyless", "lines"]
+
+
+def test_a_large_merge_scans_the_stored_lines_once(spark, sales, as_if_large, written_plans, tmp_path):
+    lines = KeyedTransactions(spark, str(tmp_path))
+    lines.merge(sales(sale(), sale(order_id=2)), batch=1)
+    lines.merge(sales(sale(delivered_at=TUESDAY)), batch=2)
+    assert len(re.findall("FileScan .*inserted_in", written_plans[-1])) == 1
+
+
 def test_keyless_rows_under_a_used_batch_number_are_refused(spark, sales, tmp_path):
     lines = KeyedTransactions(spark, str(tmp_path))
     lines.merge(sales(sale(order_id=None)), batch=1)

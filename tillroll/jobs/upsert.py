@@ -22,7 +22,7 @@ from tillroll.operators.order_lines import ORDERS_PER_RANGE, order_range
 from tillroll.operators.rollup import pruned_to_days
 from tillroll.sources.batch_table import BatchTable
 from tillroll.sources.clustered import slot_of
-from tillroll.sources.tables import received_schema
+from tillroll.sources.tables import received_schema, store
 from tillroll.sources.versioned_table import Version, VersionedTable
 
 # Of two versions of an order line, the one that is greater in these columns wins.
@@ -44,14 +44,31 @@ class KeyedTransactions:
     ) -> Version:
         """Apply updates and inserts in one commit. Rows without a key are set aside under ``batch``.
 
-        ``before_commit`` is given the version as it is about to be, and the stored rows that were matched.
+        ``before_commit`` is given the version as it is about to be, and the stored rows that were matched, which
+        it has to read before it returns.
         """
+        # A first load is the whole history and has nothing to match, so a copy would cost more than it saves.
+        if not self.table.current().served:
+            return self._merge(deliveries, batch, before_commit)
+        # Later deliveries are mostly a filter on all that was received, which every step would scan anew.
+        with self.table.folder.scratch() as scratch:
+            return self._merge(store(deliveries, "deliveries", scratch.path), batch, before_commit)
+
+    def on_days(self, version: Version, days: DataFrame) -> DataFrame:
+        """The lines of ``days``, read from only the partitions to which a line of those days was ever delivered."""
+        ranges = distinct_periods(having_keys(self._day_ranges.read(), days, ["fscldt_id"]), "order_range")
+        return pruned_to_days(version.read(ranges), days)
+
+    def _merge(
+        self, deliveries: DataFrame, batch: int, before_commit: Callable[[Version, DataFrame], object] | None
+    ) -> Version:
         key = TRANSACTIONS.key
         self.keyless.append(deliveries.where(~all_present(key)), batch)
         new = drop_keyless(deliveries, TRANSACTIONS)
         self._day_ranges.append(new.selectExpr("fscldt_id", f"{self.table.rule} AS order_range").distinct(), batch)
         current, ranges = self.table.current(), distinct_periods(self._day_ranges.read([batch]), "order_range")
-        stored = current.read(ranges)
+        # Spark infers this filter for the matched rows alone. With it on the others too, both share a scan and shuffle.
+        stored = drop_keyless(current.read(ranges), TRANSACTIONS)
 
         def report(merged: Version) -> None:
             before_commit(merged, having_keys(stored, new, key))
@@ -59,11 +76,6 @@ class KeyedTransactions:
         rows = _merged(stored, new, key, partial(_latest_lines, version=current.number + 1))
         return current.overwrite(rows, ranges, before_commit=report if before_commit else None)
 
-    def on_days(self, version: Version, days: DataFrame) -> DataFrame:
-        """The lines of ``days``, read from only the partitions to which a line of those days was ever delivered."""
-        ranges = distinct_periods(having_keys(self._day_ranges.read(), days, ["fscldt_id"]), "order_range")
-        return pruned_to_days(version.read(ranges), days)
-
 
 class KeyedCosts:
     """One row per day and SKU with the latest known value of each cost. A null never replaces a value."""
