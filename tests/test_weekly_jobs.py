@@ -125,6 +125,19 @@ def test_a_rebooked_line_leaves_its_week_even_if_the_run_is_stopped(spark, table
     assert dollars_by_week(table) == [(12, 10)]
 
 
+def test_corrections_are_read_once_and_rebuild_the_week_of_every_delivered_row(spark, table, sales, calendar, tmp_path):
+    lines = KeyedTransactions(spark, str(tmp_path / "keyed"))
+    first = sales(*(sale(order_id=day, fscldt_id=day, delivered_at=MONDAY) for day in (1, 2, 3)))
+    weekly.apply_corrections(lines, table, first, calendar, 1, MONDAY)
+    keyless, outdated, dayless = sale(order_id=None), sale(order_id=2, fscldt_id=2), sale(order_id=4, fscldt_id=None)
+    delivery, read = counting_reads(sales(keyless, outdated, outdated, dayless))
+    weekly.apply_corrections(lines, table, delivery, calendar, 2, TUESDAY)
+    assert read.value == 4
+    assert weekly.apply_corrections(lines, table, sales(), calendar, 3).number == 2
+    found = bag(table.read(), "fsclwk_id", "total_sales_dollars", "last_updated")
+    assert found == Counter([(11, 10, TUESDAY), (12, 10, TUESDAY), (13, 10, MONDAY)])
+
+
 def test_a_day_that_moves_to_another_week_takes_its_sales_along(spark, table, sales, calendar):
     staged = sales(sale(), sale(fscldt_id=2), sale(fscldt_id=3))
     weekly.build(table, staged, calendar, MONDAY)

weekly_sales_after_corrections: read the corrections once

Symptom: applying a small delivery of corrections read the whole received table six times.
Evidence: each scan read 3,805,878 rows. Five served the merge and its matched rows, and now share its copy; the sixth only listed the delivered days, which the merge had already noted.
Fix: the weeks to rebuild come from the days that the merge noted, those of keyless and outdated rows included, so the same weeks are rebuilt.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 945 s, shuffle 5.86 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.70 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5269 -> 4314 s, shuffle 36.45 -> 34.88 GB, spill 0.00 -> 0.00 GB, read 28.33 -> 19.48 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1096 -> 1167 s, shuffle 4.66 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.47 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -54,6 +54,10 @@ class KeyedTransactions:
         with self.table.folder.scratch() as scratch:
             return self._merge(store(deliveries, "deliveries", scratch.path), batch, before_commit)
 
+    def delivered_days(self, batch: int) -> DataFrame:
+        """The ``fscldt_id`` values that the merge of ``batch`` noted, those of keyless rows included. They repeat."""
+        return self._day_ranges.read([batch]).select("fscldt_id").union(self.keyless.read([batch]).select("fscldt_id"))
+
     def on_days(self, version: Version, days: DataFrame) -> DataFrame:
         """The lines of ``days``, read from only the partitions to which a line of those days was ever delivered."""
         ranges = distinct_periods(having_keys(self._day_ranges.read(), days, ["fscldt_id"]), "order_range")

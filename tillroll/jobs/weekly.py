@@ -119,7 +119,7 @@ def apply_corrections(
     """
 
     def refresh_weeks(merged: Version, replaced: DataFrame) -> None:
-        changed = replaced.select("fscldt_id").union(deliveries.select("fscldt_id"))
+        changed = replaced.select("fscldt_id").union(lines.delivered_days(batch))
         table.current().overwrite(*restated_weeks(changed, partial(lines.on_days, merged), calendar, run_time))
 
     lines.merge(deliveries, batch, before_commit=refresh_weeks)
