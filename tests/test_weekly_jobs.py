@@ -9,15 +9,18 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import DataSet, assert_same_rows, bag, frame, sale, stopped_before
-from tillroll.feeds import CALENDAR, COSTS, FACTS
+from tillroll.feeds import CALENDAR, COSTS, FACTS, TRANSACTIONS
 from tillroll.jobs import weekly
 from tillroll.jobs.upsert import KeyedCosts, KeyedTransactions
-from tillroll.plans import loading_sql, weekly_sql
+from tillroll.operators.rollup import sales_profile, week_layout
+from tillroll.plans import drills_sql, loading_sql, weekly_sql
 from tillroll.plans.common_sql import HAS_LINE_KEY
+from tillroll.plans.drills import weekly_sales_reclaim_space
+from tillroll.plans.inputs import RUN_TIME
 from tillroll.plans.weekly import sales_with_calendar, weekly_sales_initial, weekly_sales_merge_delta
 from tillroll.sources.batch_table import ReusedBatchError
 from tillroll.sources.tables import read_table
-from tillroll.sources.versioned_table import Batch, VersionedTable
+from tillroll.sources.versioned_table import Batch
 
 MONDAY, TUESDAY = datetime(2024, 4, 1), datetime(2024, 4, 2)
 
@@ -38,20 +41,36 @@ def table(spark, tmp_path):
 
 
 @pytest.fixture
-def written_plans(monkeypatch, capsys) -> list[str]:
-    """The final plans of the rows that versioned tables were given to write."""
-    plans, write = [], VersionedTable.write
+def written_plans(spark, monkeypatch, capsys) -> list[str]:
+    """The final plans of the rows that versioned tables write, taken where they note the rows' places."""
+    frame_type = type(spark.range(0))
+    plans, observe = [], frame_type.observe
 
-    def explain_and_write(table, rows, *args, **options):
+    def explain_and_observe(rows, *args):
         rows.collect()
         rows.explain()
         plans.append(capsys.readouterr().out.partition("== Initial Plan ==")[0])
-        return write(table, rows, *args, **options)
+        return observe(rows, *args)
 
-    monkeypatch.setattr(VersionedTable, "write", explain_and_write)
+    monkeypatch.setattr(frame_type, "observe", explain_and_observe)
     return plans
 
 
+@pytest.fixture(scope="module")
+def sparse(awkward, tmp_path_factory) -> DataSet:
+    """The awkward tables, with so many more sales of different SKUs that most groups have one sale."""
+    tables = awkward.tables()
+    days = [day["fscldt_id"] for day in tables["hier_clnd"]]
+    tables["fact_transactions"] += [sale(sku_id=sku, fscldt_id=days[sku % len(days)]) for sku in range(8_000)]
+    return DataSet.write(tmp_path_factory.mktemp("sparse"), **tables)
+
+
+@pytest.fixture
+def small_tasks(set_conf):
+    """Tasks of about a thousand sales."""
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "96k")
+
+
 def dollars_by_week(table) -> list[tuple]:
     return sorted(bag(table.read(), "fsclwk_id", "total_sales_dollars").elements())
 
@@ -88,6 +107,39 @@ def test_refresh_keeps_purged_weeks_empties_ungroupable_ones_and_can_be_repeated
         assert found == Counter([(11, 10, MONDAY), (13, 7, TUESDAY)])
 
 
+def test_a_refresh_of_small_groups_shuffles_the_sales_once(spark, table, sparse, small_tasks, written_plans):
+    transactions, days = (read_table(spark, sparse.path, feed) for feed in (TRANSACTIONS, CALENDAR))
+    refreshed = weekly.refresh(table, transactions, days, RUN_TIME)
+    assert_same_rows(refreshed.read(), sparse.table(weekly_sql.WEEKLY_SALES_INITIAL))
+    shuffles = re.findall(r"\bExchange .*", written_plans[-1])
+    assert len([shuffle for shuffle in shuffles if "fscldt_id" not in shuffle]) == 1
+
+
+def test_space_is_reclaimed_without_a_shuffle(spark, sparse, small_tasks, as_if_large, written_plans):
+    reclaimed = weekly_sales_reclaim_space(spark, sparse.path)
+    assert_same_rows(reclaimed, sparse.table(drills_sql.WEEKLY_SALES_RECLAIM_SPACE))
+    assert "Exchange" not in written_plans[-1]
+
+
+def test_a_refresh_spreads_a_busy_week_and_keeps_a_quiet_one_in_one_file(table, sales, calendar, small_tasks):
+    busy = [sale(fscldt_id=2, pos_site_id=site) for site in range(8_000)]
+    weekly.build(table, sales(sale(fscldt_id=3)), calendar)
+    refreshed = weekly.refresh(table, sales(sale(), *busy, sale(fscldt_id=3, type=None)), calendar)
+    assert bag(refreshed.read(), "fsclwk_id") == {(11,): 1, (12,): 8_000}
+    assert max(bag(refreshed.read().selectExpr("input_file_name()")).values()) < 1_200
+    assert len(refreshed.read([11]).inputFiles()) == 1
+    assert not [name for name in table.folder.names() if name.startswith("_draft")]
+
+
+@pytest.mark.parametrize(
+    "skus",
+    [[], [None], [*range(2_000)] * 5, [*range(16_000)] + [1] * 4_000],
+    ids=["no sales", "no groups", "many sales per group", "one huge group"],
+)
+def test_sales_are_summed_first_where_gathering_them_would_not_pay(sales, calendar, small_tasks, skus):
+    assert week_layout(sales_profile(sales(*(sale(sku_id=sku) for sku in skus))), calendar) is None
+
+
 def test_a_late_row_rewrites_only_its_week_from_all_of_that_weeks_rows(spark, table, sales, calendar):
     old, late = [sale(), sale(fscldt_id=2)], sale(sales_dollars=5)
     built = weekly.build(table, sales(*old), calendar)

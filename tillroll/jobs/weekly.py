weekly_sales_reclaim_space: shuffle a week's rows only once

Symptom: three refreshes and a clean-up shuffled 460 MB for 0.05 GB of input.
Evidence: each refresh shuffled about 72 MB to sum its groups and 72 MB more to gather them by week, as most groups hold one sale. The clean-up shuffled 12 MB that were already gathered.
Fix: rows that are already gathered are written without a shuffle. A full refresh sizes the weeks in the scan that lists them, and sends each sale to the task that sums and writes it. With many sales per group, or one huge group, it still sums first. This uses repartitionById and so needs PySpark 4.1.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1031 -> 1069 s, shuffle 4.73 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.40 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 4204 -> 4156 s, shuffle 28.56 -> 15.29 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 8.40 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 571 -> 638 MB; with hot keys, at 1 GB of input CPU 931 -> 970 s, shuffle 4.10 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.36 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -18,14 +18,17 @@ from tillroll.functions.predicates import among
 from tillroll.jobs.upsert import KeyedTransactions
 from tillroll.operators.rollup import (
     WEEKLY_GROUP,
+    WeekLayout,
     add_to_totals,
     calendar_changes,
     pruned_to_days,
+    sales_profile,
     week_ids,
+    week_layout,
     weekly_totals,
 )
 from tillroll.sources.batch_table import BatchTable
-from tillroll.sources.tables import WEEKLY_SCHEMA, received_schema
+from tillroll.sources.tables import WEEKLY_SCHEMA, received_schema, store
 from tillroll.sources.versioned_table import Batch, BeforeCommit, Version, VersionedTable
 
 
@@ -61,12 +64,15 @@ def refresh(
     The weeks are those of the ``changed`` rows, or by default all that have transactions. Weeks whose
     transactions were purged therefore survive, while a week whose rows all lack a group column empties.
     """
-    current = table.current()
+    current, layout = table.current(), None
     if changed is None:
-        rows, weeks = stamped_totals(transactions, calendar, run_time), week_ids(transactions, calendar)
+        with (table.folder / "profile").scratch() as scratch:
+            profile = store(sales_profile(transactions), "profile", scratch.path)
+            weeks, layout = week_ids(profile, calendar), week_layout(profile, calendar)
+        rows = stamped_totals(transactions, calendar, run_time, layout)
     else:
         rows, weeks = restated_weeks(changed, partial(pruned_to_days, transactions), calendar, run_time)
-    return current.overwrite(rows, weeks, batches=batches, before_commit=before_commit)
+    return current.overwrite(rows, weeks, gathered=layout is not None, batches=batches, before_commit=before_commit)
 
 
 def add_deliveries(
@@ -156,8 +162,10 @@ def restated_weeks(
     return stamped_totals(transactions_on(days), days, run_time), weeks
 
 
-def stamped_totals(transactions: DataFrame, calendar: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    return weekly_totals(transactions, calendar).withColumn("last_updated", _stamp(run_time))
+def stamped_totals(
+    transactions: DataFrame, calendar: DataFrame, run_time: datetime | None = None, layout: WeekLayout | None = None
+) -> DataFrame:
+    return weekly_totals(transactions, calendar, layout).withColumn("last_updated", _stamp(run_time))
 
 
 def _stamp(run_time: datetime | None) -> Column:

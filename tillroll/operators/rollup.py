@@ -6,23 +6,41 @@ lists twice counts its sales twice, and a day that it lacks drops them.
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import AMOUNTS, TOTALS, sales_totals
 from tillroll.functions.predicates import all_present, among
-from tillroll.operators.frames import distinct_periods, union_all
+from tillroll.operators.frames import distinct_periods, literal_rows, union_all
 from tillroll.operators.joins import having_keys, join_lookup
+from tillroll.session import task_bytes
 
 WEEKLY_GROUP = ("pos_site_id", "sku_id", "fsclwk_id", "price_substate_id", "type")
 MAX_LISTED_DAYS = 4_000
 
 _DAY_AND_WEEK = ["fscldt_id", "fsclwk_id"]
+_OWN_GROUP = [column for column in WEEKLY_GROUP if column != "fsclwk_id"]
+
+# A profile draws one in this many groups, and one in this many rows.
+_ONE_IN = 256
+# The size of a shuffled sale before compression.
+_SALE_BYTES = 96
+
+
+class WeekLayout(NamedTuple):
+    """The number of sales in each week, and how many of them one task takes."""
+
+    week_sales: dict[int, int]
+    task_sales: int
 
 
 def has_group() -> Column:
     """Whether a transaction has all those columns of the weekly group that it supplies itself."""
-    return all_present(column for column in WEEKLY_GROUP if column != "fsclwk_id")
+    return all_present(_OWN_GROUP)
 
 
 def day_weeks(calendar: DataFrame) -> DataFrame:
@@ -40,9 +58,52 @@ def countable_sales(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_weeks(transactions.where(has_group()), calendar)
 
 
-def weekly_totals(transactions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Units, dollars and discounts per site, SKU, week, price substate and type, none of the five null."""
-    return countable_sales(transactions, calendar).groupBy(*WEEKLY_GROUP).agg(*sales_totals(times="listings"))
+def weekly_totals(transactions: DataFrame, calendar: DataFrame, layout: WeekLayout | None = None) -> DataFrame:
+    """Units, dollars and discounts per site, SKU, week, price substate and type, none of the five null.
+
+    With a ``layout`` the totals are the same, and come out gathered by week.
+    """
+    sales, totals = countable_sales(transactions, calendar), sales_totals(times="listings")
+    if layout is None:
+        return sales.groupBy(*WEEKLY_GROUP).agg(*totals)
+    # A group lies in one task. Grouping by the task as well tells Spark so, and it does not shuffle again.
+    return _gathered_by_week(sales, layout).groupBy("task", *WEEKLY_GROUP).agg(*totals).drop("task")
+
+
+def sales_profile(transactions: DataFrame) -> DataFrame:
+    """Every day of ``transactions`` with its number of ``sales``, in which some ``drawn`` groups are counted apart.
+
+    The groups drawn by their hash tell how many groups there are. Those drawn by a row reveal the large ones.
+    """
+    group = F.when(has_group(), F.xxhash64(*_OWN_GROUP))
+    drawn = F.when((group % _ONE_IN == 0) | (F.rand(seed=0) < 1 / _ONE_IN), group)
+    return transactions.withColumn("drawn", drawn).groupBy("fscldt_id", "drawn").agg(F.count(group).alias("sales"))
+
+
+def week_layout(profile: DataFrame, calendar: DataFrame) -> WeekLayout | None:
+    """A layout for the sales of a :func:`sales_profile`, or ``None`` if they are better summed before any shuffle.
+
+    With a layout each sale is shuffled once. Without, each group is shuffled twice, to be summed and to join
+    its week. That is cheaper if groups average over two sales, and safer if one group is more than a task's share.
+    """
+    counts = with_weeks(profile, calendar).groupBy("fsclwk_id", "drawn").agg(F.sum("sales").alias("sales"))
+    by_hash = F.col("drawn") % _ONE_IN == 0
+    group_size = F.when(by_hash, F.col("sales")).when(~by_hash, F.col("sales") * _ONE_IN).otherwise(0)
+    weeks = (
+        counts.where("sales > 0")
+        .groupBy("fsclwk_id")
+        .agg(
+            F.sum("sales").alias("sales"),
+            (F.count_if(by_hash) * _ONE_IN).alias("groups"),
+            F.max(group_size).alias("largest_group"),
+        )
+        .collect()
+    )
+    sales, groups = sum(week.sales for week in weeks), sum(week.groups for week in weeks)
+    task_sales = ceil(task_bytes(profile.sparkSession, sales * _SALE_BYTES) / _SALE_BYTES)
+    if sales >= 2 * groups or any(week.largest_group > task_sales for week in weeks):
+        return None
+    return WeekLayout({week.fsclwk_id: week.sales for week in sorted(weeks)}, task_sales)
 
 
 def add_to_totals(weekly: DataFrame, transactions: DataFrame, calendar: DataFrame, now: Column) -> DataFrame:
@@ -98,3 +159,15 @@ def within_weeks(weekly: DataFrame, weeks: DataFrame) -> DataFrame:
 def outside_weeks(weekly: DataFrame, weeks: DataFrame) -> DataFrame:
     """The stored rows that a refresh of ``weeks`` leaves alone."""
     return join_lookup(weekly, weeks, ["fsclwk_id"], "left_anti").select(weekly.columns)
+
+
+def _gathered_by_week(sales: DataFrame, layout: WeekLayout) -> DataFrame:
+    """Line the weeks up and cut them into equal tasks. Within its week, a sale is placed by the hash of its group."""
+    sizes = layout.week_sales
+    starts = accumulate(sizes.values(), initial=0)
+    spans = [{"fsclwk_id": week, "week_start": start, "week_sales": sizes[week]} for week, start in zip(sizes, starts)]
+    weeks = literal_rows(sales.sparkSession, spans, "fsclwk_id bigint, week_start bigint, week_sales bigint")
+    place = F.col("week_start") + F.pmod(F.xxhash64(*_OWN_GROUP), "week_sales")
+    task = (place / layout.task_sales).cast("int")
+    placed = sales.join(F.broadcast(weeks), "fsclwk_id", "left").withColumn("task", task)
+    return placed.repartitionById(ceil(sum(sizes.values()) / layout.task_sales), "task")

@@ -45,6 +45,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _bytes_in(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
+def task_bytes(spark: SparkSession, total: int) -> int:
+    """A task's share of ``total`` bytes: two tasks per core, within the session's sizes for a shuffle partition."""
+    least = _bytes_in(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
+    most = _bytes_in(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return min(most, max(least, total // (2 * spark.sparkContext.defaultParallelism)))
+
+
 def _bytes_in(setting: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * _BYTE_UNITS[unit]

@@ -23,15 +23,16 @@ def slot_of(number: str) -> str:
 
 
 class ClusteredFolder:
-    """Rows gathered and sorted by one column. Each value lies in few files, and a frequent one in several."""
+    """Rows gathered by one column. Each value lies in few files, and a frequent one in several."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: Folder, column: str) -> ClusteredFolder:
+    def write(cls, rows: DataFrame, folder: Folder, column: str, gathered: bool = False) -> ClusteredFolder:
+        """Gather, sort and write ``rows``. If each value is already ``gathered`` in few tasks, only write them."""
         seen = Observation()
-        ordered = rows.hint("rebalance", column).sortWithinPartitions(column)
+        ordered = rows if gathered else rows.hint("rebalance", column).sortWithinPartitions(column)
         placed = ordered.withColumn("writing_task", F.spark_partition_id())
         observed = placed.observe(seen, F.collect_set(F.concat_ws(" ", column, "writing_task")).alias("places"))
         observed.drop("writing_task").write.parquet(folder.path)

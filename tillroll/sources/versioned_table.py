@@ -98,7 +98,9 @@ class VersionedTable:
         self._made[folder.name] = folder
         return folder
 
-    def write(self, rows: DataFrame, partitions: Iterable[int] | None = None) -> ClusteredFolder:
+    def write(
+        self, rows: DataFrame, partitions: Iterable[int] | None = None, *, gathered: bool = False
+    ) -> ClusteredFolder:
         """Put ``rows`` in a new data folder, failing on one that lacks a required column or ``partitions``."""
         is_allowed = all_present(self.required)
         if partitions is not None:
@@ -108,7 +110,7 @@ class VersionedTable:
         if self.rule != self.partition:
             placed = placed.withColumn(self.partition, F.expr(self.rule).cast("bigint"))
         checked = placed.withColumn(self.partition, F.when(is_allowed, F.col(self.partition)).otherwise(refusal))
-        return ClusteredFolder.write(checked, self.new_folder(), self.partition)
+        return ClusteredFolder.write(checked, self.new_folder(), self.partition, gathered)
 
     def data(self, name: str) -> ClusteredFolder:
         """The data folder ``name``, or the one to which :meth:`expire` took its remaining rows."""
@@ -141,7 +143,8 @@ class VersionedTable:
                 dead = len(data.values - served[name])
                 if not dead or dead < min_dead_share * len(data.values):
                     continue
-                self.folder.commit_note(f"moved_{name}", self.write(self.scan([data], served[name])).folder.name)
+                remaining = self.write(self.scan([data], served[name]), gathered=True)
+                self.folder.commit_note(f"moved_{name}", remaining.folder.name)
             self._made.pop(name).remove()
             removed.append(name)
         return removed
@@ -202,6 +205,7 @@ class Version:
         rows: DataFrame,
         partitions: Sequence[int] | None = None,
         *,
+        gathered: bool = False,
         batches: Sequence[Batch] = (),
         attach: Mapping[str, list[str]] | None = None,
         before_commit: BeforeCommit | None = None,
@@ -210,7 +214,8 @@ class Version:
 
         ``rows`` must lie within ``partitions``. The same commit records ``batches`` as applied and sets the
         lists in ``attach``. With no partitions and nothing to record, there is no commit. ``before_commit`` is
-        given the version as it is about to be, and can call the commit off by raising.
+        given the version as it is about to be, and can call the commit off by raising. Pass ``gathered`` if each
+        partition's rows already lie in few tasks; they are then written without a shuffle.
         """
         writes = partitions is None or len(partitions) > 0
         if not (writes or batches or attach):
@@ -218,7 +223,7 @@ class Version:
         kept = {} if partitions is None else self.served
         served = {name: sorted(set(values).difference(partitions)) for name, values in kept.items()}
         if writes:
-            written = self.table.write(rows, partitions)
+            written = self.table.write(rows, partitions, gathered=gathered)
             served[written.folder.name] = sorted(written.values)
         state = {
             "served": {name: values for name, values in served.items() if values},
